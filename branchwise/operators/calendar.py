@@ -75,6 +75,11 @@ class Calendar:
         period = self.periods.where(F.col("campaign") == campaign).first()
         return period.campaign_id if period else None
 
+    def code_of(self, ordinal: int, offset: int = 0) -> int | None:
+        """The code of the campaign that lies ``offset`` periods after one ordinal."""
+        period = self.periods.where(F.col("campaign_id") == ordinal + offset).first()
+        return period.campaign if period else None
+
     def days(self) -> DataFrame:
         """One row per ``day`` that a campaign covers; where two overlap, the earlier one has it.
 

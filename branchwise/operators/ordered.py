@@ -5,7 +5,7 @@ along ``(key, order)``. Each block is handled on its own, and then given a summa
 before it in the same group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,13 +14,15 @@ from branchwise.functions.amounts import or_zero
 from branchwise.scratch import pin
 
 Order = Sequence[Column | str]
+# An aggregate that can be applied to its own results, and the column to apply it to.
+_Summary = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def with_rank(rows: DataFrame, key: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows that sort strictly before the row."""
-    counted = _with_earlier_blocks(rows.withColumn("_one", F.lit(1)), key, order, ["_one"], [])
-    rank = F.rank().over(_within_block(key, order)) + or_zero("_earlier._one")
-    return counted.select(*rows.columns, rank.alias(name))
+    blocks = _with_earlier_blocks(rows, key, order, {"rows": (F.sum, F.lit(1))})
+    rank = F.rank().over(_within_block(key, order)) + or_zero("_earlier.rows")
+    return blocks.select(*rows.columns, rank.alias(name))
 
 
 def with_running(
@@ -34,20 +36,16 @@ def with_running(
 
     Both mappings lead from the name of a new column to the column that it accumulates.
     """
-    minimums = minimums or {}
-    window = _within_block(key, order)
-    blocks = _with_earlier_blocks(rows, key, order, list(sums.values()), list(minimums.values()))
-    return blocks.select(
-        *rows.columns,
-        *(
-            (or_zero(F.sum(source).over(window)) + or_zero(f"_earlier.{source}")).alias(name)
-            for name, source in sums.items()
-        ),
-        *(
-            F.least(F.min(source).over(window), f"_earlier.{source}").alias(name)
-            for name, source in minimums.items()
-        ),
-    )
+    summaries = {name: (F.sum, source) for name, source in sums.items()}
+    summaries |= {name: (F.min, source) for name, source in (minimums or {}).items()}
+
+    def running(name: str) -> Column:
+        aggregate, source = summaries[name]
+        here, earlier = aggregate(source).over(_within_block(key, order)), F.col("_earlier")[name]
+        return or_zero(here) + or_zero(earlier) if name in sums else F.least(here, earlier)
+
+    blocks = _with_earlier_blocks(rows, key, order, summaries)
+    return blocks.select(*rows.columns, *(running(name).alias(name) for name in summaries))
 
 
 def _within_block(key: Sequence[str], order: Order) -> WindowSpec:
@@ -55,26 +53,23 @@ def _within_block(key: Sequence[str], order: Order) -> WindowSpec:
 
 
 def _with_earlier_blocks(
-    rows: DataFrame, key: Sequence[str], order: Order, summed: list[str], minimised: list[str]
+    rows: DataFrame, key: Sequence[str], order: Order, summaries: Mapping[str, _Summary]
 ) -> DataFrame:
     """Add each row's ``_block`` and, as struct ``_earlier``, the summary of its group before it."""
     # Block bounds come from a sample, so they are pinned before anything relies on them.
     blocks = pin(rows.repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id()))
-    aggregates = {**dict.fromkeys(summed, F.sum), **dict.fromkeys(minimised, F.min)}
+    parts = blocks.groupBy("_block", *key).agg(
+        *(aggregate(source).alias(name) for name, (aggregate, source) in summaries.items())
+    )
     by_block = Window.partitionBy(*key).orderBy("_block")
     before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (summary[0](name).over(before).alias(name) for name, summary in summaries.items())
     part = F.struct("_block", *key)
-    summaries = (
-        blocks.groupBy("_block", *key)
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .select(
-            part.alias("_part"),
-            F.row_number().over(by_block).alias("_part_number"),
-            F.struct(
-                *(aggregate(name).over(before).alias(name) for name, aggregate in aggregates.items())
-            ).alias("_earlier"),
-        )
+    numbered = parts.select(
+        part.alias("_part"),
+        F.row_number().over(by_block).alias("_part_number"),
+        F.struct(*earlier).alias("_earlier"),
     )
     # Only the first group of a block can have begun earlier: at most one row per block is left.
-    continued = summaries.where(F.col("_part_number") > 1)
+    continued = numbered.where(F.col("_part_number") > 1)
     return blocks.join(F.broadcast(continued), part == F.col("_part"), "left")

@@ -126,7 +126,7 @@ def approx_downline_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         sponsor_chains(sponsors_of(accounts))
         .join(recruits, KEY)
-        .groupBy("chain", on_cycle().alias("on_cycle"))
+        .groupBy("chain", (on_cycle() & (F.size("chain") > 1)).alias("on_cycle"))
         .agg(F.count("*").alias("campaigns"), F.hll_union_agg("people").alias("people"))
     )
     is_own_line = F.col("distance") == 0

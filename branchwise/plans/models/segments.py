@@ -9,12 +9,11 @@ from branchwise.functions.amounts import or_zero, total
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.rules import CLOSING_CAMPAIGN
-from branchwise.scratch import new_folder, pin
+from branchwise.scratch import new_folder, pin, pin_and_measure
 from branchwise.sources.tables import Table
 
 _MEASURES = ("recruits", "own_qv", "recruit_qv")
 _SPONSORS_PER_PARTITION = 100_000
-_MODEL_SCHEMA = "segment int, measure string, mean double, deviation double, centre double"
 
 
 def sponsor_segments(
@@ -28,41 +27,39 @@ def sponsor_segments(
 ) -> DataFrame:
     """Cluster the sponsors with k-means on the standardised logarithms of three measures.
 
-    The scaling and the centres are stored in ``segment_model``. The same seed gives the same
-    segments, whatever the order of the input rows.
+    ``segment_model`` stores, per segment and measure, the centre and the scaling. The same seed
+    gives the same segments, whatever the order of the input rows.
     """
     output_dir = output_dir or new_folder(spark, "segments")
     accounts = Inputs(spark, data_dir).accounts("sponsor_id", "qv", where=in_campaigns(campaign))
-    sponsors = pin(_sponsor_measures(accounts))
-    count, means, deviations = sponsors.agg(
-        F.count("*"),
-        F.array(*(F.round(F.avg(_logarithm(name)), 9) for name in _MEASURES)),
-        F.array(*(F.round(F.stddev_pop(_logarithm(name)), 9) for name in _MEASURES)),
-    ).first()
-    if not count:
-        return sponsors.withColumn("segment", F.lit(0))
-
-    scaling = list(zip(_MEASURES, means, deviations))
-    scaled = (
-        (_logarithm(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, mean, deviation in scaling
+    sponsors, (count, *scales) = pin_and_measure(
+        _sponsor_measures(accounts), F.struct(F.count("*"), *map(_scale, _MEASURES))
     )
-    # K-means draws its first centres partition by partition, so the layout must depend on ids alone.
-    points = (
+    scaling = dict(zip(_MEASURES, scales))
+    scaled = {
+        name: (_logarithm(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in scaling.items()
+    }
+    # K-means draws its first centres partition by partition, so the layout must follow the ids.
+    points = pin(
         sponsors.repartition(count // _SPONSORS_PER_PARTITION + 1, "id")
         .sortWithinPartitions("id")
-        .withColumn("features", array_to_vector(F.array(*scaled)))
+        .withColumn("point", F.array(*scaled.values()))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment").fit(points)
+    clustered = _with_segment(points, segments, seed)
 
-    centres = [
-        (segment, *scale, float(position))
-        for segment, centre in enumerate(model.clusterCenters())
-        for scale, position in zip(scaling, centre)
-    ]
-    stored = Table(spark, f"{output_dir}/segment_model", _MODEL_SCHEMA)
-    stored.replace(spark.createDataFrame(centres, _MODEL_SCHEMA))
-    return model.transform(points).drop("features")
+    model = clustered.groupBy("segment").agg(
+        *(
+            F.struct(
+                F.avg(scaled[name]).alias("centre"),
+                F.lit(mean).alias("mean"),
+                F.lit(deviation).alias("deviation"),
+            ).alias(name)
+            for name, (mean, deviation) in scaling.items()
+        )
+    )
+    Table(spark, f"{output_dir}/segment_model", model.schema).replace(model)
+    return clustered.select("id", *_MEASURES, "segment")
 
 
 def _sponsor_measures(accounts: DataFrame) -> DataFrame:
@@ -71,9 +68,24 @@ def _sponsor_measures(accounts: DataFrame) -> DataFrame:
         .groupBy(F.col("sponsor_id").alias("id"))
         .agg(F.count("*").alias("recruits"), total("qv").alias("recruit_qv"))
     )
-    own = accounts.select("id", or_zero("qv").alias("own_qv"))
-    return own.join(recruited, "id").select("id", *_MEASURES)
+    return accounts.select("id", or_zero("qv").alias("own_qv")).join(recruited, "id")
+
+
+def _with_segment(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Cluster the points, into fewer segments only if there are fewer distinct points."""
+    possible = points.select("point").distinct().limit(segments).count()
+    if possible < 2:
+        return points.withColumn("segment", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    kmeans = KMeans(k=possible, seed=seed, initSteps=possible, maxIter=100, tol=1e-2)
+    return kmeans.setPredictionCol("segment").fit(vectors).transform(vectors)
 
 
 def _logarithm(measure: str) -> Column:
     return F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0)))
+
+
+def _scale(measure: str) -> Column:
+    """Mean and standard deviation, without the digits that depend on the order of summing."""
+    statistics = (F.avg(_logarithm(measure)), F.stddev_pop(_logarithm(measure)))
+    return F.array(*(or_zero(F.round(statistic, 9)) for statistic in statistics))

@@ -1,9 +1,10 @@
 """Updates that last: each rewrites only the partitions of a stored table that it can affect."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from branchwise.errors import SchemaError
 from branchwise.operators.updates import set_from, set_where
 from branchwise.sources.tables import PartitionedTable
 
@@ -12,7 +13,7 @@ def update_where(
     table: PartitionedTable, condition: Column, assignments: Mapping[str, Column]
 ) -> None:
     """Apply :func:`~branchwise.operators.updates.set_where` to a stored table."""
-    table.recover()
+    _prepare(table, assignments)
     touched = table.partitions_of(table.read().where(condition))
     table.rewrite(lambda stored: set_where(stored, condition, assignments), touched)
 
@@ -25,8 +26,14 @@ def update_from(
     also: Mapping[str, Column] | None = None,
 ) -> None:
     """Apply :func:`~branchwise.operators.updates.set_from` to a stored table."""
-    table.recover()
+    _prepare(table, [*columns, *(also or {})])
     touched = table.partitions()
     if table.by in key:
         touched &= table.partitions_of(source)
     table.rewrite(lambda stored: set_from(stored, source, key, columns, also), touched)
+
+
+def _prepare(table: PartitionedTable, assigned: Collection[str]) -> None:
+    if table.by in map(str.lower, assigned):
+        raise SchemaError(f"{table.path} is partitioned by {table.by}, which cannot be updated")
+    table.recover()

@@ -16,8 +16,8 @@ from branchwise.operators.roster import campaign_codes
 from branchwise.operators.toplines import assign_toplines
 from branchwise.scratch import pin
 from branchwise.session import run_together
-from branchwise.sources.schemas import ACCOUNT, ACCOUNT_VALUES, LABELS, LINK
-from branchwise.sources.tables import PartitionedTable
+from branchwise.sources.schemas import ACCOUNT, ACCOUNT_VALUES, INPUT_SCHEMAS, LABELS, LINK
+from branchwise.sources.tables import PartitionedTable, Table
 from branchwise.streaming.run import Feed, StreamRun
 
 
@@ -59,11 +59,12 @@ def _consume_changes(
     run: StreamRun, table: PartitionedTable, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Merge each micro-batch into the campaigns it names; keyless changes are quarantined."""
+    quarantine = Table(run.spark, run.path("change_quarantine"), INPUT_SCHEMAS["account_changes"])
 
     def apply_changes(changes: DataFrame, batch: int) -> None:
         run_together(
             run.spark,
-            lambda: run.log("change_quarantine", changes.where(~has_key()).distinct(), batch),
+            lambda: quarantine.append_missing(changes.where(~has_key()).distinct(), ["change_id"]),
             lambda: table.rewrite(
                 lambda stored: merge(stored, changes), campaign_codes(changes), f"batch-{batch}"
             ),

@@ -56,11 +56,15 @@ class StreamRun:
         poll = self._feed.poll_seconds
         trigger = {"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-        writer.option("checkpointLocation", f"{self._folder}/progress").start().awaitTermination()
+        writer.option("checkpointLocation", self.path("progress")).start().awaitTermination()
+
+    def path(self, name: str) -> str:
+        """A place in the job's own folder."""
+        return f"{self._folder}/{name}"
 
     def table(self, name: str, schema: StructType | str, by: str = "campaign") -> PartitionedTable:
         """One of the job's stored tables."""
-        return PartitionedTable(self.spark, f"{self._folder}/{name}", schema, by)
+        return PartitionedTable(self.spark, self.path(name), schema, by)
 
     def log(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add a micro-batch's rows to a growing list. A repeated batch replaces its own entries."""
@@ -69,8 +73,8 @@ class StreamRun:
 
     def _replay(self, table: str) -> tuple[str, int]:
         """Lay a table out as files that seem to have arrived in order, unless that is done."""
-        folder = f"{self._folder}/replay/{table}"
-        laid_out = Progress(self.spark, f"{self._folder}/replay/_finished")
+        folder = self.path(f"replay/{table}")
+        laid_out = Progress(self.spark, self.path("replay/_finished"))
         batches = self._feed.replay_batches
         if table not in laid_out.finished():
             rows = self.inputs.table(table)
