@@ -1,13 +1,11 @@
 """The input tables of one data folder, in the shapes that jobs start from."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from branchwise.functions.accounts import KEY
 from branchwise.operators.calendar import Calendar
-from branchwise.operators.roster import current_rows
+from branchwise.operators.roster import current_rows, narrowed
 from branchwise.sources.schemas import INPUT_SCHEMAS, read_checked
 
 
@@ -26,24 +24,32 @@ class Inputs:
             self._tables[name] = read_checked(self.spark, path, INPUT_SCHEMAS[name])
         return self._tables[name]
 
-    def accounts(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
-        """Key and ``columns`` of the working roster's current rows.
+    def roster(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+        """``row_id``, key and ``columns`` of the working roster as loaded.
 
-        ``where`` is applied at the scan, before superseded rows are dropped, so it must be a
-        condition on the key alone.
+        ``where`` is applied before superseded rows are dropped, so it may use only the key.
         """
-        return self._current("accounts", columns, where)
+        rows = narrowed(self.table("accounts"), *columns)
+        return rows if where is None else rows.where(where)
+
+    def accounts(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+        """The current rows of :meth:`roster`."""
+        return current_rows(self.roster(*columns, where=where))
+
+    def register(self, where: Column | None = None) -> DataFrame:
+        """The official register as loaded."""
+        rows = self.table("official_accounts")
+        return rows if where is None else rows.where(where)
 
     def official_accounts(self, where: Column | None = None) -> DataFrame:
-        """Key and sponsor of the official register's current rows."""
-        return self._current("official_accounts", ("sponsor_id",), where)
+        """The current rows of :meth:`register`."""
+        return current_rows(self.register(where))
+
+    def sales(self, where: Column | None = None) -> DataFrame:
+        """The sales facts, with their period column named ``campaign`` as it is everywhere else."""
+        rows = self.table("campaign_sales").withColumnRenamed("yyyycc", "campaign")
+        return rows if where is None else rows.where(where)
 
     @cached_property
     def calendar(self) -> Calendar:
         return Calendar(self.table("campaigns"))
-
-    def _current(
-        self, name: str, columns: Sequence[Column | str], where: Column | None
-    ) -> DataFrame:
-        rows = self.table(name).select("row_id", *KEY, *columns)
-        return current_rows(rows if where is None else rows.where(where))

@@ -1,5 +1,5 @@
 """Building blocks that take and return DataFrames and know nothing of input or output folders.
 
-An ``accounts`` argument is a roster with one row per ``(campaign, id)``, as made by
-:func:`branchwise.operators.roster.current_rows`.
+An ``accounts`` argument has one row per non-null ``(campaign, id)``. A ``roster`` argument may be
+the same, or a table as it was loaded: if it has a ``row_id``, only its current rows count.
 """

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.errors import CalendarError
-from branchwise.operators.joins import lookup
 
 # Up to this many periods, the calendar is sent to every executor instead of being shuffled.
 MAX_BROADCAST_PERIODS = 100_000

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY
 from branchwise.operators.climb import Fold, climb, may_repeat, sponsors_of
 from branchwise.operators.joins import from_sponsor
+from branchwise.operators.roster import current_rows
 
 
 def sponsor_chains(
@@ -50,9 +51,9 @@ def attach_chain(accounts: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
-def with_chain(accounts: DataFrame) -> DataFrame:
+def with_chain(roster: DataFrame) -> DataFrame:
     """Add ``chain``, ``cyclic`` and ``stop_id`` to every account."""
-    return attach_chain(accounts, sponsor_chains(sponsors_of(accounts)))
+    return attach_chain(current_rows(roster), sponsor_chains(sponsors_of(roster)))
 
 
 def on_cycle() -> Column:

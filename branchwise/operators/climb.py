@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import same_key, with_keys_of
+from branchwise.operators.roster import current_rows, narrowed
 from branchwise.scratch import pin, pin_and_measure
 
-# Joins between two checkpoints. With five, two passes cover 36 levels and four cover 1,296.
-JOINS_PER_PASS = 5
+# Joins between two checkpoints. With four, two passes cover about 30 levels and six about 19,000.
+JOINS_PER_PASS = 4
 
 _WALK = ("next_id", "cyclic", "_open", "_length", "_lowest")
 
@@ -46,13 +47,15 @@ class Fold:
     trim: Callable[[Column], Column] | None = None
 
 
-def sponsors_of(accounts: DataFrame, *columns: str) -> DataFrame:
-    """Key, ``sponsor_id``, ``columns`` and number of ``recruits`` of everyone who has recruits."""
-    recruits = accounts.groupBy("campaign", F.col("sponsor_id").alias("id")).agg(
-        F.count("*").alias("recruits")
-    )
-    wanted = dict.fromkeys([*KEY, "sponsor_id", *columns])
-    return pin(accounts.select(*wanted).join(recruits, KEY))
+def sponsors_of(roster: DataFrame, *columns: str) -> DataFrame:
+    """Key, ``sponsor_id`` and ``columns`` of the accounts that any row names as its sponsor.
+
+    They are picked out before the current rows are, which spares that work for all other accounts.
+    One who is named only by a superseded row has no recruits, and climbs in vain.
+    """
+    named = roster.select("campaign", F.col("sponsor_id").alias("id"))
+    wanted = narrowed(roster, *dict.fromkeys(["sponsor_id", *columns]))
+    return pin(current_rows(with_keys_of(wanted, named, KEY)))
 
 
 def climb(
@@ -104,8 +107,8 @@ def may_repeat(max_length: int | None) -> Column:
 
 def _awaited(walks: DataFrame) -> DataFrame:
     """The walks that start where an open walk leaves off."""
-    ends = walks.where("_open").select("campaign", F.col("next_id").alias("id")).distinct()
-    return walks.join(ends, KEY, "left_semi")
+    ends = walks.where("_open").select("campaign", F.col("next_id").alias("id"))
+    return with_keys_of(walks, ends, KEY)
 
 
 def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame, int], DataFrame]:
@@ -116,7 +119,6 @@ def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame, int]
 
     # Finished walks join on their own id and match nothing. Their common end would be a hot key.
     end = F.when(lower["_open"], lower["next_id"]).otherwise(lower["id"])
-    continues = (lower["campaign"] == upper["campaign"]) & (end == upper["id"]) & lower["_open"]
     found = upper["id"].isNotNull()
     repeats = lower["_lowest"] == upper["_lowest"]
     merged = {
@@ -133,9 +135,11 @@ def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame, int]
 
     def extend(walks: DataFrame, stretches: DataFrame, times: int) -> DataFrame:
         above = stretches.select(*(lower[name].alias(alias) for name, alias in renamed.items()))
+        continues = same_key(["campaign", end], [upper["campaign"], upper["id"]], above)
         columns = [updates.get(name, name) for name in walks.columns]
         for _ in range(times):
-            walks = lookup(walks, above, continues).select(*columns).toDF(*walks.columns)
+            joined = walks.join(above, continues & lower["_open"], "left")
+            walks = joined.select(*columns).toDF(*walks.columns)
         return walks
 
     return extend

@@ -15,6 +15,7 @@ from branchwise.operators.climb import climb, sponsors_of
 from branchwise.operators.joins import from_sponsor, lookup
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
 from branchwise.operators.ordered import with_rank
+from branchwise.operators.roster import current_rows
 from branchwise.scratch import pin
 
 _ANY_LEVEL = 2**31 - 1
@@ -30,14 +31,14 @@ class Downlines:
 
     def __init__(
         self,
-        accounts: DataFrame,
+        roster: DataFrame,
         starts: DataFrame,
         max_level: int | None = None,
         parent_columns: Sequence[str] = (),
         root_columns: Sequence[str] = (),
         paths: bool = True,
     ) -> None:
-        self._accounts = accounts
+        self._accounts = current_rows(roster)
         self._start_key = [name for name in KEY if name in starts.columns]
         self._starts = starts.select(*self._start_key, F.lit(True).alias("is_start")).distinct()
         self._max_level = _ANY_LEVEL if max_level is None else max_level
@@ -46,7 +47,7 @@ class Downlines:
         self._paths = paths
         self._carried = list(dict.fromkeys(["sponsor_id", *root_columns]))
 
-        sponsors = self._flag_starts(sponsors_of(accounts, *parent_columns, *root_columns))
+        sponsors = self._flag_starts(sponsors_of(roster, *parent_columns, *root_columns))
         folds = {"starts": marks_fold(F.col("is_start"), self._carried)}
         reach = None if max_level is None else max(max_level - 1, 1)
         climbed = sponsor_chains(sponsors, reach, folds) if paths else climb(sponsors, folds, reach)
@@ -102,7 +103,7 @@ class Downlines:
         return lookup(rows, self._starts, self._start_key)
 
 
-def answer_requests(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_requests(roster: DataFrame, requests: DataFrame) -> DataFrame:
     """Join each request to the members of the downline of its ``start_id`` in its ``campaign``.
 
     A request goes down to its own ``max_level``, or to any depth if that is null. Each downline is
@@ -113,7 +114,7 @@ def answer_requests(accounts: DataFrame, requests: DataFrame) -> DataFrame:
         "max_level", F.coalesce("max_level", F.lit(_ANY_LEVEL))
     )
     starts = asked.select("campaign", F.col("root_id").alias("id"))
-    members = Downlines(accounts, starts, paths=False).members()
+    members = Downlines(roster, starts, paths=False).members()
     return lookup(members, asked, key, "inner").where(F.col("level") <= F.col("max_level"))
 
 

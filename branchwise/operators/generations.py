@@ -9,11 +9,12 @@ from branchwise.functions.accounts import KEY
 from branchwise.functions.amounts import or_zero
 from branchwise.operators.climb import Fold, climb, sponsors_of
 from branchwise.operators.joins import from_sponsor
+from branchwise.operators.roster import current_rows, narrowed
 from branchwise.rules import COMPANY_IDS, NO_SPONSOR_ID
 from branchwise.scratch import pin
 
 
-def assign_generations(accounts: DataFrame, company_ids: Sequence[int] = COMPANY_IDS) -> DataFrame:
+def assign_generations(roster: DataFrame, company_ids: Sequence[int] = COMPANY_IDS) -> DataFrame:
     """Add the official ``generation`` to every account.
 
     The company accounts are 0. Their recruits and all unsponsored accounts are 1, whether or not
@@ -26,13 +27,12 @@ def assign_generations(accounts: DataFrame, company_ids: Sequence[int] = COMPANY
     fixed = F.when(F.col("id").isin(*company_ids), 0).when(is_first, 1)
 
     # Lines end at the first account with a fixed generation, whoever its sponsor is.
-    links = accounts.select(
-        *KEY, F.when(fixed.isNull(), F.col("sponsor_id")).alias("sponsor_id"), fixed.alias("fixed")
-    )
+    onward = F.when(fixed.isNull(), F.col("sponsor_id"))
+    links = narrowed(roster, onward.alias("sponsor_id"), fixed.alias("fixed"))
     depth = Fold(F.col("fixed"), lambda _, upper, steps: upper + steps)
     sponsors = climb(sponsors_of(links, "fixed"), {"sponsor_generation": depth})
     return (
-        from_sponsor(accounts, sponsors.select(*KEY, "sponsor_generation"))
+        from_sponsor(current_rows(roster), sponsors.select(*KEY, "sponsor_generation"))
         .withColumn("generation", F.coalesce(fixed, F.col("sponsor_generation") + 1))
         .drop("sponsor_generation")
     )

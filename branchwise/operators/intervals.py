@@ -10,7 +10,7 @@ from branchwise.operators.ordered import with_running
 from branchwise.operators.rollup import Rollup
 
 
-def interval_index(accounts: DataFrame) -> DataFrame:
+def interval_index(roster: DataFrame) -> DataFrame:
     """Number each campaign's forest depth first, with heads and siblings in id order.
 
     A head is an account without a present sponsor; accounts on or below a cycle have none and are
@@ -20,7 +20,7 @@ def interval_index(accounts: DataFrame) -> DataFrame:
     more than its elder siblings' downlines take up. Its position is the sum of the offsets on its
     chain.
     """
-    rollup = Rollup(accounts)
+    rollup = Rollup(roster)
     present = rollup.sponsors.select(*KEY, F.col("id").alias("parent_id"))
     sized = from_sponsor(rollup.groups().select(*KEY, "sponsor_id", "size"), present)
     offsets = with_running(sized, ["campaign", "parent_id"], ["id"], {"taken": "size"}).withColumn(

@@ -1,45 +1,55 @@
-"""Joins in which one key, such as a very wide sponsor, may hold a large share of the rows."""
+"""Joins in which one key, such as a very wide sponsor, may hold a large share of the rows.
 
+Adaptive execution measures both sides of such a join. It broadcasts a small side; otherwise it
+splits each oversized partition over many tasks and copies the other side's matching part to them.
+It can split only if both sides come straight from a shuffle and no later step relies on their
+partitioning, which fails as soon as a neighbouring step groups by the join key. These joins
+therefore shuffle on a 64-bit digest of the key, which no other step uses. One number also sorts by
+radix, which makes them about a third faster than a join on the key columns.
+"""
+
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MORE_PARTITIONS_THAN_ANY_TABLE = 2**30
+Key = Sequence[Column | str]
+
 
+def same_key(left: Key, right: Key, table: DataFrame) -> Column:
+    """The condition for joining ``table`` on equal keys, null being a value like any other."""
+    # Seeded by the table's columns, so that consecutive joins on one key do not share a shuffle.
+    seed = F.lit(zlib.crc32(" ".join(table.columns).encode()))
+    # The least of booleans is their AND, but the planner does not take it apart into shuffle keys.
+    all_equal = F.least(F.lit(True), *map(F.equal_null, left, right))
+    return (F.xxhash64(seed, *left) == F.xxhash64(seed, *right)) & all_equal
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: list[str] | list[Column] | Column, how: str = "left"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be heavily skewed, to a table with few rows per key.
 
-    Adaptive execution measures both sides. It broadcasts a small table; otherwise it splits each
-    oversized partition of ``rows`` over many tasks and copies the matching part of the table to
-    them. It can only do the latter if both sides come straight from a shuffle, which a table that
-    was just grouped by the join key would skip. The ``coalesce`` merges nothing: it makes the
-    planner forget how the table is partitioned.
-    """
-    return rows.join(table.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE), on, how)
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join skewed ``rows`` to a table with few rows per key. A null key matches nothing."""
+    return _join(rows, table.dropna(subset=list(key)), key, how)
 
 
 def from_sponsor(rows: DataFrame, sponsors: DataFrame, how: str = "left") -> DataFrame:
     """Give each row the columns that ``sponsors`` holds for its sponsor in the same campaign."""
     by_sponsor = sponsors.withColumnRenamed("id", "sponsor_id")
-    key = ["campaign", "sponsor_id"]
-    added = [name for name in by_sponsor.columns if name not in key]
-    return lookup(rows, by_sponsor, key, how).select(*rows.columns, *added)
+    return lookup(rows, by_sponsor, ["campaign", "sponsor_id"], how)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Null is a key value like any other."""
-    return _compare_keys(rows, other, key, "left_semi")
+    return _join(rows, other.select(*key).distinct(), key, "left_semi")
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. Null is a key value like any other."""
-    return _compare_keys(rows, other, key, "left_anti")
+    """The rows whose key is not among the unique keys of ``other``, null keys included."""
+    return _join(rows, other.select(*key), key, "left_anti")
 
 
-def _compare_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = other.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return lookup(rows, keys, [F.equal_null(name, f"_other_{name}") for name in key], how)
+def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    # A digest depends on the type, so the table's key takes the types that the rows have.
+    types = rows.schema
+    renamed = {f"_key_{name}": F.col(name).try_cast(types[name].dataType) for name in key}
+    other = table.withColumns(renamed).drop(*key)
+    return rows.join(other, same_key(key, list(renamed), other), how).drop(*renamed)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY
 from branchwise.operators.climb import Fold, climb, sponsors_of
 from branchwise.operators.joins import from_sponsor
+from branchwise.operators.roster import current_rows
 
 
 def own_mark(marked: Column, carry: Sequence[str] = (), distance: int = 0) -> Column:
@@ -47,8 +48,8 @@ def marks_above(sponsor_marks: str) -> Column:
     return F.when(ends_in_self, F.slice(marks, 1, F.size(marks) - 1)).otherwise(marks)
 
 
-def with_marks_above(accounts: DataFrame, flag: str, limit: int | None = None) -> DataFrame:
+def with_marks_above(roster: DataFrame, flag: str, limit: int | None = None) -> DataFrame:
     """Add ``above``: id and distance of the upline accounts whose boolean column ``flag`` is set."""
-    sponsors = climb(sponsors_of(accounts, flag), {"above": marks_fold(F.col(flag), limit=limit)})
-    attached = from_sponsor(accounts, sponsors.select(*KEY, "above"))
+    sponsors = climb(sponsors_of(roster, flag), {"above": marks_fold(F.col(flag), limit=limit)})
+    attached = from_sponsor(current_rows(roster), sponsors.select(*KEY, "above"))
     return attached.withColumn("above", marks_above("above"))

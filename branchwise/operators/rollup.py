@@ -9,7 +9,9 @@ from branchwise.functions.accounts import KEY
 from branchwise.functions.amounts import as_total, or_zero, total
 from branchwise.operators.chains import sponsor_chains
 from branchwise.operators.climb import sponsors_of
-from branchwise.operators.joins import from_sponsor
+from branchwise.operators.joins import from_sponsor, lookup, without_keys_of
+from branchwise.operators.roster import current_rows, narrowed
+from branchwise.scratch import spool
 
 
 class Rollup:
@@ -21,19 +23,20 @@ class Rollup:
     """
 
     def __init__(
-        self, accounts: DataFrame, amounts: Sequence[str] = (), max_level: int | None = None
+        self, roster: DataFrame, amounts: Sequence[str] = (), max_level: int | None = None
     ) -> None:
         self._amounts = amounts
         self._max_level = max_level
+        accounts = spool(current_rows(narrowed(roster, "sponsor_id", *amounts)))
         self.sponsors = sponsors_of(accounts, *amounts)
         self.chains = sponsor_chains(self.sponsors, max_level)
-        self._leaves = accounts.join(self.sponsors.select(*KEY), KEY, "left_anti")
+        self._leaves = without_keys_of(accounts, self.sponsors, KEY)
         leaf_sums = self._leaves.groupBy("campaign", F.col("sponsor_id").alias("id")).agg(
             F.count("*").alias("leaves"), *(F.sum(name).alias(f"leaf_{name}") for name in amounts)
         )
         summed = ["leaves", *amounts, *(f"leaf_{name}" for name in amounts)]
         self._shares = (
-            self.chains.join(leaf_sums, KEY, "left")
+            lookup(self.chains, leaf_sums, KEY)
             .select("campaign", "sponsor_id", "chain", *(or_zero(n).alias(n) for n in summed))
             .select("*", F.posexplode("chain").alias("distance", "id"))
         )

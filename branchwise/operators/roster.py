@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from branchwise.functions.accounts import KEY, has_key
 from branchwise.operators.joins import lookup
+from branchwise.scratch import spool
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -21,7 +22,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def current_rows(roster: DataFrame) -> DataFrame:
-    """The latest loaded row (greatest ``row_id``) of each non-null key, without its ``row_id``."""
+    """The latest loaded row (greatest ``row_id``) of each non-null key, without its ``row_id``.
+
+    A roster that has no ``row_id`` is taken to be current already.
+    """
+    if "row_id" not in roster.columns:
+        return roster
     keyed = roster.where(has_key())
     values = [field for field in roster.schema if field.name not in ("row_id", *KEY)]
     if not values:
@@ -33,6 +39,11 @@ def current_rows(roster: DataFrame) -> DataFrame:
     return first_per_key(keyed, KEY, [F.desc("row_id")]).drop("row_id")
 
 
+def narrowed(roster: DataFrame, *columns: Column | str) -> DataFrame:
+    """The roster with only its key, its ``row_id`` if it has one, and the given columns."""
+    return roster.select(*(name for name in ("row_id", *KEY) if name in roster.columns), *columns)
+
+
 def set_aside_rows(roster: DataFrame) -> DataFrame:
     """The rows that do not count, with the ``reason``: ``null_key`` or ``superseded``."""
     keyed = roster.where(has_key())
@@ -42,7 +53,7 @@ def set_aside_rows(roster: DataFrame) -> DataFrame:
         .where(F.col("first_row_id") < F.col("last_row_id"))
     )
     superseded = (
-        lookup(keyed, corrected, KEY, "inner")
+        lookup(keyed, spool(corrected), KEY, "inner")
         .where(F.col("row_id") < F.col("last_row_id"))
         .select(*roster.columns, F.lit("superseded").alias("reason"))
     )

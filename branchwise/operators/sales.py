@@ -9,19 +9,14 @@ from branchwise.operators.joins import lookup
 SALES_KEY = ["campaign", "account_key"]
 
 
-def by_campaign(sales: DataFrame) -> DataFrame:
-    """The sales with their period column named as it is everywhere else."""
-    return sales.withColumnRenamed("yyyycc", "campaign")
-
-
 def with_sales_rows(accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each account once per sales row of its key and campaign; accounts without one drop out."""
-    return lookup(accounts, by_campaign(sales), SALES_KEY, "inner")
+    return lookup(accounts, sales, SALES_KEY, "inner")
 
 
 def with_sales_total(accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """Add each account's summed ``qv_dtc``, which is null only if it has no sales row."""
-    totals = by_campaign(sales).groupBy(*SALES_KEY).agg(total("qv_dtc").alias("qv_dtc"))
+    totals = sales.groupBy(*SALES_KEY).agg(total("qv_dtc").alias("qv_dtc"))
     return lookup(accounts, totals, SALES_KEY)
 
 

@@ -14,6 +14,7 @@ from branchwise.operators.chains import sponsor_chains
 from branchwise.operators.climb import climb, sponsors_of
 from branchwise.operators.joins import from_sponsor
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
+from branchwise.operators.roster import current_rows
 from branchwise.rules import HOUSE_MAX_ID
 
 BRANCH = ["campaign", "topline_id"]
@@ -28,12 +29,12 @@ class Toplines:
     """
 
     def __init__(
-        self, accounts: DataFrame, house_max_id: int = HOUSE_MAX_ID, paths: bool = False
+        self, roster: DataFrame, house_max_id: int = HOUSE_MAX_ID, paths: bool = False
     ) -> None:
-        self._accounts = accounts
+        self._accounts = current_rows(roster)
         self._house_max_id = house_max_id
         self._paths = paths
-        sponsors = sponsors_of(accounts)
+        sponsors = sponsors_of(roster)
         folds = {"roots": marks_fold(is_root(house_max_id))}
         self._sponsors = sponsor_chains(sponsors, folds=folds) if paths else climb(sponsors, folds)
 
@@ -81,6 +82,6 @@ class Toplines:
         return from_sponsor(shown, sponsors).withColumn("heads", marks_above("heads"))
 
 
-def assign_toplines(accounts: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
+def assign_toplines(roster: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
     """Add ``topline_id`` and ``generation`` to every account, replacing any it already has."""
-    return Toplines(accounts, house_max_id).labelled()
+    return Toplines(roster, house_max_id).labelled()

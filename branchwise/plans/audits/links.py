@@ -21,19 +21,20 @@ def sponsor_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     A cycle is named after its smallest id. Those below count for the member at which their chain
     enters the cycle.
     """
-    chains = sponsor_chains(sponsors_of(Inputs(spark, data_dir).accounts("sponsor_id")))
+    inputs = Inputs(spark, data_dir)
+    chains = sponsor_chains(sponsors_of(inputs.roster("sponsor_id"))).where("cyclic")
     own = {
         "sponsor_id": F.col("sponsor_id"),
         "cycle_id": F.array_min("chain"),
         "cycle_length": F.size("chain"),
     }
     return (
-        chains.where("cyclic")
+        attach_chain(inputs.accounts("sponsor_id"), chains)
+        .where("cyclic")
         .groupBy("campaign", "stop_id")
         .agg(
             *(F.max(F.when(on_cycle(), value)).alias(name) for name, value in own.items()),
-            # One of the member's own recruits is the next member of the cycle.
-            (F.sum("recruits") - 1).alias("accounts_below"),
+            F.count_if(~on_cycle()).alias("accounts_below"),
         )
         .withColumnRenamed("stop_id", "id")
     )
@@ -45,9 +46,9 @@ def orphan_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     ``break_id`` is that sponsor, or the cycle's smallest id. ``branch_size`` tells how many
     accounts a repair at that place would bring back.
     """
-    accounts = Inputs(spark, data_dir).accounts("sponsor_id")
+    roster = Inputs(spark, data_dir).roster("sponsor_id")
     # With the links above roots cut, only a chain that meets no root stops short of a top.
-    links = accounts.withColumn("sponsor_id", F.when(~is_root(), F.col("sponsor_id")))
+    links = roster.withColumn("sponsor_id", F.when(~is_root(), F.col("sponsor_id")))
     cycle = F.slice("chain", F.array_position("chain", F.col("stop_id")), F.size("chain"))
     orphans = pin(
         with_chain(links)
@@ -78,8 +79,9 @@ def sponsor_change_check(
     changes = inputs.table("account_changes").where(F.col("op") != REMOVAL).distinct()
 
     proposed = accounts.join(changes.select("campaign", F.col("sponsor_id").alias("id")), KEY, "semi")
+    chains = sponsor_chains(sponsors_of(inputs.roster("sponsor_id")))
     # The stop counts too: signing up a missing sponsor below its own orphans closes a cycle.
-    uplines = attach_chain(proposed, sponsor_chains(sponsors_of(accounts))).select(
+    uplines = attach_chain(proposed, chains).select(
         *KEY, F.array_append("chain", F.col("stop_id")).alias("upline")
     )
     current = accounts.select(*KEY, F.struct("sponsor_id").alias("current"))

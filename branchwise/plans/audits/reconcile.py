@@ -11,7 +11,7 @@ from branchwise.operators.components import smallest_connected
 from branchwise.operators.generations import assign_generations
 from branchwise.operators.joins import lookup
 from branchwise.operators.roster import campaign_codes
-from branchwise.operators.sales import SALES_KEY, by_campaign
+from branchwise.operators.sales import SALES_KEY
 from branchwise.operators.toplines import assign_toplines
 from branchwise.scratch import spool
 from branchwise.session import run_together
@@ -52,8 +52,8 @@ def generation_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     working, official = run_together(
         spark,
-        lambda: assign_toplines(inputs.accounts("sponsor_id")),
-        lambda: assign_generations(inputs.official_accounts()),
+        lambda: assign_toplines(inputs.roster("sponsor_id")),
+        lambda: assign_generations(inputs.register()),
     )
     return (
         working.join(official.select(*KEY, F.col("generation").alias("official_generation")), KEY)
@@ -66,7 +66,7 @@ def sales_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sales keys for which the sales report would drop or multiply rows."""
     inputs = Inputs(spark, data_dir)
     accounts = inputs.accounts("account_key", "qv")
-    sales = by_campaign(inputs.table("campaign_sales"))
+    sales = inputs.sales()
     finding = (
         F.when(F.col("account_count") == 0, "no_account")
         .when(F.col("sales_rows") == 0, "no_sales")

@@ -9,7 +9,6 @@ from branchwise.errors import RosterError
 from branchwise.functions.accounts import KEY, has_key, is_root
 from branchwise.functions.amounts import or_zero
 from branchwise.inputs import Inputs
-from branchwise.operators.sales import by_campaign
 from branchwise.scratch import pin
 
 _AUDIT_COUNTS = (
@@ -88,13 +87,12 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every campaign code in use whether lookups of it would miss, and who carries it."""
     inputs = Inputs(spark, data_dir)
     calendar = inputs.calendar
-    uses = reduce(
-        DataFrame.unionByName,
-        (
-            by_campaign(inputs.table(table)).select("campaign", F.lit(table).alias("table_name"))
-            for table in ("campaigns", *_CODE_COUNTS)
-        ),
-    )
+
+    def codes_of(table: str) -> DataFrame:
+        rows = inputs.sales() if table == "campaign_sales" else inputs.table(table)
+        return rows.select("campaign", F.lit(table).alias("table_name"))
+
+    uses = reduce(DataFrame.unionByName, map(codes_of, ("campaigns", *_CODE_COUNTS)))
     codes = uses.groupBy("campaign").agg(
         *(F.count_if(F.col("table_name") == table).alias(n) for table, n in _CODE_COUNTS.items())
     )

@@ -25,7 +25,7 @@ def topline_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the branches by volume and compare each with the previous campaign and a year ago."""
     inputs = Inputs(spark, data_dir)
     volumes = (
-        assign_toplines(inputs.accounts("sponsor_id", "qv"))
+        assign_toplines(inputs.roster("sponsor_id", "qv"))
         .where(F.col("topline_id").isNotNull())
         .groupBy(*BRANCH)
         .agg(total("qv").alias("qv"))
@@ -51,7 +51,7 @@ def topline_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     ``own_moves`` changed sponsor themselves; the rest were carried along by someone above them.
     """
     inputs = Inputs(spark, data_dir)
-    labelled = spool(assign_toplines(inputs.accounts("sponsor_id", "qv")).drop("generation"))
+    labelled = spool(assign_toplines(inputs.roster("sponsor_id", "qv")).drop("generation"))
     moved_itself = ~F.col("sponsor_id").eqNullSafe(F.col("other_sponsor_id"))
     return (
         match_campaigns(labelled, inputs.calendar, -1, ["sponsor_id", "topline_id"])
@@ -72,7 +72,7 @@ def topline_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def topline_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every branch's ordering accounts, its newcomers, and those that just stopped."""
     inputs = Inputs(spark, data_dir)
-    accounts = inputs.calendar.known(assign_toplines(inputs.accounts("sponsor_id", "account_key")))
+    accounts = inputs.calendar.known(assign_toplines(inputs.roster("sponsor_id", "account_key")))
     keys = standings(order_activity(inputs.table("account_orders"), inputs.calendar))
     standing = F.col("standing")
     return (

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from branchwise.functions.amounts import share, total
 from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.joins import lookup
 from branchwise.operators.sales import with_sales_total
 from branchwise.operators.toplines import BRANCH, Toplines, assign_toplines
 from branchwise.scratch import pin
@@ -17,9 +16,10 @@ def topline_summary(
 ) -> DataFrame:
     """Give headcount, depth, volume and direct sales per branch; orphans form a null branch."""
     inputs = Inputs(spark, data_dir)
-    accounts = inputs.accounts("sponsor_id", "account_key", "qv", where=in_campaigns(campaigns))
+    chosen = in_campaigns(campaigns)
+    roster = inputs.roster("sponsor_id", "account_key", "qv", where=chosen)
     return (
-        with_sales_total(assign_toplines(accounts), inputs.table("campaign_sales"))
+        with_sales_total(assign_toplines(roster), inputs.sales(where=chosen))
         .groupBy(*BRANCH)
         .agg(
             F.count("*").alias("account_count"),
@@ -43,7 +43,7 @@ def topline_top_sellers(
     chosen = in_campaigns(campaigns)
     named = inputs.accounts("sponsor_id", "account_name", "qv", where=chosen)
     sellers = pin(
-        Toplines(inputs.accounts("sponsor_id", where=chosen))
+        Toplines(inputs.roster("sponsor_id", where=chosen))
         .labelled(named.where(F.col("qv") > 0))
         .where(F.col("topline_id").isNotNull())
     )
@@ -73,8 +73,7 @@ def generation_rollup(
         .otherwise("badge")
     )
     return (
-        Toplines(inputs.accounts("sponsor_id", where=chosen))
-        .labelled(inputs.accounts("sponsor_id", "badge_title", "qv", where=chosen))
+        assign_toplines(inputs.roster("sponsor_id", "badge_title", "qv", where=chosen))
         .groupBy(*dimensions)
         .agg(F.count("*").alias("accounts"), total("qv").alias("volume"))
         .rollup(*dimensions)

@@ -10,8 +10,9 @@ from branchwise.functions.campaigns import Campaigns, in_campaigns, in_range
 from branchwise.functions.text import indented, lineage
 from branchwise.inputs import Inputs
 from branchwise.operators.downlines import Downlines, with_outline_position
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import lookup, with_keys_of
 from branchwise.operators.ordered import with_rank
+from branchwise.operators.roster import current_rows
 from branchwise.plans.downlines.starts import chosen_starts, report_cyclic_starts
 from branchwise.rules import QUALIFYING_STATUSES, REPORT_LEVELS, REPORT_RANGE
 from branchwise.session import run_together
@@ -33,9 +34,9 @@ def downline_expand(
     Starts that lie on a sponsor cycle are stored in ``cyclic_starts``, and fail a ``strict`` run.
     """
     inputs = Inputs(spark, data_dir)
-    accounts = inputs.accounts("sponsor_id", "account_name", "qv", where=in_campaigns(campaigns))
+    roster = inputs.roster("sponsor_id", "account_name", "qv", where=in_campaigns(campaigns))
     starts, names = chosen_starts(inputs, start_ids), ["account_name"]
-    downlines = Downlines(accounts, starts, parent_columns=names, root_columns=names)
+    downlines = Downlines(roster, starts, parent_columns=names, root_columns=names)
     report_cyclic_starts(downlines, output_dir, strict)
     return downlines.members().select(
         *_MEMBER,
@@ -60,7 +61,7 @@ def downline_status_filter(
     """List the members that have one of the statuses; hidden ones still link those below them."""
     inputs = Inputs(spark, data_dir)
     chosen = in_range(campaign_range)
-    links = inputs.accounts("sponsor_id", where=chosen)
+    links = inputs.roster("sponsor_id", where=chosen)
     shown = inputs.accounts("sponsor_id", "status", where=chosen).where(has_status(statuses))
     members = Downlines(links, chosen_starts(inputs, start_ids), max_level).members(shown)
     lineage_ids = lineage(F.col("path")).alias("lineage_ids")
@@ -81,14 +82,15 @@ def downline_sibling_order(
     """
     inputs = Inputs(spark, data_dir)
     chosen = in_range(campaign_range)
-    links = inputs.accounts("sponsor_id", where=chosen)
+    links = inputs.roster("sponsor_id", where=chosen)
     named = inputs.accounts("sponsor_id", "account_name", where=chosen)
     starts = chosen_starts(inputs, start_ids)
+    present = current_rows(with_keys_of(links, starts, ["id"]))
     start_order = [F.asc_nulls_last("sponsor_id"), "id"]
     outline, ranked = run_together(
         spark,
         lambda: with_outline_position(Downlines(links, starts, max_level).members(named)),
-        lambda: with_rank(links.join(starts, "id", "semi"), ["campaign"], start_order, "start_rank"),
+        lambda: with_rank(present, ["campaign"], start_order, "start_rank"),
     )
     start_ranks = ranked.select("campaign", F.col("id").alias("root_id"), "start_rank")
     return lookup(outline, start_ranks, ["campaign", "root_id"]).select(
@@ -106,8 +108,8 @@ def downline_parent_attr(
 ) -> DataFrame:
     """Show chosen columns of each member beside those of its sponsor, which a start lacks."""
     inputs = Inputs(spark, data_dir)
-    accounts, starts = inputs.accounts("sponsor_id", *columns), chosen_starts(inputs, start_ids)
-    members = Downlines(accounts, starts, max_level, parent_columns=columns, paths=False).members()
+    roster, starts = inputs.roster("sponsor_id", *columns), chosen_starts(inputs, start_ids)
+    members = Downlines(roster, starts, max_level, parent_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *columns, *(f"parent_{name}" for name in columns))
 
 
@@ -121,8 +123,8 @@ def downline_root_attr(
 ) -> DataFrame:
     """Copy chosen columns of each start to all its members, to group them by their leader."""
     inputs = Inputs(spark, data_dir)
-    accounts, starts = inputs.accounts("sponsor_id", *columns), chosen_starts(inputs, start_ids)
-    members = Downlines(accounts, starts, max_level, root_columns=columns, paths=False).members()
+    roster, starts = inputs.roster("sponsor_id", *columns), chosen_starts(inputs, start_ids)
+    members = Downlines(roster, starts, max_level, root_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *(f"root_{name}" for name in columns))
 
 
@@ -136,7 +138,7 @@ def downline_path(
 ) -> DataFrame:
     """Write the line from each start down to each member as text, for tools without arrays."""
     inputs = Inputs(spark, data_dir)
-    downlines = Downlines(inputs.accounts("sponsor_id"), chosen_starts(inputs, start_ids), max_level)
+    downlines = Downlines(inputs.roster("sponsor_id"), chosen_starts(inputs, start_ids), max_level)
     lineage_ids = lineage(F.col("path"), separator).alias("lineage_ids")
     return downlines.members().select(*_MEMBER, "level", lineage_ids)
 
@@ -152,7 +154,7 @@ def downline_indent(
     """List every member's name, indented once per level, whether or not the member has sales."""
     inputs = Inputs(spark, data_dir)
     downlines = Downlines(
-        inputs.accounts("sponsor_id"), chosen_starts(inputs, start_ids), max_level, paths=False
+        inputs.roster("sponsor_id"), chosen_starts(inputs, start_ids), max_level, paths=False
     )
     members = downlines.members(inputs.accounts("sponsor_id", "account_name"))
     return members.select(*_MEMBER, "level", indented("account_name", "level", indent).alias("nom"))

@@ -14,7 +14,7 @@ from branchwise.operators.joins import lookup
 def downline_depth_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the downline that each request asks for, down to the request's own level limit."""
     inputs = Inputs(spark, data_dir)
-    members = answer_requests(inputs.accounts("sponsor_id", "qv"), inputs.table("report_requests"))
+    members = answer_requests(inputs.roster("sponsor_id", "qv"), inputs.table("report_requests"))
     return members.select("request_id", "id", "level", "sponsor_id", "qv")
 
 
@@ -45,7 +45,7 @@ def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     member = ["request_id", "id", "other_campaign"]
     return (
-        answer_requests(inputs.accounts("sponsor_id"), both_sides)
+        answer_requests(inputs.roster("sponsor_id"), both_sides)
         .groupBy(*member)
         .agg(*side_by_side("level"), *side_by_side("sponsor_id"))
         .select(*member, difference.alias("difference"), "level", "other_level")
@@ -60,9 +60,9 @@ def upline_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     ``cycle`` (its sponsor is already on the line).
     """
     inputs = Inputs(spark, data_dir)
-    links = inputs.accounts("sponsor_id")
+    chains = sponsor_chains(sponsors_of(inputs.roster("sponsor_id")))
     requests = inputs.table("report_requests").withColumnRenamed("start_id", "id")
-    starts = attach_chain(lookup(requests, links, KEY, "inner"), sponsor_chains(sponsors_of(links)))
+    starts = attach_chain(lookup(requests, inputs.accounts("sponsor_id"), KEY, "inner"), chains)
     ending = (
         F.when(F.col("distance") < F.size("chain") - 1, None)
         .when(F.col("cyclic"), "cycle")

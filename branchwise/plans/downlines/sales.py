@@ -10,6 +10,7 @@ from branchwise.functions.campaigns import in_range
 from branchwise.functions.text import indented, lineage
 from branchwise.inputs import Inputs
 from branchwise.operators.downlines import Downlines
+from branchwise.operators.roster import current_rows
 from branchwise.operators.sales import with_sales_rows
 from branchwise.operators.toplines import Toplines
 from branchwise.plans.downlines.starts import chosen_starts, report_cyclic_starts
@@ -42,11 +43,10 @@ def hierarchical_sales(
     Starts met again within the depth are stored in ``cyclic_starts``, and fail a ``strict`` run.
     """
     inputs = Inputs(spark, data_dir)
-    accounts = inputs.accounts(
-        "sponsor_id", "account_key", "account_name", "status", "qv", where=in_range(campaign_range)
-    )
-    sales = inputs.table("campaign_sales")
-    downlines = report_downlines(accounts, chosen_starts(inputs, start_ids), max_level)
+    chosen = in_range(campaign_range)
+    roster = inputs.roster("sponsor_id", "account_key", "account_name", "status", "qv", where=chosen)
+    accounts, sales = current_rows(roster), inputs.sales(where=chosen)
+    downlines = report_downlines(roster, chosen_starts(inputs, start_ids), max_level)
     report_cyclic_starts(downlines, output_dir, strict)
     shown = accounts if statuses is None else accounts.where(has_status(statuses))
     report = sales_report(downlines, shown, sales)
@@ -54,11 +54,11 @@ def hierarchical_sales(
 
 
 def report_downlines(
-    accounts: DataFrame, starts: DataFrame, max_level: int = REPORT_LEVELS
+    roster: DataFrame, starts: DataFrame, max_level: int = REPORT_LEVELS
 ) -> Downlines:
     """The downlines that :func:`sales_report` needs: with the names of sponsor and start."""
     names = ["account_name"]
-    return Downlines(accounts, starts, max_level, parent_columns=names, root_columns=names)
+    return Downlines(roster, starts, max_level, parent_columns=names, root_columns=names)
 
 
 def sales_report(downlines: Downlines, shown: DataFrame, sales: DataFrame) -> DataFrame:
@@ -94,9 +94,9 @@ def topline_sales_report(
     inputs = Inputs(spark, data_dir)
     chosen = in_range(campaign_range)
     accounts = inputs.accounts("sponsor_id", "account_key", "account_name", "qv", where=chosen)
-    selling = with_sales_rows(accounts, inputs.table("campaign_sales"))
+    selling = with_sales_rows(accounts, inputs.sales(where=chosen))
     report = (
-        Toplines(inputs.accounts("sponsor_id", where=chosen), paths=True)
+        Toplines(inputs.roster("sponsor_id", where=chosen), paths=True)
         .labelled(selling)
         .where(F.col("topline_id").isNotNull())
         .select(

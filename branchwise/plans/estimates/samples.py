@@ -21,7 +21,7 @@ def branch_sample(
         raise ValueError(f"probability {probability} is not between 0 and 1")
     lot = F.pmod(F.xxhash64(F.lit(seed), "topline_id"), F.lit(_LOTS))
     return (
-        assign_toplines(Inputs(spark, data_dir).accounts("sponsor_id"))
+        assign_toplines(Inputs(spark, data_dir).roster("sponsor_id"))
         .where(F.col("topline_id").isNotNull() & (lot < probability * _LOTS))
         .select(*KEY, "sponsor_id", "topline_id")
     )

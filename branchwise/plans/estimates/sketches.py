@@ -8,6 +8,7 @@ from branchwise.inputs import Inputs
 from branchwise.operators.activity import distinct_orders
 from branchwise.operators.chains import on_cycle, sponsor_chains
 from branchwise.operators.climb import sponsors_of
+from branchwise.operators.roster import current_rows
 from branchwise.rules import CAMPAIGNS_PER_YEAR
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import Table
@@ -117,14 +118,15 @@ def approx_downline_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     Only sketches travel up the tree: one of each sponsor's direct recruits, merged first over the
     campaigns in which the sponsor's chain stayed the same.
     """
-    accounts = Inputs(spark, data_dir).accounts("sponsor_id")
+    roster = Inputs(spark, data_dir).roster("sponsor_id")
     recruits = (
-        accounts.where(F.col("sponsor_id") != F.col("id"))
+        current_rows(roster)
+        .where(F.col("sponsor_id") != F.col("id"))
         .groupBy("campaign", F.col("sponsor_id").alias("id"))
         .agg(F.hll_sketch_agg("id", _HLL_BITS).alias("people"))
     )
     lines = (
-        sponsor_chains(sponsors_of(accounts))
+        sponsor_chains(sponsors_of(roster))
         .join(recruits, KEY)
         .groupBy("chain", (on_cycle() & (F.size("chain") > 1)).alias("on_cycle"))
         .agg(F.count("*").alias("campaigns"), F.hll_union_agg("people").alias("people"))

@@ -52,7 +52,7 @@ def topline_backfill(
 
     for first in range(0, len(pending), campaigns_per_step):
         step = pending[first : first + campaigns_per_step]
-        labelled = assign_toplines(inputs.accounts("sponsor_id", where=in_campaigns(step)))
+        labelled = assign_toplines(inputs.roster("sponsor_id", where=in_campaigns(step)))
         labels.replace(labelled.drop("sponsor_id").withColumn("run_number", F.lit(run_number)), step)
         for code in step:
             progress.record(str(code))

@@ -98,7 +98,7 @@ class _Close:
         drop_if_exists(self._spark, roster_table)
 
     def store_generations(self) -> None:
-        official = self._inputs.official_accounts(where=in_campaigns(self._campaign))
+        official = self._inputs.register(where=in_campaigns(self._campaign))
         self._store("generation_assign", lambda: assign_generations(official))
         self._store("generation_members", lambda: reached_accounts(self._read("generation_assign")))
 
@@ -124,7 +124,7 @@ class _Close:
 
     def _store_sales(self, accounts: DataFrame) -> None:
         starts = chosen_starts(self._inputs)
-        sales = self._inputs.table("campaign_sales").where(F.col("yyyycc") == self._campaign)
+        sales = self._inputs.sales(where=in_campaigns(self._campaign))
         self._store(
             "hierarchical_sales",
             lambda: sales_report(report_downlines(accounts, starts), accounts, sales),

@@ -7,7 +7,6 @@ from branchwise.functions.accounts import KEY
 from branchwise.functions.campaigns import Campaigns, campaign_list, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.generations import assign_generations
-from branchwise.operators.roster import current_rows
 from branchwise.plans.labelling.toplines import store_set_aside
 from branchwise.scratch import new_folder
 from branchwise.session import run_together
@@ -32,11 +31,11 @@ def generation_assign(
     """
     output_dir = output_dir or new_folder(spark, "generations")
     chosen = campaign_list(campaigns)
-    register = Inputs(spark, data_dir).table("official_accounts").where(in_campaigns(campaigns))
+    register = Inputs(spark, data_dir).register(where=in_campaigns(campaigns))
     labelled = PartitionedTable(spark, f"{output_dir}/official_generations", GENERATIONS_SCHEMA)
     run_together(
         spark,
-        lambda: labelled.replace(assign_generations(current_rows(register)), chosen),
+        lambda: labelled.replace(assign_generations(register), chosen),
         lambda: store_set_aside(register, f"{output_dir}/set_aside_official", chosen),
     )
     return labelled.read(chosen)
@@ -51,9 +50,9 @@ def generation_members(
 ) -> DataFrame:
     """Rebuild the table of accounts with an official generation; no earlier row is kept."""
     output_dir = output_dir or new_folder(spark, "generation-members")
-    accounts = Inputs(spark, data_dir).official_accounts(where=in_campaigns(campaigns))
+    register = Inputs(spark, data_dir).register(where=in_campaigns(campaigns))
     members = PartitionedTable(spark, f"{output_dir}/generation_members", GENERATION_MEMBERS_SCHEMA)
-    members.replace(reached_accounts(assign_generations(accounts)))
+    members.replace(reached_accounts(assign_generations(register)))
     return members.read()
 
 

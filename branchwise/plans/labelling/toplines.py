@@ -7,7 +7,7 @@ from branchwise.functions.campaigns import Campaigns, campaign_list, in_campaign
 from branchwise.inputs import Inputs
 from branchwise.operators.changes import apply_changes
 from branchwise.operators.generations import generation_counts
-from branchwise.operators.roster import current_rows, set_aside_rows
+from branchwise.operators.roster import set_aside_rows
 from branchwise.operators.toplines import Toplines, assign_toplines
 from branchwise.rules import CLOSING_CAMPAIGN, HOUSE_MAX_ID
 from branchwise.scratch import new_folder, pin
@@ -34,17 +34,15 @@ def topline_assign(
     """
     output_dir = output_dir or new_folder(spark, "toplines")
     chosen = campaign_list(campaigns)
-    inputs = Inputs(spark, data_dir)
-    roster = inputs.table("accounts").where(in_campaigns(campaigns))
+    roster = Inputs(spark, data_dir).table("accounts").where(in_campaigns(campaigns))
     labelled = PartitionedTable(spark, f"{output_dir}/labelled_accounts", LABELLED_SCHEMA)
     cycles = PartitionedTable(spark, f"{output_dir}/cyclic_roots", f"{LINK}, cycle_length int")
 
     def store_labels() -> None:
-        links = inputs.accounts("sponsor_id", where=in_campaigns(campaigns))
-        toplines = Toplines(links, house_max_id)
+        toplines = Toplines(roster, house_max_id)
         run_together(
             spark,
-            lambda: labelled.replace(toplines.labelled(current_rows(roster)), chosen),
+            lambda: labelled.replace(toplines.labelled(), chosen),
             lambda: cycles.replace(toplines.cyclic_roots(), chosen),
         )
 
@@ -73,10 +71,9 @@ def topline_members(
     """
     output_dir = output_dir or new_folder(spark, "topline-members")
     inputs = Inputs(spark, data_dir)
-    chosen = in_campaigns(campaigns)
-    toplines = Toplines(inputs.accounts("sponsor_id", where=chosen), house_max_id)
+    roster = inputs.roster("sponsor_id", "badge_title", where=in_campaigns(campaigns))
     members = PartitionedTable(spark, f"{output_dir}/topline_members", MEMBERS_SCHEMA)
-    members.replace(toplines.members(inputs.accounts("sponsor_id", "badge_title", where=chosen)))
+    members.replace(Toplines(roster, house_max_id).members())
     return members.read()
 
 
@@ -99,8 +96,8 @@ def generation_count(
         pair = spark.range(1).select(
             F.lit(campaign).cast("bigint").alias("campaign"), F.lit(generation).alias("generation")
         )
-    accounts = Inputs(spark, data_dir).accounts("sponsor_id", where=in_campaigns(campaign))
-    return generation_counts(assign_toplines(accounts), pair)
+    roster = Inputs(spark, data_dir).roster("sponsor_id", where=in_campaigns(campaign))
+    return generation_counts(assign_toplines(roster), pair)
 
 
 def campaign_overwrite(
@@ -124,7 +121,7 @@ def campaign_overwrite(
     labels = PartitionedTable(spark, f"{output_dir}/labels", f"{LINK}, {LABELS}")
     _, relabelled = run_together(
         spark,
-        lambda: labels.create_once(lambda: assign_toplines(inputs.accounts("sponsor_id"))),
+        lambda: labels.create_once(lambda: assign_toplines(inputs.roster("sponsor_id"))),
         lambda: assign_toplines(pin(corrected)),
     )
     labels.rewrite(lambda _: relabelled, [campaign])

@@ -82,9 +82,9 @@ def suspicious_branches(
 
 
 def _leg_members(inputs: Inputs, campaign: int) -> DataFrame:
-    accounts = inputs.accounts("sponsor_id", where=in_campaigns(campaign))
+    roster = inputs.roster("sponsor_id", where=in_campaigns(campaign))
     return (
-        Toplines(accounts, paths=True)
+        Toplines(roster, paths=True)
         .labelled()
         .where(F.col("generation") > 1)
         .select(*KEY, "topline_id", F.get("path", 1).alias("leg_id"))

@@ -13,7 +13,6 @@ from branchwise.functions.campaigns import campaign_year
 from branchwise.inputs import Inputs
 from branchwise.operators.calendar import match_campaigns
 from branchwise.operators.roster import campaign_codes
-from branchwise.operators.sales import by_campaign
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import Table
 
@@ -148,7 +147,7 @@ def rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     totals = (
-        by_campaign(inputs.table("campaign_sales"))
+        inputs.sales()
         .where(F.col("account_key").isNotNull())
         .groupBy("account_key", "campaign")
         .agg(total("qv_dtc").alias("qv_dtc"))

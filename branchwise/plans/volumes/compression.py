@@ -28,11 +28,11 @@ def sponsor_compression(
 ) -> DataFrame:
     """Attach every account to the nearest account above it that has one of the statuses."""
     inputs = Inputs(spark, data_dir)
-    accounts = inputs.accounts(
+    roster = inputs.roster(
         "sponsor_id", has_status(statuses).alias("qualifies"), where=in_campaigns(campaigns)
     )
     nearest = F.get("above", 0)
-    return with_marks_above(accounts, "qualifies").select(
+    return with_marks_above(roster, "qualifies").select(
         *KEY,
         "sponsor_id",
         nearest.id.alias("compressed_sponsor_id"),
@@ -48,10 +48,10 @@ def leader_unit_volume(
     inputs = Inputs(spark, data_dir)
     chosen = in_campaigns(campaigns)
     titled = F.col("badge_title").isNotNull()
-    accounts = inputs.accounts("sponsor_id", "qv", titled.alias("leads"), where=chosen)
+    roster = inputs.roster("sponsor_id", "qv", titled.alias("leads"), where=chosen)
     leader_above = F.get("above", 0).id
     units = (
-        with_marks_above(accounts, "leads", limit=1)
+        with_marks_above(roster, "leads", limit=1)
         .groupBy("campaign", F.when(F.col("leads"), F.col("id")).otherwise(leader_above).alias("id"))
         .agg(
             F.max(F.when(F.col("leads"), leader_above)).alias("parent_leader_id"),
@@ -77,12 +77,12 @@ def override_payout(
     """
     output_dir = output_dir or new_folder(spark, "payouts")
     qualifies = has_status() & (F.col("id") > HOUSE_MAX_ID)
-    accounts = Inputs(spark, data_dir).accounts(
+    roster = Inputs(spark, data_dir).roster(
         "sponsor_id", "qv", qualifies.alias("qualifies"), where=in_campaigns(campaigns)
     )
     rate = F.array(*(F.lit(Decimal(str(rate))) for rate in rates))[F.col("place")]
     payouts = (
-        with_marks_above(accounts, "qualifies", limit=len(rates))
+        with_marks_above(roster, "qualifies", limit=len(rates))
         .where(F.col("qv") != 0)
         .select("campaign", "qv", F.posexplode("above.id").alias("place", "id"))
         .groupBy(*KEY)

@@ -23,10 +23,10 @@ def ancestor_closure(
 ) -> DataFrame:
     """Store and return every account with each member of its chain, itself at distance 0."""
     output_dir = output_dir or new_folder(spark, "closure")
-    accounts = Inputs(spark, data_dir).accounts("sponsor_id", where=in_campaigns(campaigns))
+    roster = Inputs(spark, data_dir).roster("sponsor_id", where=in_campaigns(campaigns))
     ancestors = F.posexplode("chain").alias("distance", "ancestor_id")
     table = PartitionedTable(spark, f"{output_dir}/ancestor_closure", CLOSURE_SCHEMA)
-    table.replace(with_chain(accounts).select(*KEY, ancestors), campaign_list(campaigns))
+    table.replace(with_chain(roster).select(*KEY, ancestors), campaign_list(campaigns))
     return table.read(campaign_list(campaigns))
 
 
@@ -34,5 +34,5 @@ def tree_interval_index(
     spark: SparkSession, data_dir: str, *, campaigns: Campaigns = None
 ) -> DataFrame:
     """Number each campaign's forest in outline order, so that any downline is one range."""
-    accounts = Inputs(spark, data_dir).accounts("sponsor_id", where=in_campaigns(campaigns))
-    return interval_index(accounts)
+    roster = Inputs(spark, data_dir).roster("sponsor_id", where=in_campaigns(campaigns))
+    return interval_index(roster)

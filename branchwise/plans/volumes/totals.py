@@ -10,14 +10,13 @@ from branchwise.inputs import Inputs
 from branchwise.operators.rollup import Rollup
 from branchwise.operators.sales import with_sales_total
 from branchwise.rules import REPORT_LEVELS
-from branchwise.scratch import spool
 
 
 def group_volume(spark: SparkSession, data_dir: str, *, campaigns: Campaigns = None) -> DataFrame:
     """Total headcount, depth, volume and direct sales of every account's whole downline."""
     inputs = Inputs(spark, data_dir)
     accounts = inputs.accounts("sponsor_id", "account_key", "qv", where=in_campaigns(campaigns))
-    selling = spool(with_sales_total(accounts, inputs.table("campaign_sales")).drop("account_key"))
+    selling = with_sales_total(accounts, inputs.sales(where=in_campaigns(campaigns)))
     measures = ("size", "depth", "qv", "qv_dtc")
     groups = Rollup(selling, ["qv", "qv_dtc"]).groups()
     return groups.select(*KEY, *(F.col(name).alias(f"group_{name}") for name in measures))
@@ -31,14 +30,14 @@ def level_volume(
     max_level: int = REPORT_LEVELS,
 ) -> DataFrame:
     """Count the people and total the volume on each of the first levels below every sponsor."""
-    accounts = Inputs(spark, data_dir).accounts("sponsor_id", "qv", where=in_campaigns(campaigns))
+    roster = Inputs(spark, data_dir).roster("sponsor_id", "qv", where=in_campaigns(campaigns))
     below = range(2, max_level + 1)
 
     def on_level(level: int, name: str) -> Column:
         return or_zero(F.max(F.when(F.col("level") == level, F.col(name))))
 
     return (
-        Rollup(accounts, ["qv"], max_level)
+        Rollup(roster, ["qv"], max_level)
         .levels()
         .groupBy(*KEY)
         .agg(
@@ -55,10 +54,10 @@ def leg_balance(spark: SparkSession, data_dir: str, *, campaigns: Campaigns = No
 
     A leg is one recruit with everyone below it. Of equally strong legs the smallest id wins.
     """
-    accounts = Inputs(spark, data_dir).accounts("sponsor_id", "qv", where=in_campaigns(campaigns))
+    roster = Inputs(spark, data_dir).roster("sponsor_id", "qv", where=in_campaigns(campaigns))
     strength = F.struct("qv", F.bitwise_not("id").alias("smallest_first"), "id", "size")
     return (
-        Rollup(accounts, ["qv"])
+        Rollup(roster, ["qv"])
         .legs()
         .groupBy("campaign", "sponsor_id")
         .agg(F.count("*").alias("leg_count"), total("qv").alias("qv"), F.max(strength).alias("best"))

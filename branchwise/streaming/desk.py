@@ -118,7 +118,7 @@ def _changed_spans(stored: DataFrame, orders: DataFrame) -> DataFrame:
     arrived = orders.select(
         "account_key", slot_of("ordered_at"), *(F.col("ordered_at").alias(m) for m in moments[:2])
     )
-    before = with_keys_of(stored, orders.select("account_key").distinct(), ["account_key"])
+    before = with_keys_of(stored, orders, ["account_key"])
     next_order = F.lead("first_ordered_at").over(Window.partitionBy("account_key").orderBy("slot"))
     return (
         before.withColumns({f"old_{moment}": F.col(moment) for moment in moments})

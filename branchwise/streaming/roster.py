@@ -44,7 +44,7 @@ def stream_topline_relabel(
     """
     run = StreamRun(spark, data_dir, "topline_relabel", output_dir, feed)
     labels = run.table("labels", f"{LINK}, {LABELS}, {VERSION_SCHEMA}")
-    labels.create_once(lambda: versioned(assign_toplines(run.inputs.accounts("sponsor_id"))))
+    labels.create_once(lambda: versioned(assign_toplines(run.inputs.roster("sponsor_id"))))
     _consume_changes(run, labels, _merge_and_relabel)
     return remaining(labels.read()).select(*KEY, "sponsor_id", "topline_id", "generation")
 

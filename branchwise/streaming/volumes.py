@@ -78,7 +78,7 @@ def stream_topline_daily(
     run = StreamRun(spark, data_dir, "topline_daily", output_dir, feed)
     totals = run.table("totals", _DAILY_SCHEMA, by="slot")
     toplines = run.table("key_toplines", "campaign bigint, account_key bigint, topline_id bigint")
-    labelled = assign_toplines(run.inputs.accounts("sponsor_id", "account_key"))
+    labelled = assign_toplines(run.inputs.roster("sponsor_id", "account_key"))
     toplines.replace(key_holders(labelled, "topline_id").drop("id"))
 
     def add_orders(orders: DataFrame, batch: int) -> None:
@@ -114,9 +114,8 @@ def stream_upline_credit(
     totals = run.table("totals", _CREDIT_SCHEMA)
     uplines = run.table("key_uplines", "campaign bigint, account_key bigint, chain array<bigint>")
     accounts = run.inputs.accounts("sponsor_id", "account_key")
-    holders = attach_chain(
-        key_holders(accounts, "sponsor_id"), sponsor_chains(sponsors_of(accounts), max_level)
-    )
+    chains = sponsor_chains(sponsors_of(run.inputs.roster("sponsor_id")), max_level)
+    holders = attach_chain(key_holders(accounts, "sponsor_id"), chains)
     uplines.replace(holders.select(*SALES_KEY, F.slice("chain", 1, max_level).alias("chain")))
 
     def credit_orders(orders: DataFrame, batch: int) -> None:
