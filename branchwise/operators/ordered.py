@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups that may be too large for one task.
+"""Sorting, ranks and running totals within groups that may be too large for one task.
 
 A plain window sends a whole group to one task. Here the rows are cut into blocks of similar size
 along ``(key, order)``. Each block is handled on its own, and then given a summary of the blocks
@@ -18,6 +18,11 @@ Order = Sequence[Column | str]
 _Summary = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def sorted_by(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort all rows. Ties keep apart by the task they came from, so many of them can be split."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def with_rank(rows: DataFrame, key: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows that sort strictly before the row."""
     blocks = _with_earlier_blocks(rows, key, order, {"rows": (F.sum, F.lit(1))})

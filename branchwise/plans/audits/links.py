@@ -8,7 +8,7 @@ from branchwise.inputs import Inputs
 from branchwise.operators.chains import attach_chain, on_cycle, sponsor_chains, with_chain
 from branchwise.operators.changes import REMOVAL
 from branchwise.operators.climb import sponsors_of
-from branchwise.operators.joins import from_sponsor, lookup
+from branchwise.operators.joins import from_sponsor, lookup, with_keys_of
 from branchwise.scratch import new_folder, pin
 from branchwise.sources.tables import Table
 
@@ -78,7 +78,8 @@ def sponsor_change_check(
     accounts = inputs.accounts("sponsor_id")
     changes = inputs.table("account_changes").where(F.col("op") != REMOVAL).distinct()
 
-    proposed = accounts.join(changes.select("campaign", F.col("sponsor_id").alias("id")), KEY, "semi")
+    named = changes.select("campaign", F.col("sponsor_id").alias("id"))
+    proposed = with_keys_of(accounts, named, KEY)
     chains = sponsor_chains(sponsors_of(inputs.roster("sponsor_id")))
     # The stop counts too: signing up a missing sponsor below its own orphans closes a cycle.
     uplines = attach_chain(proposed, chains).select(

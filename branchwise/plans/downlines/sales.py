@@ -10,6 +10,7 @@ from branchwise.functions.campaigns import in_range
 from branchwise.functions.text import indented, lineage
 from branchwise.inputs import Inputs
 from branchwise.operators.downlines import Downlines
+from branchwise.operators.ordered import sorted_by
 from branchwise.operators.roster import current_rows
 from branchwise.operators.sales import with_sales_rows
 from branchwise.operators.toplines import Toplines
@@ -50,7 +51,7 @@ def hierarchical_sales(
     report_cyclic_starts(downlines, output_dir, strict)
     shown = accounts if statuses is None else accounts.where(has_status(statuses))
     report = sales_report(downlines, shown, sales)
-    return report.orderBy("campaign", "topline_calculated", "niveau", "id")
+    return sorted_by(report, "campaign", "topline_calculated", "niveau", "id")
 
 
 def report_downlines(

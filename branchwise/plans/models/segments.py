@@ -13,7 +13,8 @@ from branchwise.scratch import new_folder, pin, pin_and_measure
 from branchwise.sources.tables import Table
 
 _MEASURES = ("recruits", "own_qv", "recruit_qv")
-_SPONSORS_PER_PARTITION = 100_000
+_SPONSORS_PER_PARTITION = 500_000
+_MIN_PARTITIONS = 8
 
 
 def sponsor_segments(
@@ -42,7 +43,7 @@ def sponsor_segments(
     }
     # K-means draws its first centres partition by partition, so the layout must follow the ids.
     points = pin(
-        sponsors.repartition(count // _SPONSORS_PER_PARTITION + 1, "id")
+        sponsors.repartition(max(count // _SPONSORS_PER_PARTITION, _MIN_PARTITIONS), "id")
         .sortWithinPartitions("id")
         .withColumn("point", F.array(*scaled.values()))
     )

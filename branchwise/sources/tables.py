@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from branchwise.errors import SchemaError
 from branchwise.operators.joins import without_keys_of
+from branchwise.operators.ordered import sorted_by
 from branchwise.session import run_together
 from branchwise.sources import files
 from branchwise.sources.schemas import check_schema
@@ -220,4 +221,4 @@ class SortedTextTable(PartitionedTable):
         self._order = order
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(self.by, *self._order)
+        return sorted_by(rows, self.by, *self._order)

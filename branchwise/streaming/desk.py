@@ -58,10 +58,8 @@ def stream_newcomers(
 
     def record_first_orders(orders: DataFrame, batch: int) -> None:
         first_orders.recover()
-        recorded = (
-            first_orders.read(range(batch))
-            .join(orders, "account_key", "left_semi")
-            .select("account_key", "seen_in", F.struct(*sequence).alias("recorded"))
+        recorded = with_keys_of(first_orders.read(range(batch)), orders, ["account_key"]).select(
+            "account_key", "seen_in", F.struct(*sequence).alias("recorded")
         )
         news, touched = pin_and_measure(
             first_per_key(orders, ["account_key"], sequence)
@@ -163,8 +161,7 @@ def stream_signup_orders(
         new_orders = events.dropna(subset=["order_id", "account_key"]).select(*orders.schema.names)
         reached = {slot - back for slot in orders.partitions_of(new_orders) for back in (0, 1)}
         concerned = (
-            signups.read(reached)
-            .join(new_orders.select("account_key").distinct(), "account_key", "left_semi")
+            with_keys_of(signups.read(reached), new_orders, ["account_key"])
             .select(*_SIGNUP)
             .unionByName(events.dropna(subset="change_id").select(*_SIGNUP))
             .distinct()
