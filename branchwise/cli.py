@@ -59,7 +59,8 @@ def _option_shape(annotation: Any) -> dict[str, Any]:
         return {"action": "store_true"}
     if not (items := typing.get_args(annotation)):
         return {"type": annotation}
-    return {"type": items[0], "nargs": len(items) if typing.get_origin(annotation) is tuple else "+"}
+    has_fixed_length = typing.get_origin(annotation) is tuple
+    return {"type": items[0], "nargs": len(items) if has_fixed_length else "+"}
 
 
 def _options_for(target: Callable, given: dict[str, Any]) -> dict[str, Any]:

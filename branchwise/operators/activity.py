@@ -56,7 +56,7 @@ def inactives(activity: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def standings(activity: DataFrame) -> DataFrame:
-    """The ``standing`` of each key per ``campaign_id``: ``new``, ``active`` or just ``inactive``."""
+    """Each key's ``standing`` per ``campaign_id``: ``new``, ``active`` or just ``inactive``."""
     first = F.col("campaign") == F.min("campaign").over(Window.partitionBy("account_key"))
     flagged = activity.withColumns({"first": first, "lapses": _misses_next_period()})
     active = F.when(F.col("first"), "new").otherwise("active")

@@ -59,3 +59,9 @@ def with_chain(roster: DataFrame) -> DataFrame:
 def on_cycle() -> Column:
     """The account is itself part of the cycle that its chain runs into."""
     return F.col("cyclic") & (F.col("stop_id") == F.col("id"))
+
+
+def path_from(distance: Column) -> Column:
+    """The ids from ``distance`` steps above an account down to it, given its sponsor's chain."""
+    above = F.slice(F.coalesce("chain", F.array()), 1, distance)
+    return F.concat(F.reverse(above), F.array("id"))

@@ -23,13 +23,20 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
 from branchwise.operators.joins import same_key, with_keys_of
-from branchwise.operators.roster import current_rows, narrowed
+from branchwise.operators.roster import current_sponsors, narrowed
 from branchwise.scratch import pin, pin_and_measure
 
 # Joins between two checkpoints. With four, two passes cover about 30 levels and six about 19,000.
 JOINS_PER_PASS = 4
 
-_WALK = ("next_id", "cyclic", "_open", "_length", "_lowest")
+# The columns of a walk: their value for one account, and after a left join to the stretch above.
+_WALK = {
+    "next_id": ("sponsor_id", "if(upper_id IS NULL, next_id, upper_next_id)"),
+    "steps": ("1", "steps + coalesce(upper_steps, 0)"),
+    "lowest_id": ("id", "least(lowest_id, upper_lowest_id)"),
+    "cyclic": ("false", "coalesce(upper_cyclic OR upper_lowest_id = lowest_id, cyclic)"),
+    "open": ("isnotnull(sponsor_id)", "(upper_open AND upper_lowest_id <> lowest_id) IS TRUE"),
+}
 
 
 @dataclass(frozen=True)
@@ -48,14 +55,8 @@ class Fold:
 
 
 def sponsors_of(roster: DataFrame, *columns: str) -> DataFrame:
-    """Key, ``sponsor_id`` and ``columns`` of the accounts that any row names as its sponsor.
-
-    They are picked out before the current rows are, which spares that work for all other accounts.
-    One who is named only by a superseded row has no recruits, and climbs in vain.
-    """
-    named = roster.select("campaign", F.col("sponsor_id").alias("id"))
-    wanted = narrowed(roster, *dict.fromkeys(["sponsor_id", *columns]))
-    return pin(current_rows(with_keys_of(wanted, named, KEY)))
+    """Key, ``sponsor_id`` and ``columns`` of all who have recruits, and of a few who had some."""
+    return pin(current_sponsors(narrowed(roster, *dict.fromkeys(["sponsor_id", *columns]))))
 
 
 def climb(
@@ -69,16 +70,8 @@ def climb(
     A caller that needs only the first ``max_length`` accounts of each line can say so. Short
     walks then take plain joins and no pass; long ones may still cover more than was asked for.
     """
-    walks = sponsors.withColumns(
-        {
-            "next_id": F.col("sponsor_id"),
-            "cyclic": F.lit(False),
-            "_open": F.col("sponsor_id").isNotNull(),
-            "_length": F.lit(1),
-            "_lowest": F.col("id"),
-            **{name: fold.start for name, fold in folds.items()},
-        }
-    )
+    walks = sponsors.selectExpr("*", *(f"{alone} AS {name}" for name, (alone, _) in _WALK.items()))
+    walks = walks.withColumns({name: fold.start for name, fold in folds.items()})
     extend = _extender(folds)
     if max_length is not None and max_length <= JOINS_PER_PASS + 1:
         finished = extend(walks, walks, max_length - 1)
@@ -88,7 +81,7 @@ def climb(
             left_behind.append(walks)
             awaited = _awaited(walks.select(*KEY, *_WALK, *folds))
             longer = extend(awaited, awaited, JOINS_PER_PASS)
-            walks, open_count = pin_and_measure(longer, F.count_if("_open"))
+            walks, open_count = pin_and_measure(longer, F.count_if("open"))
         finished = walks
         for shorter in reversed(left_behind):
             finished = extend(shorter, finished, 1)
@@ -97,7 +90,7 @@ def climb(
         for name, fold in folds.items()
         if fold.trim
     }
-    return finished.withColumns(trimmed).drop("_open", "_length", "_lowest")
+    return finished.withColumns(trimmed).drop("steps", "lowest_id", "open")
 
 
 def may_repeat(max_length: int | None) -> Column:
@@ -107,39 +100,27 @@ def may_repeat(max_length: int | None) -> Column:
 
 def _awaited(walks: DataFrame) -> DataFrame:
     """The walks that start where an open walk leaves off."""
-    ends = walks.where("_open").select("campaign", F.col("next_id").alias("id"))
+    ends = walks.where("open").select("campaign", F.col("next_id").alias("id"))
     return with_keys_of(walks, ends, KEY)
 
 
 def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame, int], DataFrame]:
     """A function that appends to each open walk the stretch that starts at its end, n times."""
-    renamed = {name: f"_upper_{name}" for name in (*KEY, *_WALK, *folds)}
-    lower = {name: F.col(name) for name in renamed}
-    upper = {name: F.col(alias) for name, alias in renamed.items()}
-
+    upper_columns = [f"{name} AS upper_{name}" for name in (*KEY, *_WALK, *folds)]
     # Finished walks join on their own id and match nothing. Their common end would be a hot key.
-    end = F.when(lower["_open"], lower["next_id"]).otherwise(lower["id"])
-    found = upper["id"].isNotNull()
-    repeats = lower["_lowest"] == upper["_lowest"]
-    merged = {
-        "next_id": upper["next_id"],
-        "cyclic": upper["cyclic"] | repeats,
-        "_length": lower["_length"] + upper["_length"],
-        "_lowest": F.least(lower["_lowest"], upper["_lowest"]),
-        **{name: f.merge(lower[name], upper[name], lower["_length"]) for name, f in folds.items()},
-    }
-    updates = {name: F.when(found, value).otherwise(lower[name]) for name, value in merged.items()}
-    updates["_open"] = found & upper["_open"] & ~repeats
-    # Under their final names, a lambda in one update would read another's new value as an alias.
-    updates = {name: value.alias(f"_new_{name}") for name, value in updates.items()}
+    end = ["campaign", "if(open, next_id, id)"]
+    continues = same_key(end, ["upper_campaign", "upper_id"], "climb") & F.col("open")
+
+    updates = {name: F.expr(f"{longer} AS {name}") for name, (_, longer) in _WALK.items()}
+    for name, fold in folds.items():
+        merged = fold.merge(F.col(name), F.col(f"upper_{name}"), F.col("lower.steps"))
+        updates[name] = F.when(F.isnull("upper_id"), F.col(name)).otherwise(merged).alias(name)
 
     def extend(walks: DataFrame, stretches: DataFrame, times: int) -> DataFrame:
-        above = stretches.select(*(lower[name].alias(alias) for name, alias in renamed.items()))
-        continues = same_key(["campaign", end], [upper["campaign"], upper["id"]], above)
-        columns = [updates.get(name, name) for name in walks.columns]
+        upper = stretches.selectExpr(*upper_columns)
+        columns = [updates[name] if name in updates else F.col(name) for name in walks.columns]
         for _ in range(times):
-            joined = walks.join(above, continues & lower["_open"], "left")
-            walks = joined.select(*columns).toDF(*walks.columns)
+            walks = walks.alias("lower").join(upper, continues, "left").select(*columns)
         return walks
 
     return extend

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
-from branchwise.operators.chains import sponsor_chains
+from branchwise.operators.chains import path_from, sponsor_chains
 from branchwise.operators.climb import climb, sponsors_of
 from branchwise.operators.joins import from_sponsor, lookup
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
@@ -26,7 +26,7 @@ class Downlines:
 
     ``starts`` has an ``id`` and, to choose an account in one campaign only, a ``campaign``. The
     starts are marks on the sponsors' chains, so the roster is joined once however deep they go.
-    ``parent_columns`` and ``root_columns`` are copied to each member from its sponsor and its start.
+    ``parent_columns`` and ``root_columns`` are copied to a member from its sponsor and its start.
     """
 
     def __init__(
@@ -70,7 +70,6 @@ class Downlines:
         shown = self._accounts if shown is None else shown
         distance = F.col("start.distance")
         starts = F.concat(own_mark(F.col("is_start"), self._carried), marks_above("starts"))
-        path = F.concat(F.reverse(F.slice(F.coalesce("chain", F.array()), 1, distance)), F.array("id"))
         parent_names = [f"parent_{name}" for name in self._parent_columns]
         return (
             from_sponsor(self._flag_starts(shown), self._sponsors)
@@ -80,7 +79,7 @@ class Downlines:
                 *shown.columns,
                 F.col("start.id").alias("root_id"),
                 (distance + 1).alias("level"),
-                *([path.alias("path")] if self._paths else []),
+                *([path_from(distance).alias("path")] if self._paths else []),
                 *(F.when(distance > 0, F.col(name)).alias(name) for name in parent_names),
                 *(F.col("start")[name].alias(f"root_{name}") for name in self._root_columns),
             )

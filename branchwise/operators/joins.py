@@ -14,16 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Key = Sequence[Column | str]
 
+def same_key(left: Sequence[str], right: Sequence[str], label: str) -> Column:
+    """The condition that two keys, given as SQL, are equal; null is a value like any other.
 
-def same_key(left: Key, right: Key, table: DataFrame) -> Column:
-    """The condition for joining ``table`` on equal keys, null being a value like any other."""
-    # Seeded by the table's columns, so that consecutive joins on one key do not share a shuffle.
-    seed = F.lit(zlib.crc32(" ".join(table.columns).encode()))
+    Joins with different labels never share a shuffle, even if they follow each other on one key.
+    """
+    seed = zlib.crc32(label.encode())
+    digests = " = ".join(f"xxhash64({seed}, {', '.join(key)})" for key in (left, right))
+    comparisons = ", ".join(f"{one} <=> {other}" for one, other in zip(left, right, strict=True))
     # The least of booleans is their AND, but the planner does not take it apart into shuffle keys.
-    all_equal = F.least(F.lit(True), *map(F.equal_null, left, right))
-    return (F.xxhash64(seed, *left) == F.xxhash64(seed, *right)) & all_equal
+    return F.expr(f"{digests} AND least(true, {comparisons})")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,4 +53,5 @@ def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> Da
     types = rows.schema
     renamed = {f"_key_{name}": F.col(name).try_cast(types[name].dataType) for name in key}
     other = table.withColumns(renamed).drop(*key)
-    return rows.join(other, same_key(key, list(renamed), other), how).drop(*renamed)
+    left, right = ([f"`{name}`" for name in names] for names in (key, renamed))
+    return rows.join(other, same_key(left, right, " ".join(table.columns)), how).drop(*renamed)

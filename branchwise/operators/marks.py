@@ -49,7 +49,7 @@ def marks_above(sponsor_marks: str) -> Column:
 
 
 def with_marks_above(roster: DataFrame, flag: str, limit: int | None = None) -> DataFrame:
-    """Add ``above``: id and distance of the upline accounts whose boolean column ``flag`` is set."""
+    """Add ``above``: id and distance of the upline accounts whose column ``flag`` is true."""
     sponsors = climb(sponsors_of(roster, flag), {"above": marks_fold(F.col(flag), limit=limit)})
     attached = from_sponsor(current_rows(roster), sponsors.select(*KEY, "above"))
     return attached.withColumn("above", marks_above("above"))

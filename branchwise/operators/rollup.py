@@ -70,7 +70,8 @@ class Rollup:
 
         def part(below: int, size: Column, prefix: str) -> Column:
             amounts = (as_total(prefix + name).alias(name) for name in self._amounts)
-            return F.struct((F.col("distance") + below).alias("level"), size.alias("size"), *amounts)
+            level = F.col("distance") + below
+            return F.struct(level.alias("level"), size.alias("size"), *amounts)
 
         parts = F.array(part(1, F.lit(1).cast("bigint"), ""), part(2, F.col("leaves"), "leaf_"))
         levels = self._shares.select(*KEY, F.inline(parts)).where(F.col("size") > 0)

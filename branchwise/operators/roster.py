@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
 from branchwise.functions.accounts import KEY, has_key
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import lookup, with_keys_of
 from branchwise.scratch import spool
 
 
@@ -29,16 +29,22 @@ def current_rows(roster: DataFrame) -> DataFrame:
     if "row_id" not in roster.columns:
         return roster
     keyed = roster.where(has_key())
-    values = [field for field in roster.schema if field.name not in ("row_id", *KEY)]
-    if not values:
-        return keyed.select(*KEY).distinct()
-    if all(isinstance(field.dataType, NumericType) for field in values):
-        # Fixed-width values fit a hash aggregate, which is about twice as fast as sorting.
-        latest = (F.max_by(field.name, "row_id").alias(field.name) for field in values)
+    if latest := _latest_values(roster):
         return keyed.groupBy(*KEY).agg(*latest)
     return first_per_key(keyed, KEY, [F.desc("row_id")]).drop("row_id")
 
 
+def current_sponsors(roster: DataFrame) -> DataFrame:
+    """The current rows of only those accounts that some row, even a superseded one, names."""
+    named = roster.select("campaign", F.col("sponsor_id").alias("id"))
+    if "row_id" in roster.columns and (latest := _latest_values(roster)):
+        # One aggregate sees a key's own rows and the rows that name it, which have no row_id.
+        has_both = F.count("row_id").between(1, F.count("*") - 1)
+        grouped = roster.unionByName(named, allowMissingColumns=True).where(has_key()).groupBy(*KEY)
+        return grouped.agg(*latest, has_both.alias("_named")).where("_named").drop("_named")
+    return current_rows(with_keys_of(roster, named, KEY))
+
+
 def narrowed(roster: DataFrame, *columns: Column | str) -> DataFrame:
     """The roster with only its key, its ``row_id`` if it has one, and the given columns."""
     return roster.select(*(name for name in ("row_id", *KEY) if name in roster.columns), *columns)
@@ -64,3 +70,14 @@ def campaign_codes(roster: DataFrame) -> list[int]:
     """The sorted codes of the campaigns that have an account: one number per period."""
     codes = roster.where(has_key()).select("campaign").distinct()
     return sorted(code for (code,) in codes.collect())
+
+
+def _latest_values(roster: DataFrame) -> list[Column] | None:
+    """Aggregates for a key's current values, if all are of fixed width.
+
+    Only those fit a hash aggregate, which is about twice as fast as sorting.
+    """
+    values = [field for field in roster.schema if field.name not in ("row_id", *KEY)]
+    if not all(isinstance(field.dataType, NumericType | BooleanType) for field in values):
+        return None
+    return [F.max_by(field.name, "row_id").alias(field.name) for field in values]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, is_branch_head, is_root
-from branchwise.operators.chains import sponsor_chains
+from branchwise.operators.chains import path_from, sponsor_chains
 from branchwise.operators.climb import climb, sponsors_of
 from branchwise.operators.joins import from_sponsor
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
@@ -49,9 +49,7 @@ class Toplines:
             }
         )
         if self._paths:
-            above = F.slice(F.coalesce("chain", F.array()), 1, F.col("generation") - 1)
-            labelled = labelled.withColumn("path", F.concat(F.reverse(above), F.array("id")))
-            labelled = labelled.drop("chain")
+            labelled = labelled.withColumn("path", path_from(F.col("generation") - 1)).drop("chain")
         return labelled.drop("heads")
 
     def members(self, shown: DataFrame | None = None) -> DataFrame:

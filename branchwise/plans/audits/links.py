@@ -85,7 +85,7 @@ def sponsor_change_check(
     uplines = attach_chain(proposed, chains).select(
         *KEY, F.array_append("chain", F.col("stop_id")).alias("upline")
     )
-    current = accounts.select(*KEY, F.struct("sponsor_id").alias("current"))
+    current = accounts.select(*KEY, F.struct("sponsor_id").alias("current")).hint("merge")
     sponsor = F.col("sponsor_id")
     unchanged = F.col("current").isNotNull() & F.col("current.sponsor_id").eqNullSafe(sponsor)
     verdict = (

@@ -9,19 +9,9 @@ from branchwise.errors import RosterError
 from branchwise.functions.accounts import KEY, has_key, is_root
 from branchwise.functions.amounts import or_zero
 from branchwise.inputs import Inputs
+from branchwise.operators.joins import from_sponsor
 from branchwise.scratch import pin
 
-_AUDIT_COUNTS = (
-    "row_count",
-    "repeated_rows",
-    "null_key_rows",
-    "superseded_rows",
-    "current_rows",
-    "sponsor_conflicts",
-    "self_sponsored",
-    "missing_sponsor",
-)
-
 # The tables that carry campaign codes, and the columns in which their rows are counted.
 _CODE_COUNTS = {
     "accounts": "account_rows",
@@ -59,27 +49,27 @@ def _audit(table_name: str, roster: DataFrame) -> DataFrame:
         F.max_by(sponsor, "row_id").alias("sponsor_id"),
         (partly_null | (F.min(sponsor) != F.max(sponsor))).alias("conflict"),
     )
-    counts = keys.groupBy("campaign").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.col("copies") - F.col("loads")).alias("repeated_rows"),
-        F.sum(F.when(~has_key(), F.col("loads"))).alias("null_key_rows"),
-        F.sum(F.when(has_key(), F.col("loads") - 1)).alias("superseded_rows"),
-        F.count_if(has_key()).alias("current_rows"),
-        F.count_if(has_key() & F.col("conflict")).alias("sponsor_conflicts"),
-        F.count_if(has_key() & (sponsor == F.col("id"))).alias("self_sponsored"),
-    )
-    missing = (
-        keys.where(has_key() & ~is_root())
-        .groupBy("campaign", sponsor.alias("id"))
-        .agg(F.count("*").alias("recruits"))
-        .join(roster.select(*KEY).distinct(), KEY, "left_anti")
-        .groupBy("campaign")
-        .agg(F.sum("recruits").alias("missing_sponsor"))
+    keyed, surplus = has_key().cast("int"), F.col("loads") - 1
+    counts = {
+        "row_count": F.col("copies"),
+        "repeated_rows": F.col("copies") - F.col("loads"),
+        "null_key_rows": (1 - keyed) * F.col("loads"),
+        "superseded_rows": keyed * surplus,
+        "current_rows": keyed,
+        "sponsor_conflicts": keyed * F.col("conflict").cast("int"),
+        "self_sponsored": keyed * (sponsor == F.col("id")).cast("int"),
+    }
+    # Summed per sponsor first, so that each sponsor is looked up once.
+    per_sponsor = keys.groupBy("campaign", "sponsor_id").agg(
+        *(F.sum(count).alias(name) for name, count in counts.items())
     )
-    return counts.join(missing, "campaign", "left").select(
-        F.lit(table_name).alias("table_name"),
-        "campaign",
-        *(or_zero(name).alias(name) for name in _AUDIT_COUNTS),
+    present = roster.select(*KEY, F.lit(True).alias("present")).distinct()
+    orphans = F.when(~is_root() & F.col("present").isNull(), F.col("current_rows"))
+    return (
+        from_sponsor(per_sponsor, present.hint("merge"))
+        .withColumn("missing_sponsor", orphans)
+        .groupBy(F.lit(table_name).alias("table_name"), "campaign")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in (*counts, "missing_sponsor")))
     )
 
 

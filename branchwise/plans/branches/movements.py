@@ -90,7 +90,7 @@ def topline_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def topline_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who would be added, removed or relabelled if all pending changes were applied.
 
-    That includes everyone below a moved or removed account. Campaigns without a change are not read.
+    That includes everyone below a moved or removed account. Unchanged campaigns are not read.
     """
     inputs = Inputs(spark, data_dir)
     changes = inputs.table("account_changes")

@@ -10,8 +10,8 @@ WITH moves AS (
            n.distance AS new_distance
     FROM moves m
     JOIN chain_members o ON o.campaign = m.previous_campaign AND o.id = m.old_sponsor_id
-    JOIN chain_members n
-        ON n.campaign = m.previous_campaign AND n.id = m.new_sponsor_id AND n.member_id = o.member_id
+    JOIN chain_members n ON n.campaign = m.previous_campaign AND n.id = m.new_sponsor_id
+    WHERE n.member_id = o.member_id
     QUALIFY o.distance = min(o.distance) OVER (PARTITION BY m.campaign, m.id)
 )
 SELECT campaign, id, old_sponsor_id, new_sponsor_id, common_id, old_distance, new_distance

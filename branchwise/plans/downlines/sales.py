@@ -45,7 +45,7 @@ def hierarchical_sales(
     """
     inputs = Inputs(spark, data_dir)
     chosen = in_range(campaign_range)
-    roster = inputs.roster("sponsor_id", "account_key", "account_name", "status", "qv", where=chosen)
+    roster = inputs.table("accounts").where(chosen)
     accounts, sales = current_rows(roster), inputs.sales(where=chosen)
     downlines = report_downlines(roster, chosen_starts(inputs, start_ids), max_level)
     report_cyclic_starts(downlines, output_dir, strict)

@@ -49,12 +49,12 @@ def approx_active_accounts(
     years = (
         stored.select(year_ends.alias("campaign_id"), "keys")
         .groupBy("campaign_id")
-        .agg(_distinct_count("keys").alias("year_active_accounts"))
+        .agg(_estimate(F.hll_union_agg("keys")).alias("year_active_accounts"))
     )
     return stored.join(years, "campaign_id").select(
         "campaign",
         "order_count",
-        F.hll_sketch_estimate("keys").alias("active_accounts"),
+        _estimate(F.col("keys")).alias("active_accounts"),
         "year_active_accounts",
     )
 
@@ -65,7 +65,7 @@ def estimate_active_accounts(
     """Estimate the ordering keys of any campaign range from the stored sketches alone."""
     sketches = _activity_sketches(spark, output_dir).read()
     chosen = sketches.where(F.col("campaign").between(*campaign_range))
-    return chosen.agg(_distinct_count("keys")).first()[0]
+    return chosen.agg(_estimate(F.hll_union_agg("keys"))).first()[0]
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +139,14 @@ def approx_downline_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("id")
         .agg(
             F.sum(F.when(is_own_line, F.col("campaigns"))).cast("int").alias("campaign_count"),
-            F.greatest(_distinct_count("people") - counts_itself, F.lit(1)).alias("reach"),
+            (_estimate(F.hll_union_agg("people")) - counts_itself).alias("reach"),
         )
     )
 
 
-def _distinct_count(sketches: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+def _estimate(sketch: Column) -> Column:
+    """The distinct count. Merged with itself, a sketch forgets the order in which it was filled."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def _activity_sketches(spark: SparkSession, output_dir: str) -> Table:

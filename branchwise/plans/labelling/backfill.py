@@ -53,7 +53,8 @@ def topline_backfill(
     for first in range(0, len(pending), campaigns_per_step):
         step = pending[first : first + campaigns_per_step]
         labelled = assign_toplines(inputs.roster("sponsor_id", where=in_campaigns(step)))
-        labels.replace(labelled.drop("sponsor_id").withColumn("run_number", F.lit(run_number)), step)
+        stamped = labelled.drop("sponsor_id").withColumn("run_number", F.lit(run_number))
+        labels.replace(stamped, step)
         for code in step:
             progress.record(str(code))
     return labels.read()

@@ -31,7 +31,7 @@ WITH fields AS (
     )
 )
 SELECT c.line_id,
-       coalesce(c.fault, CASE WHEN l.line_id IS NULL THEN 'superseded' ELSE 'loaded' END) AS outcome,
+       coalesce(c.fault, if(l.line_id IS NULL, 'superseded', 'loaded')) AS outcome,
        l.* EXCLUDE (line_id)
 FROM checked c
 LEFT JOIN loaded l ON l.line_id = c.line_id

@@ -39,10 +39,11 @@ def volume_forecast(
     model = Table(spark, f"{output_dir}/volume_model", learned.schema)
     model.replace(learned)
 
-    actual = inputs.accounts("qv", where=F.col("campaign") > campaign)
+    later = inputs.accounts("qv", where=F.col("campaign") > campaign)
+    actual = later.withColumnRenamed("campaign", "next_campaign")
     scored = pin(
         _with_forecast(examples.where(F.col("campaign") == campaign), model.read())
-        .join(actual.withColumnRenamed("campaign", "next_campaign"), ["next_campaign", "id"], "left")
+        .join(actual, ["next_campaign", "id"], "left")
         .select("id", "last_qv", "forecast_qv", or_zero("qv").alias("actual_qv"))
     )
     store_quality(

@@ -152,7 +152,7 @@ def _careers(inputs: Inputs, campaign: int) -> DataFrame:
 
 
 def _excess(cases: str, chances: str, usual_share: float | None) -> Column:
-    """Standard errors above the expected count. The added 1 keeps one rare case from weighing much."""
+    """Standard errors above the expected count; the added 1 damps a single rare case."""
     expected = F.col(chances) * (usual_share or 0.0)
     variance = expected * (1 - (usual_share or 0.0))
     return F.greatest((F.col(cases) - expected) / F.sqrt(variance + 1), F.lit(0.0))

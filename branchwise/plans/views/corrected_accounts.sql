@@ -3,7 +3,9 @@ WITH winners AS (
     SELECT *
     FROM account_changes
     WHERE campaign IS NOT NULL AND id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY campaign, id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY campaign, id ORDER BY changed_at DESC, change_id DESC
+    ) = 1
 )
 SELECT a.*, 'kept' AS action, NULL::BIGINT AS change_id
 FROM current_accounts a

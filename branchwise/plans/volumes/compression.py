@@ -50,9 +50,10 @@ def leader_unit_volume(
     titled = F.col("badge_title").isNotNull()
     roster = inputs.roster("sponsor_id", "qv", titled.alias("leads"), where=chosen)
     leader_above = F.get("above", 0).id
+    unit_leader = F.when(F.col("leads"), F.col("id")).otherwise(leader_above)
     units = (
         with_marks_above(roster, "leads", limit=1)
-        .groupBy("campaign", F.when(F.col("leads"), F.col("id")).otherwise(leader_above).alias("id"))
+        .groupBy("campaign", unit_leader.alias("id"))
         .agg(
             F.max(F.when(F.col("leads"), leader_above)).alias("parent_leader_id"),
             F.count("*").alias("unit_size"),

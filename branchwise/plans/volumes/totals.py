@@ -60,7 +60,11 @@ def leg_balance(spark: SparkSession, data_dir: str, *, campaigns: Campaigns = No
         Rollup(roster, ["qv"])
         .legs()
         .groupBy("campaign", "sponsor_id")
-        .agg(F.count("*").alias("leg_count"), total("qv").alias("qv"), F.max(strength).alias("best"))
+        .agg(
+            F.count("*").alias("leg_count"),
+            total("qv").alias("qv"),
+            F.max(strength).alias("best"),
+        )
         .select(
             "campaign",
             F.col("sponsor_id").alias("id"),

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Parquet is several times smaller than its rows in memory, which a broadcast must fit into.
+    "spark.sql.sources.fileCompressionFactor": "6",
     # Hash instead of sort where every measured partition of a join's lookup side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tree walks checkpoint every pass and run the same generated code again and again.

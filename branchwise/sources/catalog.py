@@ -22,7 +22,7 @@ def create_work_database(spark: SparkSession, name: str = WORK_DATABASE) -> None
 
 
 def work_table(spark: SparkSession, label: str, owner: str) -> str:
-    """A name in the work database that is the same on every run for one ``owner``, such as a path."""
+    """A name in the work database that is always the same for one ``owner``, such as a path."""
     create_work_database(spark)
     return f"{WORK_DATABASE}.{label}_{hashlib.sha256(owner.encode()).hexdigest()[:12]}"
 

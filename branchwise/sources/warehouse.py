@@ -32,7 +32,8 @@ class SalesWarehouse:
         Splitting by key also divides a single large campaign. Spark leaves the outer ranges open
         and adds null keys to the first, so every row is read exactly once.
         """
-        low, high = self._ask(spark, "MIN(account_key) AS lo, MAX(account_key) AS hi", campaign_range)
+        bounds = "MIN(account_key) AS low_key, MAX(account_key) AS high_key"
+        low, high = self._ask(spark, bounds, campaign_range)
         split = {}
         if low is not None:
             split = {

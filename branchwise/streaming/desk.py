@@ -95,7 +95,9 @@ def stream_inactivity_alerts(
 
     def advance(orders: DataFrame, batch: int) -> None:
         spans.recover()
-        changed, touched = pin_and_measure(_changed_spans(spans.read(), orders), F.collect_set("slot"))
+        changed, touched = pin_and_measure(
+            _changed_spans(spans.read(), orders), F.collect_set("slot")
+        )
 
         def merged(stored: DataFrame) -> DataFrame:
             return upsert(stored, changed, ["account_key", "slot"])

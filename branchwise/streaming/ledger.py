@@ -58,9 +58,9 @@ def accumulate(
         for name in table.schema.names
         if name not in key
     ]
-    added, touched = pin_and_measure(increments.groupBy(*key).agg(*measures), F.collect_set(table.by))
-    table.rewrite(
-        lambda stored: stored.unionByName(added).groupBy(*key).agg(*measures),
-        touched,
-        token=f"batch-{batch}",
-    )
+
+    def totalled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*measures)
+
+    added, touched = pin_and_measure(totalled(increments), F.collect_set(table.by))
+    table.rewrite(lambda stored: totalled(stored.unionByName(added)), touched, f"batch-{batch}")

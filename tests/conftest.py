@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     # On tiny tables, the optimising compiler costs more time than it saves.
     java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1500m "
         f"-Dderby.stream.error.file={home}/derby.log"
     )
     session = build_session(

@@ -120,3 +120,9 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def plan_of(rows):
+    """The text of a DataFrame's physical plan, as ``explain("formatted")`` prints it."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")

@@ -39,8 +39,8 @@ NAMES = [
 ]
 BADGES = [None, None, None, "", "Guide", "GUIDE", "Guide "]
 STATUSES = [None, "Z1", "Z2", "Z2", "Z3", "Z3", "z2", "Z3 "]
-AMOUNTS = [None, *map(Decimal, ["0", "0.10", "0.50", "-0.10", "10", "-35.25", "9999999999999999.99"])]
-NUMBER_TEXTS = ["", " ", "+5", "-5", "1e3", "٥", "5\n", "\t5", "1" * 18, "1" * 19, "1.5", "2.", "0.125"]
+AMOUNTS = [None, *map(Decimal, "0 0.10 0.50 -0.10 10 -35.25 9999999999999999.99".split())]
+NUMBERS = ["", " ", "+5", "-5", "1e3", "٥", "5\n", "\t5", "1" * 18, "1" * 19, "1.5", "2.", "0.125"]
 EPOCH = datetime(2018, 2, 15, tzinfo=timezone.utc)
 
 
@@ -74,7 +74,7 @@ def tangled_tables(seed):
         fields = [str(pick(CODES[1:4])), pick(["501", " 0501 ", *map(str, range(600, 640))])]
         fields += ["21", "5000000001", pick(NAMES[1:]), " Guide", pick(["", "Z2"]), " -1.5 "]
         if draw.random() < 0.5:
-            fields[pick([0, 1, 2, 3, 7, 7])] = pick(NUMBER_TEXTS)
+            fields[pick([0, 1, 2, 3, 7, 7])] = pick(NUMBERS)
         return "|".join(fields[: pick([8] * 9 + [3])])
 
     changed = [(pick(CODES[:3] + CODES[-5:]), pick([None, 2000, *IDS])) for _ in range(260)]
@@ -83,12 +83,18 @@ def tangled_tables(seed):
     last_days |= {201811: None, 201825: date(2017, 1, 1)}
     lines = [None, "", " ", "campaign|id", "campaign|||||||", *(export_line() for _ in range(300))]
     return {
-        "accounts": with_repeats([(n, *key, *values(key[1])) for n, key in enumerate(keys(CODES[:-1]))]),
-        "official_accounts": with_repeats([(n, *key, sponsor()) for n, key in enumerate(keys(CODES))]),
+        "accounts": with_repeats(
+            [(n, *key, *values(key[1])) for n, key in enumerate(keys(CODES[:-1]))]
+        ),
+        "official_accounts": with_repeats(
+            [(n, *key, sponsor()) for n, key in enumerate(keys(CODES))]
+        ),
         "campaigns": [(code, n, first_days[code], last_days[code]) for code, n in ORDINALS.items()],
-        "campaign_sales": with_repeats([(pick(KEYS), pick(CODES), pick(AMOUNTS)) for _ in range(400)]),
+        "campaign_sales": with_repeats(
+            [(pick(KEYS), pick(CODES), pick(AMOUNTS)) for _ in range(400)]
+        ),
         "account_orders": with_repeats(
-            [(n, pick(KEYS), pick(CODES), pick(BADGES), pick(AMOUNTS), *times(60)) for n in range(450)]
+            [(n, *map(pick, (KEYS, CODES, BADGES, AMOUNTS)), *times(60)) for n in range(450)]
         ),
         "account_changes": with_repeats(
             [(n, pick("IIUUDd"), *key, *values(key[1]), *times(9)) for n, key in enumerate(changed)]

@@ -31,7 +31,8 @@ def test_a_job_runs_and_saves_its_result(spark, tmp_path):
 @pytest.mark.parametrize(
     ("command", "options"),
     [
-        ("override_payout --campaigns 1 2 --rates 0.1", {"campaigns": [1, 2], "rates": [Decimal("0.1")]}),
+        ("topline_assign --campaigns 1 2", {"campaigns": [1, 2]}),
+        ("override_payout --rates 0.1", {"rates": [Decimal("0.1")]}),
         ("hierarchical_sales --campaign-range 1 9", {"campaign_range": [1, 9]}),
         ("stream_newcomers --landing-dir inbox", {"feed": Feed(landing_dir="inbox")}),
     ],

@@ -28,14 +28,14 @@ TREE = {
 def tree_dir(tmp_path_factory):
     """B has status Z1 and C has no sales."""
     accounts = [
-        (account, 201901, account, sponsor, account, name, None, "Z1" if name == "B" else "Z2", None)
+        (account, 201901, account, sponsor, account, name, None, "Z1" if name == "B" else "Z2")
         for account, (sponsor, name) in TREE.items()
     ]
     sales = [(account, 201901, Decimal(1)) for account in TREE if account != 1003]
     return write_tables(tmp_path_factory.mktemp("tree"), accounts=accounts, campaign_sales=sales)
 
 
-def test_the_sales_report_is_ordered_and_keeps_those_below_an_account_without_sales(spark, tree_dir):
+def test_the_sales_report_is_ordered_and_keeps_those_below_a_non_seller(spark, tree_dir):
     report = hierarchical_sales(spark, tree_dir, start_ids=[1001]).collect()
     assert [(row.id, row.nom, row.sponsor_name, row.lineage_ids) for row in report] == [
         (1001, "  A", None, "/1001"),
@@ -65,7 +65,8 @@ def test_a_start_on_a_cycle_is_reported(spark, tree_dir, tmp_path):
 
 
 def test_a_strict_report_fails_only_on_a_cycle_within_its_depth(spark, tree_dir):
-    assert hierarchical_sales(spark, tree_dir, start_ids=[800], max_level=2, strict=True).count() == 2
+    shallow = hierarchical_sales(spark, tree_dir, start_ids=[800], max_level=2, strict=True)
+    assert shallow.count() == 2
     with pytest.raises(SponsorCycleError, match="800"):
         hierarchical_sales(spark, tree_dir, start_ids=[800], max_level=3, strict=True)
 

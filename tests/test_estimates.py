@@ -43,7 +43,8 @@ def data_dir(request, tangled_dir, tmp_path_factory):
 
 def test_active_accounts(spark, data_dir, tmp_path):
     estimates = sketches.approx_active_accounts(spark, data_dir, output_dir=str(tmp_path)).collect()
-    active = exact(data_dir, "SELECT campaign, campaign_id, account_key, order_count FROM key_activity")
+    query = "SELECT campaign, campaign_id, account_key, order_count FROM key_activity"
+    active = exact(data_dir, query)
     ordinals = {campaign: ordinal for campaign, ordinal, *_ in active}
     assert sorted(row.campaign for row in estimates) == sorted(ordinals)
     for row in estimates:
@@ -56,9 +57,20 @@ def test_active_accounts(spark, data_dir, tmp_path):
     assert ever == pytest.approx(len({key for _, _, key, _ in active}), rel=0.03)
 
 
+def test_active_accounts_ignore_repeats_and_row_order(spark, tmp_path):
+    orders = [(n, n, 1) for n in range(30_000)]
+    once = write_tables(tmp_path / "once", account_orders=orders, campaigns=[(1, 1)])
+    twice = write_tables(tmp_path / "twice", account_orders=orders[::-1] * 2, campaigns=[(1, 1)])
+    estimates = [bag(sketches.approx_active_accounts(spark, folder)) for folder in (once, twice)]
+    assert estimates[0] == estimates[1]
+
+
 def test_volume_quantiles(spark, data_dir):
-    query = "SELECT campaign, badge_title, list(qv ORDER BY qv) FROM current_accounts"
-    groups = {row[:2]: row[2] for row in exact(data_dir, f"{query} WHERE qv IS NOT NULL GROUP BY ALL")}
+    query = """
+        SELECT campaign, badge_title, list(qv ORDER BY qv)
+        FROM current_accounts WHERE qv IS NOT NULL GROUP BY ALL
+    """
+    groups = {row[:2]: row[2] for row in exact(data_dir, query)}
     estimates = sketches.approx_volume_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
     for campaign, badge, count, *quantiles in estimates:
@@ -73,7 +85,8 @@ def test_heavy_sponsors(spark, data_dir):
     query = "SELECT sponsor_id, count(*) FROM accounts WHERE sponsor_id IS NOT NULL GROUP BY ALL"
     counts = dict(exact(data_dir, query))
     total = sum(counts.values())
-    found = {row.sponsor_id: row for row in sketches.approx_heavy_sponsors(spark, data_dir).collect()}
+    estimates = sketches.approx_heavy_sponsors(spark, data_dir).collect()
+    found = {row.sponsor_id: row for row in estimates}
     assert {sponsor for sponsor, count in counts.items() if count >= 0.01 * total} <= found.keys()
     for sponsor, row in found.items():
         assert counts[sponsor] >= 0.005 * total and row.total_rows == total
@@ -85,8 +98,10 @@ def test_downline_reach(spark, data_dir):
         SELECT member_id, count(DISTINCT campaign), count(DISTINCT id)
         FROM chain_members WHERE distance > 0 GROUP BY member_id
     """
-    expected = {top: (n, pytest.approx(reach, rel=0.03)) for top, n, reach in exact(data_dir, query)}
-    assert by_id(sketches.approx_downline_reach(spark, data_dir), "campaign_count", "reach") == expected
+    assert by_id(sketches.approx_downline_reach(spark, data_dir), "campaign_count", "reach") == {
+        top: (campaigns, pytest.approx(reach, rel=0.03))
+        for top, campaigns, reach in exact(data_dir, query)
+    }
 
 
 def test_a_sample_holds_whole_branches_and_follows_its_seed(spark, medium_dir):

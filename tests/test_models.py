@@ -1,4 +1,4 @@
-"""Models against held-out campaigns and simple baselines, and a review list against a planted leg."""
+"""Models against held-out campaigns and baselines, and the review list against planted abuse."""
 
 import random
 import shutil
@@ -43,6 +43,10 @@ def altered_copy(data_dir, folder, table, alter):
     return str(folder)
 
 
+def only_before(campaign):
+    return lambda table: table.filter(pc.field("campaign") < campaign)
+
+
 def area_under_roc(scores, outcomes):
     gaps = scores[outcomes][:, None] - scores[~outcomes][None, :]
     return (gaps > 0).mean() + (gaps == 0).mean() / 2
@@ -59,9 +63,7 @@ def test_inactivity_risk_beats_the_baseline_without_seeing_the_future(spark, med
     assert quality["model"] == pytest.approx(auc, abs=1e-3) and auc > quality["baseline"]
     assert scored.risk.mean() == pytest.approx(scored.went_inactive.mean(), abs=0.05)
 
-    blind_dir = altered_copy(
-        medium_dir, tmp_path / "in", "account_orders", lambda t: t.filter(pc.field("campaign") < 201909)
-    )
+    blind_dir = altered_copy(medium_dir, tmp_path / "in", "account_orders", only_before(201909))
     blind = dict(bag(inactivity_model(spark, blind_dir), "account_key", "risk").keys())
     assert blind == dict(zip(scored.account_key, scored.risk))
 
@@ -72,9 +74,7 @@ def test_the_forecast_beats_the_last_volume_without_seeing_the_future(spark, med
     error = (scored.forecast_qv - scored.actual_qv.astype(float)).abs().mean()
     assert quality["model"] == pytest.approx(error) and error < 0.9 * quality["baseline"]
 
-    blind_dir = altered_copy(
-        medium_dir, tmp_path / "in", "accounts", lambda t: t.filter(pc.field("campaign") < 201908)
-    )
+    blind_dir = altered_copy(medium_dir, tmp_path / "in", "accounts", only_before(201908))
     blind = by_id(volume_forecast(spark, blind_dir), "forecast_qv")
     assert blind == dict(zip(scored.id, scored.forecast_qv))
 
@@ -105,7 +105,8 @@ def test_every_row_gets_a_prediction_on_odd_or_scarce_data(spark, tangled_dir, t
         "accounts": [(1, 201907, 600, None), (2, 201907, 601, 600)],
         "account_orders": [(1, 5, 201907), (2, 5, 201908)],
     }
-    data_dir = tangled_dir if data == "tangled" else write_tables(tmp_path, **tiny if data == "tiny" else {})
+    tables = tiny if data == "tiny" else {}
+    data_dir = tangled_dir if data == "tangled" else write_tables(tmp_path, **tables)
     result = JOBS[job](spark, data_dir)
     (prediction,) = {"risk", "forecast_qv", "segment"} & set(result.columns)
     assert_matches_sql(result.drop(prediction), data_dir, with_views(FACTS[job]))
@@ -123,7 +124,8 @@ def test_planted_abuse_heads_the_review_list(spark, tmp_path):
         links += [(code, leg, 600) for code in codes]
         for account in range(leg + 1, leg + 13):
             sponsor = account - 1 if leg == 1100 else leg
-            links += [(201903, account, 600 if leg == 1300 else sponsor), (201907, account, sponsor)]
+            first_sponsor = 600 if leg == 1300 else sponsor
+            links += [(201903, account, first_sponsor), (201907, account, sponsor)]
             for _ in range(0 if leg == 1200 else 4):
                 returned = draw.random() < (0.5 if leg == 1400 else 0.02)
                 orders.append((account, 201907, "web", Decimal(-50 if returned else 50)))

@@ -54,7 +54,7 @@ def test_components_of_a_long_shuffled_line_and_a_star(spark):
 
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_the_latest_row_wins_even_if_its_value_is_null(spark, kind):
-    rows = [(1, 9, 1, 5), (2, 9, 1, None), (3, 9, 2, 6), (3, 9, 2, 6), (4, None, 3, 7), (5, 9, None, 8)]
+    rows = [(1, 9, 1, 5), (2, 9, 1, None), (3, 9, 2, 6), (3, 9, 2, 6), (4, None, 3), (5, 9, None)]
     loaded = frame(spark, f"row_id bigint, campaign bigint, {PAIR}", rows)
     current = current_rows(loaded.withColumn("value", F.col("value").cast(kind)))
     assert by_id(current, F.col("value").cast("bigint")) == {1: None, 2: 6}
@@ -65,7 +65,8 @@ def test_the_latest_row_wins_even_if_its_value_is_null(spark, kind):
 def test_all_assignments_see_the_old_row_and_an_unknown_condition_changes_nothing(spark):
     rows = frame(spark, PAIR, [(1, 2), (4, 3), (5, None)])
     swap = {"id": F.col("value"), "value": F.col("id")}
-    assert set(bag(set_where(rows, F.col("id") < F.col("value"), swap))) == {(2, 1), (4, 3), (5, None)}
+    updated = set_where(rows, F.col("id") < F.col("value"), swap)
+    assert by_id(updated, "value") == {2: 1, 4: 3, 5: None}
 
 
 def test_a_matching_null_is_copied_and_no_row_is_added(spark):
@@ -81,5 +82,6 @@ def test_an_ambiguous_source_fails_the_update(spark):
 
 
 def test_an_upsert_replaces_null_keys_too(spark):
-    merged = upsert(frame(spark, PAIR, [(None, 1), (2, 2)]), frame(spark, PAIR, [(None, 3)]), ["id"])
+    stored, newer = frame(spark, PAIR, [(None, 1), (2, 2)]), frame(spark, PAIR, [(None, 3)])
+    merged = upsert(stored, newer, ["id"])
     assert by_id(merged, "value") == {None: 3, 2: 2}

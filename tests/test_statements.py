@@ -1,12 +1,13 @@
 """Every job with an exact result returns what its SQL statement says, on plain and tangled data."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from branchwise.jobs import JOBS
 from branchwise.statements import stated_jobs, statement
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +17,9 @@ def comparisons(request, spark, small_dir, tangled_dir, tmp_path_factory):
     folders = {"small": small_dir, "tangled": tangled_dir, "empty": empty_dir}
 
     def compare(job, data):
-        assert_matches_sql(JOBS[job](spark, folders[data]), folders[data], statement(job))
+        result = JOBS[job](spark, folders[data])
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_matches_sql(result, folders[data], statement(job))
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(6)

@@ -123,7 +123,7 @@ def test_a_stopped_backfill_is_finished_without_redoing_anything(spark, tmp_path
     assert data_files(output_dir) == finished
 
 
-def test_a_stopped_close_goes_on_with_the_unfinished_outputs(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_close_redoes_only_unfinished_outputs(spark, small_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         stop_before_recording(patch, "topline_members")
         campaign_close(spark, small_dir, output_dir=str(tmp_path))

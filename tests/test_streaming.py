@@ -67,7 +67,11 @@ def test_a_resumed_stream_loses_and_doubles_nothing(interrupted, tangled_dir, jo
     ("log", "column", "source"),
     [
         ("newcomers/welcome_list", "account_key", "account_orders WHERE account_key IS NOT NULL"),
-        ("account_upsert/change_quarantine", "change_id", "account_changes WHERE campaign + id IS NULL"),
+        (
+            "account_upsert/change_quarantine",
+            "change_id",
+            "account_changes WHERE campaign IS NULL OR id IS NULL",
+        ),
         (
             "campaign_volume/ignored_orders",
             "order_id",

@@ -101,14 +101,15 @@ def test_verifying_looks_only_at_the_chosen_partitions(spark, table):
 
 
 def test_narrow_integers_and_zoneless_times_are_read_as_declared(spark, tmp_path):
-    spark.sql("SELECT 7 AS id, TIMESTAMP_NTZ '1970-01-01 00:01:00' AS at").write.parquet(f"{tmp_path}/t")
+    narrow = spark.sql("SELECT 7 AS id, TIMESTAMP_NTZ '1970-01-01 00:01:00' AS at")
+    narrow.write.parquet(f"{tmp_path}/t")
     rows = read_checked(spark, f"{tmp_path}/t", "id bigint, at timestamp")
     assert by_id(rows, F.unix_seconds("at")) == {7: 60}
 
 
 def test_text_files_are_sorted_and_give_back_every_character(spark, tmp_path):
     # Names made up for the test, with every character that delimited text stumbles over.
-    names = [f"  {name}" for name in [*NAMES, '"', '""', "\\", '\\"', "﻿", "\r", "x" * 5000]]
+    names = [f"  {name}" for name in [*NAMES, '"', '""', "\\", '\\"', "\ufeff", "\r", "x" * 5000]]
     schema = "campaign bigint, id bigint, name string"
     rows = [(1, n, names[n % len(names)]) for n in range(100, 0, -1)]
     published = SortedTextTable(spark, f"{tmp_path}/text", schema, order=["id"])
