@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY
 from branchwise.operators.joins import same_key, with_keys_of
 from branchwise.operators.roster import current_sponsors, narrowed
-from branchwise.scratch import pin, pin_and_measure
+from branchwise.scratch import pin, pin_and_measure, spool
 
 # Joins between two checkpoints. With four, two passes cover about 30 levels and six about 19,000.
 JOINS_PER_PASS = 4
+# A checkpoint keeps the planner's size estimate, which every join multiplies. After this many
+# passes the walks are spooled to reset it, before the number itself grows too long to compute.
+_PASSES_PER_ESTIMATE = 4
 
 # The columns of a walk: their value for one account, and after a left join to the stretch above.
 _WALK = {
@@ -82,6 +85,8 @@ def climb(
             awaited = _awaited(walks.select(*KEY, *_WALK, *folds))
             longer = extend(awaited, awaited, JOINS_PER_PASS)
             walks, open_count = pin_and_measure(longer, F.count_if("open"))
+            if len(left_behind) % _PASSES_PER_ESTIMATE == 0:
+                walks = spool(walks)
         finished = walks
         for shorter in reversed(left_behind):
             finished = extend(shorter, finished, 1)
@@ -108,8 +113,8 @@ def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame, int]
     """A function that appends to each open walk the stretch that starts at its end, n times."""
     upper_columns = [f"{name} AS upper_{name}" for name in (*KEY, *_WALK, *folds)]
     # Finished walks join on their own id and match nothing. Their common end would be a hot key.
-    end = ["campaign", "if(open, next_id, id)"]
-    continues = same_key(end, ["upper_campaign", "upper_id"], "climb") & F.col("open")
+    end = ["campaign", "bigint(if(open, next_id, id))"]
+    continues = same_key(end, ["upper_campaign", "bigint(upper_id)"], "climb") & F.col("open")
 
     updates = {name: F.expr(f"{longer} AS {name}") for name, (_, longer) in _WALK.items()}
     for name, fold in folds.items():

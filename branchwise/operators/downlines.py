@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
+from branchwise.functions.campaigns import in_campaigns
 from branchwise.operators.chains import path_from, sponsor_chains
 from branchwise.operators.climb import climb, sponsors_of
-from branchwise.operators.joins import from_sponsor, lookup
+from branchwise.operators.joins import from_sponsor, lookup, with_keys_of
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
 from branchwise.operators.ordered import with_rank
-from branchwise.operators.roster import current_rows
-from branchwise.scratch import pin
+from branchwise.operators.roster import campaign_codes, current_rows
+from branchwise.scratch import pin, spool
 
 _ANY_LEVEL = 2**31 - 1
 
@@ -39,8 +40,7 @@ class Downlines:
         paths: bool = True,
     ) -> None:
         self._accounts = current_rows(roster)
-        self._start_key = [name for name in KEY if name in starts.columns]
-        self._starts = starts.select(*self._start_key, F.lit(True).alias("is_start")).distinct()
+        self._starts = starts.select(*_start_key(starts), F.lit(True).alias("is_start")).distinct()
         self._max_level = _ANY_LEVEL if max_level is None else max_level
         self._parent_columns = parent_columns
         self._root_columns = root_columns
@@ -99,24 +99,45 @@ class Downlines:
         )
 
     def _flag_starts(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._starts, self._start_key)
+        return lookup(rows, self._starts, _start_key(self._starts))
+
+
+def within_reach(roster: DataFrame, starts: DataFrame, max_level: int) -> DataFrame:
+    """The part of a roster that can lie in the first levels below the starts.
+
+    For a handful of starts this is a sliver, and finding it takes one narrow scan per level and no
+    shuffle of the roster: each level is spooled, so Spark sees when it can be broadcast.
+    """
+    level = spool(with_keys_of(roster, starts, _start_key(starts)).select(*KEY).distinct())
+    reached = level
+    for _ in range(max_level - 1):
+        sponsors = level.withColumnRenamed("id", "sponsor_id")
+        level = spool(with_keys_of(roster, sponsors, sponsors.columns).select(*KEY).distinct())
+        reached = reached.unionByName(level)
+    return spool(with_keys_of(roster, reached, KEY))
 
 
 def answer_requests(roster: DataFrame, requests: DataFrame) -> DataFrame:
     """Join each request to the members of the downline of its ``start_id`` in its ``campaign``.
 
-    A request goes down to its own ``max_level``, or to any depth if that is null. Each downline is
-    worked out once, however many requests ask for it.
+    A request goes down to its own ``max_level``, or to any depth if that is null. Only requested
+    campaigns are read, and each downline is worked out once and cut once per limit, however many
+    requests ask for it.
     """
-    key = ["campaign", "root_id"]
-    asked = requests.withColumnRenamed("start_id", "root_id").withColumn(
-        "max_level", F.coalesce("max_level", F.lit(_ANY_LEVEL))
-    )
-    starts = asked.select("campaign", F.col("root_id").alias("id"))
-    members = Downlines(roster, starts, paths=False).members()
-    return lookup(members, asked, key, "inner").where(F.col("level") <= F.col("max_level"))
+    starts = requests.select("campaign", F.col("start_id").alias("id"))
+    requested = roster.where(in_campaigns(campaign_codes(starts)))
+    members = Downlines(requested, starts, paths=False).members()
+
+    question = ["campaign", "root_id", "max_level"]
+    asked = requests.withColumnRenamed("start_id", "root_id").fillna({"max_level": _ANY_LEVEL})
+    answers = lookup(members, asked.select(*question).distinct(), ["campaign", "root_id"], "inner")
+    return lookup(answers.where(F.col("level") <= F.col("max_level")), asked, question, "inner")
 
 
 def with_outline_position(members: DataFrame) -> DataFrame:
     """Number each downline from 1, depth first, with siblings in the numeric order of their ids."""
     return with_rank(members, ["campaign", "root_id"], ["path"], "position")
+
+
+def _start_key(starts: DataFrame) -> list[str]:
+    return [name for name in KEY if name in starts.columns]

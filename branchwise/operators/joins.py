@@ -29,7 +29,7 @@ def same_key(left: Sequence[str], right: Sequence[str], label: str) -> Column:
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join skewed ``rows`` to a table with few rows per key. A null key matches nothing."""
-    return _join(rows, table.dropna(subset=list(key)), key, how)
+    return _join(rows, table, key, how, nulls_match=False)
 
 
 def from_sponsor(rows: DataFrame, sponsors: DataFrame, how: str = "left") -> DataFrame:
@@ -48,10 +48,14 @@ def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
     return _join(rows, other.select(*key), key, "left_anti")
 
 
-def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, nulls_match: bool = True
+) -> DataFrame:
     # A digest depends on the type, so the table's key takes the types that the rows have.
     types = rows.schema
     renamed = {f"_key_{name}": F.col(name).try_cast(types[name].dataType) for name in key}
-    other = table.withColumns(renamed).drop(*key)
     left, right = ([f"`{name}`" for name in names] for names in (key, renamed))
+    other = table.withColumns(renamed).drop(*key)
+    if not nulls_match:
+        other = other.where(" AND ".join(f"{name} IS NOT NULL" for name in right))
     return rows.join(other, same_key(left, right, " ".join(table.columns)), how).drop(*renamed)

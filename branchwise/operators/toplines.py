@@ -24,7 +24,7 @@ class Toplines:
     """Climbs the roster once and answers several questions about its branches.
 
     The answers cover all accounts, or the ``shown`` rows: any rows with their key and sponsor, such
-    as a wider or filtered view of the roster. With ``paths``, :meth:`labelled` also gives the ids
+    as a wider or filtered view of the roster. With ``paths``, they include the ``path`` of ids
     from the topline down to each account.
     """
 
@@ -48,14 +48,12 @@ class Toplines:
                 "generation": F.coalesce(head.distance + 1, F.when(root, 1)),
             }
         )
-        if self._paths:
-            labelled = labelled.withColumn("path", path_from(F.col("generation") - 1)).drop("chain")
-        return labelled.drop("heads")
+        return self._with_path(labelled.drop("heads"))
 
     def members(self, shown: DataFrame | None = None) -> DataFrame:
         """The accounts once per head on their chain, with that head and their place below it."""
         heads = F.concat(own_mark(is_branch_head(self._house_max_id)), "heads")
-        return (
+        return self._with_path(
             self._with_heads(shown)
             .withColumn("head", F.explode(heads))
             .withColumns({"topline_id": F.col("head.id"), "generation": F.col("head.distance") + 1})
@@ -79,6 +77,11 @@ class Toplines:
         sponsors = self._sponsors.select(*KEY, heads, *(["chain"] if self._paths else []))
         return from_sponsor(shown, sponsors).withColumn("heads", marks_above("heads"))
 
+    def _with_path(self, labelled: DataFrame) -> DataFrame:
+        if not self._paths:
+            return labelled
+        return labelled.withColumn("path", path_from(F.col("generation") - 1)).drop("chain")
+
 
 def assign_toplines(roster: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
     """Add ``topline_id`` and ``generation`` to every account, replacing any it already has."""

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, has_key, is_root
+from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.chains import attach_chain, on_cycle, sponsor_chains, with_chain
 from branchwise.operators.changes import REMOVAL
 from branchwise.operators.climb import sponsors_of
 from branchwise.operators.joins import from_sponsor, lookup, with_keys_of
-from branchwise.scratch import new_folder, pin
+from branchwise.operators.roster import campaign_codes, current_rows
+from branchwise.scratch import new_folder, pin, spool
+from branchwise.session import run_together
 from branchwise.sources.tables import Table
 
 _HARMLESS_VERDICTS = ("ok", "same_sponsor")
@@ -75,17 +78,20 @@ def sponsor_change_check(
     """
     output_dir = output_dir or new_folder(spark, "change-check")
     inputs = Inputs(spark, data_dir)
-    accounts = inputs.accounts("sponsor_id")
     changes = inputs.table("account_changes").where(F.col("op") != REMOVAL).distinct()
+    links = inputs.roster("sponsor_id", where=in_campaigns(campaign_codes(changes)))
+    named = changes.select("campaign", F.explode(F.array("id", "sponsor_id")).alias("id"))
+    accounts, chains = run_together(
+        spark,
+        lambda: spool(current_rows(with_keys_of(links, named, KEY))),
+        lambda: sponsor_chains(sponsors_of(links)),
+    )
 
-    named = changes.select("campaign", F.col("sponsor_id").alias("id"))
-    proposed = with_keys_of(accounts, named, KEY)
-    chains = sponsor_chains(sponsors_of(inputs.roster("sponsor_id")))
     # The stop counts too: signing up a missing sponsor below its own orphans closes a cycle.
-    uplines = attach_chain(proposed, chains).select(
+    uplines = attach_chain(accounts, chains).select(
         *KEY, F.array_append("chain", F.col("stop_id")).alias("upline")
     )
-    current = accounts.select(*KEY, F.struct("sponsor_id").alias("current")).hint("merge")
+    current = accounts.select(*KEY, F.struct("sponsor_id").alias("current"))
     sponsor = F.col("sponsor_id")
     unchanged = F.col("current").isNotNull() & F.col("current.sponsor_id").eqNullSafe(sponsor)
     verdict = (

@@ -12,8 +12,8 @@ from branchwise.inputs import Inputs
 from branchwise.operators.downlines import Downlines, with_outline_position
 from branchwise.operators.joins import lookup, with_keys_of
 from branchwise.operators.ordered import with_rank
-from branchwise.operators.roster import current_rows
-from branchwise.plans.downlines.starts import chosen_starts, report_cyclic_starts
+from branchwise.operators.roster import current_rows, narrowed
+from branchwise.plans.downlines.starts import report_cyclic_starts, roster_and_starts
 from branchwise.rules import QUALIFYING_STATUSES, REPORT_LEVELS, REPORT_RANGE
 from branchwise.session import run_together
 
@@ -35,7 +35,8 @@ def downline_expand(
     """
     inputs = Inputs(spark, data_dir)
     roster = inputs.roster("sponsor_id", "account_name", "qv", where=in_campaigns(campaigns))
-    starts, names = chosen_starts(inputs, start_ids), ["account_name"]
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level=None)
+    names = ["account_name"]
     downlines = Downlines(roster, starts, parent_columns=names, root_columns=names)
     report_cyclic_starts(downlines, output_dir, strict)
     return downlines.members().select(
@@ -60,10 +61,10 @@ def downline_status_filter(
 ) -> DataFrame:
     """List the members that have one of the statuses; hidden ones still link those below them."""
     inputs = Inputs(spark, data_dir)
-    chosen = in_range(campaign_range)
-    links = inputs.roster("sponsor_id", where=chosen)
-    shown = inputs.accounts("sponsor_id", "status", where=chosen).where(has_status(statuses))
-    members = Downlines(links, chosen_starts(inputs, start_ids), max_level).members(shown)
+    roster = inputs.roster("sponsor_id", "status", where=in_range(campaign_range))
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
+    shown = current_rows(roster).where(has_status(statuses))
+    members = Downlines(roster, starts, max_level).members(shown)
     lineage_ids = lineage(F.col("path")).alias("lineage_ids")
     return members.select(*_MEMBER, "level", "sponsor_id", "status", lineage_ids)
 
@@ -81,15 +82,13 @@ def downline_sibling_order(
     Sorting a campaign by ``start_rank`` and ``position`` prints its outlines one after the other.
     """
     inputs = Inputs(spark, data_dir)
-    chosen = in_range(campaign_range)
-    links = inputs.roster("sponsor_id", where=chosen)
-    named = inputs.accounts("sponsor_id", "account_name", where=chosen)
-    starts = chosen_starts(inputs, start_ids)
-    present = current_rows(with_keys_of(links, starts, ["id"]))
+    roster = inputs.roster("sponsor_id", "account_name", where=in_range(campaign_range))
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
+    present = current_rows(with_keys_of(narrowed(roster, "sponsor_id"), starts, ["id"]))
     start_order = [F.asc_nulls_last("sponsor_id"), "id"]
     outline, ranked = run_together(
         spark,
-        lambda: with_outline_position(Downlines(links, starts, max_level).members(named)),
+        lambda: with_outline_position(Downlines(roster, starts, max_level).members()),
         lambda: with_rank(present, ["campaign"], start_order, "start_rank"),
     )
     start_ranks = ranked.select("campaign", F.col("id").alias("root_id"), "start_rank")
@@ -108,7 +107,8 @@ def downline_parent_attr(
 ) -> DataFrame:
     """Show chosen columns of each member beside those of its sponsor, which a start lacks."""
     inputs = Inputs(spark, data_dir)
-    roster, starts = inputs.roster("sponsor_id", *columns), chosen_starts(inputs, start_ids)
+    roster = inputs.roster("sponsor_id", *columns)
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     members = Downlines(roster, starts, max_level, parent_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *columns, *(f"parent_{name}" for name in columns))
 
@@ -123,7 +123,8 @@ def downline_root_attr(
 ) -> DataFrame:
     """Copy chosen columns of each start to all its members, to group them by their leader."""
     inputs = Inputs(spark, data_dir)
-    roster, starts = inputs.roster("sponsor_id", *columns), chosen_starts(inputs, start_ids)
+    roster = inputs.roster("sponsor_id", *columns)
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     members = Downlines(roster, starts, max_level, root_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *(f"root_{name}" for name in columns))
 
@@ -138,9 +139,9 @@ def downline_path(
 ) -> DataFrame:
     """Write the line from each start down to each member as text, for tools without arrays."""
     inputs = Inputs(spark, data_dir)
-    downlines = Downlines(inputs.roster("sponsor_id"), chosen_starts(inputs, start_ids), max_level)
+    roster, starts = roster_and_starts(inputs, inputs.roster("sponsor_id"), start_ids, max_level)
     lineage_ids = lineage(F.col("path"), separator).alias("lineage_ids")
-    return downlines.members().select(*_MEMBER, "level", lineage_ids)
+    return Downlines(roster, starts, max_level).members().select(*_MEMBER, "level", lineage_ids)
 
 
 def downline_indent(
@@ -153,8 +154,7 @@ def downline_indent(
 ) -> DataFrame:
     """List every member's name, indented once per level, whether or not the member has sales."""
     inputs = Inputs(spark, data_dir)
-    downlines = Downlines(
-        inputs.roster("sponsor_id"), chosen_starts(inputs, start_ids), max_level, paths=False
-    )
-    members = downlines.members(inputs.accounts("sponsor_id", "account_name"))
+    roster = inputs.roster("sponsor_id", "account_name")
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
+    members = Downlines(roster, starts, max_level, paths=False).members()
     return members.select(*_MEMBER, "level", indented("account_name", "level", indent).alias("nom"))

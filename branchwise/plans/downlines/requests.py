@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
+from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.chains import attach_chain, sponsor_chains
 from branchwise.operators.climb import sponsors_of
 from branchwise.operators.downlines import answer_requests
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import lookup, with_keys_of
+from branchwise.operators.roster import campaign_codes, current_rows
+from branchwise.scratch import spool
 
 
 def downline_depth_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,20 +63,23 @@ def upline_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     ``cycle`` (its sponsor is already on the line).
     """
     inputs = Inputs(spark, data_dir)
-    chains = sponsor_chains(sponsors_of(inputs.roster("sponsor_id")))
     requests = inputs.table("report_requests").withColumnRenamed("start_id", "id")
-    starts = attach_chain(lookup(requests, inputs.accounts("sponsor_id"), KEY, "inner"), chains)
+    requested = in_campaigns(campaign_codes(requests))
+    links = inputs.roster("sponsor_id", where=requested)
+    starts = lookup(requests, current_rows(with_keys_of(links, requests, KEY)), KEY, "inner")
     ending = (
         F.when(F.col("distance") < F.size("chain") - 1, None)
         .when(F.col("cyclic"), "cycle")
         .when(F.col("stop_id").isNull(), "top")
         .otherwise("absent")
     )
-    members = (
-        starts.drop("id")
+    members = spool(
+        attach_chain(starts, sponsor_chains(sponsors_of(links)))
+        .drop("id")
         .select("*", F.posexplode("chain").alias("distance", "id"))
         .select("request_id", "distance", *KEY, ending.alias("ending"))
     )
-    return lookup(members, inputs.accounts("account_name", "badge_title"), KEY, "inner").select(
+    named = inputs.roster("account_name", "badge_title", where=requested)
+    return lookup(members, current_rows(with_keys_of(named, members, KEY)), KEY, "inner").select(
         "request_id", "distance", "id", "account_name", "badge_title", "ending"
     )

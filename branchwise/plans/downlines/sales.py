@@ -14,7 +14,7 @@ from branchwise.operators.ordered import sorted_by
 from branchwise.operators.roster import current_rows
 from branchwise.operators.sales import with_sales_rows
 from branchwise.operators.toplines import Toplines
-from branchwise.plans.downlines.starts import chosen_starts, report_cyclic_starts
+from branchwise.plans.downlines.starts import report_cyclic_starts, roster_and_starts
 from branchwise.rules import REPORT_LEVELS, REPORT_RANGE
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import SortedTextTable
@@ -45,10 +45,11 @@ def hierarchical_sales(
     """
     inputs = Inputs(spark, data_dir)
     chosen = in_range(campaign_range)
-    roster = inputs.table("accounts").where(chosen)
-    accounts, sales = current_rows(roster), inputs.sales(where=chosen)
-    downlines = report_downlines(roster, chosen_starts(inputs, start_ids), max_level)
+    roster, sales = inputs.table("accounts").where(chosen), inputs.sales(where=chosen)
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
+    downlines = report_downlines(roster, starts, max_level)
     report_cyclic_starts(downlines, output_dir, strict)
+    accounts = current_rows(roster)
     shown = accounts if statuses is None else accounts.where(has_status(statuses))
     report = sales_report(downlines, shown, sales)
     return sorted_by(report, "campaign", "topline_calculated", "niveau", "id")

@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 
 from branchwise.errors import SponsorCycleError
 from branchwise.inputs import Inputs
-from branchwise.operators.downlines import Downlines
+from branchwise.operators.downlines import Downlines, within_reach
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import Table
 
+# Down to this level, scanning for the few named downlines is cheaper than climbing all lines.
+_MAX_SCANNED_LEVELS = 10
 
-def chosen_starts(inputs: Inputs, start_ids: Sequence[int] | None = None) -> DataFrame:
-    """The given ids or, by default, every start that a report request names."""
+
+def requested_starts(inputs: Inputs) -> DataFrame:
+    """Every start that a report request names."""
+    return inputs.table("report_requests").select(F.col("start_id").alias("id"))
+
+
+def roster_and_starts(
+    inputs: Inputs, roster: DataFrame, start_ids: Sequence[int] | None, max_level: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The given starts, by default all requested ones, and as much of the roster as they need."""
     if start_ids is None:
-        return inputs.table("report_requests").select(F.col("start_id").alias("id"))
+        return roster, requested_starts(inputs)
     ids = F.lit(list(start_ids)).cast("array<bigint>")
-    return inputs.spark.range(1).select(F.explode(ids).alias("id"))
+    starts = inputs.spark.range(1).select(F.explode(ids).alias("id"))
+    if max_level is not None and max_level <= _MAX_SCANNED_LEVELS:
+        roster = within_reach(roster, starts, max_level)
+    return roster, starts
 
 
 def report_cyclic_starts(downlines: Downlines, output_dir: str | None, strict: bool) -> None:

@@ -13,7 +13,7 @@ from branchwise.operators.activity import inactives, newcomers, order_activity
 from branchwise.operators.generations import assign_generations
 from branchwise.operators.toplines import Toplines
 from branchwise.plans.downlines.sales import REPORT_SCHEMA, report_downlines, sales_report
-from branchwise.plans.downlines.starts import chosen_starts
+from branchwise.plans.downlines.starts import requested_starts
 from branchwise.plans.labelling.generations import (
     GENERATION_MEMBERS_SCHEMA,
     GENERATIONS_SCHEMA,
@@ -123,7 +123,7 @@ class _Close:
         self._store("topline_members", lambda: toplines().members())
 
     def _store_sales(self, accounts: DataFrame) -> None:
-        starts = chosen_starts(self._inputs)
+        starts = requested_starts(self._inputs)
         sales = self._inputs.sales(where=in_campaigns(self._campaign))
         self._store(
             "hierarchical_sales",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.errors import SponsorCycleError
 from branchwise.functions.campaigns import Campaigns, campaign_list, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.changes import apply_changes
@@ -26,11 +27,13 @@ def topline_assign(
     output_dir: str | None = None,
     campaigns: Campaigns = None,
     house_max_id: int = HOUSE_MAX_ID,
+    strict: bool = False,
 ) -> DataFrame:
     """Label every account with its topline and generation, store the result and return it.
 
     Only the chosen campaigns are replaced. Beside ``labelled_accounts`` the job stores the rows
     that it did not use, in ``set_aside_accounts``, and the roots on a cycle, in ``cyclic_roots``.
+    A ``strict`` run fails on such a root instead, and leaves the stored labels as they were.
     """
     output_dir = output_dir or new_folder(spark, "toplines")
     chosen = campaign_list(campaigns)
@@ -40,6 +43,8 @@ def topline_assign(
 
     def store_labels() -> None:
         toplines = Toplines(roster, house_max_id)
+        if strict and (root := toplines.cyclic_roots().first()):
+            raise SponsorCycleError(f"root {root.id} lies on a cycle in {root.campaign}")
         run_together(
             spark,
             lambda: labelled.replace(toplines.labelled(), chosen),

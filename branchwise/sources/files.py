@@ -24,6 +24,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's entries, without listing them all."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatusIterator(location)
+    return entries.next().getPath().toString() if entries.hasNext() else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if the file is absent."""
     system, location = _locate(spark, path)

@@ -168,11 +168,11 @@ class PartitionedTable(Table):
             files.write_text(self.spark, self._published_note, note["token"])
 
     def _exchange(self, rows: DataFrame, partitions: Partitions | None) -> None:
-        before = {path: files.names_in(self.spark, path) for path in self._folders(partitions)}
+        before = {path: files.any_entry(self.spark, path) for path in self._folders(partitions)}
         super().replace(rows if partitions is None else rows.where(self._falls_in(partitions)))
         # Dynamic overwrite passes over a partition that gets no rows, leaving its old files.
-        for folder, names in before.items():
-            if files.names_in(self.spark, folder) == names:
+        for folder, old_file in before.items():
+            if old_file and files.exists(self.spark, old_file):
                 self._file_writer(self._load([]).drop(self.by)).mode("overwrite").save(folder)
 
     def _falls_in(self, partitions: Partitions) -> Column:

@@ -9,7 +9,8 @@ from branchwise.errors import SponsorCycleError
 from branchwise.operators.downlines import with_outline_position
 from branchwise.plans.downlines.listings import downline_expand, downline_path
 from branchwise.plans.downlines.sales import hierarchical_sales
-from tests.support import bag, by_id, frame, roster, write_tables
+from branchwise.statements import statement
+from tests.support import assert_matches_sql, bag, by_id, frame, roster, write_tables
 
 TREE = {
     1001: (None, "A"),
@@ -82,3 +83,9 @@ def test_an_outline_is_depth_first_with_siblings_in_numeric_order(spark):
     members = Downlines(accounts, frame(spark, "id bigint", [(600,)]), max_level=4).members()
     positions = by_id(with_outline_position(members), "position")
     assert positions == {600: 1, 999: 2, 5000: 3, 1000: 4, 700: 5}
+
+
+def test_named_starts_get_their_rows_of_the_full_report(spark, tangled_dir):
+    expected = f"FROM ({statement('hierarchical_sales')}) WHERE topline_calculated IN (21, 1002)"
+    report = hierarchical_sales(spark, tangled_dir, start_ids=[21, 1002])
+    assert_matches_sql(report, tangled_dir, expected)

@@ -3,7 +3,7 @@
 import pytest
 
 from branchwise import Toplines, assign_generations, assign_toplines, generation_counts
-from tests.support import bag, by_id, roster
+from tests.support import bag, by_id, frame, roster
 
 # id: sponsor, topline, branch generation, official generation
 CASES = {
@@ -86,3 +86,10 @@ def test_campaigns_do_not_affect_each_other(spark):
 def test_the_house_range_is_a_parameter(spark):
     labelled = assign_toplines(roster(spark, {5: None, 11: 5, 12: 11}), house_max_id=10)
     assert by_id(labelled, "topline_id") == {5: 5, 11: 11, 12: 11}
+
+
+def test_ids_and_sponsors_may_differ_in_width(spark):
+    line = [(1, 600, None), (1, 700, 2**40), *((1, n, n - 1) for n in range(601, 610))]
+    accounts = frame(spark, "campaign int, id int, sponsor_id bigint", line)
+    expected = {700: None} | {n: n - 599 for n in range(600, 610)}
+    assert by_id(assign_toplines(accounts), "generation") == expected

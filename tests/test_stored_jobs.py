@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from branchwise.errors import RosterError, SchemaError
+from branchwise.errors import RosterError, SchemaError, SponsorCycleError
 from branchwise.jobs import JOBS
 from branchwise.plans.audits.links import sponsor_change_check
 from branchwise.plans.audits.rows import account_row_audit
@@ -75,6 +75,8 @@ def test_labelling_stores_unused_rows_and_cyclic_roots(spark, tmp_path):
     unused = bag(spark.read.parquet(f"{tmp_path}/set_aside_accounts"), "row_id", "reason")
     assert sorted(unused) == [(1, "superseded"), (4, "null_key"), (5, "null_key")]
     assert bag(spark.read.parquet(f"{tmp_path}/cyclic_roots"), "campaign", "id") == {(9, 600): 1}
+    with pytest.raises(SponsorCycleError, match="600"):
+        topline_assign(spark, f"{tmp_path}/in", strict=True)
 
 
 @pytest.mark.parametrize(
