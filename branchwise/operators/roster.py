@@ -31,7 +31,8 @@ def current_rows(roster: DataFrame) -> DataFrame:
     keyed = roster.where(has_key())
     if latest := _latest_values(roster):
         return keyed.groupBy(*KEY).agg(*latest)
-    return first_per_key(keyed, KEY, [F.desc("row_id")]).drop("row_id")
+    # With the id first, the sort decides most comparisons on its first column.
+    return first_per_key(keyed, ["id", "campaign"], [F.desc("row_id")]).drop("row_id")
 
 
 def current_sponsors(roster: DataFrame) -> DataFrame:

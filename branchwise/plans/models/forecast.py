@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY
 from branchwise.functions.amounts import or_zero
 from branchwise.inputs import Inputs
+from branchwise.operators.joins import lookup
 from branchwise.plans.models.quality import mean_absolute_error, store_quality
 from branchwise.scratch import new_folder, pin, spool
 from branchwise.sources.tables import Table
@@ -47,9 +48,12 @@ def volume_forecast(
         .select("id", "last_qv", "forecast_qv", or_zero("qv").alias("actual_qv"))
     )
     store_quality(
+        scored,
         f"{output_dir}/volume_quality",
-        model=mean_absolute_error(scored, "forecast_qv", "actual_qv"),
-        baseline=mean_absolute_error(scored, "last_qv", "actual_qv"),
+        mean_absolute_error,
+        actual="actual_qv",
+        model="forecast_qv",
+        baseline="last_qv",
     )
     return scored
 
@@ -97,6 +101,7 @@ def _median_ratios(training: DataFrame) -> DataFrame:
         .agg(
             F.percentile("seen_ratio", 0.5, F.col("times")).alias("ratio"),
             F.sum("times").alias("examples"),
+            (len(_SITUATION) - F.bit_count(F.grouping_id())).alias("parts"),
         )
         .where(F.col("examples") >= _MIN_EXAMPLES)
     )
@@ -104,9 +109,10 @@ def _median_ratios(training: DataFrame) -> DataFrame:
 
 def _with_forecast(current: DataFrame, model: DataFrame) -> DataFrame:
     """Scale the usual volume by the ratio of the finest situation that the model knows."""
-    entry = F.struct(F.array_compact(F.array(*_SITUATION)), "ratio")
-    ratios = model.agg(F.map_from_entries(F.collect_list(entry))).scalar()
-    finest_first = (F.array(*_SITUATION[:parts]) for parts in range(len(_SITUATION), 0, -1))
-    ratio = F.coalesce(*(F.try_element_at("ratios", situation) for situation in finest_first))
-    forecast = F.col("usual_qv") * F.coalesce(ratio, "sold_now")
-    return current.withColumn("ratios", ratios).withColumn("forecast_qv", or_zero(forecast))
+    ratios = []
+    for parts in range(len(_SITUATION), 0, -1):
+        ratios.append(f"ratio_{parts}")
+        known = model.where(F.col("parts") == parts).withColumnRenamed("ratio", ratios[-1])
+        current = lookup(current, known.select(*_SITUATION[:parts], ratios[-1]), _SITUATION[:parts])
+    forecast = F.col("usual_qv") * F.coalesce(*ratios, "sold_now")
+    return current.withColumn("forecast_qv", or_zero(forecast))

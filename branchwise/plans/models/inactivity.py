@@ -55,13 +55,16 @@ def inactivity_model(
             "account_key",
             "risk",
             F.col("came_back").isNull().alias("went_inactive"),
-            (1 - (F.col("active_one_before") + F.col("active_two_before")) / 2).alias("missed"),
+            (2 - F.col("active_one_before") - F.col("active_two_before")).alias("missed"),
         )
     )
     store_quality(
+        scored,
         f"{output_dir}/inactivity_quality",
-        model=area_under_roc(scored, "risk", "went_inactive"),
-        baseline=area_under_roc(scored, "missed", "went_inactive"),
+        area_under_roc,
+        actual="went_inactive",
+        model="risk",
+        baseline="missed",
     )
     return scored.drop("missed")
 

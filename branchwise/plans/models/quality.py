@@ -1,49 +1,41 @@
 """Measuring a prediction on held-out rows, and recording it beside a simple baseline."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.session import run_together
 from branchwise.sources.tables import Table
 
-_SCORE_DECIMALS = 4
-
-
-def area_under_roc(scored: DataFrame, score: str, outcome: str) -> DataFrame:
-    """One row: the chance ``auc`` that a true case outscores a false one, and both means.
-
-    Scores from 0 to 1 are counted in 10,001 bins, and only the bins are put in order.
-    """
-    bins = scored.groupBy(F.round(score, _SCORE_DECIMALS).alias("score")).agg(
-        F.count_if(outcome).cast("double").alias("hits"),
-        F.count_if(~F.col(outcome)).cast("double").alias("misses"),
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("score", "hits", "misses")))
-    pairs_in_order = F.aggregate(
-        ordered,
-        F.struct(F.lit(0.0).alias("misses"), F.lit(0.0).alias("pairs")),
-        lambda below, tied: F.struct(
-            (below.misses + tied.misses).alias("misses"),
-            (below.pairs + tied.hits * (below.misses + tied.misses / 2)).alias("pairs"),
-        ),
-    ).pairs
-    cases = F.col("hits") + F.col("misses")
-    return bins.agg(
-        F.try_divide(pairs_in_order, F.sum("hits") * F.sum("misses")).alias("auc"),
-        F.try_divide(F.sum(F.col("score") * cases), F.sum(cases)).alias("mean_score"),
-        F.try_divide(F.sum("hits"), F.sum(cases)).alias("true_share"),
-    )
-
-
-def mean_absolute_error(scored: DataFrame, prediction: str, actual: str) -> DataFrame:
-    """One row: how far the prediction is off on average."""
-    error = F.abs(F.col(prediction).cast("double") - F.col(actual))
-    return scored.agg(F.avg(error).alias("mean_absolute_error"))
-
-
-def store_quality(path: str, **measured: DataFrame) -> None:
-    """Store the measures of several predictors as one table, with a row per ``predictor``."""
-    rows = (result.select(F.lit(name).alias("predictor"), "*") for name, result in measured.items())
-    report = reduce(DataFrame.unionByName, rows)
-    Table(report.sparkSession, path, report.schema).replace(report)
+# Judges the double columns ``prediction`` and ``actual`` of some rows.
+Measure = Callable[[DataFrame], float | None]
+
+
+def area_under_roc(rows: DataFrame) -> float:
+    """The chance that a case that happened was given a higher prediction than one that did not."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="actual")
+    return evaluator.evaluate(rows)
+
+
+def mean_absolute_error(rows: DataFrame) -> float | None:
+    """How far the prediction is off on average."""
+    return rows.agg(F.avg(F.abs(F.col("prediction") - F.col("actual")))).first()[0]
+
+
+def store_quality(
+    scored: DataFrame, path: str, measure: Measure, *, actual: str, model: str, baseline: str
+) -> None:
+    """Store one row with the measure of the ``model`` column and that of the ``baseline``."""
+
+    def judge(prediction: str) -> float | None:
+        pairs = scored.select(F.col(prediction).cast("double"), F.col(actual).cast("double"))
+        return measure(pairs.toDF("prediction", "actual"))
+
+    spark = scored.sparkSession
+    of_model, of_baseline = run_together(spark, partial(judge, model), partial(judge, baseline))
+    report = {"measure": measure.__name__, "model": of_model, "baseline": of_baseline}
+    row = spark.range(1).select(*(F.lit(value).alias(name) for name, value in report.items()))
+    Table(spark, path, "measure string, model double, baseline double").replace(row)

@@ -63,4 +63,4 @@ def _run_on_table(spark: SparkSession, statement: str, name: str) -> bool:
 
 
 def _quoted(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split(".", 1))
+    return ".".join(f"`{part}`" for part in name.lower().replace("`", "``").split(".", 1))

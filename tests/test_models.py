@@ -52,13 +52,9 @@ def area_under_roc(scores, outcomes):
     return (gaps > 0).mean() + (gaps == 0).mean() / 2
 
 
-def stored_quality(spark, path, measure):
-    return dict(bag(spark.read.parquet(path), "predictor", measure).keys())
-
-
 def test_inactivity_risk_beats_the_baseline_without_seeing_the_future(spark, medium_dir, tmp_path):
     scored = inactivity_model(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
-    quality = stored_quality(spark, f"{tmp_path}/inactivity_quality", "auc")
+    quality = spark.read.parquet(f"{tmp_path}/inactivity_quality").first()
     auc = area_under_roc(scored.risk.to_numpy(), scored.went_inactive.to_numpy())
     assert quality["model"] == pytest.approx(auc, abs=1e-3) and auc > quality["baseline"]
     assert scored.risk.mean() == pytest.approx(scored.went_inactive.mean(), abs=0.05)
@@ -70,7 +66,7 @@ def test_inactivity_risk_beats_the_baseline_without_seeing_the_future(spark, med
 
 def test_the_forecast_beats_the_last_volume_without_seeing_the_future(spark, medium_dir, tmp_path):
     scored = volume_forecast(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
-    quality = stored_quality(spark, f"{tmp_path}/volume_quality", "mean_absolute_error")
+    quality = spark.read.parquet(f"{tmp_path}/volume_quality").first()
     error = (scored.forecast_qv - scored.actual_qv.astype(float)).abs().mean()
     assert quality["model"] == pytest.approx(error) and error < 0.9 * quality["baseline"]
 
