@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 Campaigns = int | Collection[int] | None
 
 
-def campaign_list(campaigns: Campaigns) -> list[int] | None:
-    """The chosen codes as a list; None still stands for all."""
-    if campaigns is None:
-        return None
-    return [campaigns] if isinstance(campaigns, int) else list(campaigns)
-
-
 def in_campaigns(campaigns: Campaigns) -> Column:
     """The row belongs to a chosen campaign. Choosing all includes rows without a campaign."""
-    codes = campaign_list(campaigns)
-    return F.lit(True) if codes is None else F.col("campaign").isin(codes)
+    if campaigns is None:
+        return F.lit(True)
+    return F.col("campaign").isin([campaigns] if isinstance(campaigns, int) else list(campaigns))
 
 
 def in_range(campaign_range: tuple[int, int]) -> Column:

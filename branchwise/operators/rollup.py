@@ -26,7 +26,6 @@ class Rollup:
         self, roster: DataFrame, amounts: Sequence[str] = (), max_level: int | None = None
     ) -> None:
         self._amounts = amounts
-        self._max_level = max_level
         accounts = spool(current_rows(narrowed(roster, "sponsor_id", *amounts)))
         self.sponsors = sponsors_of(accounts, *amounts)
         self.chains = sponsor_chains(self.sponsors, max_level)
@@ -34,11 +33,12 @@ class Rollup:
         leaf_sums = self._leaves.groupBy("campaign", F.col("sponsor_id").alias("id")).agg(
             F.count("*").alias("leaves"), *(F.sum(name).alias(f"leaf_{name}") for name in amounts)
         )
-        summed = ["leaves", *amounts, *(f"leaf_{name}" for name in amounts)]
         self._shares = (
             lookup(self.chains, leaf_sums, KEY)
-            .select("campaign", "sponsor_id", "chain", *(or_zero(n).alias(n) for n in summed))
+            .drop("id")
             .select("*", F.posexplode("chain").alias("distance", "id"))
+            .withColumns({name: or_zero(name) for name in amounts})
+            .withColumns({name: _leaf_share(name, max_level) for name in leaf_sums.columns[2:]})
         )
 
     def groups(self) -> DataFrame:
@@ -75,8 +75,6 @@ class Rollup:
 
         parts = F.array(part(1, F.lit(1).cast("bigint"), ""), part(2, F.col("leaves"), "leaf_"))
         levels = self._shares.select(*KEY, F.inline(parts)).where(F.col("size") > 0)
-        if self._max_level is not None:
-            levels = levels.where(F.col("level") <= self._max_level)
         return levels.groupBy(*KEY, "level").agg(
             F.sum("size").alias("size"), *(total(name).alias(name) for name in self._amounts)
         )
@@ -92,3 +90,9 @@ class Rollup:
             F.lit(1).cast("bigint").alias("size"),
             *(as_total(name).alias(name) for name in self._amounts),
         )
+
+
+def _leaf_share(name: str, max_level: int | None) -> Column:
+    """A sum over a sponsor's leaves; zero if it has none or they lie below the last level."""
+    in_reach = F.lit(True) if max_level is None else F.col("distance") + 2 <= max_level
+    return or_zero(F.when(in_reach, F.col(name)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from branchwise.functions.accounts import KEY, has_key
+from branchwise.functions.campaigns import Campaigns
 from branchwise.operators.joins import lookup, with_keys_of
 from branchwise.scratch import spool
 
@@ -73,6 +74,13 @@ def campaign_codes(roster: DataFrame) -> list[int]:
     return sorted(code for (code,) in codes.collect())
 
 
+def campaigns_to_replace(roster: DataFrame, campaigns: Campaigns) -> list[int | None]:
+    """The chosen codes or, for all, the roster's own: stored history that it lacks is safe."""
+    if campaigns is None:
+        return [code for (code,) in roster.select("campaign").distinct().collect()]
+    return [campaigns] if isinstance(campaigns, int) else list(campaigns)
+
+
 def _latest_values(roster: DataFrame) -> list[Column] | None:
     """Aggregates for a key's current values, if all are of fixed width.
 

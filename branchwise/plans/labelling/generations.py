@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
-from branchwise.functions.campaigns import Campaigns, campaign_list, in_campaigns
+from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.generations import assign_generations
+from branchwise.operators.roster import campaigns_to_replace
 from branchwise.plans.labelling.toplines import store_set_aside
 from branchwise.scratch import new_folder
 from branchwise.session import run_together
@@ -30,8 +31,8 @@ def generation_assign(
     that the job did not use are stored in ``set_aside_official``.
     """
     output_dir = output_dir or new_folder(spark, "generations")
-    chosen = campaign_list(campaigns)
     register = Inputs(spark, data_dir).register(where=in_campaigns(campaigns))
+    chosen = campaigns_to_replace(register, campaigns)
     labelled = PartitionedTable(spark, f"{output_dir}/official_generations", GENERATIONS_SCHEMA)
     run_together(
         spark,

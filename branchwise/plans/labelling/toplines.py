@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.errors import SponsorCycleError
-from branchwise.functions.campaigns import Campaigns, campaign_list, in_campaigns
+from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.changes import apply_changes
 from branchwise.operators.generations import generation_counts
-from branchwise.operators.roster import set_aside_rows
+from branchwise.operators.roster import campaigns_to_replace, set_aside_rows
 from branchwise.operators.toplines import Toplines, assign_toplines
 from branchwise.rules import CLOSING_CAMPAIGN, HOUSE_MAX_ID
 from branchwise.scratch import new_folder, pin
 from branchwise.session import run_together
 from branchwise.sources.schemas import ACCOUNT, LABELS, LINK
-from branchwise.sources.tables import PartitionedTable
+from branchwise.sources.tables import PartitionedTable, Partitions
 
 LABELLED_SCHEMA = f"{ACCOUNT}, {LABELS}"
 MEMBERS_SCHEMA = f"{LINK}, badge_title string, {LABELS}"
@@ -36,8 +36,8 @@ def topline_assign(
     A ``strict`` run fails on such a root instead, and leaves the stored labels as they were.
     """
     output_dir = output_dir or new_folder(spark, "toplines")
-    chosen = campaign_list(campaigns)
     roster = Inputs(spark, data_dir).table("accounts").where(in_campaigns(campaigns))
+    chosen = campaigns_to_replace(roster, campaigns)
     labelled = PartitionedTable(spark, f"{output_dir}/labelled_accounts", LABELLED_SCHEMA)
     cycles = PartitionedTable(spark, f"{output_dir}/cyclic_roots", f"{LINK}, cycle_length int")
 
@@ -56,7 +56,7 @@ def topline_assign(
     return labelled.read(chosen)
 
 
-def store_set_aside(roster: DataFrame, path: str, campaigns: list[int] | None) -> None:
+def store_set_aside(roster: DataFrame, path: str, campaigns: Partitions) -> None:
     """Store a roster's keyless and superseded rows with the reason, replacing ``campaigns``."""
     unused = set_aside_rows(roster)
     PartitionedTable(roster.sparkSession, path, unused.schema).replace(unused, campaigns)

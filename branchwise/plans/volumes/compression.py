@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, has_status
 from branchwise.functions.amounts import as_total, total
-from branchwise.functions.campaigns import Campaigns, campaign_list, in_campaigns
+from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.marks import with_marks_above
+from branchwise.operators.roster import campaigns_to_replace
 from branchwise.rules import HOUSE_MAX_ID, QUALIFYING_STATUSES
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import PartitionedTable
@@ -94,5 +95,6 @@ def override_payout(
         )
     )
     table = PartitionedTable(spark, f"{output_dir}/payouts", payouts.schema)
-    table.replace(payouts, campaign_list(campaigns))
-    return table.read(campaign_list(campaigns))
+    chosen = campaigns_to_replace(roster, campaigns)
+    table.replace(payouts, chosen)
+    return table.read(chosen)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
-from branchwise.functions.campaigns import Campaigns, campaign_list, in_campaigns
+from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.chains import with_chain
 from branchwise.operators.intervals import interval_index
+from branchwise.operators.roster import campaigns_to_replace
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import PartitionedTable
 
@@ -26,8 +27,9 @@ def ancestor_closure(
     roster = Inputs(spark, data_dir).roster("sponsor_id", where=in_campaigns(campaigns))
     ancestors = F.posexplode("chain").alias("distance", "ancestor_id")
     table = PartitionedTable(spark, f"{output_dir}/ancestor_closure", CLOSURE_SCHEMA)
-    table.replace(with_chain(roster).select(*KEY, ancestors), campaign_list(campaigns))
-    return table.read(campaign_list(campaigns))
+    chosen = campaigns_to_replace(roster, campaigns)
+    table.replace(with_chain(roster).select(*KEY, ancestors), chosen)
+    return table.read(chosen)
 
 
 def tree_interval_index(

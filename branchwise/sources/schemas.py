@@ -53,5 +53,8 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet with a declared schema. Unchecked, a missing column would read as nulls."""
     declared = StructType.fromDDL(schema)
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    rows = spark.read.parquet(path)
+    if rows.schema.simpleString() == declared.simpleString():
+        return rows
+    check_schema(rows.schema, declared, path)
     return spark.read.schema(declared).parquet(path)

@@ -86,6 +86,11 @@ def test_totals_count_everyone_once_on_and_below_a_cycle(spark):
     assert groups == {top: (len(found), max(found)) for top, found in levels.items()}
 
 
+def test_totals_stop_at_the_last_level(spark):
+    rollup = Rollup(roster(spark, {1: None, 2: 1, 3: 2, 4: 2, 5: 4}), max_level=2)
+    assert by_id(rollup.groups(), "size") == {1: 2, 2: 3, 3: 1, 4: 2, 5: 1}
+
+
 def test_a_downline_is_exactly_its_interval(spark):
     draw = random.Random(2)
     sponsors = {n: draw.choice([None, *range(max(n - 9, 0), n)]) for n in range(120)}

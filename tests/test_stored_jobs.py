@@ -40,6 +40,13 @@ def test_redoing_one_campaign_replaces_only_that_one(spark, tangled_dir, tmp_pat
     assert changed and all(folder.endswith("campaign=201901") for folder in changed)
 
 
+def test_labelling_all_campaigns_spares_stored_ones_that_the_input_lacks(spark, tmp_path):
+    for code in (1, 2):
+        data_dir = write_tables(tmp_path / f"in{code}", accounts=[(1, code, 600, None)])
+        assert topline_assign(spark, data_dir, output_dir=str(tmp_path)).count() == 1
+    assert spark.read.parquet(f"{tmp_path}/labelled_accounts").count() == 2
+
+
 @pytest.mark.parametrize("job", ["topline_members", "generation_members"])
 def test_a_member_table_keeps_nothing_of_an_earlier_run(spark, small_dir, tmp_path, job):
     JOBS[job](spark, small_dir, output_dir=str(tmp_path), campaigns=201826)
