@@ -24,8 +24,9 @@ class Calendar:
     """
 
     def __init__(self, periods: DataFrame) -> None:
-        distinct = (F.size(F.collect_set(name)) for name in ("campaign", "campaign_id"))
-        count, codes, ordinals = periods.coalesce(1).agg(F.count("*"), *distinct).first()
+        count, codes, ordinals = periods.agg(
+            F.count("*"), F.count_distinct("campaign"), F.count_distinct("campaign_id")
+        ).first()
         if not count == codes == ordinals:
             raise CalendarError(f"{count} periods have {codes} codes and {ordinals} ordinals")
         self.periods = periods

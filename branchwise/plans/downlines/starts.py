@@ -1,5 +1,6 @@
 """Choosing the accounts that downline reports start from, and reporting the troublesome ones."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -34,13 +35,14 @@ def roster_and_starts(
 
 
 def report_cyclic_starts(downlines: Downlines, output_dir: str | None, strict: bool) -> None:
-    """Store the starts that lie on a sponsor cycle in ``cyclic_starts``; if strict, fail on one."""
+    """Store the starts that lie on a sponsor cycle in ``cyclic_starts``, and warn or fail."""
     cyclic = downlines.cyclic_starts()
     spark = cyclic.sparkSession
     output_dir = output_dir or new_folder(spark, "downlines")
     report = Table(spark, f"{output_dir}/cyclic_starts", cyclic.schema)
     report.replace(cyclic)
-    if strict and (start := report.read().first()):
-        raise SponsorCycleError(
-            f"start {start.root_id} lies on a cycle in {start.campaign}; see {report.path} for all"
-        )
+    if start := report.read().first():
+        finding = f"start {start.root_id} is on a cycle in {start.campaign}; see {report.path}"
+        if strict:
+            raise SponsorCycleError(finding)
+        logging.getLogger(__name__).warning(finding)

@@ -28,19 +28,22 @@ def update_where(
     *,
     output_dir: str | None = None,
     campaign_range: tuple[int, int] = REPORT_RANGE,
+    condition: str = f"sponsor_id IN ({NO_SPONSOR_ID}, id)",
+    assignments: Sequence[str] = ("sponsor_id = NULL", "former_sponsor_id = sponsor_id"),
 ) -> DataFrame:
-    """Clear placeholder and self sponsors in a campaign range, keeping ``former_sponsor_id``."""
+    """Update the stored raw roster's rows that lie in a campaign range and meet a SQL condition.
+
+    By default it clears placeholder and self sponsors, keeping them in ``former_sponsor_id``. Each
+    assignment is ``column = expression`` and sees the row as it was before.
+    """
     output_dir = output_dir or new_folder(spark, "cleared-sponsors")
     schema = f"{INPUT_SCHEMAS['accounts']}, former_sponsor_id bigint"
     roster = PartitionedTable(spark, f"{output_dir}/cleared_roster", schema)
     roster.create_once(lambda: Inputs(spark, data_dir).table("accounts"))
 
-    sponsor = F.col("sponsor_id")
-    edits.update_where(
-        roster,
-        condition=in_range(campaign_range) & sponsor.isin(NO_SPONSOR_ID, F.col("id")),
-        assignments={"sponsor_id": F.lit(None), "former_sponsor_id": sponsor},
-    )
+    pairs = (assignment.split("=", 1) for assignment in assignments)
+    values = {column.strip(): F.expr(value) for column, value in pairs}
+    edits.update_where(roster, in_range(campaign_range) & F.expr(condition), values)
     return roster.read().select("row_id", *KEY, "sponsor_id", "former_sponsor_id")
 
 

@@ -21,7 +21,6 @@ from branchwise.operators.joins import from_sponsor, lookup
 from branchwise.operators.ordered import with_rank
 from branchwise.operators.roster import campaign_codes
 from branchwise.operators.toplines import Toplines
-from branchwise.rules import CLOSING_CAMPAIGN
 from branchwise.scratch import pin, pin_and_measure
 from branchwise.session import run_together
 
@@ -35,9 +34,9 @@ _SIGNS = {
 
 
 def suspicious_branches(
-    spark: SparkSession, data_dir: str, *, campaign: int = CLOSING_CAMPAIGN
+    spark: SparkSession, data_dir: str, *, campaign: int | None = None
 ) -> DataFrame:
-    """Rank the legs of ``campaign`` by four signs of abuse in their members' history up to it.
+    """Rank a campaign's legs, by default the latest's, by signs of abuse in their whole history.
 
     * stacking: sign-ups placed below a sponsor who signed up in the same or the previous period;
     * sham sign-ups: sign-ups who never ordered, or whose sales key belongs to an older account;
@@ -47,8 +46,12 @@ def suspicious_branches(
     ``score`` adds up the signs' excesses, and ``main_sign`` names the greatest.
     """
     inputs = Inputs(spark, data_dir)
+    held = campaign_codes(inputs.table("accounts"))
+    reviewed = in_campaigns(held[-1:] if campaign is None else campaign)
     members, conduct = run_together(
-        spark, lambda: _leg_members(inputs, campaign), lambda: pin(_conduct(inputs, campaign))
+        spark,
+        lambda: _leg_members(inputs.roster("sponsor_id", where=reviewed)),
+        lambda: _conduct(inputs, pin(_careers(inputs, held[1:]).where(reviewed))),
     )
     counts = (
         members.join(conduct, KEY)
@@ -81,8 +84,7 @@ def suspicious_branches(
     return with_rank(scored, ["campaign"], order, "review_rank")
 
 
-def _leg_members(inputs: Inputs, campaign: int) -> DataFrame:
-    roster = inputs.roster("sponsor_id", where=in_campaigns(campaign))
+def _leg_members(roster: DataFrame) -> DataFrame:
     return (
         Toplines(roster, paths=True)
         .labelled()
@@ -91,15 +93,13 @@ def _leg_members(inputs: Inputs, campaign: int) -> DataFrame:
     )
 
 
-def _conduct(inputs: Inputs, campaign: int) -> DataFrame:
-    """Per account of the campaign: which signs it shows, and its orders."""
-    accounts = pin(_careers(inputs, campaign))
+def _conduct(inputs: Inputs, accounts: DataFrame) -> DataFrame:
+    """Add to one campaign's careers their orders, and which sign-ups look stacked or sham."""
     # A key's orders count once, for the account that has been on the roster longest.
     owners = accounts.groupBy("account_key").agg(F.min(F.struct("joined", "id")).id.alias("id"))
     is_return = F.col("qv") < 0
-    so_far = inputs.table("account_orders").where(F.col("campaign") <= campaign)
     orders = (
-        distinct_orders(so_far, "account_key", "qv")
+        distinct_orders(inputs.table("account_orders"), "account_key", "qv")
         .groupBy("account_key")
         .agg(
             F.count("*").alias("order_count"),
@@ -119,31 +119,27 @@ def _conduct(inputs: Inputs, campaign: int) -> DataFrame:
     )
 
 
-def _careers(inputs: Inputs, campaign: int) -> DataFrame:
-    """The campaign's accounts with the ordinal at which they ``joined``, and two facts about them.
+def _careers(inputs: Inputs, signup_campaigns: list[int]) -> DataFrame:
+    """The accounts with the ordinal at which they ``joined``, and whether they were ``shuffled``.
 
-    An account ``signed_up`` if it joined after the first campaign on record.
+    An account ``signed_up`` if it joined in one of ``signup_campaigns``; those in the first
+    campaign on record may be of any age.
     """
-    so_far = F.col("campaign") <= campaign
-    first_campaign = min(campaign_codes(inputs.table("accounts")), default=campaign)
     proposals = (
         inputs.table("account_changes")
-        .where(so_far & has_key() & (F.col("op") != REMOVAL))
+        .where(has_key() & (F.col("op") != REMOVAL))
         .groupBy("id")
         .agg(F.min("sponsor_id").alias("lowest"), F.max("sponsor_id").alias("highest"))
     )
     career = Window.partitionBy("id")
-    accounts = (
-        inputs.calendar.with_ordinal(inputs.accounts("sponsor_id", "account_key", where=so_far))
-        .withColumns(
-            {
-                "joined": F.min("campaign_id").over(career),
-                "signed_up": F.min("campaign").over(career) > first_campaign,
-                "lowest_held": F.min("sponsor_id").over(career),
-                "highest_held": F.max("sponsor_id").over(career),
-            }
-        )
-        .where(in_campaigns(campaign))
+    placed = inputs.calendar.with_ordinal(inputs.accounts("sponsor_id", "account_key"))
+    accounts = placed.withColumns(
+        {
+            "joined": F.min("campaign_id").over(career),
+            "signed_up": F.min("campaign").over(career).isin(signup_campaigns),
+            "lowest_held": F.min("sponsor_id").over(career),
+            "highest_held": F.max("sponsor_id").over(career),
+        }
     )
     shuffled = F.least("lowest", "lowest_held") < F.greatest("highest", "highest_held")
     return lookup(accounts, proposals, ["id"]).select(

@@ -1,7 +1,9 @@
 """The sales facts of another database, read over JDBC."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ class SalesWarehouse:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_file(cls, path: str) -> "SalesWarehouse":
+        """Read the settings from a JSON file, which keeps credentials off the command line."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
     def fetch(self, spark: SparkSession, campaign_range: tuple[int, int]) -> DataFrame:
         """The rows of a campaign range, read in parallel by ranges of the sales key.
 

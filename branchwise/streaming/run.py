@@ -69,7 +69,7 @@ class StreamRun:
     def log(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add a micro-batch's rows to a growing list. A repeated batch replaces its own entries."""
         entries = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        self.table(name, entries.schema, by="batch").replace(entries, [batch])
+        self.table(name, entries.schema, by="batch").replace_held(entries)
 
     def _replay(self, table: str) -> tuple[str, int]:
         """Lay a table out as files that seem to have arrived in order, unless that is done."""

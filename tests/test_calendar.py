@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from branchwise import Calendar
 from branchwise.errors import CalendarError
+from branchwise.functions.sql import register_calendar_functions
 from tests.support import bag, frame
 
 SCHEMA = "campaign bigint, campaign_id bigint"
@@ -47,6 +48,15 @@ def test_single_values_can_be_looked_up(calendar):
     assert (calendar.code_of(27, offset=-2), calendar.code_of(29)) == (201825, None)
 
 
+def test_lookups_can_be_called_from_sql(spark, calendar):
+    register_calendar_functions(calendar.periods)
+    shifted = spark.sql("""
+        SELECT code, campaign_code(campaign_ordinal(code), 1)
+        FROM VALUES (201826), (201902), (209901) AS asked (code)
+    """)
+    assert bag(shifted).keys() == {(201826, 201901), (201902, None), (209901, None)}
+
+
 def test_a_strict_lookup_fails_on_a_miss(spark, calendar):
     with pytest.raises(CalendarError, match="campaign 201903"):
         calendar.with_ordinal(frame(spark, "campaign bigint", [(201903,)]), strict=True)

@@ -3,6 +3,7 @@
 import pytest
 
 from branchwise import Toplines, assign_generations, assign_toplines, generation_counts
+from branchwise.functions.sql import register_generation_count
 from tests.support import bag, by_id, frame, roster
 
 # id: sponsor, topline, branch generation, official generation
@@ -55,6 +56,12 @@ def test_generation_counts_end_with_an_empty_generation(toplines):
     assert sorted(counts) == [(1, 8), (2, 2), (3, 2), (4, 1), (5, 0)]
 
 
+def test_generations_can_be_counted_from_sql(spark, toplines):
+    register_generation_count(toplines.labelled())
+    counts = spark.sql("SELECT id, generation_count(id, 201901) AS size FROM range(1, 6)")
+    assert by_id(counts, "size") == {1: 8, 2: 2, 3: 2, 4: 1, 5: 0}
+
+
 def test_labelling_again_changes_nothing(toplines):
     assert bag(assign_toplines(toplines.labelled())) == bag(toplines.labelled())
 

@@ -137,11 +137,13 @@ def test_planted_abuse_heads_the_review_list(spark, tmp_path):
 
 
 @pytest.mark.parametrize("data", ["tangled", "empty"])
-def test_the_review_list_covers_every_leg(spark, tangled_dir, tmp_path, data):
+def test_the_review_list_covers_the_latest_legs(spark, tangled_dir, tmp_path, data):
     data_dir = tangled_dir if data == "tangled" else write_tables(tmp_path)
     legs = """
         SELECT topline_id, path[2] AS leg_id, count(*) AS account_count
-        FROM labelled_accounts WHERE campaign = 201907 AND generation > 1 GROUP BY ALL
+        FROM labelled_accounts
+        WHERE campaign = (SELECT max(campaign) FROM current_accounts) AND generation > 1
+        GROUP BY ALL
     """
     listed = suspicious_branches(spark, data_dir).select("topline_id", "leg_id", "account_count")
     assert_matches_sql(listed, data_dir, with_views(legs))

@@ -1,13 +1,16 @@
 """Fetching sales over JDBC, from the embedded database that ships with Spark."""
 
+import json
 from collections import Counter
+from dataclasses import asdict
 from decimal import Decimal
 
 import pytest
 
 from branchwise.errors import TransferError
+from branchwise.plans.downlines.sales import hierarchical_sales
 from branchwise.sources.warehouse import SalesWarehouse, copy_sales
-from tests.support import bag, frame
+from tests.support import bag, frame, write_tables
 
 IN_RANGE = [
     (5_000_000_001, 201819, Decimal("9999999999999999.99")),
@@ -53,5 +56,13 @@ def test_a_short_copy_is_an_error(spark, warehouse, tmp_path, monkeypatch):
         copy_sales(spark, warehouse, str(tmp_path), (201819, 201907))
 
 
+def test_the_report_can_take_its_sales_from_the_database(spark, warehouse, tmp_path):
+    (tmp_path / "warehouse.json").write_text(json.dumps(asdict(warehouse)))
+    from_file = SalesWarehouse.from_file(f"{tmp_path}/warehouse.json")
+    data_dir = write_tables(tmp_path, accounts=[(1, 201819, 600, None, 5_000_000_001)])
+    report = hierarchical_sales(spark, data_dir, start_ids=[600], max_level=1, warehouse=from_file)
+    assert bag(report, "account_key", "campaign", "qv_dtc") == Counter(IN_RANGE[:2])
+
+
 def test_credentials_are_never_printed(warehouse):
     assert "not-a-secret" not in repr(warehouse)
