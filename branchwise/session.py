@@ -23,6 +23,7 @@ SETTINGS = {
     # Tree walks checkpoint every pass and run the same generated code again and again.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Counts observed during a job travel as listener events, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Recording the Python call site of every column expression slows down building plans.
