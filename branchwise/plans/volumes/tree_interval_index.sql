@@ -3,9 +3,10 @@ WITH listed AS (
            row_number() OVER (PARTITION BY campaign ORDER BY path) AS position
     FROM chain_ends
     WHERE NOT cyclic
+), extents AS (
+    SELECT campaign, member_id AS id, max(position) AS last_position
+    FROM chain_members
+    JOIN listed USING (campaign, id)
+    GROUP BY campaign, member_id
 )
-SELECT l.campaign, l.id, l.head_id, l.level, l.position, max(below.position) AS last_position
-FROM listed l
-JOIN chain_members c ON c.campaign = l.campaign AND c.member_id = l.id
-JOIN listed below ON below.campaign = c.campaign AND below.id = c.id
-GROUP BY ALL
+SELECT * FROM listed JOIN extents USING (campaign, id)
