@@ -1,11 +1,12 @@
 """The input tables of one data folder, in the shapes that jobs start from."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from branchwise.operators.calendar import Calendar
 from branchwise.operators.roster import current_rows, narrowed
+from branchwise.session import run_together
 from branchwise.sources.schemas import INPUT_SCHEMAS, read_checked
 
 
@@ -17,6 +18,10 @@ class Inputs:
         self._data_dir = data_dir
         self._tables: dict[str, DataFrame] = {}
 
+    def require(self, *names: str) -> None:
+        """Check several tables at once, so that a job fails before it has written anything."""
+        run_together(self.spark, *(partial(self.table, name) for name in names))
+
     def table(self, name: str) -> DataFrame:
         """Every row of a table, as delivered."""
         if name not in self._tables:

@@ -6,7 +6,7 @@ WITH loads AS (
         SELECT 'official_accounts', row_id, campaign, id, sponsor_id FROM official_accounts
     )
     GROUP BY table_name, row_id, campaign, id, sponsor_id
-), judged AS (
+), flagged AS (
     SELECT *, keyed AND row_id = max(row_id) OVER same_key AS is_current,
            count(DISTINCT [sponsor_id]) OVER same_key > 1 AS has_conflict,
            EXISTS (
@@ -24,5 +24,5 @@ SELECT table_name, campaign, sum(copies)::BIGINT AS row_count,
        count(*) FILTER (is_current AND has_conflict) AS sponsor_conflicts,
        count(*) FILTER (is_current AND sponsor_id = id) AS self_sponsored,
        count(*) FILTER (is_current AND sponsor_id > 500 AND NOT sponsor_found) AS missing_sponsor
-FROM judged
+FROM flagged
 GROUP BY table_name, campaign

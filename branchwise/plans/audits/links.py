@@ -71,7 +71,7 @@ def orphan_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 def sponsor_change_check(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge each sign-up and correction, on its own, against the current tree.
+    """Vet each sign-up and correction, on its own, against the current tree.
 
     Changes with the verdict ``no_key``, ``self``, ``cycle`` or ``unknown_sponsor`` are stored in
     ``rejected_changes``; the others are ``same_sponsor`` or ``ok``.
@@ -102,11 +102,11 @@ def sponsor_change_check(
         .when(~is_root() & F.col("upline").isNull(), "unknown_sponsor")
         .otherwise("ok")
     )
-    judged = pin(
+    vetted = pin(
         from_sponsor(lookup(changes, current, KEY), uplines).select(
             *changes.columns, verdict.alias("verdict")
         )
     )
-    rejected = judged.where(~F.col("verdict").isin(*_HARMLESS_VERDICTS))
-    Table(spark, f"{output_dir}/rejected_changes", judged.schema).replace(rejected)
-    return judged.select("change_id", *KEY, "sponsor_id", "verdict")
+    rejected = vetted.where(~F.col("verdict").isin(*_HARMLESS_VERDICTS))
+    Table(spark, f"{output_dir}/rejected_changes", vetted.schema).replace(rejected)
+    return vetted.select("change_id", *KEY, "sponsor_id", "verdict")

@@ -64,7 +64,7 @@ def generation_rollup(
     ``grain`` tells a subtotal's null from the null of an unlabelled or untitled account.
     """
     inputs = Inputs(spark, data_dir)
-    chosen = in_campaigns(campaigns)
+    roster = inputs.roster("sponsor_id", "badge_title", "qv", where=in_campaigns(campaigns))
     dimensions = ["campaign", "generation", "badge_title"]
     grain = (
         F.when(F.grouping("campaign") == 1, "total")
@@ -73,7 +73,7 @@ def generation_rollup(
         .otherwise("badge")
     )
     return (
-        assign_toplines(inputs.roster("sponsor_id", "badge_title", "qv", where=chosen))
+        assign_toplines(roster)
         .groupBy(*dimensions)
         .agg(F.count("*").alias("accounts"), total("qv").alias("volume"))
         .rollup(*dimensions)

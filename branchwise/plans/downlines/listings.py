@@ -107,8 +107,7 @@ def downline_parent_attr(
 ) -> DataFrame:
     """Show chosen columns of each member beside those of its sponsor, which a start lacks."""
     inputs = Inputs(spark, data_dir)
-    roster = inputs.roster("sponsor_id", *columns)
-    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
+    roster, starts = roster_and_starts(inputs, inputs.table("accounts"), start_ids, max_level)
     members = Downlines(roster, starts, max_level, parent_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *columns, *(f"parent_{name}" for name in columns))
 
@@ -123,8 +122,7 @@ def downline_root_attr(
 ) -> DataFrame:
     """Copy chosen columns of each start to all its members, to group them by their leader."""
     inputs = Inputs(spark, data_dir)
-    roster = inputs.roster("sponsor_id", *columns)
-    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
+    roster, starts = roster_and_starts(inputs, inputs.table("accounts"), start_ids, max_level)
     members = Downlines(roster, starts, max_level, root_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *(f"root_{name}" for name in columns))
 

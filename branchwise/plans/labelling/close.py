@@ -65,8 +65,7 @@ def campaign_close(
     give a new ``revision``.
     """
     inputs = Inputs(spark, data_dir)
-    for name in _INPUTS:
-        inputs.table(name)
+    inputs.require(*_INPUTS)
     close = _Close(inputs, output_dir or new_folder(spark, "close"), campaign, revision)
     run_together(spark, close.store_roster_outputs, close.store_generations, close.store_desk_lists)
     return reduce(DataFrame.unionByName, map(close.control_totals, _OUTPUTS))

@@ -115,7 +115,7 @@ def campaign_overwrite(
     """Apply one campaign's changes, relabel it, and replace it in the stored labels.
 
     The first run on an output folder stores the labels of all campaigns. After that, the other
-    campaigns are neither read nor written. Returns the whole store.
+    campaigns are neither relabelled nor rewritten. Returns the whole store.
     """
     output_dir = output_dir or new_folder(spark, "relabelled")
     inputs = Inputs(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchwise.session import run_together
 from branchwise.sources.tables import Table
 
-# Judges the double columns ``prediction`` and ``actual`` of some rows.
+# Compares the double columns ``prediction`` and ``actual`` of some rows.
 Measure = Callable[[DataFrame], float | None]
 
 
@@ -30,12 +30,12 @@ def store_quality(
 ) -> None:
     """Store one row with the measure of the ``model`` column and that of the ``baseline``."""
 
-    def judge(prediction: str) -> float | None:
+    def score(prediction: str) -> float | None:
         pairs = scored.select(F.col(prediction).cast("double"), F.col(actual).cast("double"))
         return measure(pairs.toDF("prediction", "actual"))
 
     spark = scored.sparkSession
-    of_model, of_baseline = run_together(spark, partial(judge, model), partial(judge, baseline))
+    of_model, of_baseline = run_together(spark, partial(score, model), partial(score, baseline))
     report = {"measure": measure.__name__, "model": of_model, "baseline": of_baseline}
     row = spark.range(1).select(*(F.lit(value).alias(name) for name, value in report.items()))
     Table(spark, path, "measure string, model double, baseline double").replace(row)

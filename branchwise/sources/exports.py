@@ -50,7 +50,7 @@ def parse_export(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _check_lines(lines: DataFrame, schema: StructType, calendar: Calendar) -> DataFrame:
-    """Type the fields of each line and judge it on its own."""
+    """Type the fields of each line and check it on its own."""
     line = F.col("raw_line")
     texts = [_field_text(position, field) for position, field in enumerate(schema)]
     malformed = (

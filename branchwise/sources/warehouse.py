@@ -20,13 +20,15 @@ class SalesWarehouse:
     """Where the sales table lives. Spark pushes every filter below into its database.
 
     ``properties`` are JDBC connection properties, such as ``user`` and ``password``.
-    ``connections`` is how many tasks may read at once.
+    ``connections`` tasks read at once, each a range of the numeric ``split_column``. If the table
+    has a row number, that splits it more evenly than a sales key, which may be very common.
     """
 
     url: str
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    split_column: str = "account_key"
 
     @classmethod
     def from_file(cls, path: str) -> "SalesWarehouse":
@@ -34,17 +36,16 @@ class SalesWarehouse:
         return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
 
     def fetch(self, spark: SparkSession, campaign_range: tuple[int, int]) -> DataFrame:
-        """The rows of a campaign range, read in parallel by ranges of the sales key.
+        """The rows of a campaign range, read in parallel.
 
-        Splitting by key also divides a single large campaign. Spark leaves the outer ranges open
-        and adds null keys to the first, so every row is read exactly once.
+        Spark leaves the outer ranges open and adds nulls to the first, so each row is read once.
         """
-        bounds = "MIN(account_key) AS low_key, MAX(account_key) AS high_key"
+        bounds = f"MIN({self.split_column}) AS lowest, MAX({self.split_column}) AS highest"
         low, high = self._ask(spark, bounds, campaign_range)
         split = {}
         if low is not None:
             split = {
-                "partitionColumn": "account_key",
+                "partitionColumn": self.split_column,
                 "lowerBound": int(low),
                 "upperBound": int(high),
                 "numPartitions": self.connections,

@@ -49,8 +49,8 @@ def stream_campaign_volume(
     )
 
     def add_orders(orders: DataFrame, batch: int) -> None:
-        judged = calendar.with_ordinal(orders).select(*orders.columns, reason.alias("reason"))
-        increments = judged.where(F.col("reason").isNull()).withColumns(
+        vetted = calendar.with_ordinal(orders).select(*orders.columns, reason.alias("reason"))
+        increments = vetted.where(F.col("reason").isNull()).withColumns(
             {
                 "order_count": F.lit(1),
                 "return_count": F.when(F.col("qv") < 0, 1).otherwise(0),
@@ -60,7 +60,7 @@ def stream_campaign_volume(
         )
         run_together(
             spark,
-            lambda: run.log("ignored_orders", judged.where(F.col("reason").isNotNull()), batch),
+            lambda: run.log("ignored_orders", vetted.where(F.col("reason").isNotNull()), batch),
             lambda: accumulate(totals, increments, SALES_KEY, batch, greatest=["last_ordered_at"]),
         )
 
