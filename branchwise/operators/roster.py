@@ -54,18 +54,19 @@ def narrowed(roster: DataFrame, *columns: Column | str) -> DataFrame:
 
 def set_aside_rows(roster: DataFrame) -> DataFrame:
     """The rows that do not count, with the ``reason``: ``null_key`` or ``superseded``."""
-    keyed = roster.where(has_key())
     corrected = (
-        keyed.groupBy(*KEY)
+        roster.where(has_key())
+        .groupBy(*KEY)
         .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
         .where(F.col("first_row_id") < F.col("last_row_id"))
     )
-    superseded = (
-        lookup(keyed, spool(corrected), KEY, "inner")
-        .where(F.col("row_id") < F.col("last_row_id"))
-        .select(*roster.columns, F.lit("superseded").alias("reason"))
+    is_superseded = F.col("row_id") < F.col("last_row_id")
+    reason = F.when(~has_key(), "null_key").when(is_superseded, "superseded")
+    return (
+        lookup(roster, spool(corrected), KEY)
+        .select(*roster.columns, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    return superseded.unionByName(roster.where(~has_key()).withColumn("reason", F.lit("null_key")))
 
 
 def campaign_codes(roster: DataFrame) -> list[int]:

@@ -176,6 +176,8 @@ class PartitionedTable(Table):
                 self._file_writer(self._load([]).drop(self.by)).mode("overwrite").save(folder)
 
     def _falls_in(self, partitions: Partitions) -> Column:
+        if isinstance(partitions, range) and partitions.step == 1:
+            return F.col(self.by).between(partitions.start, partitions.stop - 1)
         listed = F.col(self.by).isin([value for value in partitions if value is not None])
         return listed | F.col(self.by).isNull() if None in partitions else listed
 

@@ -1,6 +1,7 @@
 """Helpers to build small inputs and to look at results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -97,6 +98,15 @@ def assert_matches_sql(result, data_dir, query):
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 
 
+def check_each(check, *cases):
+    """Run a check on all cases at once, since small Spark jobs mostly wait."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        running = {case: pool.submit(check, case) for case in cases}
+    for case, outcome in running.items():
+        if error := outcome.exception():
+            raise AssertionError(f"the check failed for {case}") from error
+
+
 def chain_of(account, sponsors):
     """An account's chain by brute force, from a mapping of id to sponsor."""
     chain = {}

@@ -15,7 +15,7 @@ from branchwise.plans.models.inactivity import inactivity_model
 from branchwise.plans.models.segments import sponsor_segments
 from branchwise.plans.models.suspicion import suspicious_branches
 from branchwise.statements import with_views
-from tests.support import assert_matches_sql, bag, by_id, write_tables
+from tests.support import assert_matches_sql, bag, by_id, check_each, write_tables
 
 # The columns of each model's result that are facts rather than predictions.
 FACTS = {
@@ -93,9 +93,8 @@ def test_segments_are_tight_and_do_not_depend_on_row_order(spark, medium_dir, tm
     assert by_id(sponsor_segments(spark, reversed_dir), "segment") == dict(zip(found.id, segments))
 
 
-@pytest.mark.parametrize("job", FACTS)
 @pytest.mark.parametrize("data", ["tangled", "tiny", "empty"])
-def test_every_row_gets_a_prediction_on_odd_or_scarce_data(spark, tangled_dir, tmp_path, job, data):
+def test_every_row_gets_a_prediction_on_odd_or_scarce_data(spark, tangled_dir, tmp_path, data):
     tiny = {
         "campaigns": [(201907, 59), (201908, 60), (201909, 61)],
         "accounts": [(1, 201907, 600, None), (2, 201907, 601, 600)],
@@ -103,10 +102,14 @@ def test_every_row_gets_a_prediction_on_odd_or_scarce_data(spark, tangled_dir, t
     }
     tables = tiny if data == "tiny" else {}
     data_dir = tangled_dir if data == "tangled" else write_tables(tmp_path, **tables)
-    result = JOBS[job](spark, data_dir)
-    (prediction,) = {"risk", "forecast_qv", "segment"} & set(result.columns)
-    assert_matches_sql(result.drop(prediction), data_dir, with_views(FACTS[job]))
-    assert all(np.isfinite(value) for (value,) in bag(result, prediction))
+
+    def check(job):
+        result = JOBS[job](spark, data_dir)
+        (prediction,) = {"risk", "forecast_qv", "segment"} & set(result.columns)
+        assert_matches_sql(result.drop(prediction), data_dir, with_views(FACTS[job]))
+        assert all(np.isfinite(value) for (value,) in bag(result, prediction))
+
+    check_each(check, *FACTS)
 
 
 def test_planted_abuse_heads_the_review_list(spark, tmp_path):

@@ -1,5 +1,7 @@
 """What the storing jobs do on a second run, after a stop, and with unfit input."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,14 @@ from branchwise.plans.labelling.close import campaign_close
 from branchwise.plans.labelling.toplines import campaign_overwrite, generation_count, topline_assign
 from branchwise.sources.progress import Progress
 from branchwise.statements import statement
-from tests.support import assert_matches_sql, bag, changed_folders, data_files, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    changed_folders,
+    check_each,
+    data_files,
+    write_tables,
+)
 
 
 def stop_before_recording(patch, fatal_step):
@@ -28,16 +37,17 @@ def stop_before_recording(patch, fatal_step):
     patch.setattr(Progress, "record", record_or_stop)
 
 
-@pytest.mark.parametrize(
-    "job", ["topline_assign", "generation_assign", "ancestor_closure", "override_payout"]
-)
-def test_redoing_one_campaign_replaces_only_that_one(spark, tangled_dir, tmp_path, job):
-    JOBS[job](spark, tangled_dir, output_dir=str(tmp_path), campaigns=[201826, 201901])
-    before = data_files(tmp_path)
-    redone = JOBS[job](spark, tangled_dir, output_dir=str(tmp_path), campaigns=201901)
-    assert_matches_sql(redone, tangled_dir, f"FROM ({statement(job)}) WHERE campaign = 201901")
-    changed = changed_folders(before, data_files(tmp_path))
-    assert changed and all(folder.endswith("campaign=201901") for folder in changed)
+def test_redoing_one_campaign_replaces_only_that_one(spark, tangled_dir, tmp_path):
+    def check(job):
+        folder = f"{tmp_path}/{job}"
+        JOBS[job](spark, tangled_dir, output_dir=folder, campaigns=[201826, 201901])
+        before = data_files(folder)
+        redone = JOBS[job](spark, tangled_dir, output_dir=folder, campaigns=201901)
+        assert_matches_sql(redone, tangled_dir, f"FROM ({statement(job)}) WHERE campaign = 201901")
+        changed = changed_folders(before, data_files(folder))
+        assert changed and all(name.endswith("campaign=201901") for name in changed)
+
+    check_each(check, "topline_assign", "generation_assign", "ancestor_closure", "override_payout")
 
 
 def test_labelling_all_campaigns_spares_stored_ones_that_the_input_lacks(spark, tmp_path):
@@ -47,33 +57,61 @@ def test_labelling_all_campaigns_spares_stored_ones_that_the_input_lacks(spark,
     assert spark.read.parquet(f"{tmp_path}/labelled_accounts").count() == 2
 
 
-@pytest.mark.parametrize("job", ["topline_members", "generation_members"])
-def test_a_member_table_keeps_nothing_of_an_earlier_run(spark, small_dir, tmp_path, job):
-    JOBS[job](spark, small_dir, output_dir=str(tmp_path), campaigns=201826)
-    members = JOBS[job](spark, small_dir, output_dir=str(tmp_path), campaigns=201901)
-    assert bag(members, "campaign").keys() == {(201901,)}
+def test_a_member_table_keeps_nothing_of_an_earlier_run(spark, small_dir, tmp_path):
+    def check(job):
+        JOBS[job](spark, small_dir, output_dir=str(tmp_path), campaigns=201826)
+        members = JOBS[job](spark, small_dir, output_dir=str(tmp_path), campaigns=201901)
+        assert bag(members, "campaign").keys() == {(201901,)}
 
+    check_each(check, "topline_members", "generation_members")
 
-@pytest.mark.parametrize(
-    ("job", "side_tables"),
-    [
-        ("account_changes_merge", ["change_quarantine"]),
-        ("account_export_load", ["export_quarantine", "raw_roster"]),
-        ("insert_select", []),
-        ("update_where", []),
-        ("sponsor_history", []),
-        ("topline_sales_report", []),
-    ],
-)
-def test_a_second_run_changes_nothing(spark, tangled_dir, tmp_path, job, side_tables):
-    def side_rows():
-        return [bag(spark.read.parquet(f"{tmp_path}/{name}")) for name in side_tables]
-
-    JOBS[job](spark, tangled_dir, output_dir=str(tmp_path))
-    before = side_rows()
-    again = JOBS[job](spark, tangled_dir, output_dir=str(tmp_path))
-    assert_matches_sql(again, tangled_dir, statement(job))
-    assert all(before) and side_rows() == before
+
+def test_a_second_run_changes_nothing(spark, tangled_dir, tmp_path):
+    side_tables = {
+        "account_changes_merge": ["change_quarantine"],
+        "account_export_load": ["export_quarantine", "raw_roster"],
+        "insert_select": [],
+        "update_where": [],
+        "sponsor_history": [],
+        "topline_sales_report": [],
+    }
+
+    def side_rows(job):
+        return [bag(spark.read.parquet(f"{tmp_path}/{name}")) for name in side_tables[job]]
+
+    def check(job):
+        JOBS[job](spark, tangled_dir, output_dir=str(tmp_path))
+        before = side_rows(job)
+        again = JOBS[job](spark, tangled_dir, output_dir=str(tmp_path))
+        assert_matches_sql(again, tangled_dir, statement(job))
+        assert all(before) and side_rows(job) == before
+
+    check_each(check, *side_tables)
+
+
+def test_merging_rewrites_only_the_campaigns_with_changes(spark, tmp_path):
+    accounts = [(1, 1, 600, None), (2, 2, 600, None)]
+    correction = {"change_id": 1, "op": "U", "campaign": 2, "id": 600, "sponsor_id": 21}
+    merge, output_dir = JOBS["account_changes_merge"], f"{tmp_path}/out"
+    merge(spark, write_tables(tmp_path / "old", accounts=accounts), output_dir=output_dir)
+    before = data_files(f"{output_dir}/merged_roster")
+    feed_dir = write_tables(tmp_path / "new", account_changes=[correction])
+    merged = bag(merge(spark, feed_dir, output_dir=output_dir), "campaign", "sponsor_id", "action")
+    assert merged.keys() == {(1, None, "kept"), (2, 21, "updated")}
+    assert changed_folders(before, data_files(f"{output_dir}/merged_roster")) == {"campaign=2"}
+
+
+def test_a_loaded_export_replaces_only_its_own_campaigns(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        campaigns=[(1, 1), (2, 2)],
+        accounts=[(1, 1, 600, None), (2, 2, 601, None)],
+        account_exports=[(7, "roster.txt", "2|602||||||")],
+    )
+    scan = partial(JOBS["campaign_scan"], spark, data_dir, output_dir=str(tmp_path))
+    assert bag(scan(campaign=2), "id") == {(601,): 1}
+    JOBS["account_export_load"](spark, data_dir, output_dir=str(tmp_path))
+    assert bag(scan(campaign_range=(1, 2)), "row_id", "id") == {(1, 600): 1, (7, 602): 1}
 
 
 def test_labelling_stores_unused_rows_and_cyclic_roots(spark, tmp_path):

@@ -29,9 +29,10 @@ def add_one(rows):
     return rows.withColumn("value", F.col("value") + 1)
 
 
-def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spark, table):
+@pytest.mark.parametrize("chosen", [[1, 2], range(-100_000, 3)])
+def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spark, table, chosen):
     before = data_files(table.path)
-    table.replace(frame(spark, SCHEMA, [(1, 5, 50), (3, 6, 60)]), [1, 2])
+    table.replace(frame(spark, SCHEMA, [(1, 5, 50), (3, 6, 60)]), chosen)
     assert by_id(table.read(), "campaign") == {5: 1, 3: 3, 4: None}
     assert changed_folders(before, data_files(table.path)) == {"campaign=1", "campaign=2"}
 
