@@ -1,9 +1,13 @@
-SELECT r.request_id, c.distance, a.id, a.account_name, a.badge_title,
-       CASE WHEN c.distance < e.distance THEN NULL
-            WHEN a.sponsor_id IS NULL THEN 'top'
-            WHEN e.cyclic THEN 'cycle'
+WITH members AS (
+    SELECT r.request_id, c.campaign, c.member_id AS id, c.distance, c.path,
+           c.distance = max(c.distance) OVER (PARTITION BY r.request_id) AS is_last
+    FROM report_requests r
+    JOIN chain_members c ON c.campaign = r.campaign AND c.id = r.start_id
+)
+SELECT request_id, distance, id, account_name, badge_title,
+       CASE WHEN NOT is_last THEN NULL
+            WHEN sponsor_id IS NULL THEN 'top'
+            WHEN list_contains(path, sponsor_id) THEN 'cycle'
             ELSE 'absent' END AS ending
-FROM report_requests r
-JOIN chain_members c ON c.campaign = r.campaign AND c.id = r.start_id
-JOIN chain_ends e ON e.campaign = c.campaign AND e.id = c.id
-JOIN current_accounts a ON a.campaign = c.campaign AND a.id = c.member_id
+FROM members
+JOIN current_accounts USING (campaign, id)

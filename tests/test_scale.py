@@ -12,6 +12,7 @@ from branchwise.operators.joins import lookup
 from branchwise.operators.ordered import sorted_by, with_rank
 from branchwise.plans.downlines.sales import hierarchical_sales
 from branchwise.sources.tables import PartitionedTable
+from branchwise.streaming.run import Feed, StreamRun
 from tests.support import data_files, plan_of, settings
 
 ROWS = 60_000
@@ -80,3 +81,10 @@ def test_the_report_range_reaches_both_scans(spark, small_dir):
     filters = re.findall("PushedFilters: .*", plan_of(hierarchical_sales(spark, small_dir)))
     for column in ("campaign", "yyyycc"):
         assert any(f"LessThanOrEqual({column},201907)" in pushed for pushed in filters)
+
+
+def test_micro_batches_are_planned_adaptively(spark, small_dir):
+    run = StreamRun(spark, small_dir, "trial", None, Feed(replay_batches=1))
+    plans = []
+    run.consume(run.open("account_orders"), lambda rows, _: plans.append(plan_of(rows.distinct())))
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]

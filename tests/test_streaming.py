@@ -1,6 +1,7 @@
 """Streaming results do not depend on arrival order, batch sizes, stops or repeated batches."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -109,3 +110,25 @@ def test_a_replay_comes_in_several_batches_and_is_not_consumed_twice(spark, smal
         totals = JOBS["stream_campaign_volume"](spark, small_dir, **options)
     assert data_files(f"{tmp_path}/campaign_volume/progress/commits").keys() == {"0", "1"}
     assert_matches_sql(totals, small_dir, statement("stream_campaign_volume"))
+
+
+def test_a_polling_stream_keeps_taking_new_files(spark, tangled_dir, tmp_path):
+    deliver(tangled_dir, tmp_path / "landing", [0, 1])
+    feed = Feed(f"{tmp_path}/landing", poll_seconds=1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_newcomers"], spark, tangled_dir, feed=feed)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Files must appear whole, so they are written elsewhere and then linked in.
+            deliver(tangled_dir, tmp_path / "later", [2, 3])
+            for path in (tmp_path / "later/account_orders").iterdir():
+                (tmp_path / "landing/account_orders" / path.name).hardlink_to(path)
+            # The first wait may be ended by a listing that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), tangled_dir, statement("stream_newcomers"))
