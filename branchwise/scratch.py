@@ -48,6 +48,27 @@ def spool(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Workspace:
+    """Spooled tables that only live as long as the ``with`` block of one operator."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "work")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, location = files.locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def spool(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`spool`; the result must not be read after the block has ended."""
+        table = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(table)
+        return self._spark.read.schema(rows.schema).parquet(table)
+
+
 def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Pin the rows, and get one aggregate over them from the same Spark job."""
     observation = Observation()

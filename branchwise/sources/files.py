@@ -7,18 +7,18 @@ from pyspark.sql import SparkSession
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -26,14 +26,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """The path of one of a folder's entries, without listing them all."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     entries = system.listStatusIterator(location)
     return entries.next().getPath().toString() if entries.hasNext() else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if the file is absent."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -44,25 +44,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    system, location = _locate(spark, path)
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.setTimes(location, epoch_millis, -1)
 
 
 def delete_on_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this application just made removed when it ends."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.deleteOnExit(location)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
