@@ -10,6 +10,7 @@ from branchwise.errors import SetupError
 from branchwise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,16 +50,23 @@ def spool(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """Spooled tables that only live as long as the ``with`` block of one operator."""
+    """Spooled tables that only live as long as the ``with`` block of one operator.
+
+    Within the block, each step's shuffle files go as soon as its table is written, rather than at
+    some later garbage collection. The disks then hold the largest step, not the sum of all.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = new_folder(spark, "work")
 
     def __enter__(self) -> "Workspace":
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
         system, location = files.locate(self._spark, self._folder)
         system.delete(location, True)
 
