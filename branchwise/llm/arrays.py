@@ -123,3 +123,14 @@ def runs(batch: pa.RecordBatch, *key: str) -> Iterator[pa.RecordBatch]:
     """The stretches of a batch in which a numeric key stays the same."""
     starts = np.flatnonzero(differs_from_previous(*(batch[name].to_numpy() for name in key)))
     return (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+
+def smallest_linked(groups: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Merge the groups of linked items; ``groups`` leads each item to the first of its group."""
+    while (apart := groups[one] != groups[other]).any():
+        one, other = groups[one[apart]], groups[other[apart]]
+        groups = groups.copy()
+        np.minimum.at(groups, np.maximum(one, other), np.minimum(one, other))
+        while (groups[groups] != groups).any():
+            groups = groups[groups]
+    return groups

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm.arrays import Ragged, differs_from_previous, text_slices
@@ -88,20 +88,20 @@ class QualityModel:
     ngrams: HashedNgrams
     weights: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the estimated chance of label 1, from each whole text alone.
+    def chance(self, spark: SparkSession) -> Column:
+        """The estimated chance of label 1, from the whole of column ``text`` and nothing else.
 
-        Every row is kept. Null and empty texts are scored as the shortest of texts.
+        Null and empty texts are scored as the shortest of texts.
         """
-        prepare(docs.sparkSession)
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        prepare(spark)
+        model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
-        def chance(texts: pa.Array) -> pa.Array:
+        def score(texts: pa.Array) -> pa.Array:
             scores = [model.value.chances(texts[rows]) for rows in text_slices(texts)]
             return pa.array(np.concatenate(scores))
 
-        return docs.withColumn("score", chance(whole_text()))
+        return score(whole_text())
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         features, values = self.ngrams.of(texts)

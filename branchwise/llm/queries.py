@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from branchwise.llm import bpe
 from branchwise.llm.arrays import Ragged
+from branchwise.llm.decontamination import flag_contaminated
+from branchwise.llm.jaccard import jaccard_classes
 from branchwise.llm.licenses import scan_licenses
+from branchwise.llm.neighbours import nearest_neighbours
 from branchwise.llm.quality import QualityModel, fit_quality_model
 from branchwise.llm.sharding import assign_shards, shard_of
+from branchwise.llm.substrings import remove_repeats
 from branchwise.llm.token_counts import count_tokens
 from branchwise.llm.token_files import read_token_files, write_token_files
 from branchwise.llm.workers import whole_text
@@ -27,6 +31,7 @@ FOLDS = 5
 END_ID = 0
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
+QUERY_STRIDE = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +48,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and the number of documents similar to it."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
 def is_held_out() -> Column:
     """One fold of the ids is never trained on, so that accuracy can be measured there."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
@@ -57,7 +67,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether the filter would keep it."""
     docs = read_table(spark, data_dir, "documents")
-    scored = quality_model(docs, data_dir).score(docs)
+    scored = docs.withColumn("score", quality_model(docs, data_dir).chance(spark))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -86,6 +96,13 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "item_ids", "reparameterised_ids")
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if one were appended."""
     content = whole_text().cast("binary")
@@ -98,6 +115,14 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(sized, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids, and of the text that they decode to."""
 
@@ -114,6 +139,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest embeddings, among all, of each one whose id is a multiple of ``QUERY_STRIDE``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
 def _n_tokens() -> Column:
     return F.size("ids").cast("long").alias("n_tokens")
 
