@@ -1,8 +1,8 @@
 """Candidate groups of similar sets by the chosen-path join (Christiani, Pagh and Sivertsen, 2018).
 
 A run splits all sets on a sampled MinHash token, and each resulting bucket again on tokens sampled
-for it, ``1 / threshold`` of them on average. A pair at the threshold thus stays together on one path
-in expectation, while less similar pairs part. A path ends in one of two ways:
+for it, ``1 / threshold`` of them on average. A pair at the threshold thus stays together on one
+path in expectation, while less similar pairs part. A path ends in one of two ways:
 
 * A small bucket is brute-forced on sketches, in one task.
 * A large bucket whose sets are alike on average would never shrink, and is passed on as a whole.
@@ -33,7 +33,7 @@ _EXPECTED_DEPTH = 4
 
 
 def signature_columns(tokens: np.ndarray) -> dict[str, pa.Array]:
-    """The sets' tokens, a ``sketch`` of one byte of each, and one of the ``bits`` of the first 64."""
+    """The tokens, a ``sketch`` with a byte of each, and ``bits`` with a bit of 64 of them."""
     bounds = np.arange(len(tokens) + 1) * TOKENS
     return {
         "tokens": Ragged(tokens.ravel(), bounds).as_lists(),
@@ -44,7 +44,7 @@ def signature_columns(tokens: np.ndarray) -> dict[str, pa.Array]:
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """``recall`` is the least chance that a pair right at the ``threshold`` meets in some bucket."""
+    """``recall`` is the least chance that a pair right at the ``threshold`` meets in a bucket."""
 
     threshold: float = 0.8
     recall: float = 0.999
@@ -95,7 +95,9 @@ class ChosenPaths:
         """Two sets agree on a bit as often as 1/2 plus half their similarity, so bit counts give a
         bucket's mean similarity without a single pair."""
         shares = F.array(*(F.sum(F.getbit("bits", F.lit(bit))) / F.count("*") for bit in range(64)))
-        mean = F.aggregate(shares, F.lit(0.0), lambda total, share: total + (2 * share - 1) ** 2) / 64
+        mean = F.aggregate(
+            shares, F.lit(0.0), lambda total, share: total + (2 * share - 1) ** 2
+        ) / 64
         # From here on, sketch noise alone would tie most of the bucket together.
         alike = mean >= max(self._less_errors(7), self.threshold / 2)
         return large.groupBy("path").agg(F.min("id").alias("other_id"), alike.alias("alike"))

@@ -2,8 +2,8 @@
 
 Items and documents are read as templates, and the fingerprints of their windows are hash-joined. A
 Bloom filter of the benchmark's windows, of bounded size, keeps nearly all of the corpus out of that
-shuffle. Matching windows that line up form a passage, which counts only if it fills the item's slots
-consistently: a value that the item repeats is repeated, and different names stay different.
+shuffle. Matching windows that line up form a passage, which counts only if it fills the item's
+slots consistently: a value that the item repeats is repeated, and different names stay different.
 """
 
 from collections.abc import Iterator
@@ -39,15 +39,17 @@ def flag_contaminated(
 
     ``reparameterised_ids`` are those among them that it holds only with other values. A text holds
     an item if it shares ``window`` consecutive terms with it, at least half of them literal words,
-    or all terms of a shorter item. Items of under ``min_words`` terms, null and empty ones included,
-    cannot be told from coincidence and match nothing. ``benchmark`` has an integer ``item_id`` and
-    ``text``; an item with a null id contaminates without being listed.
+    or all terms of a shorter item. Items of under ``min_words`` terms, null and empty ones
+    included, cannot be told from coincidence and match nothing. ``benchmark`` has an integer
+    ``item_id`` and ``text``; an item with a null id contaminates without being listed.
 
     Every row is kept and judged by its own whole text, whatever its id.
     """
 
     def flag(rows: DataFrame, found: Column) -> DataFrame:
-        lists = {name: F.coalesce(found[name], F.array()) for name in ("item_ids", "reparameterised_ids")}
+        lists = {
+            name: F.coalesce(found[name], F.array()) for name in ("item_ids", "reparameterised_ids")
+        }
         return rows.withColumns({"contaminated": found["doc"].isNotNull(), **lists})
 
     return with_facts(docs, _held_items(docs, benchmark, window, min_words), flag)

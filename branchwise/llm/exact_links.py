@@ -31,7 +31,7 @@ _TILE = ("group_id", "low", "high")
 
 
 def exact_links(sets: DataFrame, threshold: float, block_sets: int, work: Workspace) -> DataFrame:
-    """Rows of ``id``, ``links`` and ``other_id`` for sets with ``group_id``, ``copies`` and ``shingles``.
+    """``id``, ``links`` and ``other_id`` for sets with ``group_id``, ``copies``, ``shingles``.
 
     A set's ``links`` add up to the copies of all other sets of its group that are similar to it.
     The rows' ids connect exactly those sets that a chain of similar ones does.
@@ -47,7 +47,9 @@ def exact_links(sets: DataFrame, threshold: float, block_sets: int, work: Worksp
     )
     placed = lookup(members, work.spool(_layouts(members, block_sets)), ["group_id"], "inner")
     within_core = placed.where("in_core").select(
-        "id", (F.col("core_copies") - F.col("copies")).alias("links"), F.col("core_id").alias("other_id")
+        "id",
+        (F.col("core_copies") - F.col("copies")).alias("links"),
+        F.col("core_id").alias("other_id"),
     )
     compare = partial(_compare_tiles, threshold=threshold)
     compared = map_batches(_tiles(placed), compare, "id long, links long, other_id long")
@@ -56,13 +58,15 @@ def exact_links(sets: DataFrame, threshold: float, block_sets: int, work: Worksp
 
 def _centres(sets: DataFrame) -> DataFrame:
     group = Window.partitionBy("group_id")
+    seat = F.row_number().over(group.orderBy(F.xxhash64("id")))
     voters = (
-        sets.select("group_id", "id", F.row_number().over(group.orderBy(F.xxhash64("id"))).alias("seat"))
+        sets.select("group_id", "id", seat.alias("seat"))
         .where(F.col("seat") <= VOTERS)
         .withColumn("seats", F.max("seat").over(group))
         .where(F.col("seats") == VOTERS)
     )
-    votes = sets.join(voters, "id", "left_semi").select("group_id", F.explode("shingles").alias("shingle"))
+    voting = sets.join(voters, "id", "left_semi")
+    votes = voting.select("group_id", F.explode("shingles").alias("shingle"))
     common = votes.groupBy("group_id", "shingle").count().where(F.col("count") > VOTERS // 2)
     return common.groupBy("group_id").agg(F.collect_list("shingle").alias("centre"))
 
@@ -105,7 +109,9 @@ def _compare_tiles(batches: Batches, threshold: float) -> Batches:
 
 
 def _compare(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    ids, copies, sizes, blocks = (tile[name].to_numpy() for name in ("id", "copies", "size", "block"))
+    ids, copies, sizes, blocks = (
+        tile[name].to_numpy() for name in ("id", "copies", "size", "block")
+    )
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     differences = Ragged.of_lists(tile["difference"])
     lengths = differences.lengths.astype(np.int32)

@@ -36,8 +36,8 @@ def jaccard_classes(
     id that links lead to, directly or through others.
 
     Words are what lies between ASCII white space. A text of fewer words is a single n-gram, so null
-    and empty texts are copies of each other. Rows with a null id take no part. Rows that share an id
-    are one document, with the text that has the smallest hash.
+    and empty texts are copies of each other. Rows with a null id take no part. Rows that share an
+    id are one document, with the text that has the smallest hash.
     """
     return _classes(docs, width, paths, block_sets).select(
         F.col("doc").alias("doc_id"), "class_id", "n_links", "n_copies"
@@ -62,7 +62,9 @@ def drop_near_duplicates(
         repeated = rows.where((found["class_id"] == found["doc"]) & is_chosen)
         return alone.union(repeated.dropDuplicates(["doc_id"]))
 
-    return with_facts(docs, _broadcast_if_small(unusual), representatives, {"doc": "bigint(doc_id)"})
+    return with_facts(
+        docs, _broadcast_if_small(unusual), representatives, {"doc": "bigint(doc_id)"}
+    )
 
 
 def _classes(docs: DataFrame, width: int, paths: ChosenPaths, block_sets: int) -> DataFrame:
@@ -71,7 +73,9 @@ def _classes(docs: DataFrame, width: int, paths: ChosenPaths, block_sets: int) -
         schema = f"doc long, version int, digest binary, {SIGNATURE}"
         signed = work.spool(map_batches(texts, partial(_signatures, width=width), schema))
         documents = work.spool(_fold_copies(signed))
-        folded = documents.where("id <> doc OR rows > 1").select("doc", "id", F.col("version").alias("chosen"))
+        folded = documents.where("id <> doc OR rows > 1").select(
+            "doc", "id", F.col("version").alias("chosen")
+        )
         signatures = (
             signed.join(_broadcast_if_small(folded), "doc", "left")
             .where("id IS NULL OR id = doc AND version = chosen")
@@ -100,7 +104,7 @@ def _classes(docs: DataFrame, width: int, paths: ChosenPaths, block_sets: int) -
 
 
 def _fold_copies(signed: DataFrame) -> DataFrame:
-    """Per document: its number of ``rows``, and the smallest ``id`` and the ``copies`` of its set."""
+    """Per document: its number of ``rows``, and its set's smallest ``id`` and ``copies``."""
     documents = signed.groupBy("doc").agg(
         F.min("version").alias("version"),
         F.min_by("digest", "version").alias("digest"),

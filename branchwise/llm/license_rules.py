@@ -40,7 +40,9 @@ _GRANT = (
 # A second licence that is offered in the same breath: "under the MIT or Apache licenses".
 _OFFER = _GRANT + r"(?:(?: \w+){1,8}? (?:or|and)(?: the)?)? "
 _CREATIVE_COMMONS = "(?:cc|creative commons) (?:by|attribution)"
-_NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w+(?: works)?)"
+_NC = " (?:nc|non ?commercial)"
+_SA = " (?:sa|share ?alike)"
+_ND = r" (?:nd|no ?deriv\w+(?: works)?)"
 _CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
 
 
@@ -92,7 +94,7 @@ CLAUSES = {
     "AllRightsReserved": r"\ball rights reserved\b",
     "MitGrant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MitNotice": r"\bcopyright notice and this permission notice .{0,40}shall be included\b",
-    "IscGrant": r"\bpermission to use copy modify and (?:or )?distribute .{0,40}with or without fee",
+    "IscGrant": r"\bpermission to use copy modify and (?:or )?distribute .{0,50}without fee",
     "BsdGrant": r"\bredistribution and use in source and binary forms .{0,40}are permitted\b",
     "BsdSource": r"\bredistributions of source code must retain\b",
     "BsdBinary": r"\bredistributions in binary form must reproduce\b",
@@ -137,7 +139,9 @@ SENTENCES = {f"Under{name}": pattern for name, (_, pattern) in _GRANTS.items()}
 
 # Rules are tried in this order, and each uses up the sentences that it matches.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement?"),
+    Rule(
+        "BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement?"
+    ),
     Rule("BSD-3-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdEndorsement"),
     Rule("BSD-2-Clause", "permissive", "BsdGrant BsdSource BsdBinary"),
     Rule("MIT", "permissive", "MitGrant MitNotice"),

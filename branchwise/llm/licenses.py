@@ -1,8 +1,8 @@
 """Licence scans by sentence rules (after German, Manabe and Inoue, 2010), with no shuffle.
 
-A text is cut into sentences. Those with a legal word are normalised and mapped to the identifiers of
-known licence sentences. Ordered rules then turn runs of identifiers into licences, so that, say, a
-three-clause BSD notice is not also taken for the two-clause one that it begins with.
+A text is cut into sentences. Those with a legal word are normalised and mapped to the identifiers
+of known licence sentences. Ordered rules then turn runs of identifiers into licences, so that, say,
+a three-clause BSD notice is not also taken for the two-clause one that it begins with.
 """
 
 import re
@@ -37,7 +37,8 @@ def scan_licenses(
       pattern knows, and ``Denial`` one that says what the text is *not* licensed under.
     * ``licenses``: what the rules make of them, each once, in order of appearance.
     * ``category``: the most restrictive one among the licences. Without any it is ``unknown`` if
-      there are legal sentences, which deserve a look, and else ``none``, as for null or empty texts.
+      there are legal sentences, which deserve a look, and else ``none``, as for null or empty
+      texts.
     """
     legal = F.filter(F.split("text", _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL))
     named = F.transform(F.transform(legal, _normalised), lambda one: _identifiers(one, sentences))
@@ -54,12 +55,14 @@ def scan_licenses(
 
 def _normalised(sentence: Column) -> Column:
     spelled = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
-    worded = F.regexp_replace(F.replace(spelled, F.lit("©"), F.lit(" c ")), r"(?<=\d)\+", " or later")
+    worded = F.regexp_replace(
+        F.replace(spelled, F.lit("©"), F.lit(" c ")), r"(?<=\d)\+", " or later"
+    )
     return F.trim(F.regexp_replace(worded, r"[^\p{L}\p{N}]+", " "))
 
 
 def _identifiers(sentence: Column, patterns: Mapping[str, str]) -> Column:
-    """Lines without closing punctuation run together, so a sentence may have several identifiers."""
+    """Unpunctuated lines run together, so one sentence may have several identifiers."""
     places = (
         F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), F.lit(name).alias("name"))
         for name, pattern in patterns.items()
@@ -81,7 +84,8 @@ def _licenses(identifiers: Column, rules: Sequence[Rule]) -> Column:
         )
 
     rewrites = [
-        [f"(?:{pattern(PREAMBLE)})?{pattern(rule.sentences)}", f"[{rule.license}]"] for rule in rules
+        [f"(?:{pattern(PREAMBLE)})?{pattern(rule.sentences)}", f"[{rule.license}]"]
+        for rule in rules
     ]
     spelled = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     rewritten = F.aggregate(

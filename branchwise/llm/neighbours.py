@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-Every vector goes to its bucket in each table, and every query to the buckets that it probes. Buckets
-are dealt into *cells* of bounded size, the unit of the shuffle, and a hot bucket is spread over
-several. A task holds one cell's vectors, streams its queries past them, and keeps the best by exact
-score. The candidates of all tables are then merged per query.
+Every vector goes to its bucket in each table, and every query to the buckets that it probes.
+Buckets are dealt into *cells* of bounded size, the unit of the shuffle, and a hot bucket is spread
+over several. A task holds one cell's vectors, streams its queries past them, and keeps the best by
+exact score. The candidates of all tables are then merged per query.
 
 The tables are fitted to the data: a sample of queries is answered by brute force over all vectors,
 and slot width, functions and probes are chosen so that hashing finds enough of those answers.
@@ -59,7 +59,9 @@ def nearest_neighbours(
     asking = spool(usable_vectors(queries))
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value**2))
-    rows, dimension, radius = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    rows, dimension, radius = vectors.agg(
+        F.count("*"), F.max(F.size("vector")), F.max(norm)
+    ).first()
     query_count, query_dimension = asking.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not (rows and query_count):
         return ranked(embeddings.sparkSession.createDataFrame([], MATCHES), k)
@@ -68,8 +70,10 @@ def nearest_neighbours(
 
     draw = F.pmod(F.xxhash64("id"), F.lit(query_count))
     sample = asking.where(draw < 4 * sample_queries).orderBy(draw, "id").limit(sample_queries)
-    index = _fit(HashTables(one_bucket.dimension, radius, tables), vectors, sample, rows, k, recall, max_probes)
-    found = spool(ranked(_search(vectors, asking, _Cells.of(index, vectors, rows, cell_rows), k), k))
+    unfitted = HashTables(one_bucket.dimension, radius, tables)
+    index = _fit(unfitted, vectors, sample, rows, k, recall, max_probes)
+    cells = _Cells.of(index, vectors, rows, cell_rows)
+    found = spool(ranked(_search(vectors, asking, cells, k), k))
 
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     unserved = spool(asking.join(served, "id", "left_anti"))
@@ -113,7 +117,7 @@ def _fit(
 
 @dataclass(frozen=True)
 class _Cells:
-    """Each table has ``per_table`` cells; after them, ``hot_bounds`` numbers those of hot buckets."""
+    """Each table has ``per_table`` cells; ``hot_bounds`` numbers those of the hot buckets."""
 
     index: HashTables
     per_table: int
@@ -125,20 +129,27 @@ class _Cells:
         def tally(batches: Batches) -> Batches:
             for batch in batches:
                 buckets = index.buckets(as_matrix(batch["vector"], index.dimension))
-                yield pa.record_batch(list(np.unique(buckets, return_counts=True)), ["bucket", "size"])
+                yield pa.record_batch(
+                    list(np.unique(buckets, return_counts=True)), ["bucket", "size"]
+                )
 
         sizes = map_batches(vectors, tally, "bucket long, size long").groupBy("bucket")
         sizes = sizes.agg(F.sum("size").alias("size"))
-        hot = sizes.where(F.col("size") > max(cell_rows, rows * MIN_HOT_SHARE)).toArrow().sort_by("bucket")
+        is_hot = F.col("size") > max(cell_rows, rows * MIN_HOT_SHARE)
+        hot = sizes.where(is_hot).toArrow().sort_by("bucket")
         per_table = math.ceil(rows / cell_rows)
         bounds = index.tables * per_table + bounds_of(-(-hot["size"].to_numpy() // cell_rows))
         return cls(index, per_table, hot["bucket"].to_numpy(), bounds)
 
     def route(self, batches: Batches, is_query: bool) -> Batches:
-        """One row for each cell that a vector lies in or a query visits, with its ``buckets`` there."""
+        """A row per cell that a vector lies in or a query visits, with its ``buckets`` there."""
         index = self.index
-        step = max(_ROUTED_AT_ONCE // (index.tables * max(index.probes * is_query, index.dimension)), 1)
-        for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
+        step = max(
+            _ROUTED_AT_ONCE // (index.tables * max(index.probes * is_query, index.dimension)), 1
+        )
+        for batch in (
+            whole[at : at + step] for whole in batches for at in range(0, len(whole), step)
+        ):
             matrix = as_matrix(batch["vector"], index.dimension)
             buckets = index.probed(matrix) if is_query else index.buckets(matrix)[:, :, None]
             rows, tables, _ = (axis.ravel() for axis in np.indices(buckets.shape))

@@ -1,8 +1,9 @@
 """Hash tables of p-stable projections (Datar et al., 2004), probed as by Lv et al. (2007).
 
-Inner products become Euclidean distances first: vectors are scaled into the unit ball and lifted onto
-the sphere by one more coordinate, and queries are normalised (Neyshabur and Srebro, 2015). A hash
-function cuts a Gaussian projection into slots, and a table's bucket is the tuple of several slots.
+Inner products become Euclidean distances first: vectors are scaled into the unit ball and lifted
+onto the sphere by one more coordinate, and queries are normalised (Neyshabur and Srebro, 2015). A
+hash function cuts a Gaussian projection into slots, and a table's bucket is the tuple of several
+slots.
 """
 
 import math
@@ -45,7 +46,9 @@ class HashTables:
         steps = np.take_along_axis(towards_nearer, closest_first, axis=2)
         return self._keys(slots)[:, :, None] + steps @ self._perturbations.T
 
-    def recalls(self, queries: np.ndarray, asked_by: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    def recalls(
+        self, queries: np.ndarray, asked_by: np.ndarray, neighbours: np.ndarray
+    ) -> np.ndarray:
         """The share of the true ``neighbours`` that 1, 2, ... probes per table find."""
         probed, buckets = self.probed(queries), self.buckets(neighbours)
         hits = (probed[asked_by, table] == buckets[:, table, None] for table in range(self.tables))
@@ -66,7 +69,9 @@ class HashTables:
         """
         gaps = self._on_equator(queries)[asked_by] - self._lifted(neighbours)
         distance = max(math.sqrt(np.square(gaps).sum(axis=1).mean()), _MIN_DISTANCE)
-        trial = replace(self, functions=MAX_FUNCTIONS, probes=max_probes, width=SLOT_WIDTH * distance)
+        trial = replace(
+            self, functions=MAX_FUNCTIONS, probes=max_probes, width=SLOT_WIDTH * distance
+        )
         slots = np.floor(trial._positions(self._lifted(neighbours)))
         strangers = np.random.default_rng(0).permutation(slots)
         collision = np.clip((slots == strangers).mean(), 0.01, 0.99)

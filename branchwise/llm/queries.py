@@ -54,7 +54,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """One fold of the ids is never trained on, so that accuracy can be measured there."""
+    """One fold of the ids is kept out of training, to measure accuracy. Null for a null id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
 
 

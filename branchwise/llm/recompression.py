@@ -6,8 +6,8 @@ named by a hash of its parts, and a bit of its name gives its half. All tasks th
 names without a dictionary, and the rounds need no shuffle between them.
 
 Near the ends of a repeated stretch, the parse depends on what lies outside. Each symbol therefore
-tracks its *reach*: the words that were looked at to form it. Wherever these words recur, so does the
-symbol.
+tracks its *reach*: the words that were looked at to form it. Wherever these words recur, so does
+the symbol.
 """
 
 from typing import NamedTuple
@@ -61,7 +61,8 @@ def _high_symbols(words: np.ndarray, window: int) -> Level:
         level, pairs = _compress_pairs(_compress_runs(level, words), number, len(words))
         reaches = pairs.rights - pairs.lefts
         is_inside = (pairs.lefts >= 0) & (pairs.rights <= len(words))
-        found.append(pairs.take(np.flatnonzero(is_inside & (reaches >= MIN_REACH) & (reaches <= window))))
+        is_useful = (reaches >= MIN_REACH) & (reaches <= window)
+        found.append(pairs.take(np.flatnonzero(is_inside & is_useful)))
     return Level(*map(np.concatenate, zip(*found, strict=True)))
 
 

@@ -1,4 +1,4 @@
-"""Carrying what was found out about documents back to their rows, whatever their columns are called."""
+"""Carrying findings about documents back to their rows, whatever their columns are called."""
 
 import uuid
 from collections.abc import Callable, Mapping
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from branchwise.llm.workers import whole_text
 from branchwise.operators.joins import same_key
 
-# Tells rows apart even if ids repeat or are null, which then sort last. Only equal rows share a key.
+# Tells rows apart even if ids repeat or are null, which sort last. Only equal rows share a key.
 ROW_KEY = {"doc": f"coalesce(bigint(doc_id), {(1 << 63) - 1})", "version": "hash(text)"}
 
 

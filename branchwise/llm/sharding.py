@@ -16,7 +16,7 @@ _LOW_HALF = (1 << 32) - 1
 
 
 def jump_hash(key: Column, shards: int) -> Column:
-    """The paper's function of a 64-bit key, bit for bit, so that other systems can agree with it."""
+    """The paper's function of a 64-bit key, bit for bit, so that other systems agree with it."""
     if not 0 < shards < 1 << 31:
         raise ValueError(f"shards must be a positive 32-bit number, not {shards}")
 
@@ -73,4 +73,5 @@ def _next_random(high: Column, low: Column) -> tuple[Column, Column]:
     upper, lower = (MULTIPLIER >> 32) + 1, (MULTIPLIER & _LOW_HALF) - (1 << 32)
     product = low * lower + 1
     crossed = (high * lower).bitwiseAND(_LOW_HALF) + low * upper
-    return (F.shiftright(product, 32) + crossed).bitwiseAND(_LOW_HALF), product.bitwiseAND(_LOW_HALF)
+    carried = F.shiftright(product, 32) + crossed
+    return carried.bitwiseAND(_LOW_HALF), product.bitwiseAND(_LOW_HALF)

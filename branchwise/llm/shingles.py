@@ -14,7 +14,7 @@ _PERMUTATIONS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """Each text's distinct n-gram fingerprints, sorted. A shorter text is one n-gram, even if empty."""
+    """Each text's distinct n-gram fingerprints, sorted. A shorter or empty text is one n-gram."""
     words = split_words(Ragged.of_bytes(texts))
     widths = np.minimum(words.counts, width)
     grams = ranges(words.bounds[:-1], words.counts - widths + 1)

@@ -25,7 +25,6 @@ from branchwise.llm.arrays import (
     bounds_of,
     differs_from_previous,
     mixed,
-    ranges,
     sliced,
     text_slices,
 )
@@ -40,6 +39,7 @@ _OPEN, _REPEATED, _SUSPECT = range(3)
 # A span holds the first of some consecutive windows in its upper half, and their number below.
 _HALF = 32
 _STRETCHES = "key long, content long, doc long, version int, span long, verdict byte"
+_CUT = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, counts: bool = True) -> DataFrame:
@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, counts: bool = True) -> Da
         both = revealed.unionByName(verified).where(F.size("repeated") > 0).groupBy(*ROW_KEY)
         repeats = spool(both.agg(F.flatten(F.collect_list("repeated")).alias("spans")))
 
-    @F.arrow_udf("text string, n_words long, n_removed long, removed array<struct<start long, end long>>")
+    @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         parts = (_cut(texts[rows], spans[rows], window) for rows in text_slices(texts))
         return pa.concat_arrays(list(parts))
@@ -179,7 +179,8 @@ def _covered(words: Words, spans: pa.Array, beyond: int) -> np.ndarray:
     starts = words.bounds[spans.owners] + (spans.values >> _HALF)
     ends = starts + (spans.values & (1 << _HALF) - 1) + beyond
     size = len(words.hashes) + 1
-    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
+    opened = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
+    return np.cumsum(opened)[:-1] > 0
 
 
 def _cut(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:
@@ -196,7 +197,9 @@ def _cut(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:
     before = np.where(at_start, content.bounds[owners], words.ends[starts - 1])
     cut_from = np.where(at_end, before, words.starts[starts])
     cut_to = np.where(at_end, content.bounds[owners + 1], np.append(words.starts, 0)[ends])
-    cuts = Ragged(np.column_stack([cut_from, cut_to]), np.searchsorted(owners, np.arange(len(texts) + 1)))
+    cuts = Ragged(
+        np.column_stack([cut_from, cut_to]), np.searchsorted(owners, np.arange(len(texts) + 1))
+    )
     left: list[bytes | None] = [None] * len(texts)
     for text in np.unique(owners):
         inner = cuts.values[cuts.bounds[text] : cuts.bounds[text + 1]].ravel()
@@ -204,7 +207,9 @@ def _cut(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:
         left[text] = b"".join(content.values[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
     first_words = words.bounds[owners]
-    word_ranges = pa.StructArray.from_arrays([starts - first_words, ends - first_words], ["start", "end"])
+    word_ranges = pa.StructArray.from_arrays(
+        [starts - first_words, ends - first_words], ["start", "end"]
+    )
     columns = {
         "text": pa.array(left, pa.string()),
         "n_words": words.counts,

@@ -80,7 +80,9 @@ def _template(texts: Ragged, words: Words, kinds: np.ndarray) -> Reading:
     placeholders = mixed(np.arange(NAME + 1, dtype=np.uint64))
     terms = np.where(kinds == LITERAL, values, placeholders[kinds])
     bounds = np.searchsorted(firsts, words.bounds)
-    return Reading(Words(words.starts[firsts], words.ends[edges[1:] - 1], terms, bounds), kinds, values)
+    return Reading(
+        Words(words.starts[firsts], words.ends[edges[1:] - 1], terms, bounds), kinds, values
+    )
 
 
 def _plain_words(texts: Ragged) -> Words:

@@ -79,7 +79,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``start``, the number of ids before them, of every stored document."""
+    """``doc_id``, ``ids`` and ``start``, the number of ids before them, of each document."""
     folder = files.qualified(spark, folder)
 
     def read_parts(batches: Batches) -> Batches:

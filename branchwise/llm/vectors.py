@@ -16,11 +16,15 @@ _STEP_VECTORS = 1024
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``id`` and ``vector`` of the rows that can be searched; of a repeated id, the smallest vector."""
+    """``id`` and ``vector`` of the searchable rows; of a repeated id, the smallest vector."""
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     is_nonzero = F.exists("vector", lambda value: value != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
-    return first_per_key(rows.where(F.col("id").isNotNull() & is_finite & is_nonzero), ["id"], ["vector"])
+    rows = embeddings.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
+    )
+    return first_per_key(
+        rows.where(F.col("id").isNotNull() & is_finite & is_nonzero), ["id"], ["vector"]
+    )
 
 
 def as_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
@@ -34,8 +38,8 @@ def as_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
 def ranked(matches: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best distinct matches. Spark applies the limit before the shuffle too."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-    return best.distinct()
+    numbered = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return numbered.where(F.col("rank") <= k).distinct()
 
 
 class BestMatches:

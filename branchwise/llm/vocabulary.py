@@ -128,7 +128,7 @@ class ByteLevelEncoder(JsonEncoder):
         self.specials = {token_id: token.content.encode() for token_id, token in added.items()}
 
     def pre_tokens(self, texts: Ragged) -> Ragged:
-        """Cut wherever two bytes settle it. The library splits the few parts that are left whole."""
+        """Cut wherever two bytes settle it. The library splits the few parts left whole."""
         classes = classified(texts.values, _CLASSES)
         is_cut = np.ones(len(classes) + 1, bool)
         pairs = classes[:-1] * 8 + classes[1:]

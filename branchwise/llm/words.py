@@ -53,7 +53,7 @@ _BETWEEN_SPACES = class_table(WHITE_SPACE)
 
 
 def split_words(texts: Ragged, classes: np.ndarray | None = None) -> Words:
-    """Words are the longest runs of bytes of one class but 0; by default, of all but white space."""
+    """Words are runs of bytes of one class other than 0; by default, of all but white space."""
     if classes is None:
         classes = classified(texts.values, _BETWEEN_SPACES)
     is_edge = np.ones(len(classes) + 1, bool)

@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All texts, benchmark questions and notices in this folder are made up."""
+"""Small corpora. All texts and benchmark questions in this folder are made up for the tests."""
 
 import random
 from functools import cache

@@ -9,7 +9,7 @@ from branchwise.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 
 # Questions made up for the test.
-TRIP = "{0} walks {1} {2} to the shop and {3} follows with her bags. How far is {0} from {3} at the end?"
+TRIP = "{0} walks {1} {2} to the shop and {3} follows with her bags. How far is {0} from {3} now?"
 SHORT = "What is the capital of the largest country on earth?"
 ITEMS = [
     (1, TRIP.format("Alice", 12, "miles", "Tom")),

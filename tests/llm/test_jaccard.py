@@ -70,7 +70,9 @@ def test_the_report_equals_all_pairs_on_the_sample(spark, medium_dir):
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(5, text), (5, text), (7, f"{text} more"), (8, other), (None, other), (2, None), (3, "")]
+    rows = [
+        (5, text), (5, text), (7, f"{text} more"), (8, other), (None, other), (2, None), (3, "")
+    ]
     kept = drop_near_duplicates(documents(spark, [*rows, (9, "one"), (9, "two")]))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["2", "5", "8", "9", "None"]

@@ -31,10 +31,22 @@ CASES = [
     ("\n\n".join(reversed(MIT.split("\n\n"))), [], "unknown"),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     ("Available under the LGPLv2.1+", ["LGPL-2.1-or-later"], "weak_copyleft"),
-    ("Subject to the terms of the Mozilla Public License, v. 2.0. Enjoy.", ["MPL-2.0"], "weak_copyleft"),
+    (
+        "Subject to the terms of the Mozilla Public License, v. 2.0. Enjoy.",
+        ["MPL-2.0"],
+        "weak_copyleft",
+    ),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
-    ("RELEASED UNDER THE MIT\nLICENCE! Photos under CC BY-NC-SA 3.0", ["MIT", "CC-BY-NC-SA-3.0"], "non_commercial"),
-    ("Under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"], "permissive"),
+    (
+        "RELEASED UNDER THE MIT\nLICENCE! Photos under CC BY-NC-SA 3.0",
+        ["MIT", "CC-BY-NC-SA-3.0"],
+        "non_commercial",
+    ),
+    (
+        "Under a Creative Commons Attribution 4.0 International License.",
+        ["CC-BY-4.0"],
+        "permissive",
+    ),
     (f"{prose(1, 200_000)} licensed under the GPL", ["GPL"], "copyleft"),
     ("© 2020 Example Works. All rights reserved.", ["LicenseRef-AllRightsReserved"], "proprietary"),
     ("This text is dedicated to the public domain.", ["LicenseRef-PublicDomain"], "public_domain"),

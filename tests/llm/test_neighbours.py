@@ -33,7 +33,9 @@ def recall_of(result, vectors, k):
         own = [row for row in rows if row.query_id == query]
         assert [row.rank for row in own] == list(range(1, k + 1))
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx(scores[[row.vec_id for row in own]], 1e-12)
+        assert [row.score for row in own] == pytest.approx(
+            scores[[row.vec_id for row in own]], 1e-12
+        )
         hits += len({row.vec_id for row in own} & set(nearest))
     return hits / len(rows)
 
@@ -60,9 +62,13 @@ def test_fitted_tables_visit_a_small_part_of_clustered_data():
     asked = np.arange(0, 20_000, 200)
     nearest = np.concatenate([brute_force(vectors, query, 10)[0] for query in asked])
     asked_by = np.arange(len(asked)).repeat(10)
-    index = HashTables(16, 1.0, 8).fitted(vectors[asked], asked_by, vectors[nearest], 20_000, 0.95, 256)
+    index = HashTables(16, 1.0, 8).fitted(
+        vectors[asked], asked_by, vectors[nearest], 20_000, 0.95, 256
+    )
     buckets = index.buckets(vectors)
-    visited = [np.isin(buckets, probed).any(axis=1).mean() for probed in index.probed(vectors[asked])]
+    visited = [
+        np.isin(buckets, probed).any(axis=1).mean() for probed in index.probed(vectors[asked])
+    ]
     assert np.mean(visited) < 0.05
 
 

@@ -10,7 +10,9 @@ def data_folder(spark, path, rows, marks, items):
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 

@@ -35,7 +35,9 @@ def test_a_bounded_sample_in_shards_gives_the_same_good_model_twice(spark, mediu
     )
     assert np.array_equal(first.weights, second.weights)
     scored = docs.select("doc_id", (first.chance(spark) >= 0.5).cast("int").alias("predicted"))
-    assert min(accuracy_by_class(scored, labels.where(queries.is_held_out()), "quality").values()) > 0.8
+    assert min(
+        accuracy_by_class(scored, labels.where(queries.is_held_out()), "quality").values()
+    ) > 0.8
 
 
 def test_one_update_follows_the_formula_and_weak_features_stay_zero():
@@ -44,7 +46,9 @@ def test_one_update_follows_the_formula_and_weak_features_stay_zero():
     assert weights == pytest.approx([(0.5 - 0.1) / ((1 + 0.5) / 2 + 0.25), 0, 0])
 
 
-@pytest.mark.parametrize("marks", [[], [(0, 0), (0, 1), (3, 1), (4, None), (None, 1), (5, 7), (99, 1)]])
+@pytest.mark.parametrize(
+    "marks", [[], [(0, 0), (0, 1), (3, 1), (4, None), (None, 1), (5, 7), (99, 1)]]
+)
 def test_odd_rows_are_all_scored(spark, marks):
     docs = documents(spark, odd_rows())
     model = fit_quality_model(docs, spark.createDataFrame(marks, "doc_id long, quality int"))

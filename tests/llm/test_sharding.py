@@ -1,4 +1,4 @@
-"""Shards follow the published jump hash, grow by moving rows only into the new one, and have no gaps."""
+"""Shards follow the published jump hash, give rows only to a new shard, and have no gaps."""
 
 import random
 import re
@@ -38,7 +38,9 @@ def test_the_expression_equals_the_plain_algorithm(spark):
 
 
 def test_an_appended_shard_takes_only_its_share(spark):
-    both = spark.range(41_000).select(shard_of("id", 40).alias("old"), shard_of("id", 41).alias("new"))
+    both = spark.range(41_000).select(
+        shard_of("id", 40).alias("old"), shard_of("id", 41).alias("new")
+    )
     ((target, moved),) = both.where("old <> new").groupBy("new").count().collect()
     assert target == 40 and 850 < moved < 1150
 
@@ -66,7 +68,8 @@ def test_the_report_needs_no_python(spark, small_dir):
     contents = {doc["doc_id"]: (doc["text"] or "").encode() for doc in docs}
     rows = report.collect()
     assert {row[:4] for row in rows} == {
-        (doc_id, len(content) + 16, zlib.crc32(content), "key") for doc_id, content in contents.items()
+        (doc_id, len(content) + 16, zlib.crc32(content), "key")
+        for doc_id, content in contents.items()
     }
     assert all(row.grown_shard in (row.shard, 40) and 0 <= row.shard < 40 for row in rows)
     assert_gapless(rows)

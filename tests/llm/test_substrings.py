@@ -36,7 +36,9 @@ def kept_words(rows, window):
 def patchwork(seed):
     """Texts stitched from parts of a few passages, of runs and of loops, with ids out of order."""
     draw = random.Random(seed)
-    passages = [prose(number, 90, size).split() for number, size in enumerate([2, 3, 50, 9999, 9999])]
+    passages = [
+        prose(number, 90, size).split() for number, size in enumerate([2, 3, 50, 9999, 9999])
+    ]
     passages += [["la"] * 90, ["tick", "tock"] * 45, prose(9, 7).split() * 13]
     for doc_id in draw.sample(range(100, 9999), 150):
         words = []
@@ -52,7 +54,9 @@ def patchwork(seed):
 def test_equal_windows_get_the_same_anchor(alphabet, window, seed):
     draw = np.random.default_rng(seed)
     shared = draw.integers(alphabet, size=window + 3)
-    parts = [part for _ in range(9) for part in (shared, draw.integers(alphabet, size=draw.integers(9)))]
+    parts = [
+        part for _ in range(9) for part in (shared, draw.integers(alphabet, size=draw.integers(9)))
+    ]
     words = mixed((np.concatenate(parts) + seed).astype(np.uint64))
     starts, lengths = window_anchors(words, window)
     anchors = {}
@@ -105,5 +109,7 @@ def test_the_report_equals_brute_force_on_the_sample(spark, medium_dir):
     expected = []
     for doc_id, kept in kept_words(texts.items(), 20).items():
         count = len(words_of(texts[doc_id]))
-        expected.append((doc_id, count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest()))
+        expected.append(
+            (doc_id, count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest())
+        )
     assert sorted(queries.substring_dedup(spark, medium_dir).collect()) == expected

@@ -46,7 +46,9 @@ def test_cached_pre_tokens_give_the_library_ids(encoder, texts):
 @given(st.lists(tricky_text, min_size=1, max_size=6), st.integers(1, 30))
 def test_concatenated_leaves_give_the_ids_of_the_whole(encoder, leaves, times):
     leaves = [leaf * times for leaf in leaves]
-    assert bpe.concatenate(encoded(encoder, leaves), encoder).tolist() == library_ids("".join(leaves))
+    assert bpe.concatenate(
+        encoded(encoder, leaves), encoder
+    ).tolist() == library_ids("".join(leaves))
 
 
 @pytest.mark.parametrize("unit", ["a", "=", "0", " ", "ab", "🙂", "<|endoftext|>"])
@@ -90,14 +92,18 @@ def test_odd_rows_make_the_round_trip(spark, leaf_chars):
 def test_any_ids_decode_as_in_the_library(spark):
     # Made-up ids: halves of characters, ids outside the vocabulary, and every token once.
     lists = [[], [8582, 25], [158, 222, 60_000, 50_256], list(range(50_257))]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    rows = spark.createDataFrame(
+        [(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>"
+    )
     expected = [library().decode(ids, skip_special_tokens=False) for ids in lists]
     assert [row.text for row in bpe.decode(rows).collect()] == [*expected, "", "a"]
 
 
 def test_a_tokenizer_that_changes_the_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.encode(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        bpe.encode(
+            documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        )
 
 
 @pytest.mark.parametrize("end_id", [0, 70_000])
@@ -132,7 +138,9 @@ def test_a_sequence_is_read_without_copying(spark, tmp_path):
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     docs = documents(spark, [])
     write_token_files(docs, str(tmp_path), 0)
-    results = [count_tokens(docs), bpe.decode(bpe.encode(docs)), read_token_files(spark, str(tmp_path))]
+    results = [
+        count_tokens(docs), bpe.decode(bpe.encode(docs)), read_token_files(spark, str(tmp_path))
+    ]
     assert [result.collect() for result in results] == [[], [], []]
 
 
