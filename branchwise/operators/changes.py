@@ -72,8 +72,3 @@ def merge_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
 def remaining(roster: DataFrame) -> DataFrame:
     """The accounts of a versioned roster, without the markers of removed ones."""
     return roster.where(F.col("action") != _REMOVED)
-
-
-def removal_markers(roster: DataFrame) -> DataFrame:
-    """The rows that :func:`remaining` hides."""
-    return roster.where(F.col("action") == _REMOVED)

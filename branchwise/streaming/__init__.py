@@ -1,7 +1,6 @@
 """Jobs that keep stored tables up to date from the order stream and the change feed.
 
-Rows may be repeated or late by any amount, and must still count exactly once. A watermark would
-drop them, and without one Spark's state store would grow for ever. So these jobs keep their memory
-in partitioned tables, merge each micro-batch into the partitions it touches, and can repeat a
-micro-batch without harm.
+Rows may be repeated or late by any amount, and must still count exactly once, so no watermark drops
+any. What a job must remember per key is in Spark's RocksDB state store, where a micro-batch touches
+only its own keys. Its results go to a :class:`~branchwise.streaming.journal.Journal` as a delta.
 """

@@ -1,20 +1,24 @@
 """Live lists for the inside sales desk: first orders, long silences, and sign-ups that order."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from branchwise.functions.times import later_by
 from branchwise.operators.changes import SIGN_UP
 from branchwise.operators.joins import with_keys_of
-from branchwise.operators.roster import first_per_key
 from branchwise.operators.timeframes import with_orders_following
 from branchwise.operators.updates import upsert
 from branchwise.rules import CAMPAIGN_DAYS
 from branchwise.scratch import pin_and_measure
 from branchwise.session import run_together
-from branchwise.streaming.ledger import SLOT_LENGTH, slot_of
+from branchwise.streaming.journal import latest
+from branchwise.streaming.ledger import SLOT_LENGTH, new_orders, slot_of
 from branchwise.streaming.run import Feed, StreamRun
 
 # A silence longer than this raises an alert. It must not be shorter than a slot.
@@ -24,15 +28,13 @@ SIGNUP_WINDOW = timedelta(days=CAMPAIGN_DAYS)
 
 _FIRST_ORDER_SCHEMA = (
     "account_key bigint, order_id bigint, ordered_at timestamp, campaign bigint, channel string, "
-    "qv decimal(18,2), seen_in bigint"
+    "qv decimal(18,2)"
 )
-_SPAN_SCHEMA = (
-    "account_key bigint, slot bigint, first_ordered_at timestamp, last_ordered_at timestamp, "
-    "resumed_at timestamp"
-)
-_ALERT_SCHEMA = (
+_SILENCE = ("account_key", "slot")
+_PAUSE_ENDS = ("last_ordered_at", "resumed_at")
+_SILENCE_SCHEMA = (
     "account_key bigint, last_ordered_at timestamp, alert_at timestamp, resumed_at timestamp, "
-    "slot bigint"
+    "slot bigint, batch bigint"
 )
 _ORDER_SCHEMA = (
     "order_id bigint, account_key bigint, ordered_at timestamp, qv decimal(18,2), slot bigint"
@@ -40,44 +42,39 @@ _ORDER_SCHEMA = (
 _SIGNUP = ("change_id", "id", "account_key", "changed_at", "slot")
 _SIGNUP_SCHEMA = (
     "change_id bigint, id bigint, account_key bigint, changed_at timestamp, slot bigint, "
-    "order_count bigint, qv decimal(28,2), first_ordered_at timestamp"
+    "order_count bigint, qv decimal(28,2), first_ordered_at timestamp, batch bigint"
 )
 
 
 def stream_newcomers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Put each sales key on ``welcome_list`` once, and keep and return its true first order.
-
-    First orders are stored by the micro-batch in which the key was first seen. New keys therefore
-    only add a partition, and an old one is rewritten only when an earlier order turns up late.
-    """
+    """Put each sales key on ``welcome_list`` once, and keep and return its true first order."""
     run = StreamRun(spark, data_dir, "newcomers", output_dir, feed)
-    first_orders = run.table("first_orders", _FIRST_ORDER_SCHEMA, by="seen_in")
-    sequence = ["ordered_at", "order_id"]
+    schema = f"{_FIRST_ORDER_SCHEMA}, batch bigint"
+    first_orders = run.journal("first_orders", schema, latest("account_key"), by=None)
 
-    def record_first_orders(orders: DataFrame, batch: int) -> None:
-        first_orders.recover()
-        recorded = with_keys_of(first_orders.read(range(batch)), orders, ["account_key"]).select(
-            "account_key", "seen_in", F.struct(*sequence).alias("recorded")
-        )
-        news, touched = pin_and_measure(
-            first_per_key(orders, ["account_key"], sequence)
-            .join(recorded, "account_key", "left")
-            .where(F.col("recorded").isNull() | (F.struct(*sequence) < F.col("recorded")))
-            .withColumn("seen_in", F.coalesce("seen_in", F.lit(batch)))
-            .select(*first_orders.schema.names),
-            F.collect_set("seen_in"),
-        )
-        welcomed = news.where(F.col("seen_in") == batch).drop("seen_in")
+    def record_first_orders(news: DataFrame, batch: int) -> None:
         run_together(
             spark,
-            lambda: run.log("welcome_list", welcomed, batch),
-            lambda: first_orders.rewrite(lambda old: upsert(old, news, ["account_key"]), touched),
+            lambda: run.log("welcome_list", news.where("is_new").drop("is_new"), batch),
+            lambda: first_orders.add(news, batch),
         )
 
-    run.consume(run.open("account_orders").dropna(subset="account_key"), record_first_orders)
-    return first_orders.read().drop("seen_in")
+    # The time is the same throughout a micro-batch, so it tells which batch brought an order.
+    order = F.struct("ordered_at", "order_id", "campaign", "channel", "qv")
+    earliest = (
+        run.open("account_orders")
+        .dropna(subset="account_key")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("account_key")
+        .agg(
+            F.min(order).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+    )
+    run.consume(earliest.select("account_key", "first.*", "is_new"), record_first_orders)
+    return first_orders.read().drop("batch")
 
 
 def stream_inactivity_alerts(
@@ -86,64 +83,68 @@ def stream_inactivity_alerts(
     """Raise an alert when a key is silent for two campaign lengths, and close it on its return.
 
     The clock is the latest order of any key. No such silence fits inside one slot, so the job
-    remembers only each key's *span* per slot: its first and last order there, and its next order.
-    A late order that fills a pause changes a span, which withdraws or corrects the alert.
+    remembers only each key's first and last order per slot. ``silences`` stores the pause after
+    each last one, with an ``alert_at`` once it is too long. A late order that fills a pause
+    withdraws or corrects its alert.
     """
     run = StreamRun(spark, data_dir, "inactivity_alerts", output_dir, feed)
-    spans = run.table("spans", _SPAN_SCHEMA, by="slot")
-    alerts = run.table("alerts", _ALERT_SCHEMA, by="slot")
-
-    def advance(orders: DataFrame, batch: int) -> None:
-        spans.recover()
-        changed, touched = pin_and_measure(
-            _changed_spans(spans.read(), orders), F.collect_set("slot")
-        )
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return upsert(stored, changed, ["account_key", "slot"])
+    silences = run.journal("silences", _SILENCE_SCHEMA, latest(*_SILENCE), by="slot")
+    deadline = later_by("last_ordered_at", MAX_SILENCE)
 
+    def advance(changed: DataFrame, batch: int) -> None:
         # Silences that were not yet long enough at the old clock began in the last two slots.
-        due = {*touched, *sorted(spans.partitions())[-2:]}
-        # Alerts go first: once the spans are stored, a repeated batch finds nothing changed.
-        alerts.replace(_alerts(merged(spans.read(due))), due)
-        spans.rewrite(merged, touched, f"batch-{batch}")
-
-    run.consume(run.open("account_orders"), advance)
-    return alerts.read().drop("slot")
-
-
-def _changed_spans(stored: DataFrame, orders: DataFrame) -> DataFrame:
-    """The spans that the orders create or alter. Those of null keys only move the clock."""
-    moments = ("first_ordered_at", "last_ordered_at", "resumed_at")
-    arrived = orders.select(
-        "account_key", slot_of("ordered_at"), *(F.col("ordered_at").alias(m) for m in moments[:2])
-    )
-    before = with_keys_of(stored, orders, ["account_key"])
-    next_order = F.lead("first_ordered_at").over(Window.partitionBy("account_key").orderBy("slot"))
-    return (
-        before.withColumns({f"old_{moment}": F.col(moment) for moment in moments})
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy("account_key", "slot")
-        .agg(
-            F.min("first_ordered_at").alias("first_ordered_at"),
-            F.max("last_ordered_at").alias("last_ordered_at"),
-            F.struct(*(F.max(f"old_{moment}").alias(moment) for moment in moments)).alias("old"),
-        )
-        .withColumn("resumed_at", next_order)
-        .where(F.struct(*moments) != F.col("old"))
-        .drop("old")
-    )
-
-
-def _alerts(spans: DataFrame) -> DataFrame:
-    """The alerts of the given spans, which must include the latest slot."""
-    clock = spans.agg(F.max("last_ordered_at")).scalar()
-    return (
-        spans.where(F.col("account_key").isNotNull())
-        .withColumn("alert_at", later_by("last_ordered_at", MAX_SILENCE))
-        .where(F.coalesce("resumed_at", clock) > F.col("alert_at"))
-        .drop("first_ordered_at")
+        recent = silences.read(sorted(silences.partitions(before=batch))[-2:], before=batch)
+        waiting = recent.where("alert_at IS NULL AND resumed_at IS NULL").select(changed.columns)
+        clock = waiting.unionByName(changed).agg(F.max("last_ordered_at")).scalar()
+        delta = upsert(waiting.where(clock > deadline), changed, _SILENCE)
+        is_too_long = F.coalesce("resumed_at", clock) > deadline
+        silences.add(delta.withColumn("alert_at", F.when(is_too_long, deadline)), batch)
+
+    run.consume(_changed_silences(run.open("account_orders")), advance)
+    return silences.read().dropna(subset=["account_key", "alert_at"]).drop("slot", "batch")
+
+
+def _changed_silences(orders: DataFrame) -> DataFrame:
+    """The pauses that each micro-batch creates or alters. Null keys only move the clock."""
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_slot = pa.table(batch).group_by(list(_SILENCE), use_threads=False)
+            yield from by_slot.aggregate([("at", "min"), ("at", "max")]).to_batches()
+
+    def pauses(spans: dict[int, tuple[int, int]]) -> set[tuple[int, int, int | None]]:
+        slots = sorted(spans)
+        returns = [spans[slot][0] for slot in slots[1:]]
+        return {(slot, spans[slot][1], back) for slot, back in zip(slots, [*returns, None])}
+
+    def update(
+        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        old = {slot: ends for slot, *ends in state.get[0]} if state.exists else {}
+        new = dict(old)
+        for part in parts:
+            for slot, *ends in zip(*(part[name].tolist() for name in ("slot", "at_min", "at_max"))):
+                moments = [*ends, *new.get(slot, [])]
+                new[slot] = (min(moments), max(moments))
+        state.update(([[slot, *ends] for slot, ends in new.items()],))
+        if changed := pauses(new) - pauses(old):
+            rows = [(*key, *pause) for pause in changed]
+            yield pd.DataFrame(rows, columns=[*_SILENCE, *_PAUSE_ENDS], dtype=object)
+
+    # As text, because pandas turns whole numbers into floats where one is null.
+    key = F.col("account_key").cast("string")
+    moments = orders.select(key, slot_of("ordered_at"), F.unix_micros("ordered_at").alias("at"))
+    # A busy key's orders shrink to a row per slot before they meet in one task.
+    spans = moments.mapInArrow(shrink, "account_key string, slot long, at_min long, at_max long")
+    changed = spans.groupBy("account_key").applyInPandasWithState(
+        update,
+        outputStructType="account_key string, slot long, last_ordered_at long, resumed_at long",
+        stateStructType="spans array<array<long>>",
+        outputMode="update",
+        timeoutConf="NoTimeout",
     )
+    ends = (F.timestamp_micros(end).alias(end) for end in _PAUSE_ENDS)
+    return changed.select(F.col("account_key").cast("long"), "slot", *ends)
 
 
 def stream_signup_orders(
@@ -155,15 +156,15 @@ def stream_signup_orders(
     afresh its own sign-ups and the stored ones that its orders can concern.
     """
     run = StreamRun(spark, data_dir, "signup_orders", output_dir, feed)
-    orders = run.table("orders", _ORDER_SCHEMA, by="slot")
-    signups = run.table("signups", _SIGNUP_SCHEMA, by="slot")
+    orders = run.journal("orders", _ORDER_SCHEMA, lambda rows: rows, by="slot")
+    signups = run.journal("signups", _SIGNUP_SCHEMA, latest("change_id"), by="slot")
 
     def match(events: DataFrame, batch: int) -> None:
-        signups.recover()
-        new_orders = events.dropna(subset=["order_id", "account_key"]).select(*orders.schema.names)
-        reached = {slot - back for slot in orders.partitions_of(new_orders) for back in (0, 1)}
+        arrived = events.dropna(subset=["order_id", "account_key"])
+        slots = arrived.agg(F.collect_set("slot")).first()[0]
+        reached = signups.read({slot - back for slot in slots for back in (0, 1)}, before=batch)
         concerned = (
-            with_keys_of(signups.read(reached), new_orders, ["account_key"])
+            with_keys_of(reached, arrived, ["account_key"])
             .select(*_SIGNUP)
             .unionByName(events.dropna(subset="change_id").select(*_SIGNUP))
             .distinct()
@@ -171,21 +172,16 @@ def stream_signup_orders(
         (due, touched), _ = run_together(
             spark,
             lambda: pin_and_measure(concerned, F.collect_set("slot")),
-            lambda: orders.append(new_orders),
+            lambda: orders.add(arrived, batch),
         )
         candidates = orders.read({slot + ahead for slot in touched for ahead in (0, 1)})
-
-        def refreshed(stored: DataFrame) -> DataFrame:
-            matched = with_orders_following(due, candidates, "changed_at", SIGNUP_WINDOW)
-            return upsert(stored, matched, ["change_id"])
-
-        signups.rewrite(refreshed, touched, f"batch-{batch}")
+        signups.add(with_orders_following(due, candidates, "changed_at", SIGNUP_WINDOW), batch)
 
     order_stream, change_stream = run_together(
-        spark, lambda: run.open("account_orders"), lambda: run.open("account_changes")
+        spark, lambda: new_orders(run), lambda: run.open("account_changes")
     )
-    order_events = order_stream.select("*", slot_of("ordered_at")).select(*orders.schema.names)
+    order_events = order_stream.select(*orders.schema.names)
     signup_events = change_stream.where(F.col("op") == SIGN_UP).select("*", slot_of("changed_at"))
     events = order_events.unionByName(signup_events.select(*_SIGNUP), allowMissingColumns=True)
     run.consume(events, match)
-    return signups.read().drop("changed_at", "slot")
+    return signups.read().drop("changed_at", "slot", "batch")

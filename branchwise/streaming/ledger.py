@@ -1,16 +1,11 @@
 """Counting every order exactly once, however much later it is delivered again."""
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from branchwise.functions.times import time_slot
 from branchwise.rules import CAMPAIGN_DAYS
-from branchwise.scratch import pin, pin_and_measure
-from branchwise.session import run_together
-from branchwise.sources.tables import PartitionedTable
 from branchwise.streaming.run import StreamRun
 
 # Tables that follow event time have one partition per slot of this length.
@@ -21,46 +16,7 @@ def slot_of(moment: Column | str) -> Column:
     return time_slot(moment, SLOT_LENGTH).alias("slot")
 
 
-def consume_new_orders(run: StreamRun, apply_batch: Callable[[DataFrame, int], None]) -> None:
-    """Consume the order stream, passing on of each micro-batch only the orders not seen before.
-
-    The ids seen so far are kept by the slot in which the order was placed. A repeat is a copy and
-    falls into the same slot, so a micro-batch reads only the slots that it touches.
-    """
-    seen = run.table("seen_orders", "order_id bigint, batch bigint, slot bigint", by="slot")
-
-    def admit(delivered: DataFrame, batch: int) -> None:
-        slotted = delivered.select("*", slot_of("ordered_at"))
-        earlier = seen.read(seen.partitions_of(slotted)).where(F.col("batch") < batch)
-        new = pin(slotted.join(earlier, "order_id", "left_anti").distinct())
-        run_together(
-            run.spark,
-            lambda: seen.append(new.select("order_id", F.lit(batch).alias("batch"), "slot")),
-            lambda: apply_batch(new, batch),
-        )
-
-    run.consume(run.open("account_orders"), admit)
-
-
-def accumulate(
-    table: PartitionedTable,
-    increments: DataFrame,
-    key: Sequence[str],
-    batch: int,
-    greatest: Sequence[str] = (),
-) -> None:
-    """Add a micro-batch's rows to stored totals, once even if the batch is repeated.
-
-    The table's columns outside the ``key`` are summed, except those that keep their ``greatest``.
-    """
-    measures = [
-        (F.max if name in greatest else F.sum)(name).alias(name)
-        for name in table.schema.names
-        if name not in key
-    ]
-
-    def totalled(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*measures)
-
-    added, touched = pin_and_measure(totalled(increments), F.collect_set(table.by))
-    table.rewrite(lambda stored: totalled(stored.unionByName(added)), touched, f"batch-{batch}")
+def new_orders(run: StreamRun) -> DataFrame:
+    """The stream of orders not seen before, with the ``slot`` in which each was placed."""
+    orders = run.open("account_orders").dropDuplicates(["order_id"])
+    return orders.select("*", slot_of("ordered_at"))

@@ -3,23 +3,25 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, has_key
-from branchwise.operators.changes import (
-    VERSION_SCHEMA,
-    merge_changes,
-    remaining,
-    removal_markers,
-    versioned,
-)
+from branchwise.functions.campaigns import in_campaigns
+from branchwise.operators.changes import REMOVAL, winning_changes
 from branchwise.operators.roster import campaign_codes
 from branchwise.operators.toplines import assign_toplines
-from branchwise.scratch import pin
+from branchwise.operators.updates import upsert
+from branchwise.scratch import pin_and_measure
 from branchwise.session import run_together
-from branchwise.sources.schemas import ACCOUNT, ACCOUNT_VALUES, INPUT_SCHEMAS, LABELS, LINK
-from branchwise.sources.tables import PartitionedTable, Table
+from branchwise.sources.schemas import ACCOUNT, ACCOUNT_VALUES, LABELS, LINK
+from branchwise.streaming.journal import latest
 from branchwise.streaming.run import Feed, StreamRun
 
+# The change that last touched a row; null in a starting row. A removed account stays as a marker,
+# which stops older changes from bringing it back.
+_LAST_CHANGE = "op string, change_id bigint, changed_at timestamp"
+_REMAINS = f"NOT op <=> '{REMOVAL}'"
+
 
 def stream_account_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
@@ -29,45 +31,71 @@ def stream_account_upsert(
     A change that arrives late never undoes a newer one or revives a removed account.
     """
     run = StreamRun(spark, data_dir, "account_upsert", output_dir, feed)
-    roster = run.table("roster", f"{ACCOUNT}, {VERSION_SCHEMA}")
-    roster.create_once(lambda: versioned(run.inputs.accounts(*ACCOUNT_VALUES)))
-    _consume_changes(run, roster, merge_changes)
-    return remaining(roster.read()).select(*KEY, *ACCOUNT_VALUES, "change_id")
+    roster = run.journal("roster", f"{ACCOUNT}, {_LAST_CHANGE}", winning_changes)
+    roster.start_with(lambda: run.inputs.accounts(*ACCOUNT_VALUES))
+    _consume_changes(run, roster.add)
+    return roster.read().where(_REMAINS).select(*KEY, *ACCOUNT_VALUES, "change_id")
 
 
 def stream_topline_relabel(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Apply the change feed to the stored sponsor links, relabelling each campaign it touches.
+    """Apply the change feed to the stored sponsor links, and keep their labels right.
 
-    Links and labels are one table, so they never disagree between micro-batches.
+    A campaign is climbed again only if one of its links changes, and only rows that differ are
+    stored. Links and labels are one table, so they never disagree between micro-batches.
     """
     run = StreamRun(spark, data_dir, "topline_relabel", output_dir, feed)
-    labels = run.table("labels", f"{LINK}, {LABELS}, {VERSION_SCHEMA}")
-    labels.create_once(lambda: versioned(assign_toplines(run.inputs.roster("sponsor_id"))))
-    _consume_changes(run, labels, _merge_and_relabel)
-    return remaining(labels.read()).select(*KEY, "sponsor_id", "topline_id", "generation")
+    labels = run.journal("labels", f"{LINK}, {LABELS}, {_LAST_CHANGE}, batch bigint", latest(*KEY))
+    labels.start_with(lambda: assign_toplines(run.inputs.roster("sponsor_id")))
+
+    def relabel(changes: DataFrame, batch: int) -> None:
+        accepted, relinked = pin_and_measure(
+            _accepted(changes, labels.read(campaign_codes(changes), before=batch)),
+            F.collect_set(F.when(F.col("relinks"), F.col("campaign"))),
+        )
+        delta = accepted.to(labels.schema)
+        if relinked:
+            stored = labels.read(relinked, before=batch)
+            merged = upsert(stored, delta.where(in_campaigns(relinked)), KEY)
+            delta = upsert(delta, _mislabelled(merged.where(_REMAINS)), KEY)
+        labels.add(delta, batch)
+
+    _consume_changes(run, relabel)
+    return labels.read().where(_REMAINS).select(*KEY, "sponsor_id", "topline_id", "generation")
+
+
+def _accepted(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes newer than their stored row, with its labels, and if each ``relinks``."""
+    is_newer = F.struct("changed_at", "change_id") > F.struct("old.changed_at", "old.change_id")
+    same_link = F.col("sponsor_id").eqNullSafe(F.col("old.sponsor_id")) & F.expr(_REMAINS)
+    old = F.struct("*", F.expr(_REMAINS).alias("remains")).alias("old")
+    return (
+        winning_changes(changes)
+        .join(stored.select(*KEY, old), KEY, "left")
+        .where(F.col("old.change_id").isNull() | is_newer)
+        .withColumn("relinks", ~(same_link & F.col("old.remains")).eqNullSafe(True))
+        .select(*changes.columns, "old.topline_id", "old.generation", "relinks")
+    )
 
 
-def _merge_and_relabel(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    merged = pin(merge_changes(stored.drop("topline_id", "generation"), changes))
-    labelled = assign_toplines(remaining(merged))
-    return labelled.unionByName(removal_markers(merged), allowMissingColumns=True)
+def _mislabelled(accounts: DataFrame) -> DataFrame:
+    """The accounts whose labels no longer fit their links, with the right ones."""
+    labels = F.struct("topline_id", "generation")
+    labelled = assign_toplines(accounts.withColumn("old", labels), validate=False)
+    return labelled.where(labels != F.col("old")).drop("old")
 
 
-def _consume_changes(
-    run: StreamRun, table: PartitionedTable, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Merge each micro-batch into the campaigns it names; keyless changes are quarantined."""
-    quarantine = Table(run.spark, run.path("change_quarantine"), INPUT_SCHEMAS["account_changes"])
+def _consume_changes(run: StreamRun, apply_changes: Callable[[DataFrame, int], None]) -> None:
+    """Pass on each micro-batch's changes that have a key; the others are quarantined, each once."""
 
-    def apply_changes(changes: DataFrame, batch: int) -> None:
+    def split(changes: DataFrame, batch: int) -> None:
         run_together(
             run.spark,
-            lambda: quarantine.append_missing(changes.where(~has_key()).distinct(), ["change_id"]),
-            lambda: table.rewrite(
-                lambda stored: merge(stored, changes), campaign_codes(changes), f"batch-{batch}"
-            ),
+            lambda: run.log("change_quarantine", changes.where(~has_key()), batch),
+            lambda: apply_changes(changes.where(has_key()), batch),
         )
 
-    run.consume(run.open("account_changes"), apply_changes)
+    feed = run.open("account_changes")
+    keyless = feed.where(~has_key()).dropDuplicates(["change_id"])
+    run.consume(feed.where(has_key()).unionByName(keyless), split)

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchwise.inputs import Inputs
-from branchwise.scratch import new_folder
+from branchwise.scratch import Workspace, new_folder
 from branchwise.sources import files
 from branchwise.sources.progress import Progress
 from branchwise.sources.schemas import INPUT_SCHEMAS
 from branchwise.sources.tables import PartitionedTable
+from branchwise.streaming.journal import Journal, Resolve
+
+# Unless the session says otherwise, state lives on disk and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -53,9 +62,19 @@ class StreamRun:
 
     def consume(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch and its number to ``apply_batch``, which must be repeatable."""
+
+        def compute_once(rows: DataFrame, batch: int) -> None:
+            # Reading the rows back also leaves the stream's session, which does not adapt plans.
+            with Workspace(self.spark) as work:
+                apply_batch(work.spool(rows), batch)
+
+        for name, value in STATE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, None) or value)
         poll = self._feed.poll_seconds
         trigger = {"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(compute_once).trigger(
+            **trigger
+        )
         writer.option("checkpointLocation", self.path("progress")).start().awaitTermination()
 
     def path(self, name: str) -> str:
@@ -66,6 +85,12 @@ class StreamRun:
         """One of the job's stored tables."""
         return PartitionedTable(self.spark, self.path(name), schema, by)
 
+    def journal(
+        self, name: str, schema: str, resolve: Resolve, by: str | None = "campaign"
+    ) -> Journal:
+        """A table that the job's micro-batches keep up to date."""
+        return Journal(self.spark, self.path(name), schema, resolve, by)
+
     def log(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add a micro-batch's rows to a growing list. A repeated batch replaces its own entries."""
         entries = rows.withColumn("batch", F.lit(batch).cast("bigint"))

@@ -15,7 +15,8 @@ from branchwise.operators.sales import SALES_KEY, key_holders
 from branchwise.operators.toplines import assign_toplines
 from branchwise.rules import REPORT_LEVELS
 from branchwise.session import run_together
-from branchwise.streaming.ledger import accumulate, consume_new_orders
+from branchwise.streaming.journal import totalled
+from branchwise.streaming.ledger import new_orders
 from branchwise.streaming.run import Feed, StreamRun
 
 LATE_AFTER = timedelta(hours=24)
@@ -43,7 +44,7 @@ def stream_campaign_volume(
     """
     run = StreamRun(spark, data_dir, "campaign_volume", output_dir, feed)
     calendar = run.inputs.calendar
-    totals = run.table("totals", _VOLUME_SCHEMA)
+    totals = run.journal("totals", _VOLUME_SCHEMA, totalled(SALES_KEY, ["last_ordered_at"]))
     reason = F.when(F.col("account_key").isNull(), "null_account_key").when(
         F.col("campaign_id").isNull(), "unknown_campaign"
     )
@@ -61,10 +62,10 @@ def stream_campaign_volume(
         run_together(
             spark,
             lambda: run.log("ignored_orders", vetted.where(F.col("reason").isNotNull()), batch),
-            lambda: accumulate(totals, increments, SALES_KEY, batch, greatest=["last_ordered_at"]),
+            lambda: totals.add(increments, batch),
         )
 
-    consume_new_orders(run, add_orders)
+    run.consume(new_orders(run), add_orders)
     return totals.read()
 
 
@@ -76,7 +77,8 @@ def stream_topline_daily(
     Orders that match no account, or one without a topline, are totalled under a null topline.
     """
     run = StreamRun(spark, data_dir, "topline_daily", output_dir, feed)
-    totals = run.table("totals", _DAILY_SCHEMA, by="slot")
+    day = ["slot", "order_date", "topline_id"]
+    totals = run.journal("totals", _DAILY_SCHEMA, totalled(day), by="slot")
     toplines = run.table("key_toplines", "campaign bigint, account_key bigint, topline_id bigint")
     labelled = assign_toplines(run.inputs.roster("sponsor_id", "account_key"))
     toplines.replace(key_holders(labelled, "topline_id").drop("id"))
@@ -92,9 +94,9 @@ def stream_topline_daily(
                 "qv": or_zero("qv"),
             }
         )
-        accumulate(totals, increments, ["slot", "order_date", "topline_id"], batch)
+        totals.add(increments, batch)
 
-    consume_new_orders(run, add_orders)
+    run.consume(new_orders(run), add_orders)
     return totals.read().drop("slot")
 
 
@@ -111,7 +113,7 @@ def stream_upline_credit(
     Orders whose key no account holds in their campaign go to ``unmatched_orders``.
     """
     run = StreamRun(spark, data_dir, "upline_credit", output_dir, feed)
-    totals = run.table("totals", _CREDIT_SCHEMA)
+    totals = run.journal("totals", _CREDIT_SCHEMA, totalled(KEY))
     uplines = run.table("key_uplines", "campaign bigint, account_key bigint, chain array<bigint>")
     accounts = run.inputs.accounts("sponsor_id", "account_key")
     chains = sponsor_chains(sponsors_of(run.inputs.roster("sponsor_id")), max_level)
@@ -137,8 +139,8 @@ def stream_upline_credit(
         run_together(
             spark,
             lambda: run.log("unmatched_orders", lookup(orders, known, SALES_KEY, "anti"), batch),
-            lambda: accumulate(totals, increments, KEY, batch),
+            lambda: totals.add(increments, batch),
         )
 
-    consume_new_orders(run, credit_orders)
+    run.consume(new_orders(run), credit_orders)
     return totals.read()

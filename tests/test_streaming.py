@@ -2,16 +2,31 @@
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from branchwise.jobs import JOBS
+from branchwise.sources.schemas import INPUT_SCHEMAS
+from branchwise.sources.tables import Table
 from branchwise.statements import statement, with_views
+from branchwise.streaming import journal
 from branchwise.streaming.run import Feed, StreamRun
-from tests.support import assert_matches_sql, by_id, changed_folders, data_files, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    by_id,
+    changed_folders,
+    check_each,
+    data_files,
+    frame,
+    write_tables,
+)
 from tests.tangle import EPOCH
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -101,7 +116,86 @@ def test_a_change_relabels_its_own_campaign_and_no_other(spark, tmp_path):
     deliver(data_dir, tmp_path / "landing", [0])
     labels = JOBS["stream_topline_relabel"](spark, data_dir, **options)
     assert by_id(labels.where("campaign = 2"), "topline_id") == {600: 600, 601: 601, 602: 601}
-    assert changed_folders(before, data_files(labels_dir)) == {"campaign=2"}
+    assert changed_folders(before, data_files(labels_dir)) == {"delta-1-0/campaign=2"}
+
+
+def test_a_small_batch_writes_little_and_reads_no_old_history(spark, tmp_path, monkeypatch):
+    """A thousand accounts have ordered in each of eight months; then a hundred rows arrive."""
+    ids, months = range(1000, 2000), [EPOCH + timedelta(days=30 * month) for month in range(8)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        campaigns=[(code, code) for code in range(8)],
+        accounts=[(n, code, n, 1000 if n > 1000 else None, n) for code in range(8) for n in ids],
+    )
+
+    def land(name, orders, changes):
+        for table, rows in {"account_orders": orders, "account_changes": changes}.items():
+            (tmp_path / "landing" / table).mkdir(parents=True, exist_ok=True)
+            file = tmp_path / "landing" / table / f"{name}.parquet"
+            pq.write_table(arrow_table(INPUT_SCHEMAS[table], rows), file)
+        options = {"output_dir": f"{tmp_path}/out", "feed": Feed(f"{tmp_path}/landing")}
+        check_each(lambda job: JOBS[job](spark, data_dir, **options), *STREAMS)
+        return data_files(tmp_path / "out")
+
+    def events(first_id, code, moment, accounts, sponsor):
+        orders = [(first_id + n, n, code, "web", None, moment, moment) for n in accounts]
+        blank = [None] * 4
+        return orders, [(first_id + n, "I", code, n, sponsor, n, *blank, moment) for n in accounts]
+
+    history = [
+        events(code * 10_000, code, moment, ids[1:], 1000) for code, moment in enumerate(months)
+    ]
+    before = land("history", *(sum(rows, []) for rows in zip(*history)))
+
+    read_in_batches, load, consume = [], Table._load, StreamRun.consume
+    consuming = set()
+
+    def watched_consume(run, *arguments):
+        consuming.add(run.path(""))
+        consume(run, *arguments)
+        consuming.remove(run.path(""))
+
+    def watched_load(table, folders):
+        if table.path.startswith(tuple(consuming)):
+            read_in_batches.extend(folder.rpartition("/")[2] for folder in folders)
+        return load(table, folders)
+
+    monkeypatch.setattr(StreamRun, "consume", watched_consume)
+    monkeypatch.setattr(Table, "_load", watched_load)
+    after = land("news", *events(90_000, 7, months[7] + timedelta(hours=1), ids[-100:], 1001))
+
+    written = Counter()
+    for name, _ in after.items() - before.items():
+        # The tables of sales keys are built from the roster when a job starts, not by a batch.
+        if name.endswith(".parquet") and "/key_" not in name:
+            written[name.partition("/")[0]] += pq.read_metadata(tmp_path / "out" / name).num_rows
+    # Each order is stored, and renews its key's new sign-up and the two before.
+    assert written.pop("signup_orders") == 400 and written.pop("topline_daily") == 1
+    assert sorted(written.values()) == [100] * 5 + [101]
+    slots = {name for name in read_in_batches if name.startswith("slot=")}
+    assert len(slots) <= 3 and set(read_in_batches) - slots == {"campaign=7"}
+
+
+def test_a_journal_compacts_and_takes_each_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "FANOUT", 2)
+    schema = "campaign bigint, amount bigint"
+    totals = journal.Journal(
+        spark, str(tmp_path), schema, journal.totalled(["campaign"]), "campaign"
+    )
+    expected = Counter()
+    for batch in range(7):
+        earlier = dict(expected)
+        expected[batch % 3] += 10**batch
+        delta = frame(spark, schema, [(batch % 3, 10**batch)])
+        with monkeypatch.context() as patch:
+            patch.setattr(journal.files, "write_text", lambda *_: None)
+            totals.add(delta, batch)
+        assert dict(bag(totals.read()).keys()) == earlier
+        for _ in range(2):
+            totals.add(delta, batch)
+        assert dict(bag(totals.read(before=batch)).keys()) == earlier
+    assert dict(bag(totals.read()).keys()) == expected
+    assert len(list(tmp_path.glob("delta-*"))) == 3
 
 
 def test_a_replay_comes_in_several_batches_and_is_not_consumed_twice(spark, small_dir, tmp_path):
