@@ -16,27 +16,32 @@ from branchwise.plans.models.quality import mean_absolute_error, store_quality
 from branchwise.scratch import new_folder, pin, spool
 from branchwise.sources.tables import Table
 
-_LOOKBACK = 12
 _STATUSES = ("Z1", "Z2", "Z3", "Z4")
 # A situation, most telling part first. It has at most 6 * 2 * 5 * 2 values.
 _SITUATION = ("selling_fifths", "sold_now", "standing", "has_recruits")
-# A situation seen less often than this falls back on the one without its last part.
-_MIN_EXAMPLES = 30
-_MAX_RATIO = 5.0
 
 
 def volume_forecast(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, campaign: int = 201907
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    campaign: int = 201907,
+    recent_periods: int = 12,
+    min_examples: int = 30,
 ) -> DataFrame:
     """Forecast the next volume of every account of ``campaign``, from that and earlier campaigns.
 
     The model is stored in ``volume_model`` and applied from there. Later rows only fill
     ``actual_qv``, against which ``volume_quality`` compares it with repeating the last volume.
+
+    All history is learnt from. An account's usual volume and selling rate look ``recent_periods``
+    back, and a situation with fewer than ``min_examples`` falls back on a coarser one.
     """
     output_dir = output_dir or new_folder(spark, "forecast")
     inputs = Inputs(spark, data_dir)
-    examples = spool(_examples(inputs, campaign))
-    learned = _median_ratios(examples.where(F.col("next_campaign") <= campaign))
+    examples = spool(_examples(inputs, campaign, recent_periods))
+    learned = _median_ratios(examples.where(F.col("next_campaign") <= campaign), min_examples)
     model = Table(spark, f"{output_dir}/volume_model", learned.schema)
     model.replace(learned)
 
@@ -58,7 +63,7 @@ def volume_forecast(
     return scored
 
 
-def _examples(inputs: Inputs, last_campaign: int) -> DataFrame:
+def _examples(inputs: Inputs, last_campaign: int, recent_periods: int) -> DataFrame:
     """One row per account and campaign. Features look back; only ``next_qv`` looks ahead."""
     standing = or_zero(F.array_position(F.lit(list(_STATUSES)), F.col("status"))).alias("standing")
     so_far = F.col("campaign") <= last_campaign
@@ -66,7 +71,7 @@ def _examples(inputs: Inputs, last_campaign: int) -> DataFrame:
     sponsors = accounts.select("campaign", F.col("sponsor_id").alias("id"), F.lit(1).alias("leads"))
 
     history = Window.partitionBy("id").orderBy("campaign_id")
-    recent = history.rangeBetween(-_LOOKBACK, 0)
+    recent = history.rangeBetween(-recent_periods, 0)
     volume = F.col("last_qv").cast("double")
     sold = (volume > 0).cast("int")
     situation = {
@@ -86,16 +91,16 @@ def _examples(inputs: Inputs, last_campaign: int) -> DataFrame:
     )
 
 
-def _median_ratios(training: DataFrame) -> DataFrame:
+def _median_ratios(training: DataFrame, min_examples: int) -> DataFrame:
     """The median ratio of every frequent situation, and of each of its coarser forms.
 
-    Ratios are clamped and kept to two decimals, so the exact median counts at most 1,001 values.
+    Ratios are kept to three digits, so the exact median counts a bounded number of values.
     """
     ratio = F.col("next_qv") / F.col("usual_qv")
-    clamped = F.round(F.greatest(F.least(ratio, F.lit(_MAX_RATIO)), F.lit(-_MAX_RATIO)), 2)
+    unit = 10 ** (F.floor(F.log10(F.greatest(F.abs(ratio), F.lit(1)))) - 2)
     return (
         training.where(F.col("usual_qv").isNotNull())
-        .groupBy(*_SITUATION, clamped.alias("seen_ratio"))
+        .groupBy(*_SITUATION, (F.round(ratio / unit) * unit).alias("seen_ratio"))
         .agg(F.count("*").alias("times"))
         .rollup(*_SITUATION)
         .agg(
@@ -103,7 +108,7 @@ def _median_ratios(training: DataFrame) -> DataFrame:
             F.sum("times").alias("examples"),
             (len(_SITUATION) - F.bit_count(F.grouping_id())).alias("parts"),
         )
-        .where(F.col("examples") >= _MIN_EXAMPLES)
+        .where(F.col("examples") >= min_examples)
     )
 
 

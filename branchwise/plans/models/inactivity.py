@@ -1,5 +1,7 @@
 """Predict which ordering accounts will miss the next campaign, so the desk calls them first."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +15,7 @@ from branchwise.operators.sales import SALES_KEY
 from branchwise.plans.models.quality import area_under_roc, store_quality
 from branchwise.scratch import new_folder, pin, spool
 
-# How many earlier periods the activity rate looks at, and the statuses that get a feature.
-_LOOKBACK = 12
+# The statuses that get a feature.
 _STATUSES = ("Z1", "Z2", "Z3", "Z4")
 _FEATURES = (
     "active_one_before",
@@ -29,18 +30,26 @@ _RISK_WITHOUT_HISTORY = 0.5
 
 
 def inactivity_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, campaign: int = 201908
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    campaign: int = 201908,
+    recent_periods: int = 12,
 ) -> DataFrame:
     """Give each key active in ``campaign`` its risk of not ordering in the next one.
 
     A logistic regression learns from the campaigns up to this one, is stored in
     ``inactivity_model``, and scores from there. Later orders only fill ``went_inactive``, against
     which ``inactivity_quality`` compares the model with counting the last two missed campaigns.
+
+    All history is learnt from; a key's activity rate and tenure look ``recent_periods`` back. With
+    no earlier campaign to learn from, the job warns, stores no model, and gives every key 0.5.
     """
     output_dir = output_dir or new_folder(spark, "inactivity")
     inputs = Inputs(spark, data_dir)
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        spool(_examples(inputs, campaign))
+        spool(_examples(inputs, campaign, recent_periods))
     )
     training = examples.where(F.col("next_campaign") <= campaign)
     current = examples.where(F.col("campaign") == campaign)
@@ -69,7 +78,7 @@ def inactivity_model(
     return scored.drop("missed")
 
 
-def _examples(inputs: Inputs, last_campaign: int) -> DataFrame:
+def _examples(inputs: Inputs, last_campaign: int, recent_periods: int) -> DataFrame:
     """One row per key and active campaign. Features look back; only ``label`` looks ahead."""
     so_far = F.col("campaign") <= last_campaign
     activity = order_activity(inputs.table("account_orders").where(so_far), inputs.calendar)
@@ -79,12 +88,12 @@ def _examples(inputs: Inputs, last_campaign: int) -> DataFrame:
     def active_periods(first: int, last: int) -> Column:
         return F.count("*").over(history.rangeBetween(first, last))
 
-    tenure = F.least(ordinal - F.min(ordinal).over(history), F.lit(_LOOKBACK))
+    tenure = F.least(ordinal - F.min(ordinal).over(history), F.lit(recent_periods))
     behaviour = activity.withColumns(
         {
             "active_one_before": active_periods(-1, -1),
             "active_two_before": active_periods(-2, -2),
-            "activity_rate": (active_periods(-_LOOKBACK, -1) + 1) / (tenure + 2),
+            "activity_rate": (active_periods(-recent_periods, -1) + 1) / (tenure + 2),
             "log_tenure": F.log1p(tenure),
             "is_new": tenure == 0,
             "ordered_repeatedly": F.col("order_count") > 1,
@@ -107,6 +116,7 @@ def _examples(inputs: Inputs, last_campaign: int) -> DataFrame:
 
 def _with_risk(current: DataFrame, training: DataFrame, model_path: str) -> DataFrame:
     if training.isEmpty():
+        logging.getLogger(__name__).warning("no earlier campaign to learn from; no model is stored")
         return current.withColumn("risk", F.lit(_RISK_WITHOUT_HISTORY))
     regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
     regression.fit(training).write().overwrite().save(model_path)

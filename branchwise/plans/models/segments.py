@@ -13,8 +13,6 @@ from branchwise.scratch import new_folder, pin, pin_and_measure
 from branchwise.sources.tables import Table
 
 _MEASURES = ("recruits", "own_qv", "recruit_qv")
-_SPONSORS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 8
 
 
 def sponsor_segments(
@@ -25,17 +23,18 @@ def sponsor_segments(
     campaign: int = CLOSING_CAMPAIGN,
     segments: int = 5,
     seed: int = 0,
+    partitions: int = 8,
 ) -> DataFrame:
     """Cluster the sponsors with k-means on the standardised logarithms of three measures.
 
     ``segment_model`` stores, per segment and measure, the centre and the scaling. The same seed
-    gives the same segments, whatever the order of the input rows.
+    and ``partitions`` give the same segments, whatever the order of the input rows. Allow one
+    partition for about every 500,000 sponsors.
     """
     output_dir = output_dir or new_folder(spark, "segments")
     accounts = Inputs(spark, data_dir).accounts("sponsor_id", "qv", where=in_campaigns(campaign))
-    sponsors, (count, *scales) = pin_and_measure(
-        _sponsor_measures(accounts), F.struct(F.count("*"), *map(_scale, _MEASURES))
-    )
+    measured = _sponsor_measures(accounts)
+    sponsors, scales = pin_and_measure(measured, F.struct(*map(_scale, _MEASURES)))
     scaling = dict(zip(_MEASURES, scales))
     scaled = {
         name: (_logarithm(name) - mean) / deviation if deviation else F.lit(0.0)
@@ -43,7 +42,7 @@ def sponsor_segments(
     }
     # K-means draws its first centres partition by partition, so the layout must follow the ids.
     points = pin(
-        sponsors.repartition(max(count // _SPONSORS_PER_PARTITION, _MIN_PARTITIONS), "id")
+        sponsors.repartition(partitions, "id")
         .sortWithinPartitions("id")
         .withColumn("point", F.array(*scaled.values()))
     )
