@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.functions.accounts import KEY
 from branchwise.operators.joins import lookup, without_keys_of
 
 
@@ -27,19 +28,26 @@ def set_from(
 ) -> DataFrame:
     """Copy ``columns``, nulls included, from the source row with the same key, if there is one.
 
-    ``also`` holds further assignments to the matched rows. The number of rows never changes: a
-    key that the source holds twice fails the job.
+    ``also`` holds further assignments to the matched rows, which may use :func:`incoming`. The
+    number of rows never changes: a key that the source holds twice fails the job.
     """
     values = source.groupBy(*key).agg(
         F.count("*").alias("_matches"), *(F.first(name).alias(f"_new_{name}") for name in columns)
     )
     ambiguous = F.raise_error(F.concat_ws(" ", F.lit("the source repeats the key"), *key))
     matched = F.when(F.col("_matches") > 1, ambiguous).otherwise(F.col("_matches") == 1)
-    copies = {name: F.col(f"_new_{name}") for name in columns}
-    joined = lookup(rows, values, list(key))
+    copies = {name: incoming(name) for name in columns}
+    # An account's key is never hot, so that join can reuse the shuffle that grouped the source.
+    by_account = set(KEY) <= set(key)
+    joined = rows.join(values, list(key), "left") if by_account else lookup(rows, values, key)
     return set_where(joined, matched, {**copies, **(also or {})}).select(*rows.columns)
 
 
+def incoming(column: str) -> Column:
+    """The source's value for one of the columns that :func:`set_from` copies."""
+    return F.col(f"_new_{column}")
+
+
 def upsert(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """All of ``newer``, and the rows whose key it does not hold."""
     return without_keys_of(rows, newer, key).unionByName(newer)

@@ -14,6 +14,7 @@ from branchwise.functions.campaigns import in_range
 from branchwise.inputs import Inputs
 from branchwise.operators.changes import VERSION_SCHEMA, merge_changes, remaining, versioned
 from branchwise.operators.roster import campaign_codes
+from branchwise.operators.updates import incoming
 from branchwise.rules import NO_SPONSOR_ID, REPORT_RANGE
 from branchwise.scratch import new_folder
 from branchwise.session import run_together
@@ -58,6 +59,7 @@ def update_from(
     """Copy the official register's sponsors into the matching rows of the stored working roster.
 
     ``former_sponsor_id`` keeps the value from before, and ``matched`` tells which rows were found.
+    A later run moves a matched row's sponsor there only if it changes it again.
     """
     output_dir = output_dir or new_folder(spark, "official-sponsors")
     inputs = Inputs(spark, data_dir)
@@ -67,7 +69,11 @@ def update_from(
     roster = PartitionedTable(spark, f"{output_dir}/aligned_roster", unmatched.schema)
     roster.create_once(lambda: unmatched)
 
-    edits.update_from(roster, official, key, columns, also={**former, "matched": F.lit(True)})
+    new_sponsor = incoming("sponsor_id") if "sponsor_id" in columns else F.col("sponsor_id")
+    is_repeat = F.col("matched") & new_sponsor.eqNullSafe(F.col("sponsor_id"))
+    trail = F.when(is_repeat, F.col("former_sponsor_id")).otherwise(F.col("sponsor_id"))
+    also = {"former_sponsor_id": trail, "matched": F.lit(True)}
+    edits.update_from(roster, official, key, columns, also)
     return roster.read().select(
         *KEY, "sponsor_id", "former_sponsor_id", "matched", "account_key", "qv"
     )

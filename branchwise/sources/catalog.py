@@ -8,7 +8,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchwise.scratch import new_folder
+from branchwise.scratch import new_folder, spool
 
 WORK_DATABASE = "branchwise_work"
 
@@ -50,7 +50,12 @@ def truncate_if_exists(spark: SparkSession, name: str) -> bool:
 
 
 def reload_table(rows: DataFrame, name: str) -> DataFrame:
-    """Make the rows the whole content of a table, creating it if need be, and read it back."""
+    """Make the rows the whole content of a table, creating it if need be, and read it back.
+
+    The old rows go only after all new ones are computed.
+    """
+    if table_exists(rows.sparkSession, name):
+        rows = spool(rows)
     rows.write.format("parquet").mode("overwrite").saveAsTable(_quoted(name))
     return rows.sparkSession.table(_quoted(name))
 

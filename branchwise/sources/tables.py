@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from branchwise.errors import SchemaError
 from branchwise.operators.joins import without_keys_of
 from branchwise.operators.ordered import sorted_by
+from branchwise.scratch import spool
 from branchwise.session import run_together
 from branchwise.sources import files
 from branchwise.sources.schemas import check_schema
@@ -38,8 +39,8 @@ class Table:
         return self._load([self.path] if files.exists(self.spark, self.path) else [])
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table and refill it."""
-        self._writer(rows).mode("overwrite").save(self.path)
+        """Empty the table and refill it. Old rows go only after all new ones are computed."""
+        self._overwrite(spool(rows) if files.exists(self.spark, self.path) else rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. Values land by column name; columns not offered are null."""
@@ -49,6 +50,9 @@ class Table:
         """Add the rows whose key is not stored yet, so that offering them again adds nothing."""
         self.append(without_keys_of(rows, self.read(), key))
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").save(self.path)
+
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -127,7 +131,7 @@ class PartitionedTable(Table):
     def replace_held(self, rows: DataFrame) -> None:
         """Replace exactly those partitions for which there are rows."""
         self.recover()
-        super().replace(rows)
+        self._overwrite(rows)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -152,7 +156,7 @@ class PartitionedTable(Table):
         self.recover()
         if not partitions or token == files.read_text(self.spark, self._published_note):
             return
-        self._staged.replace(change(self.read(partitions)))
+        self._staged._overwrite(change(self.read(partitions)))
         note = {"token": token or uuid.uuid4().hex, "partitions": list(partitions)}
         files.write_text(self.spark, self._staged_note, json.dumps(note))
         self.recover()
@@ -166,10 +170,11 @@ class PartitionedTable(Table):
         if files.read_text(self.spark, self._published_note) != note["token"]:
             self._exchange(self._staged.read(), note["partitions"])
             files.write_text(self.spark, self._published_note, note["token"])
+            self._staged._overwrite(self._load([]))
 
     def _exchange(self, rows: DataFrame, partitions: Partitions | None) -> None:
         before = {path: files.any_entry(self.spark, path) for path in self._folders(partitions)}
-        super().replace(rows if partitions is None else rows.where(self._falls_in(partitions)))
+        self._overwrite(rows if partitions is None else rows.where(self._falls_in(partitions)))
         # Dynamic overwrite passes over a partition that gets no rows, leaving its old files.
         for folder, old_file in before.items():
             if old_file and files.exists(self.spark, old_file):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from branchwise.errors import SchemaError
 from branchwise.sources import edits
+from branchwise.sources.catalog import reload_table, work_table
 from branchwise.sources.schemas import read_checked
-from branchwise.sources.tables import PartitionedTable, SortedTextTable
+from branchwise.sources.tables import PartitionedTable, SortedTextTable, Table
 from tests.support import bag, by_id, changed_folders, data_files, frame, settings
 from tests.tangle import NAMES
 
@@ -54,6 +55,21 @@ def test_a_failing_write_keeps_the_stored_rows(table):
     assert bag(table.read()) == dict.fromkeys(ROWS, 1)
 
 
+def test_a_failing_reload_keeps_an_undivided_or_catalog_table(spark, tmp_path):
+    rows, name = frame(spark, SCHEMA, ROWS), work_table(spark, "reloaded", str(tmp_path))
+    folder = Table(spark, f"{tmp_path}/table", SCHEMA)
+    for reload in (folder.replace, lambda new: reload_table(new, name)):
+        reload(rows)
+        with pytest.raises(PySparkException, match="stop"):
+            reload(spark.range(4).selectExpr("if(id = 3, raise_error('stop'), id) AS id"))
+    assert bag(folder.read()) == bag(spark.table(name)) == dict.fromkeys(ROWS, 1)
+
+
+def test_a_published_rewrite_leaves_no_staged_rows(spark, table):
+    table.rewrite(add_one, [1, 2])
+    assert spark.read.parquet(f"{table.path}/_rewrite/rows").isEmpty()
+
+
 def test_values_are_appended_by_name(spark, table):
     before = data_files(table.path)
     table.append(frame(spark, "id bigint, campaign bigint", [(9, 1)]))
