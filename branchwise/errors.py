@@ -14,7 +14,7 @@ class CalendarError(BranchwiseError):
 
 
 class RosterError(BranchwiseError):
-    """A strict audit found a null or repeated ``(campaign, id)``."""
+    """A roster has a null or repeated ``(campaign, id)`` where none is allowed."""
 
 
 class SponsorCycleError(BranchwiseError):

@@ -55,6 +55,21 @@ def inactives(activity: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def newcomers_in(orders: DataFrame, calendar: Calendar, campaign: int) -> DataFrame:
+    """One campaign's :func:`newcomers`. Of earlier orders, only key and campaign are read."""
+    earlier = calendar.known(orders.where(F.col("campaign") < campaign)).select("account_key")
+    activity = order_activity(orders.where(F.col("campaign") == campaign), calendar)
+    return newcomers(activity.join(earlier.distinct(), "account_key", "left_anti"))
+
+
+def inactives_in(orders: DataFrame, calendar: Calendar, campaign: int) -> DataFrame:
+    """One campaign's :func:`inactives`, from its own orders and those of the campaign before."""
+    ordinal = calendar.ordinal_of(campaign)
+    previous = None if ordinal is None else calendar.code_of(ordinal, -1)
+    both = orders.where(F.col("campaign").isin([] if previous is None else [previous, campaign]))
+    return inactives(order_activity(both, calendar), calendar).where(F.col("campaign") == campaign)
+
+
 def standings(activity: DataFrame) -> DataFrame:
     """Each key's ``standing`` per ``campaign_id``: ``new``, ``active`` or just ``inactive``."""
     first = F.col("campaign") == F.min("campaign").over(Window.partitionBy("account_key"))

@@ -33,7 +33,7 @@ def sponsor_chains(
             "chain": chain if max_length is None else F.slice(chain, 1, max_length),
             "stop_id": F.when(F.col("cyclic"), first_repeat).otherwise(F.col("next_id")),
         }
-    ).drop("walk", "next_id")
+    ).drop("walk", "next_id", "cycle_id")
 
 
 def attach_chain(accounts: DataFrame, chains: DataFrame) -> DataFrame:
@@ -56,11 +56,6 @@ def with_chain(roster: DataFrame) -> DataFrame:
     return attach_chain(current_rows(roster), sponsor_chains(sponsors_of(roster)))
 
 
-def on_cycle() -> Column:
-    """The account is itself part of the cycle that its chain runs into."""
-    return F.col("cyclic") & (F.col("stop_id") == F.col("id"))
-
-
 def path_from(distance: Column) -> Column:
     """The ids from ``distance`` steps above an account down to it, given its sponsor's chain."""
     above = F.slice(F.coalesce("chain", F.array()), 1, distance)

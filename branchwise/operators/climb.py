@@ -12,7 +12,7 @@ uses pointer jumping with contraction (Miller and Reif, 1985) instead:
   walks left behind are finished at the end, with one join per pass.
 
 There is no depth limit, and sponsor cycles need no list of visited accounts: two consecutive
-stretches that share their smallest id have met the same account twice.
+stretches that share their smallest id have gone once around the cycle whose smallest id it is.
 """
 
 from collections.abc import Callable, Mapping
@@ -30,14 +30,17 @@ from branchwise.scratch import pin, pin_and_measure, spool
 JOINS_PER_PASS = 4
 # A checkpoint keeps the planner's size estimate, which every join multiplies. After this many
 # passes the walks are spooled to reset it, before the number itself grows too long to compute.
-_PASSES_PER_ESTIMATE = 4
+PASSES_PER_ESTIMATE = 4
 
 # The columns of a walk: their value for one account, and after a left join to the stretch above.
 _WALK = {
     "next_id": ("sponsor_id", "if(upper_id IS NULL, next_id, upper_next_id)"),
     "steps": ("1", "steps + coalesce(upper_steps, 0)"),
     "lowest_id": ("id", "least(lowest_id, upper_lowest_id)"),
-    "cyclic": ("false", "coalesce(upper_cyclic OR upper_lowest_id = lowest_id, cyclic)"),
+    "cycle_id": (
+        "bigint(null)",
+        "coalesce(upper_cycle_id, if(upper_lowest_id = lowest_id, lowest_id, cycle_id))",
+    ),
     "open": ("isnotnull(sponsor_id)", "(upper_open AND upper_lowest_id <> lowest_id) IS TRUE"),
 }
 
@@ -57,6 +60,11 @@ class Fold:
     trim: Callable[[Column], Column] | None = None
 
 
+def sum_fold(value: Column) -> Fold:
+    """Add up a value along the line. The sum is too high if the line runs into a cycle."""
+    return Fold(value.cast("long"), lambda lower, upper, _: lower + upper)
+
+
 def sponsors_of(roster: DataFrame, *columns: str) -> DataFrame:
     """Key, ``sponsor_id`` and ``columns`` of all who have recruits, and of a few who had some."""
     return pin(current_sponsors(narrowed(roster, *dict.fromkeys(["sponsor_id", *columns]))))
@@ -67,8 +75,9 @@ def climb(
 ) -> DataFrame:
     """Add to the result of :func:`sponsors_of` one column per fold, gathered over each row's line.
 
-    The line starts at the row itself. ``cyclic`` tells whether it runs into a cycle; if not,
-    ``next_id`` is the absent sponsor at which it breaks off, or null at the top.
+    The line starts at the row itself. ``cyclic`` tells whether it runs into a cycle, and
+    ``cycle_id`` is the smallest id on that. If not, ``next_id`` is the absent sponsor at which it
+    breaks off, or null at the top.
 
     A caller that needs only the first ``max_length`` accounts of each line can say so. Short
     walks then take plain joins and no pass; long ones may still cover more than was asked for.
@@ -85,11 +94,12 @@ def climb(
             awaited = _awaited(walks.select(*KEY, *_WALK, *folds))
             longer = extend(awaited, awaited, JOINS_PER_PASS)
             walks, open_count = pin_and_measure(longer, F.count_if("open"))
-            if len(left_behind) % _PASSES_PER_ESTIMATE == 0:
+            if len(left_behind) % PASSES_PER_ESTIMATE == 0:
                 walks = spool(walks)
         finished = walks
         for shorter in reversed(left_behind):
             finished = extend(shorter, finished, 1)
+    finished = finished.withColumn("cyclic", F.col("cycle_id").isNotNull())
     trimmed = {
         name: F.when(may_repeat(max_length), fold.trim(F.col(name))).otherwise(F.col(name))
         for name, fold in folds.items()

@@ -16,8 +16,9 @@ from branchwise.operators.climb import climb, sponsors_of
 from branchwise.operators.joins import from_sponsor, lookup, with_keys_of
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
 from branchwise.operators.ordered import with_rank
-from branchwise.operators.roster import campaign_codes, current_rows
+from branchwise.operators.roster import campaign_codes, current_rows, require_unique_keys
 from branchwise.scratch import pin, spool
+from branchwise.session import run_together
 
 _ANY_LEVEL = 2**31 - 1
 
@@ -28,6 +29,8 @@ class Downlines:
     ``starts`` has an ``id`` and, to choose an account in one campaign only, a ``campaign``. The
     starts are marks on the sponsors' chains, so the roster is joined once however deep they go.
     ``parent_columns`` and ``root_columns`` are copied to a member from its sponsor and its start.
+    Unless told not to ``validate``, it refuses null or repeated keys in a roster without
+    ``row_id``.
     """
 
     def __init__(
@@ -38,36 +41,32 @@ class Downlines:
         parent_columns: Sequence[str] = (),
         root_columns: Sequence[str] = (),
         paths: bool = True,
+        validate: bool = True,
     ) -> None:
-        self._accounts = current_rows(roster)
-        self._starts = starts.select(*_start_key(starts), F.lit(True).alias("is_start")).distinct()
+        if validate:
+            require_unique_keys(roster)
         self._max_level = _ANY_LEVEL if max_level is None else max_level
         self._parent_columns = parent_columns
         self._root_columns = root_columns
         self._paths = paths
         self._carried = list(dict.fromkeys(["sponsor_id", *root_columns]))
 
-        sponsors = self._flag_starts(sponsors_of(roster, *parent_columns, *root_columns))
-        folds = {"starts": marks_fold(F.col("is_start"), self._carried)}
-        reach = None if max_level is None else max(max_level - 1, 1)
-        climbed = sponsor_chains(sponsors, reach, folds) if paths else climb(sponsors, folds, reach)
-        self._sponsors = pin(
-            climbed.where(F.size("starts") > 0).select(
-                *KEY,
-                "starts",
-                *(["chain"] if paths else []),
-                *(F.col(name).alias(f"parent_{name}") for name in parent_columns),
-            )
+        self._sponsors, self._starts = run_together(
+            roster.sparkSession,
+            lambda: self._sponsors_below(roster, starts, max_level),
+            lambda: _flags(_in_every_campaign(starts, roster)),
         )
+        # Flagged while they still lie by their key, so that this takes no shuffle of its own.
+        self.accounts = self._flag_starts(current_rows(roster))
 
     def members(self, shown: DataFrame | None = None) -> DataFrame:
         """One row per start and member, with ``root_id``, ``level`` and the ``path`` of ids.
 
         The copied columns are named ``parent_<column>``, null at level 1, and ``root_<column>``.
-        ``shown`` may be the accounts filtered or joined to other facts: only its rows are listed,
+        ``shown`` may be ``accounts`` filtered or joined to other facts: only its rows are listed,
         while the accounts that it leaves out still link the tree.
         """
-        shown = self._accounts if shown is None else shown
+        shown = self.accounts if shown is None else shown
         distance = F.col("start.distance")
         starts = F.concat(own_mark(F.col("is_start"), self._carried), marks_above("starts"))
         parent_names = [f"parent_{name}" for name in self._parent_columns]
@@ -76,7 +75,7 @@ class Downlines:
             .withColumn("start", F.explode(starts))
             .where(distance < self._max_level)
             .select(
-                *shown.columns,
+                *(name for name in shown.columns if name != "is_start"),
                 F.col("start.id").alias("root_id"),
                 (distance + 1).alias("level"),
                 *([path_from(distance).alias("path")] if self._paths else []),
@@ -99,7 +98,27 @@ class Downlines:
         )
 
     def _flag_starts(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._starts, _start_key(self._starts))
+        return rows if "is_start" in rows.columns else rows.join(self._starts, KEY, "left")
+
+    def _sponsors_below(
+        self, roster: DataFrame, starts: DataFrame, max_level: int | None
+    ) -> DataFrame:
+        """The sponsors with a start on their chain, and what they pass on to their recruits."""
+        sponsors = sponsors_of(roster, *self._parent_columns, *self._root_columns)
+        flagged = lookup(sponsors, _flags(starts), _start_key(starts))
+        folds = {"starts": marks_fold(F.col("is_start"), self._carried)}
+        reach = None if max_level is None else max(max_level - 1, 1)
+        climbed = sponsor_chains(flagged, reach, folds) if self._paths else climb(
+            flagged, folds, reach
+        )
+        return pin(
+            climbed.where(F.size("starts") > 0).select(
+                *KEY,
+                "starts",
+                *(["chain"] if self._paths else []),
+                *(F.col(name).alias(f"parent_{name}") for name in self._parent_columns),
+            )
+        )
 
 
 def within_reach(roster: DataFrame, starts: DataFrame, max_level: int) -> DataFrame:
@@ -139,5 +158,19 @@ def with_outline_position(members: DataFrame) -> DataFrame:
     return with_rank(members, ["campaign", "root_id"], ["path"], "position")
 
 
+def _flags(starts: DataFrame) -> DataFrame:
+    # Keyed id first, as the current rows are, so that the two shuffles match.
+    return starts.select(*reversed(_start_key(starts))).distinct().withColumn(
+        "is_start", F.lit(True)
+    )
+
+
+def _in_every_campaign(starts: DataFrame, roster: DataFrame) -> DataFrame:
+    if "campaign" in starts.columns:
+        return starts
+    codes = F.lit(campaign_codes(roster)).cast("array<bigint>")
+    return starts.withColumn("campaign", F.explode(codes))
+
+
 def _start_key(starts: DataFrame) -> list[str]:
     return [name for name in KEY if name in starts.columns]

@@ -9,30 +9,40 @@ from branchwise.functions.accounts import KEY
 from branchwise.functions.amounts import or_zero
 from branchwise.operators.climb import Fold, climb, sponsors_of
 from branchwise.operators.joins import from_sponsor
-from branchwise.operators.roster import current_rows, narrowed
+from branchwise.operators.roster import current_rows, require_unique_keys
 from branchwise.rules import COMPANY_IDS, NO_SPONSOR_ID
 from branchwise.scratch import pin
 
 
-def assign_generations(roster: DataFrame, company_ids: Sequence[int] = COMPANY_IDS) -> DataFrame:
+def assign_generations(
+    roster: DataFrame,
+    company_ids: Sequence[int] = COMPANY_IDS,
+    validate: bool = True,
+    sponsors: DataFrame | None = None,
+) -> DataFrame:
     """Add the official ``generation`` to every account.
 
     The company accounts are 0. Their recruits and all unsponsored accounts are 1, whether or not
     the company account has a row. Everyone else is one below their sponsor, or null if their line
     breaks off or circles before it reaches such an account. Unlike in branch generations, the
     other house accounts count as ordinary levels.
+
+    ``validate`` and ``sponsors`` are as for :class:`~branchwise.operators.toplines.Toplines`.
     """
+    if validate:
+        require_unique_keys(roster)
     sponsor = F.coalesce("sponsor_id", F.lit(NO_SPONSOR_ID))
     is_first = sponsor.isin(NO_SPONSOR_ID, *company_ids)
     fixed = F.when(F.col("id").isin(*company_ids), 0).when(is_first, 1)
 
     # Lines end at the first account with a fixed generation, whoever its sponsor is.
     onward = F.when(fixed.isNull(), F.col("sponsor_id"))
-    links = narrowed(roster, onward.alias("sponsor_id"), fixed.alias("fixed"))
+    sponsors = sponsors_of(roster) if sponsors is None else sponsors
+    links = sponsors.select(*KEY, onward.alias("sponsor_id"), fixed.alias("fixed"))
     depth = Fold(F.col("fixed"), lambda _, upper, steps: upper + steps)
-    sponsors = climb(sponsors_of(links, "fixed"), {"sponsor_generation": depth})
+    climbed = climb(links, {"sponsor_generation": depth})
     return (
-        from_sponsor(current_rows(roster), sponsors.select(*KEY, "sponsor_generation"))
+        from_sponsor(current_rows(roster), climbed.select(*KEY, "sponsor_generation"))
         .withColumn("generation", F.coalesce(fixed, F.col("sponsor_generation") + 1))
         .drop("sponsor_generation")
     )

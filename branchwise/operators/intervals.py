@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
 from branchwise.functions.amounts import or_zero
-from branchwise.operators.joins import from_sponsor, lookup
+from branchwise.operators.climb import Fold, climb, sum_fold
+from branchwise.operators.joins import from_sponsor
 from branchwise.operators.ordered import with_running
 from branchwise.operators.rollup import Rollup
+from branchwise.scratch import spool
 
 
 def interval_index(roster: DataFrame) -> DataFrame:
@@ -22,23 +24,18 @@ def interval_index(roster: DataFrame) -> DataFrame:
     """
     rollup = Rollup(roster)
     present = rollup.sponsors.select(*KEY, F.col("id").alias("parent_id"))
-    sized = from_sponsor(rollup.groups().select(*KEY, "sponsor_id", "size"), present)
-    offsets = with_running(sized, ["campaign", "parent_id"], ["id"], {"taken": "size"}).withColumn(
-        "offset", F.col("taken") - F.col("size") + 1
-    )
-
-    lines = rollup.chains.where(~F.col("cyclic")).select(
-        "campaign",
-        F.col("id").alias("line_id"),
-        F.element_at("chain", -1).alias("head_id"),
-        F.explode("chain").alias("id"),
-    )
-    sponsor_offsets = offsets.where(F.col("size") > 1).select(*KEY, "offset")
-    sponsors = (
-        lookup(lines, sponsor_offsets, KEY, "inner")
-        .groupBy("campaign", F.col("line_id").alias("id"), "head_id")
-        .agg(F.count("*").alias("sponsor_level"), F.sum("offset").alias("sponsor_position"))
-    )
+    sized = from_sponsor(rollup.subtrees().select(*KEY, "sponsor_id", "size"), present)
+    running = with_running(sized, ["campaign", "parent_id"], ["id"], {"taken": "size"})
+    offsets = spool(running.withColumn("offset", F.col("taken") - F.col("size") + 1))
+
+    folds = {
+        "head_id": Fold(
+            F.when(F.col("parent_id").isNull(), F.col("id")), lambda _, upper, __: upper
+        ),
+        "sponsor_level": sum_fold(F.lit(1)),
+        "sponsor_position": sum_fold(F.col("offset")),
+    }
+    sponsors = climb(offsets.where(F.col("size") > 1), folds).select(*KEY, *folds)
 
     position = or_zero("sponsor_position") + F.col("offset")
     return (

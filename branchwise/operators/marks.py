@@ -32,10 +32,12 @@ def marks_fold(marked: Column, carry: Sequence[str] = (), limit: int | None = No
         both = F.concat(lower, moved)
         return both if limit is None else F.slice(both, 1, limit)
 
-    def trim(marks: Column) -> Column:
-        return F.slice(marks, 1, F.size(F.array_distinct(marks.id)))
+    return Fold(own_mark(marked, carry, distance=1), merge, without_repeats)
 
-    return Fold(own_mark(marked, carry, distance=1), merge, trim)
+
+def without_repeats(marks: Column) -> Column:
+    """The marks of a walk up to where it starts around a cycle for the second time."""
+    return F.slice(marks, 1, F.size(F.array_distinct(marks.id)))
 
 
 def marks_above(sponsor_marks: str) -> Column:

@@ -1,6 +1,7 @@
 """Headcounts and amounts totalled over everyone below each account."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,91 +9,122 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY
 from branchwise.functions.amounts import as_total, or_zero, total
 from branchwise.operators.chains import sponsor_chains
-from branchwise.operators.climb import sponsors_of
-from branchwise.operators.joins import from_sponsor, lookup, without_keys_of
-from branchwise.operators.roster import current_rows, narrowed
+from branchwise.operators.climb import climb, sponsors_of
+from branchwise.operators.forest import CYCLE, cut_cycles, gather
+from branchwise.operators.joins import from_sponsor, lookup
+from branchwise.operators.ordered import with_running
+from branchwise.operators.roster import current_rows, narrowed, require_unique_keys
 from branchwise.scratch import spool
 
 
 class Rollup:
     """Totals the ``amounts`` of the accounts up the tree, to ``max_level`` or to any depth.
 
-    Accounts without recruits, the leaves, are first summed per sponsor. Only sponsors then pass
-    their sums along their chains, and map-side aggregation shrinks what the top accounts receive
-    to one row per task. A chain holds nobody twice, so cycles need no special care.
+    Accounts without recruits, the leaves, are first summed per sponsor, and only sponsors pass
+    their sums on. To any depth, the work per sponsor grows with the logarithm of that depth.
     """
 
     def __init__(
-        self, roster: DataFrame, amounts: Sequence[str] = (), max_level: int | None = None
+        self,
+        roster: DataFrame,
+        amounts: Sequence[str] = (),
+        max_level: int | None = None,
+        validate: bool = True,
     ) -> None:
-        self._amounts = amounts
+        if validate:
+            require_unique_keys(roster)
+        self._max_level = max_level
+        self._sums = {"size": F.sum} | dict.fromkeys(amounts, total)
+        own = {"size": F.lit(1).cast("bigint")} | {name: as_total(name) for name in amounts}
         accounts = spool(current_rows(narrowed(roster, "sponsor_id", *amounts)))
-        self.sponsors = sponsors_of(accounts, *amounts)
-        self.chains = sponsor_chains(self.sponsors, max_level)
-        self._leaves = without_keys_of(accounts, self.sponsors, KEY)
-        leaf_sums = self._leaves.groupBy("campaign", F.col("sponsor_id").alias("id")).agg(
-            F.count("*").alias("leaves"), *(F.sum(name).alias(f"leaf_{name}") for name in amounts)
-        )
-        self._shares = (
-            lookup(self.chains, leaf_sums, KEY)
-            .drop("id")
-            .select("*", F.posexplode("chain").alias("distance", "id"))
-            .withColumns({name: or_zero(name) for name in amounts})
-            .withColumns({name: _leaf_share(name, max_level) for name in leaf_sums.columns[2:]})
+        self.sponsors = sponsors_of(accounts, *amounts).withColumns(own)
+        self._leaves = accounts.join(self.sponsors.select(*KEY), KEY, "left_anti").withColumns(own)
+        self._leaf_sums = self._leaves.groupBy("campaign", F.col("sponsor_id").alias("id")).agg(
+            F.struct(*self._summed()).alias("leaves")
         )
 
     def groups(self) -> DataFrame:
         """Per account: ``sponsor_id``, and ``size``, ``depth`` and amounts of its downline."""
-        deepest = F.col("distance") + F.when(F.col("leaves") > 0, 2).otherwise(1)
-        sponsors = self._shares.groupBy(*KEY).agg(
-            F.min_by("sponsor_id", "distance").alias("sponsor_id"),
-            F.max(deepest).alias("depth"),
-            *self._totals(),
+        if self._max_level is None:
+            on_cycles = self._cycle_members().select(*KEY, "sponsor_id", "around.*")
+            return self.subtrees().unionByName(on_cycles.join(self._cycle_depths(), KEY))
+        by_sponsor = self.levels().groupBy(*KEY).agg(F.max("level").alias("depth"), *self._summed())
+        sponsors = self.sponsors.select(*KEY, "sponsor_id").join(by_sponsor, KEY)
+        return sponsors.unionByName(self._leaves.withColumn("depth", F.lit(1)))
+
+    def subtrees(self) -> DataFrame:
+        """:meth:`groups` at any depth, without the accounts that lie on a cycle."""
+        sponsors = self._gathered.where(F.col("lap").isNull()).select(
+            *self._leaves.columns, "depth"
         )
-        return sponsors.unionByName(self._leaves_alone().withColumn("depth", F.lit(1)))
+        return sponsors.unionByName(self._leaves.withColumn("depth", F.lit(1)))
 
     def legs(self) -> DataFrame:
         """Per recruit of a present ``sponsor_id``: ``size`` and amounts of the leg that it heads.
 
-        A leg is the recruit's downline, except that on a cycle it stops before the sponsor.
+        A leg is the recruit's downline at any depth, but on a cycle it stops before the sponsor.
         """
-        sponsors = (
-            self._shares.withColumn("sponsor_id", F.get("chain", F.col("distance") + 1))
-            .where(F.col("sponsor_id").isNotNull())
-            .groupBy(*KEY, "sponsor_id")
-            .agg(*self._totals())
-        )
-        leaves = from_sponsor(self._leaves_alone(), self.sponsors.select(*KEY), "inner")
-        return sponsors.unionByName(leaves)
+        plain = from_sponsor(self.subtrees().drop("depth"), self.sponsors.select(*KEY), "inner")
+        members = self._cycle_members().where(F.col("id") != F.col("sponsor_id"))
+        above = members.select(*KEY, F.struct(*self._sums).alias("above"))
 
-    def levels(self) -> DataFrame:
-        """Per sponsor and non-empty ``level`` of its downline: ``size`` and amounts."""
+        def leg(name: str) -> Column:
+            below_sponsor = F.when(F.col("id") != F.col("cycle_id"), F.col(name)).otherwise(0)
+            value = F.col("around")[name] - F.col("above")[name] + below_sponsor
+            return value.cast(plain.schema[name].dataType).alias(name)
 
-        def part(below: int, size: Column, prefix: str) -> Column:
-            amounts = (as_total(prefix + name).alias(name) for name in self._amounts)
-            level = F.col("distance") + below
-            return F.struct(level.alias("level"), size.alias("size"), *amounts)
+        cyclic = from_sponsor(members, above).select(*KEY, "sponsor_id", *map(leg, self._sums))
+        return plain.unionByName(cyclic)
 
-        parts = F.array(part(1, F.lit(1).cast("bigint"), ""), part(2, F.col("leaves"), "leaf_"))
-        levels = self._shares.select(*KEY, F.inline(parts)).where(F.col("size") > 0)
-        return levels.groupBy(*KEY, "level").agg(
-            F.sum("size").alias("size"), *(total(name).alias(name) for name in self._amounts)
+    def levels(self) -> DataFrame:
+        """Per sponsor and non-empty ``level`` of its downline: ``size`` and amounts."""
+        parts = F.posexplode(F.array(F.struct(*self._sums), "leaves")).alias("below", "part")
+        shares = (
+            sponsor_chains(self.sponsors, self._max_level)
+            .join(self._leaf_sums, KEY, "left")
+            .select("campaign", "chain", parts)
+            .where(F.col("part").isNotNull())
+            .select("campaign", "below", "part.*", F.posexplode("chain").alias("distance", "id"))
+            .withColumn("level", F.col("distance") + F.col("below") + 1)
         )
-
-    def _totals(self) -> list[Column]:
-        amounts = (total(F.col(name) + F.col(f"leaf_{name}")).alias(name) for name in self._amounts)
-        return [F.sum(F.col("leaves") + 1).alias("size"), *amounts]
-
-    def _leaves_alone(self) -> DataFrame:
-        return self._leaves.select(
-            *KEY,
-            "sponsor_id",
-            F.lit(1).cast("bigint").alias("size"),
-            *(as_total(name).alias(name) for name in self._amounts),
+        if self._max_level is not None:
+            shares = shares.where(F.col("level") <= self._max_level)
+        return shares.groupBy(*KEY, "level").agg(*self._summed())
+
+    @cached_property
+    def _gathered(self) -> DataFrame:
+        with_leaves = {
+            name: (F.col(name) + or_zero(f"leaves.{name}")).cast(
+                self.sponsors.schema[name].dataType
+            )
+            for name in self._sums
+        }
+        with_leaves["depth"] = F.when(F.col("leaves").isNull(), 1).otherwise(2)
+        climbed = climb(self.sponsors, {}).join(self._leaf_sums, KEY, "left")
+        forest = cut_cycles(spool(climbed.withColumns(with_leaves).drop("leaves")))
+        return gather(forest, self._sums, ["depth"])
+
+    def _cycle_members(self) -> DataFrame:
+        """Each with the totals ``around`` its cycle, which are the subtree of its smallest id."""
+        members = self._gathered.where(F.col("lap").isNotNull())
+        cycles = members.where(F.col("id") == F.col("cycle_id")).select(
+            *CYCLE, (F.col("lap") + 1).alias("length"), F.struct(*self._sums).alias("around")
         )
+        return lookup(members, cycles, CYCLE, "inner")
 
+    def _cycle_depths(self) -> DataFrame:
+        """A member's deepest account is in its subtree, or hangs from a member beyond the cut."""
+        hanging = self.subtrees().groupBy("campaign", F.col("sponsor_id").alias("id"))
+        members = self._cycle_members().join(
+            hanging.agg(F.max("depth").alias("hangs")), KEY, "left"
+        )
+        slack = members.withColumn("slack", F.col("lap") - or_zero("hangs"))
+        members = with_running(slack, CYCLE, [F.desc("lap")], {}, {"least_slack": "slack"})
+        beyond = members.where(F.col("lap") > 0).select(*KEY, F.col("least_slack").alias("beyond"))
+        around = F.col("lap") + F.col("length") + 1 - F.col("beyond")
+        return from_sponsor(members, beyond).select(
+            *KEY, F.greatest("depth", around).alias("depth")
+        )
 
-def _leaf_share(name: str, max_level: int | None) -> Column:
-    """A sum over a sponsor's leaves; zero if it has none or they lie below the last level."""
-    in_reach = F.lit(True) if max_level is None else F.col("distance") + 2 <= max_level
-    return or_zero(F.when(in_reach, F.col(name)))
+    def _summed(self) -> list[Column]:
+        return [add(F.col(name)).alias(name) for name, add in self._sums.items()]

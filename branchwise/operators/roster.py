@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from branchwise.errors import RosterError
 from branchwise.functions.accounts import KEY, has_key
 from branchwise.functions.campaigns import Campaigns
 from branchwise.operators.joins import lookup, with_keys_of
-from branchwise.scratch import spool
+from branchwise.scratch import pin, spool
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -36,39 +37,59 @@ def current_rows(roster: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["id", "campaign"], [F.desc("row_id")]).drop("row_id")
 
 
+def require_unique_keys(roster: DataFrame) -> None:
+    """Fail on a null or repeated key, unless a ``row_id`` tells which rows count."""
+    if "row_id" in roster.columns:
+        return
+    if unfit := roster.groupBy(*KEY).count().where(~has_key() | (F.col("count") > 1)).first():
+        raise RosterError(
+            f"{unfit['count']} rows have campaign {unfit.campaign} and id {unfit.id}; "
+            "a roster without row_id needs unique, non-null keys"
+        )
+
+
 def current_sponsors(roster: DataFrame) -> DataFrame:
     """The current rows of only those accounts that some row, even a superseded one, names."""
-    named = roster.select("campaign", F.col("sponsor_id").alias("id"))
     if "row_id" in roster.columns and (latest := _latest_values(roster)):
-        # One aggregate sees a key's own rows and the rows that name it, which have no row_id.
-        has_both = F.count("row_id").between(1, F.count("*") - 1)
-        grouped = roster.unionByName(named, allowMissingColumns=True).where(has_key()).groupBy(*KEY)
-        return grouped.agg(*latest, has_both.alias("_named")).where("_named").drop("_named")
+        return _by_key(roster, *latest).where(has_key() & F.col("_named")).drop("_named")
+    named = roster.select("campaign", F.col("sponsor_id").alias("id"))
     return current_rows(with_keys_of(roster, named, KEY))
 
 
+class RosterSummary:
+    """What one narrow scan tells about a loaded roster: its ``sponsors`` and its ``campaigns``."""
+
+    def __init__(self, roster: DataFrame) -> None:
+        keys = _by_key(
+            narrowed(roster, "sponsor_id"),
+            F.max_by("sponsor_id", "row_id").alias("sponsor_id"),
+            F.when(F.min("row_id") < F.max("row_id"), F.max("row_id")).alias("last_row_id"),
+        )
+        seen = Observation()
+        codes = F.collect_set(F.struct("campaign")).alias("codes")
+        is_corrected = F.col("last_row_id").isNotNull()
+        notable = pin(keys.observe(seen, codes).where(has_key() & (F.col("_named") | is_corrected)))
+        self._roster = roster
+        self._corrected = notable.where(is_corrected).select(*KEY, "last_row_id")
+        self.sponsors = notable.where("_named").select(*KEY, "sponsor_id")
+        self.campaigns: list[int | None] = [code for (code,) in seen.get["codes"]]
+
+    def set_aside_rows(self) -> DataFrame:
+        """The rows that do not count, with the ``reason``: ``null_key`` or ``superseded``."""
+        is_superseded = F.col("row_id") < F.col("last_row_id")
+        reason = F.when(~has_key(), "null_key").when(is_superseded, "superseded")
+        return (
+            lookup(self._roster, spool(self._corrected), KEY)
+            .select(*self._roster.columns, reason.alias("reason"))
+            .where(F.col("reason").isNotNull())
+        )
+
+
 def narrowed(roster: DataFrame, *columns: Column | str) -> DataFrame:
     """The roster with only its key, its ``row_id`` if it has one, and the given columns."""
     return roster.select(*(name for name in ("row_id", *KEY) if name in roster.columns), *columns)
 
 
-def set_aside_rows(roster: DataFrame) -> DataFrame:
-    """The rows that do not count, with the ``reason``: ``null_key`` or ``superseded``."""
-    corrected = (
-        roster.where(has_key())
-        .groupBy(*KEY)
-        .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
-        .where(F.col("first_row_id") < F.col("last_row_id"))
-    )
-    is_superseded = F.col("row_id") < F.col("last_row_id")
-    reason = F.when(~has_key(), "null_key").when(is_superseded, "superseded")
-    return (
-        lookup(roster, spool(corrected), KEY)
-        .select(*roster.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
-
-
 def campaign_codes(roster: DataFrame) -> list[int]:
     """The sorted codes of the campaigns that have an account: one number per period."""
     codes = roster.where(has_key()).select("campaign").distinct()
@@ -82,6 +103,15 @@ def campaigns_to_replace(roster: DataFrame, campaigns: Campaigns) -> list[int |
     return [campaigns] if isinstance(campaigns, int) else list(campaigns)
 
 
+def _by_key(roster: DataFrame, *aggregates: Column) -> DataFrame:
+    """One aggregate sees a key's own rows and, without their ``row_id``, those that name it."""
+    own = F.struct(F.col("id").cast("long").alias("id"), "row_id")
+    named = F.struct(F.col("sponsor_id").cast("long").alias("id"), F.lit(None).alias("row_id"))
+    both = roster.select(*roster.drop("id", "row_id").columns, F.inline(F.array(own, named)))
+    has_both = F.count("row_id").between(1, F.count("*") - 1)
+    return both.groupBy(*KEY).agg(*aggregates, has_both.alias("_named"))
+
+
 def _latest_values(roster: DataFrame) -> list[Column] | None:
     """Aggregates for a key's current values, if all are of fixed width.
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, is_branch_head, is_root
 from branchwise.operators.chains import path_from, sponsor_chains
-from branchwise.operators.climb import climb, sponsors_of
+from branchwise.operators.climb import Fold, climb, sponsors_of
 from branchwise.operators.joins import from_sponsor
-from branchwise.operators.marks import marks_above, marks_fold, own_mark
-from branchwise.operators.roster import current_rows
+from branchwise.operators.marks import marks_above, marks_fold, own_mark, without_repeats
+from branchwise.operators.roster import current_rows, require_unique_keys
 from branchwise.rules import HOUSE_MAX_ID
 
 BRANCH = ["campaign", "topline_id"]
@@ -26,15 +26,25 @@ class Toplines:
     The answers cover all accounts, or the ``shown`` rows: any rows with their key and sponsor, such
     as a wider or filtered view of the roster. With ``paths``, they include the ``path`` of ids
     from the topline down to each account.
+
+    A roster without ``row_id`` is refused if a key is null or repeated; a caller that knows better
+    need not ``validate``. One that has the roster's ``sponsors`` at hand can pass them.
     """
 
     def __init__(
-        self, roster: DataFrame, house_max_id: int = HOUSE_MAX_ID, paths: bool = False
+        self,
+        roster: DataFrame,
+        house_max_id: int = HOUSE_MAX_ID,
+        paths: bool = False,
+        validate: bool = True,
+        sponsors: DataFrame | None = None,
     ) -> None:
+        if validate:
+            require_unique_keys(roster)
         self._accounts = current_rows(roster)
         self._house_max_id = house_max_id
         self._paths = paths
-        sponsors = sponsors_of(roster)
+        sponsors = sponsors_of(roster) if sponsors is None else sponsors
         folds = {"roots": marks_fold(is_root(house_max_id))}
         self._sponsors = sponsor_chains(sponsors, folds=folds) if paths else climb(sponsors, folds)
 
@@ -83,6 +93,31 @@ class Toplines:
         return labelled.withColumn("path", path_from(F.col("generation") - 1)).drop("chain")
 
 
-def assign_toplines(roster: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
+def assign_toplines(
+    roster: DataFrame, house_max_id: int = HOUSE_MAX_ID, validate: bool = True
+) -> DataFrame:
     """Add ``topline_id`` and ``generation`` to every account, replacing any it already has."""
-    return Toplines(roster, house_max_id).labelled()
+    return Toplines(roster, house_max_id, validate=validate).labelled()
+
+
+def with_leg(roster: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
+    """Add, below a topline, ``topline_id`` and ``leg_id``: its recruit on the account's chain."""
+
+    def merge(lower: Column, upper: Column, _: Column) -> Column:
+        def with_recruit(head: Column) -> Column:
+            return head.withField("leg_id", F.coalesce(head.leg_id, lower.last_id))
+
+        return upper.withField(
+            "heads", F.concat(lower.heads, F.transform(upper.heads, with_recruit))
+        )
+
+    def trim(line: Column) -> Column:
+        return line.withField("heads", without_repeats(line.heads))
+
+    own_head = F.array(F.struct("id", F.lit(None).cast("long").alias("leg_id")))
+    heads = F.when(is_branch_head(house_max_id), own_head).otherwise(F.array())
+    line = Fold(F.struct(F.col("id").alias("last_id"), heads.alias("heads")), merge, trim)
+    sponsors = climb(sponsors_of(roster), {"line": line}).select(*KEY, "line.heads")
+    topline = F.try_element_at(marks_above("heads"), F.lit(-1))
+    attached = from_sponsor(current_rows(roster), sponsors)
+    return attached.withColumns({"topline_id": topline.id, "leg_id": topline.leg_id}).drop("heads")

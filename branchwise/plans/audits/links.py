@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, has_key, is_root
+from branchwise.functions.amounts import or_zero
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.chains import attach_chain, on_cycle, sponsor_chains, with_chain
+from branchwise.operators.chains import attach_chain, sponsor_chains
 from branchwise.operators.changes import REMOVAL
-from branchwise.operators.climb import sponsors_of
+from branchwise.operators.climb import climb, sponsors_of, sum_fold
+from branchwise.operators.forest import CYCLE, cut_cycles, gather, with_chain_count
 from branchwise.operators.joins import from_sponsor, lookup, with_keys_of
 from branchwise.operators.roster import campaign_codes, current_rows
 from branchwise.scratch import new_folder, pin, spool
@@ -24,23 +26,18 @@ def sponsor_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     A cycle is named after its smallest id. Those below count for the member at which their chain
     enters the cycle.
     """
-    inputs = Inputs(spark, data_dir)
-    chains = sponsor_chains(sponsors_of(inputs.roster("sponsor_id"))).where("cyclic")
-    own = {
-        "sponsor_id": F.col("sponsor_id"),
-        "cycle_id": F.array_min("chain"),
-        "cycle_length": F.size("chain"),
-    }
-    return (
-        attach_chain(inputs.accounts("sponsor_id"), chains)
-        .where("cyclic")
-        .groupBy("campaign", "stop_id")
-        .agg(
-            *(F.max(F.when(on_cycle(), value)).alias(name) for name, value in own.items()),
-            F.count_if(~on_cycle()).alias("accounts_below"),
-        )
-        .withColumnRenamed("stop_id", "id")
+    roster = Inputs(spark, data_dir).roster("sponsor_id")
+    recruits = current_rows(roster).groupBy("campaign", F.col("sponsor_id").alias("id")).count()
+    cyclic = spool(climb(sponsors_of(roster), {}).where("cyclic").join(recruits, KEY))
+    members = gather(cut_cycles(cyclic), {"count": F.sum}).where(F.col("lap").isNotNull())
+    lengths = members.groupBy(*CYCLE).agg(F.count("*").cast("int").alias("cycle_length"))
+    # The count takes in the member's recruit on the cycle and, unless cut off, all below that one.
+    further = members.where(F.col("id") != F.col("cycle_id")).select(
+        "campaign", F.col("sponsor_id").alias("id"), F.col("count").alias("further")
     )
+    below = (F.col("count") - or_zero("further") - 1).alias("accounts_below")
+    measured = lookup(members.join(further, KEY, "left"), lengths, CYCLE)
+    return measured.select(*KEY, "sponsor_id", "cycle_id", "cycle_length", below)
 
 
 def orphan_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +49,20 @@ def orphan_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     roster = Inputs(spark, data_dir).roster("sponsor_id")
     # With the links above roots cut, only a chain that meets no root stops short of a top.
     links = roster.withColumn("sponsor_id", F.when(~is_root(), F.col("sponsor_id")))
-    cycle = F.slice("chain", F.array_position("chain", F.col("stop_id")), F.size("chain"))
+    climbed = climb(sponsors_of(links), {"length": sum_fold(F.lit(1))})
+    lines = with_chain_count(climbed, "length", F.lit(1)).drop("sponsor_id")
+    line_break = F.coalesce("cycle_id", "next_id")
+    break_id = F.when(F.col("length").isNull(), F.col("sponsor_id")).otherwise(line_break)
+    # An account on a cycle is on its sponsor's chain already.
+    itself = F.when(F.col("cycle_recruit_id") == F.col("id"), 0).otherwise(1)
     orphans = pin(
-        with_chain(links)
-        .where(F.col("stop_id").isNotNull())
+        from_sponsor(current_rows(links), lines)
+        .where(break_id.isNotNull())
         .select(
             *KEY,
             F.when(F.col("cyclic"), "cycle").otherwise("missing_sponsor").alias("cause"),
-            F.coalesce(F.when(F.col("cyclic"), F.array_min(cycle)), "stop_id").alias("break_id"),
-            F.size("chain").alias("chain_length"),
+            break_id.alias("break_id"),
+            (or_zero("length") + itself).cast("int").alias("chain_length"),
         )
     )
     place = ["campaign", "break_id"]

@@ -96,10 +96,11 @@ def topline_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = inputs.table("account_changes")
     accounts = spool(inputs.accounts("sponsor_id", where=in_campaigns(campaign_codes(changes))))
     labels = F.struct("topline_id", "generation")
+    corrected = apply_changes(accounts, changes)
     before, after = run_together(
         spark,
-        lambda: assign_toplines(accounts).select(*KEY, labels.alias("old")),
-        lambda: assign_toplines(apply_changes(accounts, changes)).select(*KEY, labels.alias("new")),
+        lambda: assign_toplines(accounts, validate=False).select(*KEY, labels.alias("old")),
+        lambda: assign_toplines(corrected, validate=False).select(*KEY, labels.alias("new")),
     )
     effect = (
         F.when(F.col("old").isNull(), "added")

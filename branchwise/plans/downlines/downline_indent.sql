@@ -1 +1 @@
-SELECT campaign, root_id, id, level, nom FROM chosen_downlines WHERE level <= 4
+SELECT campaign, root_id, id, level, nom FROM chosen_downlines

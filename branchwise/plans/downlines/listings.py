@@ -63,8 +63,8 @@ def downline_status_filter(
     inputs = Inputs(spark, data_dir)
     roster = inputs.roster("sponsor_id", "status", where=in_range(campaign_range))
     roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
-    shown = current_rows(roster).where(has_status(statuses))
-    members = Downlines(roster, starts, max_level).members(shown)
+    downlines = Downlines(roster, starts, max_level)
+    members = downlines.members(downlines.accounts.where(has_status(statuses)))
     lineage_ids = lineage(F.col("path")).alias("lineage_ids")
     return members.select(*_MEMBER, "level", "sponsor_id", "status", lineage_ids)
 
@@ -103,11 +103,13 @@ def downline_parent_attr(
     *,
     columns: Sequence[str] = ("badge_title", "status", "qv"),
     start_ids: Sequence[int] | None = None,
-    max_level: int | None = REPORT_LEVELS,
+    campaigns: Campaigns = None,
+    max_level: int | None = None,
 ) -> DataFrame:
     """Show chosen columns of each member beside those of its sponsor, which a start lacks."""
     inputs = Inputs(spark, data_dir)
-    roster, starts = roster_and_starts(inputs, inputs.table("accounts"), start_ids, max_level)
+    roster = inputs.table("accounts").where(in_campaigns(campaigns))
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     members = Downlines(roster, starts, max_level, parent_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *columns, *(f"parent_{name}" for name in columns))
 
@@ -118,11 +120,13 @@ def downline_root_attr(
     *,
     columns: Sequence[str] = ("account_key", "badge_title", "status"),
     start_ids: Sequence[int] | None = None,
-    max_level: int | None = REPORT_LEVELS,
+    campaigns: Campaigns = None,
+    max_level: int | None = None,
 ) -> DataFrame:
     """Copy chosen columns of each start to all its members, to group them by their leader."""
     inputs = Inputs(spark, data_dir)
-    roster, starts = roster_and_starts(inputs, inputs.table("accounts"), start_ids, max_level)
+    roster = inputs.table("accounts").where(in_campaigns(campaigns))
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     members = Downlines(roster, starts, max_level, root_columns=columns, paths=False).members()
     return members.select(*_MEMBER, "level", *(f"root_{name}" for name in columns))
 
@@ -133,11 +137,13 @@ def downline_path(
     *,
     separator: str = "/",
     start_ids: Sequence[int] | None = None,
+    campaigns: Campaigns = None,
     max_level: int | None = None,
 ) -> DataFrame:
     """Write the line from each start down to each member as text, for tools without arrays."""
     inputs = Inputs(spark, data_dir)
-    roster, starts = roster_and_starts(inputs, inputs.roster("sponsor_id"), start_ids, max_level)
+    roster = inputs.roster("sponsor_id", where=in_campaigns(campaigns))
+    roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     lineage_ids = lineage(F.col("path"), separator).alias("lineage_ids")
     return Downlines(roster, starts, max_level).members().select(*_MEMBER, "level", lineage_ids)
 
@@ -148,11 +154,12 @@ def downline_indent(
     *,
     indent: str = "  ",
     start_ids: Sequence[int] | None = None,
-    max_level: int | None = REPORT_LEVELS,
+    campaigns: Campaigns = None,
+    max_level: int | None = None,
 ) -> DataFrame:
     """List every member's name, indented once per level, whether or not the member has sales."""
     inputs = Inputs(spark, data_dir)
-    roster = inputs.roster("sponsor_id", "account_name")
+    roster = inputs.roster("sponsor_id", "account_name", where=in_campaigns(campaigns))
     roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     members = Downlines(roster, starts, max_level, paths=False).members()
     return members.select(*_MEMBER, "level", indented("account_name", "level", indent).alias("nom"))

@@ -25,15 +25,16 @@ def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who entered, left or moved within each requested downline between two campaigns.
 
     The other campaign lies ``campaign_diff`` periods from the request's own. A member has moved if
-    its level or its sponsor differs.
+    its level or its sponsor differs. Requests that ask the same are compared only once.
     """
     inputs = Inputs(spark, data_dir)
     requests = inputs.calendar.shift(
         inputs.table("report_requests"), "other_campaign", F.col("campaign_diff")
     )
-    both_sides = requests.where(F.col("other_campaign") != F.col("campaign")).withColumn(
-        "campaign", F.explode(F.array("campaign", "other_campaign"))
-    )
+    question = F.struct("start_id", "campaign", "other_campaign", "max_level").alias("question")
+    asked = requests.where("other_campaign <> campaign").select("request_id", question)
+    questions = asked.select("question").distinct().select("question", "question.*")
+    both_sides = questions.withColumn("campaign", F.explode(F.array("campaign", "other_campaign")))
     is_other = F.col("campaign") == F.col("other_campaign")
 
     def side_by_side(name: str) -> list[Column]:
@@ -46,14 +47,15 @@ def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("level").isNull(), "only_other")
         .when((F.col("level") != F.col("other_level")) | ~same_sponsor, "moved")
     )
-    member = ["request_id", "id", "other_campaign"]
-    return (
+    member = ["question", "id", "other_campaign"]
+    answers = (
         answer_requests(inputs.roster("sponsor_id"), both_sides)
         .groupBy(*member)
         .agg(*side_by_side("level"), *side_by_side("sponsor_id"))
         .select(*member, difference.alias("difference"), "level", "other_level")
         .where(F.col("difference").isNotNull())
     )
+    return lookup(answers, asked, ["question"], "inner").select("request_id", *answers.columns[1:])
 
 
 def upline_chain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from branchwise.functions.text import indented, lineage
 from branchwise.inputs import Inputs
 from branchwise.operators.downlines import Downlines
 from branchwise.operators.ordered import sorted_by
-from branchwise.operators.roster import current_rows
 from branchwise.operators.sales import with_sales_rows
 from branchwise.operators.toplines import Toplines
 from branchwise.plans.downlines.starts import report_cyclic_starts, roster_and_starts
@@ -53,7 +52,7 @@ def hierarchical_sales(
     roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     downlines = report_downlines(roster, starts, max_level)
     report_cyclic_starts(downlines, output_dir, strict)
-    accounts = current_rows(roster)
+    accounts = downlines.accounts
     shown = accounts if statuses is None else accounts.where(has_status(statuses))
     report = sales_report(downlines, shown, sales)
     return sorted_by(report, "campaign", "topline_calculated", "niveau", "id")
@@ -64,7 +63,7 @@ def report_downlines(
 ) -> Downlines:
     """The downlines that :func:`sales_report` needs: with the names of sponsor and start."""
     names = ["account_name"]
-    return Downlines(roster, starts, max_level, parent_columns=names, root_columns=names)
+    return Downlines(roster, starts, max_level, names, names, validate=False)
 
 
 def sales_report(downlines: Downlines, shown: DataFrame, sales: DataFrame) -> DataFrame:

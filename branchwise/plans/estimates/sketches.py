@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY
 from branchwise.inputs import Inputs
 from branchwise.operators.activity import distinct_orders
-from branchwise.operators.chains import on_cycle, sponsor_chains
-from branchwise.operators.climb import sponsors_of
+from branchwise.operators.climb import climb, sponsors_of
+from branchwise.operators.forest import CYCLE, cut_cycles, gather
+from branchwise.operators.joins import lookup
 from branchwise.operators.roster import current_rows
 from branchwise.rules import CAMPAIGNS_PER_YEAR
-from branchwise.scratch import new_folder
+from branchwise.scratch import new_folder, spool
 from branchwise.sources.tables import Table
 
 # 2^14 HyperLogLog registers: at most 8 KB per sketch, and a standard error of 0.8%.
@@ -20,6 +21,8 @@ _QUANTILE_SKETCH_SIZE = 4096
 _PERCENTILES = (50, 90, 99)
 # A frequent-items sketch of this size is off by less than 0.03% of all rows.
 _TRACKED_SPONSORS = 10_000
+# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+_MERGE_GROUPS = 512
 
 
 def approx_active_accounts(
@@ -101,12 +104,17 @@ def approx_heavy_sponsors(
     threshold = 0.75 * min_share
     candidates = int(1 / threshold) + 1
     tracked = max(_TRACKED_SPONSORS, 20 * candidates)
-    widest = F.call_function("approx_top_k", F.col("sponsor_id"), F.lit(candidates), F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(sponsor_id, {tracked})")
+    widest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
         Inputs(spark, data_dir)
         .table("accounts")
         .where(F.col("sponsor_id").isNotNull())
-        .agg(widest.alias("widest"), F.count("*").alias("total_rows"))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
+        .agg(widest.alias("widest"), F.sum("rows").alias("total_rows"))
         .select(F.inline("widest").alias("sponsor_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
     )
@@ -115,8 +123,7 @@ def approx_heavy_sponsors(
 def approx_downline_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different people have been below each account in any campaign.
 
-    Only sketches travel up the tree: one of each sponsor's direct recruits, merged first over the
-    campaigns in which the sponsor's chain stayed the same.
+    Only sketches travel up the tree, starting from one of each sponsor's direct recruits.
     """
     roster = Inputs(spark, data_dir).roster("sponsor_id")
     recruits = (
@@ -125,22 +132,18 @@ def approx_downline_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("campaign", F.col("sponsor_id").alias("id"))
         .agg(F.hll_sketch_agg("id", _HLL_BITS).alias("people"))
     )
-    lines = (
-        sponsor_chains(sponsors_of(roster))
-        .join(recruits, KEY)
-        .groupBy("chain", (on_cycle() & (F.size("chain") > 1)).alias("on_cycle"))
-        .agg(F.count("*").alias("campaigns"), F.hll_union_agg("people").alias("people"))
-    )
-    is_own_line = F.col("distance") == 0
-    # An account on a cycle is a recruit of someone below it, and must not count itself.
-    counts_itself = F.bool_or(is_own_line & F.col("on_cycle")).cast("int")
+    forest = cut_cycles(spool(climb(sponsors_of(roster), {}).join(recruits, KEY)))
+    subtrees = gather(forest, {"people": F.hll_union_agg})
+    # Every member of a cycle reaches all that its smallest id does, and must not count itself.
+    on_cycle = F.col("lap").isNotNull() & (F.col("sponsor_id") != F.col("id"))
+    cycles = subtrees.where(F.col("id") == F.col("cycle_id")).select(*CYCLE, "people")
+    members = lookup(subtrees.where(on_cycle).drop("people"), cycles, CYCLE)
+    reach = _estimate(F.hll_union_agg("people")) - F.bool_or(on_cycle).cast("int")
     return (
-        lines.select("*", F.posexplode("chain").alias("distance", "id"))
+        subtrees.where(~on_cycle)
+        .unionByName(members)
         .groupBy("id")
-        .agg(
-            F.sum(F.when(is_own_line, F.col("campaigns"))).cast("int").alias("campaign_count"),
-            (_estimate(F.hll_union_agg("people")) - counts_itself).alias("reach"),
-        )
+        .agg(F.count("*").cast("int").alias("campaign_count"), reach.alias("reach"))
     )
 
 

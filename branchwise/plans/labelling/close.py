@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.amounts import or_zero
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.activity import inactives, newcomers, order_activity
+from branchwise.operators.activity import inactives_in, newcomers_in
 from branchwise.operators.generations import assign_generations
 from branchwise.operators.toplines import Toplines
 from branchwise.plans.downlines.sales import REPORT_SCHEMA, report_downlines, sales_report
@@ -60,13 +60,14 @@ def campaign_close(
 ) -> DataFrame:
     """Store a closing campaign's seven outputs and return control totals of what was stored.
 
-    Each output replaces only this campaign in its table and is then recorded as finished, so a
-    repeated run does only what is left. To close a campaign again after its inputs were corrected,
-    give a new ``revision``.
+    The tables lie in ``<output_dir>/closed``, where no other job writes. Each output replaces only
+    this campaign and is then recorded with its number of rows. A repeated run does what is left,
+    and redoes an output that no longer has those rows. To close a campaign again after its inputs
+    were corrected, give a new ``revision``.
     """
     inputs = Inputs(spark, data_dir)
     inputs.require(*_INPUTS)
-    close = _Close(inputs, output_dir or new_folder(spark, "close"), campaign, revision)
+    close = _Close(inputs, f"{output_dir or new_folder(spark, 'close')}/closed", campaign, revision)
     run_together(spark, close.store_roster_outputs, close.store_generations, close.store_desk_lists)
     return reduce(DataFrame.unionByName, map(close.control_totals, _OUTPUTS))
 
@@ -81,7 +82,7 @@ class _Close:
         self._output_dir = output_dir
         self._campaign = campaign
         self._progress = Progress(self._spark, f"{output_dir}/_closed/{campaign}/{revision}")
-        self._pending = _OUTPUTS.keys() - self._progress.finished()
+        self._pending = {output for output in _OUTPUTS if not self._is_intact(output)}
 
     def store_roster_outputs(self) -> None:
         """The three outputs that start from the campaign's roster, held in a work table."""
@@ -102,9 +103,9 @@ class _Close:
         self._store("generation_members", lambda: reached_accounts(self._read("generation_assign")))
 
     def store_desk_lists(self) -> None:
-        activity = order_activity(self._inputs.table("account_orders"), self._calendar)
-        self._store("campaign_inactives", lambda: inactives(activity, self._calendar))
-        self._store("campaign_newcomers", lambda: newcomers(activity))
+        closing = (self._inputs.table("account_orders"), self._calendar, self._campaign)
+        self._store("campaign_inactives", lambda: inactives_in(*closing))
+        self._store("campaign_newcomers", lambda: newcomers_in(*closing))
 
     def control_totals(self, output: str) -> DataFrame:
         _, account, level = _OUTPUTS[output]
@@ -117,7 +118,7 @@ class _Close:
         )
 
     def _store_toplines(self, accounts: DataFrame) -> None:
-        toplines = cache(lambda: Toplines(accounts))
+        toplines = cache(lambda: Toplines(accounts, validate=False))
         self._store("topline_assign", lambda: toplines().labelled())
         self._store("topline_members", lambda: toplines().members())
 
@@ -133,7 +134,11 @@ class _Close:
         if output in self._pending:
             table = self._table(output)
             table.replace(compute().select(*table.schema.names), [self._campaign])
-            self._progress.record(output)
+            self._progress.record(output, str(self._read(output).count()))
+
+    def _is_intact(self, output: str) -> bool:
+        recorded = self._progress.note(output)
+        return bool(recorded) and int(recorded) == self._read(output).count()
 
     def _read(self, output: str) -> DataFrame:
         return self._table(output).read([self._campaign])

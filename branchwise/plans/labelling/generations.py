@@ -7,7 +7,7 @@ from branchwise.functions.accounts import KEY
 from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.generations import assign_generations
-from branchwise.operators.roster import campaigns_to_replace
+from branchwise.operators.roster import RosterSummary, campaigns_to_replace
 from branchwise.plans.labelling.toplines import store_set_aside
 from branchwise.scratch import new_folder
 from branchwise.session import run_together
@@ -32,12 +32,13 @@ def generation_assign(
     """
     output_dir = output_dir or new_folder(spark, "generations")
     register = Inputs(spark, data_dir).register(where=in_campaigns(campaigns))
-    chosen = campaigns_to_replace(register, campaigns)
+    summary = RosterSummary(register)
+    chosen = summary.campaigns if campaigns is None else campaigns_to_replace(register, campaigns)
     labelled = PartitionedTable(spark, f"{output_dir}/official_generations", GENERATIONS_SCHEMA)
     run_together(
         spark,
-        lambda: labelled.replace(assign_generations(register), chosen),
-        lambda: store_set_aside(register, f"{output_dir}/set_aside_official", chosen),
+        lambda: labelled.replace(assign_generations(register, sponsors=summary.sponsors), chosen),
+        lambda: store_set_aside(summary, f"{output_dir}/set_aside_official", chosen),
     )
     return labelled.read(chosen)
 

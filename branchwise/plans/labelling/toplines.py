@@ -8,7 +8,7 @@ from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.changes import apply_changes
 from branchwise.operators.generations import generation_counts
-from branchwise.operators.roster import campaigns_to_replace, set_aside_rows
+from branchwise.operators.roster import RosterSummary, campaigns_to_replace
 from branchwise.operators.toplines import Toplines, assign_toplines
 from branchwise.rules import CLOSING_CAMPAIGN, HOUSE_MAX_ID
 from branchwise.scratch import new_folder, pin
@@ -37,12 +37,13 @@ def topline_assign(
     """
     output_dir = output_dir or new_folder(spark, "toplines")
     roster = Inputs(spark, data_dir).table("accounts").where(in_campaigns(campaigns))
-    chosen = campaigns_to_replace(roster, campaigns)
+    summary = RosterSummary(roster)
+    chosen = summary.campaigns if campaigns is None else campaigns_to_replace(roster, campaigns)
     labelled = PartitionedTable(spark, f"{output_dir}/labelled_accounts", LABELLED_SCHEMA)
     cycles = PartitionedTable(spark, f"{output_dir}/cyclic_roots", f"{LINK}, cycle_length int")
 
     def store_labels() -> None:
-        toplines = Toplines(roster, house_max_id)
+        toplines = Toplines(roster, house_max_id, sponsors=summary.sponsors)
         if strict and (root := toplines.cyclic_roots().first()):
             raise SponsorCycleError(f"root {root.id} lies on a cycle in {root.campaign}")
         run_together(
@@ -52,14 +53,14 @@ def topline_assign(
         )
 
     set_aside_path = f"{output_dir}/set_aside_accounts"
-    run_together(spark, store_labels, lambda: store_set_aside(roster, set_aside_path, chosen))
+    run_together(spark, store_labels, lambda: store_set_aside(summary, set_aside_path, chosen))
     return labelled.read(chosen)
 
 
-def store_set_aside(roster: DataFrame, path: str, campaigns: Partitions) -> None:
+def store_set_aside(summary: RosterSummary, path: str, campaigns: Partitions) -> None:
     """Store a roster's keyless and superseded rows with the reason, replacing ``campaigns``."""
-    unused = set_aside_rows(roster)
-    PartitionedTable(roster.sparkSession, path, unused.schema).replace(unused, campaigns)
+    unused = summary.set_aside_rows()
+    PartitionedTable(unused.sparkSession, path, unused.schema).replace(unused, campaigns)
 
 
 def topline_members(
@@ -127,7 +128,7 @@ def campaign_overwrite(
     _, relabelled = run_together(
         spark,
         lambda: labels.create_once(lambda: assign_toplines(inputs.roster("sponsor_id"))),
-        lambda: assign_toplines(pin(corrected)),
+        lambda: assign_toplines(pin(corrected), validate=False),
     )
     labels.rewrite(lambda _: relabelled, [campaign])
     return labels.read()

@@ -8,20 +8,19 @@ share in the whole organisation. A small leg therefore needs a much higher share
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.accounts import KEY, has_key
+from branchwise.functions.accounts import has_key
 from branchwise.functions.amounts import or_zero, total
-from branchwise.functions.campaigns import in_campaigns
+from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.activity import distinct_orders
 from branchwise.operators.changes import REMOVAL
-from branchwise.operators.joins import from_sponsor, lookup
+from branchwise.operators.joins import lookup
 from branchwise.operators.ordered import with_rank
-from branchwise.operators.roster import campaign_codes
-from branchwise.operators.toplines import Toplines
-from branchwise.scratch import pin, pin_and_measure
+from branchwise.operators.toplines import with_leg
+from branchwise.scratch import pin_and_measure, spool
 from branchwise.session import run_together
 
 # Each sign: the column that counts its cases, and the one that counts the chances for them.
@@ -34,9 +33,11 @@ _SIGNS = {
 
 
 def suspicious_branches(
-    spark: SparkSession, data_dir: str, *, campaign: int | None = None
+    spark: SparkSession, data_dir: str, *, campaigns: Campaigns = None
 ) -> DataFrame:
-    """Rank a campaign's legs, by default the latest's, by signs of abuse in their whole history.
+    """Rank the legs by signs of abuse among all who have ever been in them, leavers included.
+
+    Each account counts once, for the last leg that it was in during the chosen campaigns.
 
     * stacking: sign-ups placed below a sponsor who signed up in the same or the previous period;
     * sham sign-ups: sign-ups who never ordered, or whose sales key belongs to an older account;
@@ -46,17 +47,13 @@ def suspicious_branches(
     ``score`` adds up the signs' excesses, and ``main_sign`` names the greatest.
     """
     inputs = Inputs(spark, data_dir)
-    held = campaign_codes(inputs.table("accounts"))
-    reviewed = in_campaigns(held[-1:] if campaign is None else campaign)
-    members, conduct = run_together(
-        spark,
-        lambda: _leg_members(inputs.roster("sponsor_id", where=reviewed)),
-        lambda: _conduct(inputs, pin(_careers(inputs, held[1:]).where(reviewed))),
-    )
+    roster = inputs.roster("sponsor_id", where=in_campaigns(campaigns))
+    members, conduct = run_together(spark, lambda: _last_legs(roster), lambda: _conduct(inputs))
     counts = (
-        members.join(conduct, KEY)
-        .groupBy("campaign", "topline_id", "leg_id")
+        members.join(conduct, "id")
+        .groupBy("topline_id", "leg_id")
         .agg(
+            F.max("campaign").alias("last_campaign"),
             F.count("*").alias("account_count"),
             F.count_if("signed_up").alias("signups"),
             F.count_if("stacked").alias("stacked_signups"),
@@ -81,69 +78,60 @@ def suspicious_branches(
         }
     )
     order = [F.desc("score"), "leg_id", "topline_id"]
-    return with_rank(scored, ["campaign"], order, "review_rank")
+    return with_rank(scored, [], order, "review_rank")
 
 
-def _leg_members(roster: DataFrame) -> DataFrame:
-    return (
-        Toplines(roster, paths=True)
-        .labelled()
-        .where(F.col("generation") > 1)
-        .select(*KEY, "topline_id", F.get("path", 1).alias("leg_id"))
-    )
+def _last_legs(roster: DataFrame) -> DataFrame:
+    place = F.struct("campaign", "topline_id", "leg_id")
+    in_legs = with_leg(roster).where(F.col("leg_id").isNotNull())
+    return in_legs.groupBy("id").agg(F.max(place).alias("place")).select("id", "place.*")
 
 
-def _conduct(inputs: Inputs, accounts: DataFrame) -> DataFrame:
-    """Add to one campaign's careers their orders, and which sign-ups look stacked or sham."""
-    # A key's orders count once, for the account that has been on the roster longest.
-    owners = accounts.groupBy("account_key").agg(F.min(F.struct("joined", "id")).id.alias("id"))
+def _conduct(inputs: Inputs) -> DataFrame:
+    """Per id: its orders, and whether it was a sign-up, and stacked, sham or shuffled."""
+    accounts = spool(inputs.calendar.with_ordinal(inputs.accounts("sponsor_id", "account_key")))
+    careers, first_period = pin_and_measure(_careers(inputs, accounts), F.min("joined"))
+    # A key's orders count once, for the account that held it first.
+    held_from = F.struct("campaign", "id")
+    owners = accounts.groupBy("account_key").agg(F.min(held_from).id.alias("id"))
     is_return = F.col("qv") < 0
+    placed = distinct_orders(inputs.table("account_orders"), "account_key", "qv")
     orders = (
-        distinct_orders(inputs.table("account_orders"), "account_key", "qv")
-        .groupBy("account_key")
+        lookup(placed, owners, ["account_key"], "inner")
+        .groupBy("id")
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(is_return).alias("returned_orders"),
             total(F.when(is_return, -F.col("qv"))).alias("returned_qv"),
         )
-        .join(owners, "account_key")
-        .drop("account_key")
     )
-    signed_up = F.col("signed_up")
-    new_sponsors = accounts.where(signed_up).select(*KEY, F.col("joined").alias("sponsor_joined"))
-    return from_sponsor(accounts.join(orders, "id", "left"), new_sponsors).withColumns(
+    # Those in the first period on record may be of any age.
+    signed_up = F.col("joined") > F.lit(first_period)
+    new_sponsors = careers.where(signed_up).selectExpr(
+        "id AS sponsor_id", "joined AS sponsor_joined"
+    )
+    return lookup(careers.join(orders, "id", "left"), new_sponsors, ["sponsor_id"]).withColumns(
         {
+            "signed_up": signed_up,
             "stacked": signed_up & (F.col("joined") - F.col("sponsor_joined")).between(0, 1),
             "sham": signed_up & F.col("order_count").isNull(),
         }
     )
 
 
-def _careers(inputs: Inputs, signup_campaigns: list[int]) -> DataFrame:
-    """The accounts with the ordinal at which they ``joined``, and whether they were ``shuffled``.
-
-    An account ``signed_up`` if it joined in one of ``signup_campaigns``; those in the first
-    campaign on record may be of any age.
-    """
-    proposals = (
-        inputs.table("account_changes")
-        .where(has_key() & (F.col("op") != REMOVAL))
+def _careers(inputs: Inputs, accounts: DataFrame) -> DataFrame:
+    """Per id: the ordinal at which it ``joined``, its sponsor then, and if it was shuffled."""
+    proposals = inputs.table("account_changes").where(has_key() & (F.col("op") != REMOVAL))
+    # Inside a struct, having no sponsor is a value too.
+    sponsor = F.struct("sponsor_id")
+    return (
+        accounts.unionByName(proposals.select("id", "sponsor_id"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.min("sponsor_id").alias("lowest"), F.max("sponsor_id").alias("highest"))
-    )
-    career = Window.partitionBy("id")
-    placed = inputs.calendar.with_ordinal(inputs.accounts("sponsor_id", "account_key"))
-    accounts = placed.withColumns(
-        {
-            "joined": F.min("campaign_id").over(career),
-            "signed_up": F.min("campaign").over(career).isin(signup_campaigns),
-            "lowest_held": F.min("sponsor_id").over(career),
-            "highest_held": F.max("sponsor_id").over(career),
-        }
-    )
-    shuffled = F.least("lowest", "lowest_held") < F.greatest("highest", "highest_held")
-    return lookup(accounts, proposals, ["id"]).select(
-        *KEY, "sponsor_id", "account_key", "joined", "signed_up", shuffled.alias("shuffled")
+        .agg(
+            F.min("campaign_id").alias("joined"),
+            F.min_by("sponsor_id", "campaign_id").alias("sponsor_id"),
+            (F.min(sponsor) != F.max(sponsor)).alias("shuffled"),
+        )
     )
 
 

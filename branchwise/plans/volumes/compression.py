@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, has_status
-from branchwise.functions.amounts import as_total, total
+from branchwise.functions.amounts import as_total, or_zero, total
 from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.marks import with_marks_above
-from branchwise.operators.roster import campaigns_to_replace
+from branchwise.operators.climb import climb, sponsors_of, sum_fold
+from branchwise.operators.forest import with_chain_count
+from branchwise.operators.joins import from_sponsor
+from branchwise.operators.marks import marks_above, marks_fold, with_marks_above
+from branchwise.operators.roster import campaigns_to_replace, current_rows
 from branchwise.rules import HOUSE_MAX_ID, QUALIFYING_STATUSES
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import PartitionedTable
@@ -32,13 +35,22 @@ def sponsor_compression(
     roster = inputs.roster(
         "sponsor_id", has_status(statuses).alias("qualifies"), where=in_campaigns(campaigns)
     )
-    nearest = F.get("above", 0)
-    return with_marks_above(roster, "qualifies").select(
+    qualifies = F.col("qualifies")
+    counted = qualifies.cast("int")
+    folds = {"above": marks_fold(qualifies, limit=1), "qualified": sum_fold(counted)}
+    sponsors = with_chain_count(
+        climb(sponsors_of(roster, "qualifies"), folds), "qualified", counted
+    )
+    nearest = F.get(marks_above("above"), 0)
+    # An account on a cycle is the last member of its own sponsor's chain.
+    itself = F.when(F.col("cycle_recruit_id") == F.col("id"), counted).otherwise(0)
+    lines = sponsors.select(*KEY, *folds, "cycle_recruit_id")
+    return from_sponsor(current_rows(roster), lines).select(
         *KEY,
         "sponsor_id",
         nearest.id.alias("compressed_sponsor_id"),
         nearest.distance.alias("distance"),
-        F.size("above").alias("qualified_above"),
+        (or_zero("qualified") - itself).cast("int").alias("qualified_above"),
     )
 
 

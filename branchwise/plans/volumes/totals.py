@@ -18,7 +18,7 @@ def group_volume(spark: SparkSession, data_dir: str, *, campaigns: Campaigns = N
     accounts = inputs.accounts("sponsor_id", "account_key", "qv", where=in_campaigns(campaigns))
     selling = with_sales_total(accounts, inputs.sales(where=in_campaigns(campaigns)))
     measures = ("size", "depth", "qv", "qv_dtc")
-    groups = Rollup(selling, ["qv", "qv_dtc"]).groups()
+    groups = Rollup(selling, ["qv", "qv_dtc"], validate=False).groups()
     return groups.select(*KEY, *(F.col(name).alias(f"group_{name}") for name in measures))
 
 

@@ -6,7 +6,7 @@ from branchwise.sources import files
 
 
 class Progress:
-    """One empty marker file per finished step, made after the step's output is stored."""
+    """One marker file per finished step, made after the step's output is stored."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -15,5 +15,9 @@ class Progress:
     def finished(self) -> set[str]:
         return set(files.names_in(self._spark, self._folder))
 
-    def record(self, step: str) -> None:
-        files.write_text(self._spark, f"{self._folder}/{step}")
+    def record(self, step: str, note: str = "") -> None:
+        files.write_text(self._spark, f"{self._folder}/{step}", note)
+
+    def note(self, step: str) -> str:
+        """What was recorded with a step; empty if it is not finished."""
+        return files.read_text(self._spark, f"{self._folder}/{step}")

@@ -7,7 +7,13 @@ import pytest
 from branchwise import Downlines
 from branchwise.errors import SponsorCycleError
 from branchwise.operators.downlines import with_outline_position
-from branchwise.plans.downlines.listings import downline_expand, downline_path
+from branchwise.plans.downlines.listings import (
+    downline_expand,
+    downline_indent,
+    downline_parent_attr,
+    downline_path,
+    downline_root_attr,
+)
 from branchwise.plans.downlines.sales import hierarchical_sales
 from branchwise.statements import statement
 from tests.support import assert_matches_sql, bag, by_id, frame, roster, write_tables
@@ -78,6 +84,24 @@ def test_the_smallest_depths(spark, tree_dir, max_level, paths):
     assert by_id(listing, "lineage_ids") == paths
 
 
+@pytest.mark.parametrize(
+    ("listing", "column", "values"),
+    [
+        (downline_parent_attr, "parent_badge_title", [None, "a", "b", "c", "d", "e"]),
+        (downline_root_attr, "root_badge_title", ["a"] * 6),
+        (downline_indent, "nom", ["  " * level + name for level, name in enumerate("ABCDEF", 1)]),
+        (downline_path, "lineage_ids", ["/1/2/3/4/5/6"[: 2 * level] for level in range(1, 7)]),
+    ],
+)
+def test_listings_reach_the_sixth_level_of_the_chosen_campaign(
+    spark, tmp_path, listing, column, values
+):
+    line = list(enumerate("ABCDEF", 1))
+    accounts = [(n, code, n, n - 1, n, name, name.lower()) for code in (8, 9) for n, name in line]
+    found = listing(spark, write_tables(tmp_path, accounts=accounts), start_ids=[1], campaigns=9)
+    assert by_id(found, column) == dict(enumerate(values, 1))
+
+
 def test_an_outline_is_depth_first_with_siblings_in_numeric_order(spark):
     accounts = roster(spark, {600: None, 1000: 600, 999: 600, 5000: 999, 700: 1000})
     members = Downlines(accounts, frame(spark, "id bigint", [(600,)]), max_level=4).members()

@@ -139,13 +139,39 @@ def test_planted_abuse_heads_the_review_list(spark, tmp_path):
     assert {row.leg_id: row.main_sign for row in ranked[:4]} == planted
 
 
+def test_a_leg_whose_sham_signups_have_all_left_ranks_first(spark, tmp_path):
+    """Ten legs made up for the test. The sign-ups of leg 1500 never order, and are gone by 3."""
+    links = [(code, 600, None) for code in (1, 2, 3)] + [(999_999, 9000, None), (1, 1101, None)]
+    for leg in range(1000, 2000, 100):
+        links += [(code, leg, 600) for code in (1, 2, 3)]
+        links += [
+            (code, leg + n, leg) for code in ([2] if leg == 1500 else [2, 3]) for n in range(1, 9)
+        ]
+    buyers = {account for _, account, sponsor in links if sponsor != 1500}
+    data_dir = write_tables(
+        tmp_path,
+        campaigns=[(code, code) for code in (1, 2, 3)],
+        accounts=[(n, *link, link[1]) for n, link in enumerate(links)],
+        account_orders=[(account, account, 3) for account in buyers],
+    )
+    ranked = suspicious_branches(spark, data_dir).orderBy("review_rank").collect()
+    assert len(ranked) == 10
+    assert (ranked[0].leg_id, ranked[0].main_sign, ranked[0].sham_signups) == (
+        1500, "sham_signups", 8
+    )
+    # Account 1101 had no sponsor before it got one.
+    assert {row.leg_id for row in ranked if row.shuffled_accounts} == {1100}
+
+
 @pytest.mark.parametrize("data", ["tangled", "empty"])
-def test_the_review_list_covers_the_latest_legs(spark, tangled_dir, tmp_path, data):
+def test_the_review_list_counts_everyone_for_their_last_leg(spark, tangled_dir, tmp_path, data):
     data_dir = tangled_dir if data == "tangled" else write_tables(tmp_path)
     legs = """
         SELECT topline_id, path[2] AS leg_id, count(*) AS account_count
-        FROM labelled_accounts
-        WHERE campaign = (SELECT max(campaign) FROM current_accounts) AND generation > 1
+        FROM (
+            FROM labelled_accounts WHERE generation > 1
+            QUALIFY campaign = max(campaign) OVER (PARTITION BY id)
+        )
         GROUP BY ALL
     """
     listed = suspicious_branches(spark, data_dir).select("topline_id", "leg_id", "account_count")

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from branchwise import Inputs, assign_toplines
 from branchwise.functions.campaigns import in_range
+from branchwise.operators.activity import inactives_in, newcomers_in
 from branchwise.operators.climb import climb
 from branchwise.operators.joins import lookup
 from branchwise.operators.ordered import sorted_by, with_rank
+from branchwise.plans.downlines.listings import downline_expand
 from branchwise.plans.downlines.sales import hierarchical_sales
 from branchwise.sources.tables import PartitionedTable
+from branchwise.streaming.ledger import new_orders
 from branchwise.streaming.run import Feed, StreamRun
 from tests.support import data_files, plan_of, settings
 
@@ -83,8 +86,25 @@ def test_the_report_range_reaches_both_scans(spark, small_dir):
         assert any(f"LessThanOrEqual({column},201907)" in pushed for pushed in filters)
 
 
+@pytest.mark.parametrize(("job", "exchanges"), [(hierarchical_sales, 7), (downline_expand, 4)])
+def test_flagging_the_starts_does_not_shuffle_the_roster(spark, small_dir, job, exchanges):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(re.findall(r"\) Exchange", plan_of(job(spark, small_dir)))) == exchanges
+
+
+def test_closing_a_campaign_prunes_the_order_scans(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    closing = (inputs.table("account_orders"), inputs.calendar, 201907)
+    order_scan = r"account_orders.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)"
+    ((pushed, _),) = re.findall(order_scan, plan_of(inactives_in(*closing)))
+    assert "In(campaign, [201906,201907])" in pushed
+    (own, _), (earlier, columns) = re.findall(order_scan, plan_of(newcomers_in(*closing)))
+    assert "EqualTo(campaign,201907)" in own and "LessThan(campaign,201907)" in earlier
+    assert columns == "struct<account_key:bigint,campaign:bigint>"
+
+
 def test_micro_batches_are_planned_adaptively(spark, small_dir):
     run = StreamRun(spark, small_dir, "trial", None, Feed(replay_batches=1))
     plans = []
-    run.consume(run.open("account_orders"), lambda rows, _: plans.append(plan_of(rows.distinct())))
+    run.consume(new_orders(run), lambda rows, _: plans.append(plan_of(rows.distinct())))
     assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]
