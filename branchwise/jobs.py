@@ -9,7 +9,7 @@ from branchwise.plans.branches import movements, summaries
 from branchwise.plans.downlines import listings, requests, sales
 from branchwise.plans.estimates import samples, sketches
 from branchwise.plans.labelling import backfill, close, generations, toplines
-from branchwise.plans.maintenance import corrections, loading
+from branchwise.plans.maintenance import corrections, loading, repair
 from branchwise.plans.models import forecast, inactivity, segments, suspicion
 from branchwise.plans.periods import history, lookups, orders
 from branchwise.plans.volumes import compression, indexes, totals
@@ -81,6 +81,7 @@ _ALL = (
     corrections.update_where,
     corrections.update_from,
     corrections.account_changes_merge,
+    repair.roster_repair,
     sketches.approx_active_accounts,
     sketches.approx_volume_quantiles,
     sketches.approx_heavy_sponsors,

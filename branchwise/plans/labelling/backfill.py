@@ -7,17 +7,12 @@ from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.roster import campaign_codes
 from branchwise.operators.toplines import assign_toplines
-from branchwise.rules import CAMPAIGNS_PER_YEAR
 from branchwise.scratch import new_folder
 from branchwise.sources.progress import Progress
 from branchwise.sources.schemas import LABELS
 from branchwise.sources.tables import PartitionedTable
 
-
-def backfill_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """The table that :func:`topline_backfill` fills."""
-    schema = f"campaign bigint, id bigint, {LABELS}, run_number int"
-    return PartitionedTable(spark, f"{output_dir}/backfilled_labels", schema)
+BACKFILL_SCHEMA = f"campaign bigint, id bigint, {LABELS}, step_number int, run_number int"
 
 
 def topline_backfill(
@@ -26,35 +21,39 @@ def topline_backfill(
     *,
     output_dir: str | None = None,
     last_campaign: int | None = None,
-    campaigns_per_step: int = CAMPAIGNS_PER_YEAR,
-    run_number: int | None = None,
+    campaigns_per_step: int = 10,
 ) -> DataFrame:
     """Store topline labels for every campaign not yet finished, and return the whole store.
 
+    ``step_number`` is the step that wrote a row, counted from 1 in its run.
+    """
+    output_dir = output_dir or new_folder(spark, "backfill")
+    so_far = None if last_campaign is None else F.col("campaign") <= last_campaign
+    labels = PartitionedTable(spark, f"{output_dir}/backfilled_labels", BACKFILL_SCHEMA)
+    backfill(Inputs(spark, data_dir).roster("sponsor_id", where=so_far), labels, campaigns_per_step)
+    return labels.read().drop("run_number")
+
+
+def backfill(roster: DataFrame, labels: PartitionedTable, campaigns_per_step: int) -> None:
+    """Label the roster's unfinished campaigns in ascending order, and stamp them with step and run.
+
     A campaign counts as finished once it is recorded as such, after its rows are stored. Whatever
     a stopped run left of an unfinished one is replaced, and a run that finds nothing to do writes
-    nothing. Rows carry the number of the run that wrote them, by default the next unused one.
+    nothing.
     """
-    output_dir = output_dir or new_folder(spark, "backfill")
-    inputs = Inputs(spark, data_dir)
-    labels = backfill_table(spark, output_dir)
-    progress = Progress(spark, f"{labels.path}/_finished")
+    progress = Progress(labels.spark, f"{labels.path}/_finished")
     finished = progress.finished()
-    pending = [
-        code
-        for code in campaign_codes(inputs.table("accounts"))
-        if str(code) not in finished and (last_campaign is None or code <= last_campaign)
-    ]
-    if pending:
-        runs = Progress(spark, f"{labels.path}/_runs")
-        run_number = run_number or max(map(int, runs.finished()), default=0) + 1
-        runs.record(str(run_number))
-
-    for first in range(0, len(pending), campaigns_per_step):
+    pending = [code for code in campaign_codes(roster) if str(code) not in finished]
+    if not pending:
+        return
+    runs = Progress(labels.spark, f"{labels.path}/_runs")
+    run_number = max(map(int, runs.finished()), default=0) + 1
+    runs.record(str(run_number))
+
+    for step_number, first in enumerate(range(0, len(pending), campaigns_per_step), start=1):
         step = pending[first : first + campaigns_per_step]
-        labelled = assign_toplines(inputs.roster("sponsor_id", where=in_campaigns(step)))
-        stamped = labelled.drop("sponsor_id").withColumn("run_number", F.lit(run_number))
-        labels.replace(stamped, step)
+        stamps = {"step_number": F.lit(step_number), "run_number": F.lit(run_number)}
+        labelled = assign_toplines(roster.where(in_campaigns(step))).withColumns(stamps)
+        labels.replace(labelled.select(*labels.schema.names), step)
         for code in step:
             progress.record(str(code))
-    return labels.read()

@@ -1 +1,3 @@
-SELECT campaign, id, topline_id, generation, 1 AS run_number FROM labelled_accounts
+SELECT campaign, id, topline_id, generation,
+       ((dense_rank() OVER (ORDER BY campaign) + 9) // 10)::INT AS step_number
+FROM labelled_accounts

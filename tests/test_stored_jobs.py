@@ -29,10 +29,10 @@ def stop_before_recording(patch, fatal_step):
     """Make a job stop when it has stored a step's output but not yet recorded the step."""
     record = Progress.record
 
-    def record_or_stop(progress, step):
+    def record_or_stop(progress, step, *note):
         if step == fatal_step:
             raise ConnectionError
-        record(progress, step)
+        record(progress, step, *note)
 
     patch.setattr(Progress, "record", record_or_stop)
 
@@ -72,6 +72,8 @@ def test_a_second_run_changes_nothing(spark, tangled_dir, tmp_path):
         "account_export_load": ["export_quarantine", "raw_roster"],
         "insert_select": [],
         "update_where": [],
+        "update_from": [],
+        "roster_repair": [],
         "sponsor_history": [],
         "topline_sales_report": [],
     }
@@ -163,7 +165,8 @@ def test_a_stopped_backfill_is_finished_without_redoing_anything(spark, tmp_path
         stop_before_recording(patch, "2")
         topline_backfill(spark, data_dir, output_dir=output_dir, campaigns_per_step=2)
 
-    stored = topline_backfill(spark, data_dir, output_dir=output_dir)
+    topline_backfill(spark, data_dir, output_dir=output_dir)
+    stored = spark.read.parquet(f"{output_dir}/backfilled_labels")
     assert bag(stored, "campaign", "run_number") == {(1, 1): 3, (2, 2): 3, (3, 2): 3}
     finished = data_files(output_dir)
     topline_backfill(spark, data_dir, output_dir=output_dir)
@@ -178,13 +181,27 @@ def test_a_stopped_close_redoes_only_unfinished_outputs(spark, small_dir, tmp_pa
 
     totals = campaign_close(spark, small_dir, output_dir=str(tmp_path))
     assert_matches_sql(totals, small_dir, statement("campaign_close"))
-    assert changed_folders(stopped, data_files(tmp_path)) == {"topline_members/campaign=201907"}
+    redone = changed_folders(stopped, data_files(tmp_path))
+    assert redone == {"closed/topline_members/campaign=201907"}
     for (output,) in bag(totals, "output_name"):
         expected = f"SELECT * EXCLUDE (campaign) FROM ({statement(output)}) WHERE campaign = 201907"
-        stored = spark.read.parquet(f"{tmp_path}/{output}/campaign=201907")
+        stored = spark.read.parquet(f"{tmp_path}/closed/{output}/campaign=201907")
         assert_matches_sql(stored, small_dir, expected)
 
 
+def test_a_close_survives_other_jobs_and_restores_lost_rows(spark, small_dir, tmp_path):
+    campaign_close(spark, small_dir, output_dir=str(tmp_path))
+    closed = data_files(tmp_path / "closed")
+    for job in ("topline_members", "generation_members"):
+        JOBS[job](spark, small_dir, output_dir=str(tmp_path), campaigns=201901)
+    damaged = "campaign_newcomers/campaign=201907"
+    spark.range(0).write.mode("overwrite").parquet(f"{tmp_path}/closed/{damaged}")
+
+    totals = campaign_close(spark, small_dir, output_dir=str(tmp_path))
+    assert_matches_sql(totals, small_dir, statement("campaign_close"))
+    assert changed_folders(closed, data_files(tmp_path / "closed")) == {damaged}
+
+
 @pytest.mark.parametrize(("campaign", "generation", "count"), [(9, 2, 2), (9, 5, 0), (8, 1, 0)])
 def test_counting_one_generation(spark, tmp_path, campaign, generation, count):
     data_dir = write_tables(tmp_path, accounts=[(1, 9, 600, 1), (2, 9, 601, 600), (3, 9, 602, 600)])
