@@ -99,7 +99,7 @@ class Sequences:
     """
 
     def __init__(self, folder: str) -> None:
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = _locate(folder)
         self._folder = folder
         manifest = pq.read_table(f"{path}/manifest", filesystem=system).sort_by("part")
         self._files = manifest.to_pylist()
@@ -125,7 +125,7 @@ class _PartWriter:
     """Streams documents into one pair of files, holding back less than a batch of ids."""
 
     def __init__(self, folder: str, part: int, length: int, id_type: type) -> None:
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = _locate(folder)
         system.create_dir(path)
         name = f"{part:06d}-{uuid.uuid4().hex}"
         self._length = length
@@ -185,8 +185,16 @@ class _PartWriter:
         return pa.record_batch(columns, ["input_ids", "attention_mask", "document_start"])
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a path as Hadoop writes it."""
+    scheme, colon, path = uri.partition(":")
+    if scheme == "file" or not colon:
+        return fs.LocalFileSystem(), path or uri
+    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)
+
+
 def _open(uri: str) -> pa.NativeFile:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     is_mounted = isinstance(system, fs.LocalFileSystem)
     return pa.memory_map(path) if is_mounted else system.open_input_file(path)
 

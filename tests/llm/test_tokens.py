@@ -128,8 +128,9 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path, end_id):
 
 
 def test_a_sequence_is_read_without_copying(spark, tmp_path):
-    write_token_files(documents(spark, odd_rows()), str(tmp_path), 0)
-    sequences = Sequences(str(tmp_path))
+    folder = f"{tmp_path}/token files"
+    write_token_files(documents(spark, odd_rows()), folder, 0)
+    sequences = Sequences(folder)
     allocated = pa.total_allocated_bytes()
     held = [sequences[number] for number in range(len(sequences))]
     assert len(held) > 10 and pa.total_allocated_bytes() <= allocated
