@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from branchwise.jobs import JOBS
-from tests.support import bag, by_id, write_tables
+from tests.support import bag, by_id, check_each, write_tables
 from tests.tangle import EPOCH
 
 CALENDAR = [(201825, 1), (201826, 2), (201901, 3), (201903, 5)]
@@ -54,6 +54,113 @@ def test_nobody_is_inactive_in_a_cancelled_campaign_or_past_the_calendar(spark,
     assert rows_of(found) == [(201826, 1, 201825, 2, 15), (201901, 2, 201826, 1, 20)]
 
 
+def test_a_key_that_pauses_is_reactivated_and_counts_for_its_cohort_again(spark, orders_dir):
+    assert rows_of(JOBS["campaign_reactivations"](spark, orders_dir)) == [(1, 201901, 201825, 1, 1)]
+    cohort = JOBS["cohort_retention"](spark, orders_dir).where("cohort_campaign = 201825")
+    assert rows_of(cohort, "periods_since", "retention") == [(0, 1), (1, 0), (2, 1), (4, 0)]
+
+
+def test_the_reports_on_one_small_organisation(spark, tmp_path):
+    """600 > 601 > 602 > 603 and 600 > 604; then 602 moves below 700, 604 leaves and 605 joins."""
+    # Per id: sponsor, badge, status and volume.
+    before = {
+        600: (21, "Mentor", "Z2", 100),
+        601: (600, None, "Z1", 10),
+        602: (601, "Guide", "Z2", 20),
+        603: (602, None, "Z2", 30),
+        604: (600, None, "Z2", 5),
+        700: (None, None, "Z2", 50),
+    }
+    after = {number: row for number, row in before.items() if number != 604} | {
+        601: (600, "Guide", "Z1", 10),
+        602: (700, "Guide", "Z2", 20),
+        605: (601, None, "Z2", 7),
+    }
+    rows = [
+        (number, code, number, sponsor, number, None, badge, status, Decimal(qv))
+        for code, roster in ((201826, before), (201901, after))
+        for number, (sponsor, badge, status, qv) in roster.items()
+    ]
+    requests = [(1, 603, 201826)]
+    data_dir = write_tables(tmp_path, campaigns=CALENDAR, accounts=rows, report_requests=requests)
+    # Per job: which rows and columns are looked at, and what they hold.
+    expected = {
+        "group_volume": (
+            "campaign = 201826 AND id < 604",
+            "id group_size group_depth group_qv",
+            [(600, 5, 4, 165), (601, 3, 3, 60), (602, 2, 2, 50), (603, 1, 1, 30)],
+        ),
+        "level_volume": (
+            "campaign = 201826",
+            "id accounts_2 accounts_4 qv_2 qv_3 qv_4",
+            [(600, 2, 1, 15, 20, 30), (601, 1, 0, 20, 30, 0), (602, 1, 0, 30, 0, 0)],
+        ),
+        "leg_balance": (
+            "campaign = 201826",
+            "id leg_count best_leg_id best_leg_size best_leg_qv other_legs_qv",
+            [(600, 2, 601, 3, 60, 5), (601, 1, 602, 2, 50, 0), (602, 1, 603, 1, 30, 0)],
+        ),
+        "leader_unit_volume": (
+            "campaign = 201826",
+            "id parent_leader_id unit_size unit_qv",
+            [(600, None, 3, 115), (602, 600, 2, 50)],
+        ),
+        "override_payout": (
+            "campaign = 201826",
+            "id contributors base_qv payout",
+            [(600, 4, 65, Decimal("2.65")), (602, 1, 30, Decimal("1.50"))],
+        ),
+        "sponsor_compression": (
+            "campaign = 201826 AND id IN (600, 602, 603)",
+            "id compressed_sponsor_id distance qualified_above",
+            [(600, None, None, 0), (602, 600, 2, 1), (603, 602, 1, 2)],
+        ),
+        "topline_summary": (
+            "campaign = 201901",
+            "topline_id account_count max_generation qv",
+            [(600, 3, 3, 117), (700, 3, 3, 100)],
+        ),
+        "topline_growth": (
+            "campaign = 201901",
+            "topline_id qv_rank previous_qv year_ago_qv",
+            [(600, 1, 165, None), (700, 2, 50, None)],
+        ),
+        "topline_flows": (
+            "true",
+            "from_topline_id to_topline_id account_count own_moves qv",
+            [(600, 700, 2, 1, 50)],
+        ),
+        "recruit_counts": ("true", "campaign sponsor_id recruits first_qv", [(201901, 601, 1, 7)]),
+        "sponsor_history": (
+            "id IN (602, 603)",
+            "id spell_number sponsor_id campaign_count is_current",
+            [(602, 1, 601, 1, False), (602, 2, 700, 1, True), (603, 1, 602, 2, True)],
+        ),
+        "badge_transitions": (
+            "from_badge IS NULL",
+            "movement to_badge account_count",
+            [("stayed", None, 2), ("stayed", "Guide", 1), ("joined", None, 1), ("left", None, 1)],
+        ),
+        "sponsor_move_common_upline": (
+            "true",
+            "id old_sponsor_id new_sponsor_id common_id",
+            [(602, 601, 700, None)],
+        ),
+        "upline_chain": (
+            "distance > 0",
+            "distance id ending",
+            [(1, 602, None), (2, 601, None), (3, 600, "absent")],
+        ),
+    }
+
+    def check(job):
+        condition, columns, values = expected[job]
+        found = JOBS[job](spark, data_dir).where(condition)
+        assert bag(found, *columns.split()) == dict.fromkeys(values, 1)
+
+    check_each(check, *expected)
+
+
 def test_matching_crosses_the_year_end_but_no_gap(spark, tmp_path):
     rows = accounts((201826, 600, 1, 10), (201901, 600, 21, 14), (201901, 601, 1), (201903, 600, 1))
     found = JOBS["campaign_match"](spark, write_tables(tmp_path, campaigns=CALENDAR, accounts=rows))
