@@ -11,6 +11,7 @@ and slot width, functions and probes are chosen so that hashing finds enough of
 
 import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -28,6 +29,7 @@ from branchwise.scratch import spool
 # A bucket is hot only above this share of a table, which bounds the list that all tasks are sent.
 MIN_HOT_SHARE = 1 / 100_000
 
+# The most numbers that routing handles in one step.
 _ROUTED_AT_ONCE = 1 << 18
 _log = logging.getLogger(__name__)
 
@@ -59,10 +61,9 @@ def nearest_neighbours(
     asking = spool(usable_vectors(queries))
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value**2))
-    rows, dimension, radius = vectors.agg(
-        F.count("*"), F.max(F.size("vector")), F.max(norm)
-    ).first()
-    query_count, query_dimension = asking.agg(F.count("*"), F.max(F.size("vector"))).first()
+    shape = (F.count("*"), F.max(F.size("vector")))
+    rows, dimension, radius = vectors.agg(*shape, F.max(norm)).first()
+    query_count, query_dimension = asking.agg(*shape).first()
     if not (rows and query_count):
         return ranked(embeddings.sparkSession.createDataFrame([], MATCHES), k)
     one_bucket = HashTables(max(dimension, query_dimension), radius, tables=1)
@@ -129,9 +130,8 @@ class _Cells:
         def tally(batches: Batches) -> Batches:
             for batch in batches:
                 buckets = index.buckets(as_matrix(batch["vector"], index.dimension))
-                yield pa.record_batch(
-                    list(np.unique(buckets, return_counts=True)), ["bucket", "size"]
-                )
+                used, counts = np.unique(buckets, return_counts=True)
+                yield pa.record_batch({"bucket": used, "size": counts})
 
         sizes = map_batches(vectors, tally, "bucket long, size long").groupBy("bucket")
         sizes = sizes.agg(F.sum("size").alias("size"))
@@ -143,30 +143,30 @@ class _Cells:
 
     def route(self, batches: Batches, is_query: bool) -> Batches:
         """A row per cell that a vector lies in or a query visits, with its ``buckets`` there."""
-        index = self.index
-        step = max(
-            _ROUTED_AT_ONCE // (index.tables * max(index.probes * is_query, index.dimension)), 1
-        )
-        for batch in (
-            whole[at : at + step] for whole in batches for at in range(0, len(whole), step)
-        ):
-            matrix = as_matrix(batch["vector"], index.dimension)
-            buckets = index.probed(matrix) if is_query else index.buckets(matrix)[:, :, None]
-            rows, tables, _ = (axis.ravel() for axis in np.indices(buckets.shape))
-            buckets = buckets.ravel()
-            cells, counts = self._cells_of(buckets, tables)
-            if is_query:
-                visits = ranges(cells, counts)
-                rows, buckets, cells = rows[visits.owners], buckets[visits.owners], visits.values
-            else:
-                cells += _spread(batch["id"].to_numpy()[rows], counts)
-            order = np.lexsort((cells, rows))
-            heads = np.flatnonzero(differs_from_previous(rows[order], cells[order]))
-            lists = Ragged(buckets[order], np.append(heads, len(order))).as_lists()
-            for at in range(0, len(heads), step * index.tables):
-                firsts = order[heads[at : at + step * index.tables]]
-                routed = batch.take(rows[firsts]).append_column("cell", pa.array(cells[firsts]))
-                yield routed.append_column("buckets", lists[at : at + len(firsts)])
+        at_once = max(_ROUTED_AT_ONCE // max(self.index.probes * is_query, self.index.dimension), 1)
+        for batch in _at_most(max(at_once // self.index.tables, 1), batches):
+            visits = self._visits(batch, is_query)
+            for some in _at_most(at_once, [visits]):
+                routed = batch.take(some["row"]).append_column("cell", some["cell"])
+                yield routed.append_column("buckets", some["buckets"])
+
+    def _visits(self, batch: pa.RecordBatch, is_query: bool) -> pa.RecordBatch:
+        """A vector goes to one of its bucket's cells, and a query to all of them."""
+        matrix = as_matrix(batch["vector"], self.index.dimension)
+        buckets = self.index.probed(matrix) if is_query else self.index.buckets(matrix)[:, :, None]
+        rows, tables, _ = (axis.ravel() for axis in np.indices(buckets.shape))
+        buckets = buckets.ravel()
+        cells, counts = self._cells_of(buckets, tables)
+        if is_query:
+            spans = ranges(cells, counts)
+            rows, buckets, cells = rows[spans.owners], buckets[spans.owners], spans.values
+        else:
+            cells += _spread(batch["id"].to_numpy()[rows], counts)
+        order = np.lexsort((cells, rows))
+        rows, cells = rows[order], cells[order]
+        heads = np.flatnonzero(differs_from_previous(rows, cells))
+        lists = Ragged(buckets[order], np.append(heads, len(order))).as_lists()
+        return pa.record_batch({"row": rows[heads], "cell": cells[heads], "buckets": lists})
 
     def _cells_of(self, buckets: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first cell of each bucket, and the number of its cells."""
@@ -178,6 +178,10 @@ class _Cells:
         return cells, counts
 
 
+def _at_most(rows: int, batches: Iterable[pa.RecordBatch]) -> Batches:
+    return (batch[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+
+
 def _spread(keys: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
     return mixed(keys.view(np.uint64)).view(np.int64) % parts
 
