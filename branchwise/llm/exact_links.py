@@ -1,24 +1,27 @@
 """Exact Jaccard links within candidate groups, counted and connected without listing pairs.
 
 A group is cut into blocks of bounded size, and each pair of blocks is one matrix product in a task
-of its own. Two things keep a huge group of near copies cheap:
+of its own. Three things keep a huge group cheap:
 
 * Its sets travel as their *difference* from the group's centre, the n-grams that most of them have.
   Two sets differ in exactly the n-grams in which their differences do.
 * Jaccard distance is a metric, so the *core*, the sets within half the allowed distance of the
   centre, are all linked to one another, and are never compared.
+* The *outskirts*, such as pages that share a template, have so many n-grams of their own that no
+  two of them can be linked. They are not compared with one another either.
 """
 
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.arrays import Ragged, runs, smallest_linked, whole_groups
 from branchwise.llm.workers import Batches, map_batches
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import lookup, with_keys_of
 from branchwise.scratch import Workspace
 
 # This many members vote on the centre of a group. A smaller group has an empty one.
@@ -27,6 +30,7 @@ VOTERS = 31
 TYPICAL_SHINGLES = 512
 
 _MATRIX_CELLS = 1 << 22
+_OUTSKIRTS, _MIDDLE, _CORE = _ZONES = range(3)
 _TILE = ("group_id", "low", "high")
 
 
@@ -36,24 +40,35 @@ def exact_links(sets: DataFrame, threshold: float, block_sets: int, work: Worksp
     A set's ``links`` add up to the copies of all other sets of its group that are similar to it.
     The rows' ids connect exactly those sets that a chain of similar ones does.
     """
+    members = work.spool(_around_centres(sets, threshold))
+    layouts = work.spool(_layouts(members, block_sets))
+    crowded = layouts.where(F.col("blocks")[_MIDDLE] > 1)
+    if crowded.count():
+        excess = work.spool(_excess(with_keys_of(members, crowded, ["group_id"])))
+        members = _with_outskirts(members, excess, threshold)
+        layouts = work.spool(_layouts(members, block_sets))
+
+    placed = lookup(members, layouts, ["group_id"], "inner")
+    within_core = placed.where(F.col("zone") == _CORE).selectExpr(
+        "id", "core_copies - copies AS links", "core_id AS other_id"
+    )
+    compare = partial(_compare_tiles, threshold=threshold)
+    compared = map_batches(_tiles(placed), compare, "id long, links long, other_id long")
+    return work.spool(compared.unionByName(within_core))
+
+
+def _around_centres(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``difference``, in which the ``extras`` that the centre lacks come first."""
     centre = F.coalesce("centre", F.array())
-    difference = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
     distance = 2 * F.size("difference") / (F.col("size") + F.size(centre) + F.size("difference"))
-    members = work.spool(
+    return (
         lookup(sets, _centres(sets), ["group_id"])
-        .withColumns({"size": F.size("shingles"), "difference": difference})
-        .withColumn("in_core", distance < (1 - threshold) / 2)
+        .withColumns({"size": F.size("shingles"), "extras": F.array_except("shingles", centre)})
+        .withColumn("difference", F.concat("extras", F.array_except(centre, "shingles")))
+        .withColumn("zone", F.when(distance < (1 - threshold) / 2, _CORE).otherwise(_MIDDLE))
+        .withColumn("extras", F.size("extras"))
         .drop("shingles", "centre")
     )
-    placed = lookup(members, work.spool(_layouts(members, block_sets)), ["group_id"], "inner")
-    within_core = placed.where("in_core").select(
-        "id",
-        (F.col("core_copies") - F.col("copies")).alias("links"),
-        F.col("core_id").alias("other_id"),
-    )
-    compare = partial(_compare_tiles, threshold=threshold)
-    compared = map_batches(_tiles(placed), compare, "id long, links long, other_id long")
-    return work.spool(compared.unionByName(within_core))
 
 
 def _centres(sets: DataFrame) -> DataFrame:
@@ -71,29 +86,50 @@ def _centres(sets: DataFrame) -> DataFrame:
     return common.groupBy("group_id").agg(F.collect_list("shingle").alias("centre"))
 
 
-def _layouts(members: DataFrame, block_sets: int) -> DataFrame:
-    in_core = F.col("in_core")
-    share = F.greatest(F.size("difference") / TYPICAL_SHINGLES, F.lit(1.0)) / block_sets
+def _excess(members: DataFrame) -> DataFrame:
+    """Per set, its n-grams that no other of its group has, over those that it may share."""
+    extras = F.explode(F.slice("difference", 1, "extras")).alias("shingle")
+    own = (
+        members.select("group_id", "id", "size", extras)
+        .groupBy("group_id", "shingle")
+        .agg(F.count("*").alias("sets"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .where("sets = 1")
+    )
+    excess = F.count("*") / F.greatest(F.col("size") - F.count("*"), F.lit(1))
+    return own.groupBy("id", "size").agg(excess.alias("excess")).drop("size")
+
 
-    def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least(share, F.lit(1.0))).otherwise(0)))
+def _with_outskirts(members: DataFrame, excess: DataFrame, threshold: float) -> DataFrame:
+    """Two sets' union over their intersection is at least 1 plus the ``excess`` of both."""
+    allowed = 1 / threshold - 1 + 1e-9
+    zone = F.when(F.col("excess") > allowed / 2, _OUTSKIRTS).otherwise(F.col("zone"))
+    can_link = F.col("excess").isNull() | (F.col("excess") <= allowed)
+    return members.join(excess, "id", "left").where(can_link).withColumn("zone", zone)
 
+
+def _layouts(members: DataFrame, block_sets: int) -> DataFrame:
+    """Per group, the number of ``blocks`` in each zone, and the size and first id of its core."""
+    load = F.greatest(F.size("difference") / TYPICAL_SHINGLES, F.lit(1.0))
+    share = F.least(load / block_sets, F.lit(1.0))
+    blocks = (F.ceil(F.sum(F.when(F.col("zone") == zone, share).otherwise(0))) for zone in _ZONES)
+    in_core = F.col("zone") == _CORE
     return members.groupBy("group_id").agg(
-        blocks(~in_core).alias("rim_blocks"),
-        blocks(in_core).alias("core_blocks"),
+        F.array(*blocks).alias("blocks"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("id"))).alias("core_id"),
     )
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """Each set once for every block that it must meet. The rim's blocks are numbered first."""
-    in_core, rim, core = F.col("in_core"), F.col("rim_blocks"), F.col("core_blocks")
-    draw = F.xxhash64("id")
-    block = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
-    partners = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
+    """Each set once for every block that it must meet. Blocks are numbered zone by zone."""
+    zone, blocks = F.col("zone"), F.col("blocks")
+    bounds = F.array(*accumulate((blocks[number] for number in _ZONES), initial=F.lit(0)))
+    block = bounds[zone] + F.pmod(F.xxhash64("id"), blocks[zone])
+    first = F.when(zone == _OUTSKIRTS, bounds[_MIDDLE]).otherwise(0)
+    end = F.when(zone == _CORE, bounds[_CORE]).otherwise(bounds[len(_ZONES)])
+    partners = F.sequence(first, end - 1)
     return (
-        placed.where(rim > 0)
+        placed.where(first < end)
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

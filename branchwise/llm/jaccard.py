@@ -73,16 +73,8 @@ def _classes(docs: DataFrame, width: int, paths: ChosenPaths, block_sets: int) -
         schema = f"doc long, version int, digest binary, {SIGNATURE}"
         signed = work.spool(map_batches(texts, partial(_signatures, width=width), schema))
         documents = work.spool(_fold_copies(signed))
-        folded = documents.where("id <> doc OR rows > 1").select(
-            "doc", "id", F.col("version").alias("chosen")
-        )
-        signatures = (
-            signed.join(_broadcast_if_small(folded), "doc", "left")
-            .where("id IS NULL OR id = doc AND version = chosen")
-            .withColumn("id", F.col("doc"))
-        )
 
-        tied = smallest_connected(paths.ties(signatures, work))
+        tied = smallest_connected(paths.ties(_distinct_signatures(signed, documents), work))
         groups = tied.union(tied.select("group_id", "group_id").distinct())
         candidates = work.spool(documents.where("id = doc").join(groups, "id").drop("rows"))
         chosen = texts.join(_broadcast_if_small(candidates), key).drop(*key).dropDuplicates(["id"])
@@ -114,6 +106,14 @@ def _fold_copies(signed: DataFrame) -> DataFrame:
     return lookup(documents, sets, ["digest"], "inner").drop("digest")
 
 
+def _distinct_signatures(signed: DataFrame, documents: DataFrame) -> DataFrame:
+    """The signature of each set's first document. Only the exceptions are looked up."""
+    folded = documents.where("id <> doc OR rows > 1").selectExpr("doc", "id", "version AS chosen")
+    marked = signed.join(_broadcast_if_small(folded), "doc", "left")
+    firsts = marked.where("id IS NULL OR (id = doc AND version = chosen)")
+    return firsts.withColumn("id", F.col("doc"))
+
+
 def _signatures(batches: Batches, width: int) -> Batches:
     for batch in sliced(batches):
         sets = shingle_sets(batch["text"], width)

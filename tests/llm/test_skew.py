@@ -2,9 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from branchwise.llm import exact_links, substrings
 from branchwise.llm.arrays import whole_groups
@@ -29,7 +29,16 @@ def test_a_passage_in_every_document_is_no_hot_key():
     assert len(sent["key"].unique()) == len(sent)
 
 
-def test_a_huge_group_of_close_copies_is_linked_without_comparing_them(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("first_set", "own", "expected"),
+    [
+        # Close copies are all linked, even to set 0, which lacks a sixth of what they share.
+        ("sequence(-50L, 0L)", 1, {2 * 19_999: 20_000}),
+        # Pages with ten n-grams of their own are linked only to set 0, their bare template.
+        ("sequence(-60L, -1L)", 10, {2 * 19_999: 1, 2: 19_999}),
+    ],
+)
+def test_the_members_of_a_huge_group_are_not_compared(spark, monkeypatch, first_set, own, expected):
     tiles, cut_into_tiles = [], exact_links._tiles
 
     def watched(placed):
@@ -37,18 +46,13 @@ def test_a_huge_group_of_close_copies_is_linked_without_comparing_them(spark, mo
         return cut_into_tiles(placed)
 
     monkeypatch.setattr(exact_links, "_tiles", watched)
-    # Set 0 lacks a sixth of what the others share, and each has one n-gram of its own.
-    shared = F.sequence(F.when(F.col("id") == 0, -50).otherwise(-60).cast("long"), F.lit(-1))
-    sets = spark.range(20_000).withColumns(
-        {
-            "group_id": F.lit(0).cast("long"),
-            "copies": F.lit(2).cast("long"),
-            "shingles": F.array_append(shared, F.col("id")),
-        }
+    others = f"concat(sequence(-60L, -1L), sequence(id * {own}, id * {own} + {own} - 1))"
+    sets = spark.range(20_000).selectExpr(
+        "id", "0L AS group_id", "2L AS copies", f"if(id = 0, {first_set}, {others}) AS shingles"
     )
     small_batches = settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     with small_batches, Workspace(spark) as work:
         links = exact_links.exact_links(sets, 0.8, 500, work).groupBy("id").sum("links")
-        assert links.groupBy("sum(links)").count().collect() == [(2 * 19_999, 20_000)]
+        assert dict(links.groupBy("sum(links)").count().collect()) == expected
     sizes = [tile["count"] for tile in tiles]
     assert max(sizes) < 600 and sum(sizes) < 20_100
