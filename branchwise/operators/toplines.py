@@ -6,7 +6,7 @@ heads no branch, but one that sits inside a branch passes that branch on to its
 without a head above it is its own topline. Orphans and detached cycles get no labels.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, is_branch_head, is_root
@@ -119,5 +119,6 @@ def with_leg(roster: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
     line = Fold(F.struct(F.col("id").alias("last_id"), heads.alias("heads")), merge, trim)
     sponsors = climb(sponsors_of(roster), {"line": line}).select(*KEY, "line.heads")
     topline = F.try_element_at(marks_above("heads"), F.lit(-1))
+    leg = F.when(topline.isNotNull(), F.coalesce(topline.leg_id, "id"))
     attached = from_sponsor(current_rows(roster), sponsors)
-    return attached.withColumns({"topline_id": topline.id, "leg_id": topline.leg_id}).drop("heads")
+    return attached.withColumns({"topline_id": topline.id, "leg_id": leg}).drop("heads")

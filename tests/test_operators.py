@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchwise import current_rows
 from branchwise.operators.components import smallest_connected
 from branchwise.operators.ordered import with_rank, with_running
-from branchwise.operators.roster import set_aside_rows
+from branchwise.operators.roster import RosterSummary
 from branchwise.operators.updates import set_from, set_where, upsert
 from tests.support import bag, by_id, frame, settings
 
@@ -58,7 +58,8 @@ def test_the_latest_row_wins_even_if_its_value_is_null(spark, kind):
     loaded = frame(spark, f"row_id bigint, campaign bigint, {PAIR}", rows)
     current = current_rows(loaded.withColumn("value", F.col("value").cast(kind)))
     assert by_id(current, F.col("value").cast("bigint")) == {1: None, 2: 6}
-    reasons = bag(set_aside_rows(loaded), "row_id", "reason")
+    summary = RosterSummary(loaded.withColumnRenamed("value", "sponsor_id"))
+    reasons = bag(summary.set_aside_rows(), "row_id", "reason")
     assert sorted(reasons) == [(1, "superseded"), (4, "null_key"), (5, "null_key")]
 
 
