@@ -117,7 +117,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat an earlier passage, and a digest of the others."""
-    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
