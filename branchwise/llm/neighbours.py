@@ -39,7 +39,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.95,
-    tables: int = 8,
+    tables: int = 4,
     max_probes: int = 256,
     sample_queries: int = 256,
     cell_values: int = 1 << 22,
