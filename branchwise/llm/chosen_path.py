@@ -8,7 +8,8 @@ path in expectation, while less similar pairs part. A path ends in one of two wa
 * A large bucket whose sets are alike on average would never shrink, and is passed on as a whole.
 
 Either way only a spanning forest leaves the bucket, never its pairs. Each level is one Spark round
-for all runs at once, and runs are added until the deepest path still meets the target recall.
+for all runs at once, and runs are added until, at the depths they reached, the target recall is
+met.
 """
 
 import math
@@ -28,7 +29,7 @@ from branchwise.scratch import Workspace
 
 SIGNATURE = "tokens array<int>, sketch binary, bits long"
 
-# The first runs are enough for paths of this length.
+# Runs are planned for paths of this length.
 _EXPECTED_DEPTH = 4
 
 
@@ -57,27 +58,32 @@ class ChosenPaths:
     def ties(self, signatures: DataFrame, work: Workspace) -> DataFrame:
         """Links ``(id, other_id)`` that connect the sets that may be similar."""
         small, whole = [], []
-        done, depth, missed = 0, _EXPECTED_DEPTH, 1.0
-        while missed > 1 - self.recall:
-            runs = max(math.ceil(math.log((1 - self.recall) / missed, self._miss_chance(depth))), 1)
-            rows, depth = _roots(signatures, range(done, done + runs)), 0
-            while rows is not None:
-                depth += 1
+        depths: dict[int, int] = {}
+        while runs := self._runs_to_add(depths):
+            rows = _roots(signatures, runs)
+            while runs:
+                depths |= {run: depths.get(run, 0) + 1 for run in runs}
                 sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
                 placed = work.spool(lookup(rows, sizes, ["path"], "inner"))
                 small.append(placed.where(F.col("size") <= self.bucket_limit))
-                large, rows = placed.where(F.col("size") > self.bucket_limit), None
-                if not large.isEmpty():
-                    judged = work.spool(lookup(large, self._likeness(large), ["path"], "inner"))
-                    whole.append(judged.where("alike").select("id", "other_id"))
-                    diverse = judged.where("NOT alike")
-                    rows = None if diverse.isEmpty() else self._split(diverse)
-            done, missed = done + runs, missed * self._miss_chance(depth) ** runs
+                large = placed.where(F.col("size") > self.bucket_limit)
+                if not large.count():
+                    break
+                judged = work.spool(lookup(large, self._likeness(large), ["path"], "inner"))
+                whole.append(judged.where("alike").select("id", "other_id"))
+                diverse = judged.where("NOT alike")
+                rows, runs = self._split(diverse), diverse.agg(F.collect_set("run")).first()[0]
         buckets = reduce(DataFrame.unionByName, small).select("path", "id", "sketch")
         gathered = buckets.repartition("path").sortWithinPartitions("path")
         compared = map_batches(gathered, self._brute_force, "id long, other_id long")
         return reduce(DataFrame.unionByName, whole, compared)
 
+    def _runs_to_add(self, depths: dict[int, int]) -> list[int]:
+        """The numbers of the runs that the recall still needs, after runs of the given depths."""
+        missed = math.prod(map(self._miss_chance, depths.values()))
+        needed = math.log((1 - self.recall) / missed, self._miss_chance(_EXPECTED_DEPTH))
+        return list(range(len(depths), len(depths) + math.ceil(needed)))
+
     def _miss_chance(self, depth: int) -> float:
         """That one run of this depth parts a pair at the threshold on every path."""
         sure, extra = divmod(1 / self.threshold, 1)
@@ -109,7 +115,7 @@ class ChosenPaths:
 
         luck = F.pmod(F.hash("path"), F.lit(1 << 20)) / (1 << 20)
         children = F.transform(F.sequence(F.lit(1), F.floor(1 / self.threshold + luck)), child)
-        return rows.select("id", "sketch", "bits", F.explode(children).alias("path"))
+        return rows.select("id", "sketch", "bits", "run", F.explode(children).alias("path"))
 
     def _brute_force(self, batches: Batches) -> Batches:
         needed = self._less_errors(4) * TOKENS
@@ -128,6 +134,7 @@ class ChosenPaths:
             yield pa.record_batch({"id": ids[tied], "other_id": ids[groups[tied]]})
 
 
-def _roots(signatures: DataFrame, runs: range) -> DataFrame:
-    paths = (F.xxhash64(F.lit(run), F.col("tokens")[run % TOKENS]) for run in runs)
-    return signatures.select("id", "sketch", "bits", F.explode(F.array(*paths)).alias("path"))
+def _roots(signatures: DataFrame, runs: list[int]) -> DataFrame:
+    path = F.xxhash64("run", F.col("tokens")[F.col("run") % TOKENS]).alias("path")
+    in_each_run = signatures.withColumn("run", F.explode(F.lit(runs)))
+    return in_each_run.select("id", "sketch", "bits", "run", path)
