@@ -160,6 +160,7 @@ def fit_quality_model(
         .groupBy("doc_id", "draw", "label")
         .agg(F.min("text").alias("text"))
         .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+        .repartitionById(shards, "shard")
     )
     trained = examples.groupBy("shard").applyInArrow(train_shard, "feature long, weight double")
     # Decimals add up to the same sum in any order.
