@@ -99,7 +99,8 @@ class Rollup:
             )
             for name in self._sums
         }
-        with_leaves["depth"] = F.when(F.col("leaves").isNull(), 1).otherwise(2)
+        leaf_levels = F.col("leaves").isNotNull().cast("int")
+        with_leaves |= {"leaf_levels": leaf_levels, "depth": leaf_levels + 1}
         climbed = climb(self.sponsors, {}).join(self._leaf_sums, KEY, "left")
         forest = cut_cycles(spool(climbed.withColumns(with_leaves).drop("leaves")))
         return gather(forest, self._sums, ["depth"])
@@ -114,11 +115,13 @@ class Rollup:
 
     def _cycle_depths(self) -> DataFrame:
         """A member's deepest account is in its subtree, or hangs from a member beyond the cut."""
-        hanging = self.subtrees().groupBy("campaign", F.col("sponsor_id").alias("id"))
-        members = self._cycle_members().join(
-            hanging.agg(F.max("depth").alias("hangs")), KEY, "left"
+        hanging = (
+            self._gathered.where("cycle_id IS NOT NULL AND lap IS NULL")
+            .groupBy("campaign", F.col("sponsor_id").alias("id"))
+            .agg(F.max("depth").alias("hangs"))
         )
-        slack = members.withColumn("slack", F.col("lap") - or_zero("hangs"))
+        members = self._cycle_members().join(hanging, KEY, "left")
+        slack = members.withColumn("slack", F.col("lap") - F.greatest("hangs", "leaf_levels"))
         members = with_running(slack, CYCLE, [F.desc("lap")], {}, {"least_slack": "slack"})
         beyond = members.where(F.col("lap") > 0).select(*KEY, F.col("least_slack").alias("beyond"))
         around = F.col("lap") + F.col("length") + 1 - F.col("beyond")
