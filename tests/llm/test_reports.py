@@ -1,9 +1,13 @@
-"""What each report says about a null and an empty text."""
+"""The reports against their SQL, and what each says about a null and an empty text."""
 
 import zlib
 from hashlib import sha256
 
+import duckdb
+import pytest
+
 from branchwise.llm import queries
+from branchwise.llm.report_sql import REPEATED_WORDS_SQL, SIMILAR_DOCUMENTS_SQL
 from tests.support import bag, check_each
 
 NOTHING = sha256(b"").hexdigest()
@@ -35,3 +39,19 @@ def test_a_null_text_is_reported_as_an_empty_one(spark, tmp_path):
         assert bag(report(spark, str(tmp_path)), *values) == {tuple(values.values()): 2}
 
     check_each(check, *EXPECTED)
+
+
+@pytest.mark.parametrize(
+    ("report", "sql", "finding"),
+    [
+        (queries.substring_dedup, REPEATED_WORDS_SQL, "n_removed"),
+        (queries.jaccard_join, SIMILAR_DOCUMENTS_SQL, "n_links"),
+    ],
+    ids=["repeated_words", "similar_documents"],
+)
+def test_a_report_equals_its_sql(spark, small_dir, report, sql, finding):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
+    expected = connection.sql(sql).df().sort_values("doc_id").to_dict("records")
+    found = report(spark, small_dir).toArrow().sort_by("doc_id").to_pylist()
+    assert found == expected and any(row[finding] for row in found)
