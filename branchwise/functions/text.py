@@ -10,5 +10,5 @@ def indented(name: Column | str, level: Column | str, indent: str = "  ") -> Col
 
 
 def lineage(path: Column, separator: str = "/") -> Column:
-    """An array of ids as text with a separator before each, such as ``/501/506``."""
-    return F.concat(F.lit(separator), F.array_join(path.cast("array<string>"), separator))
+    """An array as text with a separator before each value, as in ``/501/506``; null is empty."""
+    return F.concat(F.lit(separator), F.array_join(path.cast("array<string>"), separator, ""))

@@ -15,6 +15,11 @@ from branchwise.operators.joins import from_sponsor
 from branchwise.operators.roster import current_rows
 
 
+def list_fold(column: str) -> Fold:
+    """Gather a column's values along the line, nearest first. On a cycle they repeat."""
+    return Fold(F.array(column), lambda lower, upper, _: F.concat(lower, upper))
+
+
 def sponsor_chains(
     sponsors: DataFrame, max_length: int | None = None, folds: Mapping[str, Fold] | None = None
 ) -> DataFrame:
@@ -24,8 +29,7 @@ def sponsor_chains(
     ``cyclic``, the member at which the chain enters its cycle. Neither says anything about a chain
     that was cut at ``max_length``.
     """
-    ids = Fold(F.array("id"), lambda lower, upper, _: F.concat(lower, upper))
-    walks = climb(sponsors, {"walk": ids, **(folds or {})}, max_length)
+    walks = climb(sponsors, {"walk": list_fold("id"), **(folds or {})}, max_length)
     chain = F.when(may_repeat(max_length), F.array_distinct("walk")).otherwise(F.col("walk"))
     first_repeat = F.get("walk", F.size(chain))
     return walks.withColumns(
@@ -56,7 +60,10 @@ def with_chain(roster: DataFrame) -> DataFrame:
     return attach_chain(current_rows(roster), sponsor_chains(sponsors_of(roster)))
 
 
-def path_from(distance: Column) -> Column:
-    """The ids from ``distance`` steps above an account down to it, given its sponsor's chain."""
+def path_from(distance: Column, column: str = "id") -> Column:
+    """A column's values from ``distance`` steps above an account down to it.
+
+    ``chain`` must hold those of its sponsor's chain.
+    """
     above = F.slice(F.coalesce("chain", F.array()), 1, distance)
-    return F.concat(F.reverse(above), F.array("id"))
+    return F.concat(F.reverse(above), F.array(column))

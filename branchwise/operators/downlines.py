@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
 from branchwise.functions.campaigns import in_campaigns
-from branchwise.operators.chains import path_from, sponsor_chains
+from branchwise.operators.chains import list_fold, path_from
 from branchwise.operators.climb import climb, sponsors_of
 from branchwise.operators.joins import from_sponsor, lookup, with_keys_of
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
@@ -29,8 +29,8 @@ class Downlines:
     ``starts`` has an ``id`` and, to choose an account in one campaign only, a ``campaign``. The
     starts are marks on the sponsors' chains, so the roster is joined once however deep they go.
     ``parent_columns`` and ``root_columns`` are copied to a member from its sponsor and its start.
-    Unless told not to ``validate``, it refuses null or repeated keys in a roster without
-    ``row_id``.
+    A ``path`` lists the values of ``path_column``. Unless told not to ``validate``, it refuses null
+    or repeated keys in a roster without ``row_id``.
     """
 
     def __init__(
@@ -42,6 +42,7 @@ class Downlines:
         root_columns: Sequence[str] = (),
         paths: bool = True,
         validate: bool = True,
+        path_column: str = "id",
     ) -> None:
         if validate:
             require_unique_keys(roster)
@@ -49,6 +50,7 @@ class Downlines:
         self._parent_columns = parent_columns
         self._root_columns = root_columns
         self._paths = paths
+        self._path_column = path_column
         self._carried = list(dict.fromkeys(["sponsor_id", *root_columns]))
 
         self._sponsors, self._starts = run_together(
@@ -60,7 +62,7 @@ class Downlines:
         self.accounts = self._flag_starts(current_rows(roster))
 
     def members(self, shown: DataFrame | None = None) -> DataFrame:
-        """One row per start and member, with ``root_id``, ``level`` and the ``path`` of ids.
+        """One row per start and member, with ``root_id``, ``level`` and the ``path`` down to it.
 
         The copied columns are named ``parent_<column>``, null at level 1, and ``root_<column>``.
         ``shown`` may be ``accounts`` filtered or joined to other facts: only its rows are listed,
@@ -78,7 +80,7 @@ class Downlines:
                 *(name for name in shown.columns if name != "is_start"),
                 F.col("start.id").alias("root_id"),
                 (distance + 1).alias("level"),
-                *([path_from(distance).alias("path")] if self._paths else []),
+                *([path_from(distance, self._path_column).alias("path")] if self._paths else []),
                 *(F.when(distance > 0, F.col(name)).alias(name) for name in parent_names),
                 *(F.col("start")[name].alias(f"root_{name}") for name in self._root_columns),
             )
@@ -104,18 +106,21 @@ class Downlines:
         self, roster: DataFrame, starts: DataFrame, max_level: int | None
     ) -> DataFrame:
         """The sponsors with a start on their chain, and what they pass on to their recruits."""
-        sponsors = sponsors_of(roster, *self._parent_columns, *self._root_columns)
+        passed_on = (*self._parent_columns, *self._root_columns, self._path_column)
+        sponsors = sponsors_of(roster, *(name for name in passed_on if name not in KEY))
         flagged = lookup(sponsors, _flags(starts), _start_key(starts))
         folds = {"starts": marks_fold(F.col("is_start"), self._carried)}
+        if self._paths:
+            folds["chain"] = list_fold(self._path_column)
         reach = None if max_level is None else max(max_level - 1, 1)
-        climbed = sponsor_chains(flagged, reach, folds) if self._paths else climb(
-            flagged, folds, reach
-        )
+        climbed = climb(flagged, folds, reach)
+        # No path begins above the farthest start.
+        farthest = F.least(F.array_max("starts.distance"), F.lit(reach))
         return pin(
             climbed.where(F.size("starts") > 0).select(
                 *KEY,
                 "starts",
-                *(["chain"] if self._paths else []),
+                *([F.slice("chain", 1, farthest).alias("chain")] if self._paths else []),
                 *(F.col(name).alias(f"parent_{name}") for name in self._parent_columns),
             )
         )

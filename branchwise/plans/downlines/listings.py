@@ -135,17 +135,23 @@ def downline_path(
     spark: SparkSession,
     data_dir: str,
     *,
+    column: str = "id",
     separator: str = "/",
     start_ids: Sequence[int] | None = None,
     campaigns: Campaigns = None,
     max_level: int | None = None,
 ) -> DataFrame:
-    """Write the line from each start down to each member as text, for tools without arrays."""
+    """Write the line from each start down to each member as text, for tools without arrays.
+
+    The line of ids is ``lineage_ids``. That of another ``column``, such as the names, is
+    ``lineage_<column>``; a null value leaves only its separator.
+    """
     inputs = Inputs(spark, data_dir)
-    roster = inputs.roster("sponsor_id", where=in_campaigns(campaigns))
+    roster = inputs.table("accounts").where(in_campaigns(campaigns))
     roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
-    lineage_ids = lineage(F.col("path"), separator).alias("lineage_ids")
-    return Downlines(roster, starts, max_level).members().select(*_MEMBER, "level", lineage_ids)
+    members = Downlines(roster, starts, max_level, path_column=column).members()
+    name = "lineage_ids" if column == "id" else f"lineage_{column}"
+    return members.select(*_MEMBER, "level", lineage(F.col("path"), separator).alias(name))
 
 
 def downline_indent(

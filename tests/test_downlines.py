@@ -84,6 +84,18 @@ def test_the_smallest_depths(spark, tree_dir, max_level, paths):
     assert by_id(listing, "lineage_ids") == paths
 
 
+def test_a_path_of_names_keeps_the_place_of_a_null_and_ends_on_a_cycle(spark, tree_dir):
+    listing = downline_path(spark, tree_dir, column="account_name", start_ids=[1002, 801])
+    assert by_id(listing, "lineage_account_name") == {
+        1002: "/B",
+        1004: "/B/D",
+        1005: "/B/D/",
+        1007: "/B/D//G",
+        801: "/Y",
+        800: "/Y/X",
+    }
+
+
 @pytest.mark.parametrize(
     ("listing", "column", "values"),
     [
