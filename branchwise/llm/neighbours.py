@@ -3,7 +3,11 @@
 Every vector goes to its bucket in each table, and every query to the buckets that it probes.
 Buckets are dealt into *cells* of bounded size, the unit of the shuffle, and a hot bucket is spread
 over several. A task holds one cell's vectors, streams its queries past them, and keeps the best by
-exact score. The candidates of all tables are then merged per query.
+exact score.
+
+Large tables are searched in *waves*, so the disks hold one table's shuffle however many there are.
+Each wave's candidates are merged into those found so far, and a query takes the score of its last
+match along, so that the next wave returns nothing worse.
 
 The tables are fitted to the data: a sample of queries is answered by brute force over all vectors,
 and slot width, functions and probes are chosen so that hashing finds enough of those answers.
@@ -12,7 +16,7 @@ and slot width, functions and probes are chosen so that hashing finds enough of
 import logging
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -24,7 +28,7 @@ from branchwise.llm.arrays import Ragged, bounds_of, differs_from_previous, mixe
 from branchwise.llm.pstable import HashTables
 from branchwise.llm.vectors import MATCHES, BestMatches, as_matrix, ranked, usable_vectors
 from branchwise.llm.workers import Batches, map_batches
-from branchwise.scratch import spool
+from branchwise.scratch import Workspace, spool
 
 # A bucket is hot only above this share of a table, which bounds the list that all tasks are sent.
 MIN_HOT_SHARE = 1 / 100_000
@@ -43,45 +47,65 @@ def nearest_neighbours(
     max_probes: int = 256,
     sample_queries: int = 256,
     cell_values: int = 1 << 22,
+    wave_values: int = 1 << 28,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best matches found.
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the exact inner product in double
     precision; ties go to the smaller id, and no query matches its own id. ``recall`` is met on a
-    sample of at most ``sample_queries`` queries. A task holds about ``cell_values`` numbers.
+    sample of at most ``sample_queries`` queries. A task holds about ``cell_values`` numbers, and a
+    wave as many tables as fit into ``wave_values``, or one. Neither changes the result.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite number, take
     no part. A repeated id counts once, with its smallest vector. Shorter vectors end in zeros. A
     query whose probes find fewer than ``k`` others is compared with all of them.
     """
-    # Of equal vectors only the smallest ids can ever be returned, one more for a query's own.
+    spark = embeddings.sparkSession
+    found = ranked(spark.createDataFrame([], MATCHES).limit(0), k)
+    with Workspace(spark) as work:
+        vectors = work.spool(_without_surplus_copies(usable_vectors(embeddings), k))
+        asking = work.spool(usable_vectors(queries))
+
+        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value**2))
+        shape = (F.count("*"), F.max(F.size("vector")))
+        rows, dimension, radius = vectors.agg(*shape, F.max(norm)).first()
+        query_count, query_dimension = asking.agg(*shape).first()
+        if not (rows and query_count):
+            return found
+        one_bucket = HashTables(max(dimension, query_dimension), radius, tables=1)
+        cell_rows = max(cell_values // one_bucket.dimension, 1)
+
+        draw = F.pmod(F.xxhash64("id"), F.lit(query_count))
+        sample = asking.where(draw < 4 * sample_queries).orderBy(draw, "id").limit(sample_queries)
+        unfitted = replace(one_bucket, tables=tables)
+        index = _fit(unfitted, vectors, sample, rows, k, recall, max_probes)
+        cells = _Cells.of(index, vectors, rows, cell_rows)
+        for wave in index.in_waves(max(wave_values // (rows * index.dimension), 1)):
+            askers = _with_floors(asking, found, k)
+            matches = _search(vectors, askers, replace(cells, index=wave), k)
+            found = work.spool(_merged(found, matches, k))
+
+        unserved = work.spool(_with_floors(asking, found, k).where(F.col("floor") == -math.inf))
+        if not unserved.isEmpty():
+            everything = _Cells.of(one_bucket, vectors, rows, cell_rows)
+            found = _merged(found, _search(vectors, unserved, everything, k), k)
+        return spool(found)
+
+
+def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only the smallest ids can ever be returned, one more for a query's own."""
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    numbered = usable_vectors(embeddings).withColumn("number", among_equals)
-    vectors = spool(numbered.where(F.col("number") <= k + 1).drop("number"))
-    asking = spool(usable_vectors(queries))
-
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value**2))
-    shape = (F.count("*"), F.max(F.size("vector")))
-    rows, dimension, radius = vectors.agg(*shape, F.max(norm)).first()
-    query_count, query_dimension = asking.agg(*shape).first()
-    if not (rows and query_count):
-        return ranked(embeddings.sparkSession.createDataFrame([], MATCHES), k)
-    one_bucket = HashTables(max(dimension, query_dimension), radius, tables=1)
-    cell_rows = max(cell_values // one_bucket.dimension, 1)
-
-    draw = F.pmod(F.xxhash64("id"), F.lit(query_count))
-    sample = asking.where(draw < 4 * sample_queries).orderBy(draw, "id").limit(sample_queries)
-    unfitted = HashTables(one_bucket.dimension, radius, tables)
-    index = _fit(unfitted, vectors, sample, rows, k, recall, max_probes)
-    cells = _Cells.of(index, vectors, rows, cell_rows)
-    found = spool(ranked(_search(vectors, asking, cells, k), k))
-
-    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-    unserved = spool(asking.join(served, "id", "left_anti"))
-    if unserved.isEmpty():
-        return found
-    rest = _search(vectors, unserved, _Cells.of(one_bucket, vectors, rows, cell_rows), k)
-    return ranked(found.drop("rank").unionByName(rest), k)
+    return vectors.withColumn("number", among_equals).where(F.col("number") <= k + 1).drop("number")
+
+
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add ``floor``: the score of a query's ``k``-th match so far, or minus infinity."""
+    last = found.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    return queries.join(last, "id", "left").fillna({"floor": -math.inf})
+
+
+def _merged(found: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    return ranked(found.drop("rank").unionByName(matches), k)
 
 
 def _fit(
@@ -191,7 +215,7 @@ def _search(vectors: DataFrame, queries: DataFrame, cells: _Cells, k: int) -> Da
 
     def routed(rows: DataFrame, is_query: bool) -> DataFrame:
         vector = rows.schema["vector"].dataType.simpleString()
-        schema = f"id long, vector {vector}, cell long, buckets array<long>"
+        schema = f"id long, vector {vector}, floor double, cell long, buckets array<long>"
         sent = map_batches(rows, lambda batches: layout.value.route(batches, is_query), schema)
         return sent.withColumn("is_query", F.lit(int(is_query)))
 
@@ -205,7 +229,8 @@ def _search(vectors: DataFrame, queries: DataFrame, cells: _Cells, k: int) -> Da
                 elif stored:
                     yield from (stored.best_matches(part, k) for part in side)
 
-    both = routed(vectors, False).unionByName(routed(queries, True))
+    candidates = vectors.withColumn("floor", F.lit(None).cast("double"))
+    both = routed(candidates, False).unionByName(routed(queries, True))
     gathered = both.repartition("cell").sortWithinPartitions("cell", "is_query")
     return map_batches(gathered, search_cells, MATCHES)
 
@@ -221,7 +246,8 @@ class _StoredCell:
 
     def best_matches(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         matrix = as_matrix(queries["vector"], self._index.dimension)
-        best = BestMatches(queries["id"].to_numpy(), matrix, k, self._index.radius)
+        ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy()
+        best = BestMatches(ids, matrix, k, self._index.radius, floors)
         probes = Ragged.of_lists(queries["buckets"])
         order = np.argsort(probes.values)
         heads = np.flatnonzero(differs_from_previous(probes.values[order]))

@@ -30,6 +30,12 @@ class HashTables:
     functions: int = 0
     probes: int = 1
     width: float = 1.0
+    first_table: int = 0
+
+    def in_waves(self, size: int) -> list["HashTables"]:
+        """The tables, ``size`` at a time, with the buckets and probes that they have together."""
+        waves = (self._table_numbers[at : at + size] for at in range(0, self.tables, size))
+        return [replace(self, tables=len(wave), first_table=wave[0]) for wave in waves]
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
@@ -98,14 +104,19 @@ class HashTables:
     def _keys(self, slots: np.ndarray) -> np.ndarray:
         return slots.astype(np.int64) @ self._random["multipliers"] + self._random["table_keys"]
 
+    @property
+    def _table_numbers(self) -> range:
+        return range(self.first_table, self.first_table + self.tables)
+
     @cached_property
     def _random(self) -> dict[str, np.ndarray]:
-        draw, shape = np.random.default_rng(0), (self.tables, self.functions)
+        draws = [np.random.default_rng(1 + number) for number in self._table_numbers]
+        shape = (self.dimension + 1, self.functions)
         return {
-            "directions": draw.standard_normal((self.dimension + 1, *shape)),
-            "offsets": draw.random(shape),
-            "multipliers": draw.integers(1 << 63, size=self.functions),
-            "table_keys": draw.integers(1 << 63, size=self.tables),
+            "directions": np.stack([draw.standard_normal(shape) for draw in draws], axis=1),
+            "offsets": np.stack([draw.random(self.functions) for draw in draws]),
+            "table_keys": np.array([draw.integers(1 << 63) for draw in draws]),
+            "multipliers": np.random.default_rng(0).integers(1 << 63, size=self.functions),
         }
 
     @cached_property

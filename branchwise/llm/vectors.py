@@ -43,11 +43,21 @@ def ranked(matches: DataFrame, k: int) -> DataFrame:
 
 
 class BestMatches:
-    """Keeps each query's ``k`` best of the vectors offered, other than its own; ties go by id."""
-
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, radius: float) -> None:
+    """Keeps each query's ``k`` best of the vectors offered, other than its own; ties go by id.
+
+    ``floors`` are scores that ``k`` vectors elsewhere reach, so that lower ones need not be kept.
+    """
+
+    def __init__(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        radius: float,
+        floors: np.ndarray | float = -np.inf,
+    ) -> None:
         self._ids, self._queries, self._k = ids, queries, k
-        self._floors = np.full(len(ids), -np.inf)
+        self._floors = np.full(len(ids), floors)
         self._rounding = 1e-12 * radius * np.linalg.norm(queries, axis=1)
         self._found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         self._added = 0

@@ -1,5 +1,7 @@
 """Multiprobe search against brute force: recall, exact scores, ties and unusable vectors."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from branchwise.llm import queries
 from branchwise.llm.neighbours import nearest_neighbours
 from branchwise.llm.pstable import HashTables
+from branchwise.llm.vectors import BestMatches
 
 
 def table(spark, rows):
@@ -72,6 +75,26 @@ def test_fitted_tables_visit_a_small_part_of_clustered_data():
     assert np.mean(visited) < 0.05
 
 
+def test_a_table_hashes_alike_alone_and_among_the_others():
+    vectors = clustered(200).astype(float)
+    index = HashTables(16, 1.0, tables=3, functions=5, probes=9)
+    for hashed in (HashTables.buckets, HashTables.probed):
+        by_wave = np.hstack([hashed(wave, vectors) for wave in index.in_waves(2)])
+        assert np.array_equal(by_wave, hashed(index, vectors))
+
+
+def test_waves_do_not_change_the_result(spark):
+    stored = table(spark, enumerate(clustered(1000).tolist())).coalesce(2)
+    search = partial(nearest_neighbours, stored, stored.where("vec_id % 20 = 0"), k=10, tables=2)
+    assert sorted(search(wave_values=1).collect()) == sorted(search().collect())
+
+
+def test_a_floor_drops_worse_matches_but_keeps_those_that_tie_with_it():
+    best = BestMatches(np.array([0]), np.array([[1.0]]), k=3, radius=3.0, floors=np.array([2.0]))
+    best.offer(np.array([0]), np.array([1, 2, 3]), np.array([[1.0], [2.0], [3.0]]))
+    assert best.batch()["vec_id"].to_pylist() == [3, 2]
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     usable = [(0, [1.0, 0.0]), (2, [2.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (3, [-1.0])]
