@@ -3,7 +3,7 @@
 Every vector goes to its bucket in each table, and every query to the buckets that it probes.
 Buckets are dealt into *cells* of bounded size, the unit of the shuffle, and a hot bucket is spread
 over several. A task holds one cell's vectors, streams its queries past them, and keeps the best by
-exact score.
+exact score. Equal queries would all crowd into the same cells, so only one of them is searched.
 
 Large tables are searched in *waves*, so the disks hold one table's shuffle however many there are.
 Each wave's candidates are merged into those found so far, and a query takes the score of its last
@@ -28,6 +28,8 @@ from branchwise.llm.arrays import Ragged, bounds_of, differs_from_previous, mixe
 from branchwise.llm.pstable import HashTables
 from branchwise.llm.vectors import MATCHES, BestMatches, as_matrix, ranked, usable_vectors
 from branchwise.llm.workers import Batches, map_batches
+from branchwise.operators.joins import lookup
+from branchwise.operators.roster import first_per_key
 from branchwise.scratch import Workspace, spool
 
 # A bucket is hot only above this share of a table, which bounds the list that all tasks are sent.
@@ -62,8 +64,10 @@ def nearest_neighbours(
     """
     spark = embeddings.sparkSession
     found = ranked(spark.createDataFrame([], MATCHES).limit(0), k)
+    # One match to spare, as any of them may turn out to be a query's own row.
+    kept = k + 1
     with Workspace(spark) as work:
-        vectors = work.spool(_without_surplus_copies(usable_vectors(embeddings), k))
+        vectors = work.spool(_without_surplus_copies(usable_vectors(embeddings), kept))
         asking = work.spool(usable_vectors(queries))
 
         norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value**2))
@@ -80,22 +84,35 @@ def nearest_neighbours(
         unfitted = replace(one_bucket, tables=tables)
         index = _fit(unfitted, vectors, sample, rows, k, recall, max_probes)
         cells = _Cells.of(index, vectors, rows, cell_rows)
+        unique = work.spool(first_per_key(asking, ["vector"], ["id"]))
         for wave in index.in_waves(max(wave_values // (rows * index.dimension), 1)):
-            askers = _with_floors(asking, found, k)
-            matches = _search(vectors, askers, replace(cells, index=wave), k)
-            found = work.spool(_merged(found, matches, k))
+            askers = _with_floors(unique, found, kept)
+            matches = _search(vectors, askers, replace(cells, index=wave), kept)
+            found = work.spool(_merged(found, matches, kept))
 
-        unserved = work.spool(_with_floors(asking, found, k).where(F.col("floor") == -math.inf))
+        unserved = work.spool(_with_floors(unique, found, kept).where(F.col("floor") == -math.inf))
         if not unserved.isEmpty():
             everything = _Cells.of(one_bucket, vectors, rows, cell_rows)
-            found = _merged(found, _search(vectors, unserved, everything, k), k)
-        return spool(found)
+            found = _merged(found, _search(vectors, unserved, everything, kept), kept)
+        return spool(_answers(asking, unique, found, k))
 
 
 def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors only the smallest ids can ever be returned, one more for a query's own."""
+    """Of equal vectors, only the ``k`` smallest ids can be among the ``k`` best."""
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    return vectors.withColumn("number", among_equals).where(F.col("number") <= k + 1).drop("number")
+    return vectors.withColumn("number", among_equals).where(F.col("number") <= k).drop("number")
+
+
+def _answers(queries: DataFrame, searched: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Give each query the ``k`` best matches that were found for its vector, but for its own id."""
+    matches = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("matches")
+    lists = searched.join(found.groupBy(F.col("query_id").alias("id")).agg(matches), "id")
+    others = F.filter("matches", lambda match: match["vec_id"] != F.col("id"))
+    return (
+        lookup(queries, lists.drop("id"), ["vector"], "inner")
+        .select("id", F.posexplode(F.slice(others, 1, k)).alias("place", "match"))
+        .selectExpr("id AS query_id", "place + 1 AS rank", "match.vec_id", "match.score")
+    )
 
 
 def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
@@ -122,13 +139,14 @@ def _fit(
     queries = as_matrix(chosen["vector"].combine_chunks(), index.dimension)
 
     def brute_force(batches: Batches) -> Batches:
-        best = BestMatches(ids, queries, k, index.radius)
+        best = BestMatches(ids, queries, k + 1, index.radius)
         for batch in batches:
             matrix = as_matrix(batch["vector"], index.dimension)
             best.offer(np.arange(len(ids)), batch["id"].to_numpy(), matrix)
         yield best.batch()
 
-    answers = F.broadcast(ranked(map_batches(vectors, brute_force, MATCHES), k))
+    others = map_batches(vectors, brute_force, MATCHES).where("query_id <> vec_id")
+    answers = F.broadcast(ranked(others, k))
     truth = vectors.join(answers, F.col("id") == F.col("vec_id")).toArrow()
     if not len(truth):
         return index

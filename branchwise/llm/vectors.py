@@ -43,7 +43,7 @@ def ranked(matches: DataFrame, k: int) -> DataFrame:
 
 
 class BestMatches:
-    """Keeps each query's ``k`` best of the vectors offered, other than its own; ties go by id.
+    """Keeps each query's ``k`` best of the vectors offered; ties go by id.
 
     ``floors`` are scores that ``k`` vectors elsewhere reach, so that lower ones need not be kept.
     """
@@ -79,10 +79,8 @@ class BestMatches:
         queries, floors = self._queries[askers], self._floors[askers]
         rough = queries @ vectors.T
         if len(ids) > 4 * self._k:
-            floors = np.maximum(floors, np.partition(rough, -self._k - 1)[:, -self._k - 1])
+            floors = np.maximum(floors, np.partition(rough, -self._k)[:, -self._k])
         rows, columns = np.nonzero(rough >= (floors - self._rounding[askers])[:, None])
-        is_other = self._ids[askers[rows]] != ids[columns]
-        rows, columns = rows[is_other], columns[is_other]
         # A matrix product rounds by position. Adding in order gives equal vectors equal scores.
         scores = np.cumsum(queries[rows] * vectors[columns], axis=1)[:, -1].copy()
         self._found.append((askers[rows], ids[columns], scores))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from branchwise.llm import queries
+from branchwise.llm import neighbours, queries
 from branchwise.llm.neighbours import nearest_neighbours
 from branchwise.llm.pstable import HashTables
 from branchwise.llm.vectors import BestMatches
@@ -95,6 +95,24 @@ def test_a_floor_drops_worse_matches_but_keeps_those_that_tie_with_it():
     assert best.batch()["vec_id"].to_pylist() == [3, 2]
 
 
+def test_equal_queries_are_searched_once_and_each_skips_its_own_id(spark, monkeypatch):
+    searched, search = set(), neighbours._search
+
+    def watched(vectors, asking, *rest):
+        searched.update(row.id for row in asking.collect())
+        return search(vectors, asking, *rest)
+
+    monkeypatch.setattr(neighbours, "_search", watched)
+    stored = table(spark, [(copy, [1.0, -0.0 if copy % 2 else 0.0]) for copy in range(300)])
+    expected = [
+        (query, rank, other, 1.0)
+        for query in range(300)
+        for rank, other in enumerate([other for other in range(3) if other != query][:2], 1)
+    ]
+    assert sorted(nearest_neighbours(stored, stored, k=2).collect()) == expected
+    assert searched == {0}
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     usable = [(0, [1.0, 0.0]), (2, [2.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (3, [-1.0])]
