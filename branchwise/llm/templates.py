@@ -14,6 +14,7 @@ from branchwise.llm.words import Fingerprints, Words, class_table, classified, s
 LITERAL, PRONOUN, NUMBER, UNIT, NAME = range(5)
 
 # English words by their kind. The literal ones often open a sentence, and are no names then.
+# Slashes join the spellings of one value.
 LISTED_WORDS = {
     LITERAL: """
         a after all an and as at before but by calculate compute each every find for from given how
@@ -22,17 +23,18 @@ LISTED_WORDS = {
     """,
     PRONOUN: "he her hers herself him himself his she their them they",
     NUMBER: """
-        zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-        fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
-        ninety hundred thousand million billion dozen
+        0/zero 1/one 2/two 3/three 4/four 5/five 6/six 7/seven 8/eight 9/nine 10/ten 11/eleven
+        12/twelve 13/thirteen 14/fourteen 15/fifteen 16/sixteen 17/seventeen 18/eighteen 19/nineteen
+        20/twenty 30/thirty 40/forty 50/fifty 60/sixty 70/seventy 80/eighty 90/ninety
+        hundred thousand million billion dozen
     """,
     UNIT: """
-        mm cm m km meter meters metre metres centimeter centimeters centimetre centimetres kilometer
-        kilometers kilometre kilometres inch inches foot feet ft yard yards mile miles mph
-        mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
-        ml l liter liters litre litres cup cups pint pints gallon gallons
-        second seconds minute minutes hour hours day days week weeks month months year years
-        cent cents dollar dollars euro euros yen degree degrees percent
+        mm cm/centimeter/centimeters/centimetre/centimetres m/meter/meters/metre/metres
+        km/kilometer/kilometers/kilometre/kilometres inch/inches ft/foot/feet yard/yards mile/miles
+        mph mg g/gram/grams kg/kilogram/kilograms oz/ounce/ounces lb/lbs/pound/pounds ton/tons
+        ml l/liter/liters/litre/litres cup/cups pint/pints gallon/gallons
+        second/seconds minute/minutes hour/hours day/days week/weeks month/months year/years
+        cent/cents dollar/dollars euro/euros yen degree/degrees percent
     """,
 }
 
@@ -41,7 +43,7 @@ _IN_WORD = class_table(bytes(byte for byte in range(128) if byte not in _ALPHANU
 
 
 class Reading(NamedTuple):
-    """Texts as terms: ``words.hashes`` is what a window matches, ``values`` what was written."""
+    """Texts as terms: ``words.hashes`` is what a window matches, ``values`` what fills a slot."""
 
     words: Words
     kinds: np.ndarray
@@ -57,11 +59,12 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
     lowered = Ragged.of_bytes(pc.utf8_lower(texts))
     words, as_written = _plain_words(lowered), _plain_words(Ragged.of_bytes(texts))
     kinds = (words.hashes != as_written.hashes) * np.uint8(NAME)
-    hashes, listed_kinds = _listed()
+    hashes, listed_kinds, listed_values = _listed()
     places = pc.index_in(words.hashes, hashes).fill_null(-1).to_numpy()
     kinds = np.where(places < 0, kinds, listed_kinds[places])
     kinds[_is_digit(lowered.values[words.starts])] = NUMBER
-    return Reading(words, np.zeros_like(kinds), words.hashes), _template(lowered, words, kinds)
+    meant = words._replace(hashes=np.where(places < 0, words.hashes, listed_values[places]))
+    return Reading(words, np.zeros_like(kinds), words.hashes), _template(lowered, meant, kinds)
 
 
 def _template(texts: Ragged, words: Words, kinds: np.ndarray) -> Reading:
@@ -104,6 +107,14 @@ def _is_digit(data: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _listed() -> tuple[pa.Array, np.ndarray]:
-    words = split_words(Ragged.of_bytes(pa.array(LISTED_WORDS.values())))
-    return pa.array(words.hashes), np.repeat(np.array(list(LISTED_WORDS), np.uint8), words.counts)
+def _listed() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """For each listed word: its hash, its kind, and the hash of its value's first spelling."""
+    entries = [
+        (word, kind, spellings.partition("/")[0])
+        for kind, listed in LISTED_WORDS.items()
+        for spellings in listed.split()
+        for word in spellings.split("/")
+    ]
+    words, kinds, firsts = zip(*entries, strict=True)
+    hashes, values = (split_words(Ragged.of_bytes(pa.array(one))).hashes for one in (words, firsts))
+    return pa.array(hashes), np.array(kinds, np.uint8), values

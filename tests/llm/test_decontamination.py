@@ -45,6 +45,19 @@ def test_copies_are_caught_and_look_alikes_are_not(spark):
     assert found == [(bool(held), held, changed) for _, held, changed in CASES]
 
 
+def test_a_value_may_be_written_in_several_ways(spark):
+    shift = "{} works {} on the farm and {} at the mill, then rests {} before going home"
+    texts = [
+        shift.format("Bo", "1 day", "4 days", "1 day"),
+        shift.format("Bo", "two years", "9 years", "2 years"),
+        shift.format("Bo", "1 day", "4 weeks", "1 day"),
+        shift.format("Bo", "two years", "9 years", "3 years"),
+    ]
+    items = benchmark(spark, [(1, shift.format("Ann", "3 hours", "5 hours", "3 hours"))])
+    flagged = sorted(flag_contaminated(documents(spark, enumerate(texts)), items).collect())
+    assert [row.reparameterised_ids for row in flagged] == [[1], [1], [], []]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaks = [(3, SHORT), (None, SHORT), (90, SHORT), (90, SHORT), (91, prose(3, 20))]
     kept = drop_contaminated(documents(spark, [*odd_rows(), *leaks]), benchmark(spark, ITEMS))
