@@ -10,7 +10,8 @@ Fingerprinting every window would shuffle several times the corpus. Instead:
 3. **Cut** the repeated windows out of the texts.
 
 No repeat can be missed. Words are taken as equal if 128 bits of fingerprints are. Each slice of
-texts settles its own repeats first and sends a key only once, so common passages are no hot keys.
+texts settles its own repeats first, and then those of what its task has sent before, so common
+passages are no hot keys.
 """
 
 from functools import partial
@@ -30,6 +31,7 @@ from branchwise.llm.arrays import (
 )
 from branchwise.llm.recompression import window_anchors
 from branchwise.llm.rows import ROW_KEY, keyed_texts, with_facts
+from branchwise.llm.sent_keys import SentKeys
 from branchwise.llm.words import Fingerprints, Words, split_words
 from branchwise.llm.workers import Batches, map_batches, whole_text
 from branchwise.operators.joins import lookup
@@ -103,6 +105,7 @@ def _spans_by_document(judged: DataFrame) -> DataFrame:
 
 
 def _anchored_stretches(batches: Batches, window: int) -> Batches:
+    sent = SentKeys()
     for batch in sliced(batches):
         words = split_words(Ragged.of_bytes(batch["text"]))
         windows, fingerprints = words.windows(window).values, Fingerprints(words.hashes)
@@ -111,16 +114,17 @@ def _anchored_stretches(batches: Batches, window: int) -> Batches:
         firsts, counts = windows[heads], np.diff(heads, append=len(windows))
         anchors = fingerprints.of(starts[heads], lengths[heads])
         contents = fingerprints.of(firsts, counts + window - 1)
-        yield _stretch_rows(batch, words, firsts, counts, anchors, contents)
+        yield _stretch_rows(batch, words, firsts, counts, anchors, contents, sent)
 
 
 def _suspect_windows(batches: Batches, window: int) -> Batches:
+    sent = SentKeys()
     for batch in sliced(batches):
         words = split_words(Ragged.of_bytes(batch["text"]))
         firsts = np.flatnonzero(_covered(words, batch["suspect"], 0))
         keys = Fingerprints(words.hashes).of(firsts, window)
         contents = Fingerprints(mixed(words.hashes)).of(firsts, window)
-        yield _stretch_rows(batch, words, firsts, np.ones_like(firsts), keys, contents)
+        yield _stretch_rows(batch, words, firsts, np.ones_like(firsts), keys, contents, sent)
 
 
 def _stretch_rows(
@@ -130,8 +134,9 @@ def _stretch_rows(
     counts: np.ndarray,
     keys: np.ndarray,
     contents: np.ndarray,
+    sent: SentKeys,
 ) -> pa.RecordBatch:
-    """Judge a slice's stretches among themselves, and join settled neighbours of one verdict."""
+    """Judge a slice's stretches as far as the task can; join settled neighbours of one verdict."""
     texts = words.text_of(firsts)
     docs, versions = (batch[name].to_numpy()[texts] for name in ROW_KEY)
     firsts = firsts - words.bounds[texts]
@@ -152,8 +157,12 @@ def _stretch_rows(
     scattered = mixed(mixed(docs.view(np.uint64)) + firsts.view(np.uint64)).view(np.int64)
     stays = np.ones(len(keys), bool)
     stays[shared[~new_key]] = False
-    keys = np.where(stays, keys, scattered)
     contents = np.where(verdicts == _OPEN, contents, scattered)
+    staying = np.flatnonzero(stays)
+    settled = sent.settle(keys[staying], contents[staying], docs[staying])
+    for verdict, chosen in zip((_REPEATED, _SUSPECT), settled, strict=True):
+        verdicts[staying[chosen]], stays[staying[chosen]] = verdict, False
+    keys = np.where(stays, keys, scattered)
 
     # The second of two equal rows says nothing new.
     rows = np.delete(np.arange(len(keys)), shared[~new_content & ~new_place])

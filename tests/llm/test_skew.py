@@ -1,5 +1,6 @@
 """Huge groups are shrunk or split before a shuffle, and Arrow batches may end anywhere."""
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,11 +9,15 @@ from hypothesis import strategies as st
 
 from branchwise.llm import exact_links, substrings
 from branchwise.llm.arrays import whole_groups
+from branchwise.llm.sent_keys import SentKeys
 from branchwise.scratch import Workspace
 from tests.llm.corpus import prose
 from tests.support import settings
 
+_FEW = st.integers(-3, 3)
 
+
+@hypothesis.settings(deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=40).map(sorted), st.integers(1, 9))
 def test_recut_batches_hold_whole_groups(keys, size):
     rows = pa.record_batch({"key": pa.array(keys, pa.int64())})
@@ -29,6 +34,33 @@ def test_a_passage_in_every_document_is_no_hot_key():
     assert len(sent["key"].unique()) == len(sent)
 
 
+@pytest.mark.parametrize("slice_rows", [1, 5])
+def test_a_task_sends_a_common_key_a_few_times_however_many_slices_it_has(slice_rows):
+    texts = [f"{prose(seed, 30)} {prose(-1, 60)} {prose(seed / 7, 9)}" for seed in range(2, 1000)]
+    ids = np.random.default_rng(0).permutation(len(texts))
+    rows = pa.record_batch({"doc": ids, "version": ids.astype(np.int32), "text": texts})
+    batches = (rows[at : at + slice_rows] for at in range(0, len(rows), slice_rows))
+    sent = pa.Table.from_batches(substrings._anchored_stretches(batches, window=20))
+    assert np.unique(sent["key"].to_numpy(), return_counts=True)[1].max() < 20
+
+
+@hypothesis.settings(deadline=None)
+@given(st.lists(st.dictionaries(_FEW, st.tuples(st.integers(0, 1), _FEW), min_size=1)))
+def test_a_crowded_memory_settles_a_row_only_by_rows_that_were_sent(slices):
+    memory, sent = SentKeys(slots=3), []
+    for stretches in slices:
+        rows = [(key, *stretch) for key, stretch in stretches.items()]
+        for row, is_repeat, is_mixed in zip(rows, *memory.settle(*np.array(rows).T), strict=True):
+            key, content, doc = row
+            others = [other[1:] for other in sent if other[0] == key]
+            if is_repeat:
+                assert any(other == content and first < doc for other, first in others)
+            elif is_mixed:
+                assert len({other for other, _ in others}) > 1
+            else:
+                sent.append(row)
+
+
 @pytest.mark.parametrize(
     ("first_set", "own", "expected"),
     [

@@ -15,6 +15,7 @@ from branchwise.llm.arrays import mixed
 from branchwise.llm.recompression import window_anchors
 from branchwise.llm.substrings import remove_repeats
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, documents, prose
+from tests.support import settings as session_settings
 
 
 def words_of(text):
@@ -83,6 +84,15 @@ def test_the_result_equals_brute_force(spark, window, partitions):
         assert row.n_removed == sum(span.end - span.start for span in row.removed)
 
 
+def test_repeats_between_the_slices_of_a_task_equal_brute_force(spark):
+    rows = list(patchwork(7))
+    expected = kept_words(rows, 20)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        result = remove_repeats(documents(spark, [*rows, *rows[::3]], 2)).collect()
+    assert len(result) == len(rows) + len(rows[::3])
+    assert all(words_of(row.text) == expected[row.doc_id] for row in result)
+
+
 def test_spacing_and_odd_ids(spark):
     rows = [
         (1, " a b  c\n"),
