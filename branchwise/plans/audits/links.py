@@ -7,11 +7,11 @@ from branchwise.functions.accounts import KEY, has_key, is_root
 from branchwise.functions.amounts import or_zero
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.chains import attach_chain, sponsor_chains
 from branchwise.operators.changes import REMOVAL
 from branchwise.operators.climb import climb, sponsors_of, sum_fold
 from branchwise.operators.forest import CYCLE, cut_cycles, gather, with_chain_count
 from branchwise.operators.joins import from_sponsor, lookup, with_keys_of
+from branchwise.operators.marks import marks_fold
 from branchwise.operators.roster import campaign_codes, current_rows
 from branchwise.scratch import new_folder, pin, spool
 from branchwise.session import run_together
@@ -83,16 +83,14 @@ def sponsor_change_check(
     changes = inputs.table("account_changes").where(F.col("op") != REMOVAL).distinct()
     links = inputs.roster("sponsor_id", where=in_campaigns(campaign_codes(changes)))
     named = changes.select("campaign", F.explode(F.array("id", "sponsor_id")).alias("id"))
-    accounts, chains = run_together(
+    accounts, lines = run_together(
         spark,
         lambda: spool(current_rows(with_keys_of(links, named, KEY))),
-        lambda: sponsor_chains(sponsors_of(links)),
+        lambda: _changed_on_line(sponsors_of(links), changes),
     )
 
-    # The stop counts too: signing up a missing sponsor below its own orphans closes a cycle.
-    uplines = attach_chain(accounts, chains).select(
-        *KEY, F.array_append("chain", F.col("stop_id")).alias("upline")
-    )
+    upline = F.concat(F.array("id", "sponsor_id"), F.coalesce("changed", F.array()))
+    uplines = from_sponsor(accounts, lines).select(*KEY, upline.alias("upline"))
     current = accounts.select(*KEY, F.struct("sponsor_id").alias("current"))
     sponsor = F.col("sponsor_id")
     unchanged = F.col("current").isNotNull() & F.col("current.sponsor_id").eqNullSafe(sponsor)
@@ -112,3 +110,13 @@ def sponsor_change_check(
     rejected = vetted.where(~F.col("verdict").isin(*_HARMLESS_VERDICTS))
     Table(spark, f"{output_dir}/rejected_changes", vetted.schema).replace(rejected)
     return vetted.select("change_id", *KEY, "sponsor_id", "verdict")
+
+
+def _changed_on_line(sponsors: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per sponsor, the ids on its line that a change concerns; no other can close a cycle.
+
+    The absent id at which the line ends counts too, as it may be signed up below its own orphans.
+    """
+    flags = changes.select(*KEY).distinct().withColumn("is_changed", F.lit(True))
+    lines = climb(pin(lookup(sponsors, flags, KEY)), {"marks": marks_fold(F.col("is_changed"))})
+    return lines.select(*KEY, F.array_append("marks.id", F.col("next_id")).alias("changed"))
