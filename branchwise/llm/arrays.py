@@ -90,17 +90,17 @@ class ByteReader:
         return self._at[starts] & _LOW_BYTES[np.clip(lengths, 0, 8)]
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into at least one run of whole texts, each of about ``SLICE_BYTES``."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a column into at least one run of whole texts, each of about ``size`` bytes."""
     starts = Ragged.of_bytes(texts).bounds[:-1]
-    edges = np.flatnonzero(differs_from_previous(starts // SLICE_BYTES)).tolist() or [0]
+    edges = np.flatnonzero(differs_from_previous(starts // size)).tolist() or [0]
     return map(slice, edges, [*edges[1:], len(texts)])
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The non-empty batches, cut by :func:`text_slices` of their ``text``."""
     for batch in filter(len, batches):
-        yield from (batch[rows] for rows in text_slices(batch["text"]))
+        yield from (batch[rows] for rows in text_slices(batch["text"], size))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:

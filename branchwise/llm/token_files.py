@@ -32,6 +32,8 @@ from branchwise.scratch import spool
 from branchwise.sources import files
 
 BATCH_TOKENS = 1 << 19
+# The text that is encoded at once. Each distinct pre-token in it costs one cache lookup.
+ENCODED_BYTES = 4 << 20
 
 _FILE_COLUMNS = (
     "part long, name string, n_documents long, n_tokens long, n_sequences long, "
@@ -59,7 +61,7 @@ def write_token_files(
     vocabulary = Vocabulary(spark, tokenizer)
 
     def write_part(batches: Batches) -> Batches:
-        batches = sliced(batches)
+        batches = sliced(batches, ENCODED_BYTES)
         if (first := next(batches, None)) is None:
             return
         encoder, part = vocabulary.encoder(), TaskContext.get().partitionId()
