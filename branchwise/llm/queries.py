@@ -14,9 +14,11 @@ from branchwise.llm import bpe
 from branchwise.llm.arrays import Ragged
 from branchwise.llm.decontamination import flag_contaminated
 from branchwise.llm.jaccard import jaccard_classes
+from branchwise.llm.lexical_search import search
 from branchwise.llm.licenses import scan_licenses
 from branchwise.llm.neighbours import nearest_neighbours
 from branchwise.llm.quality import QualityModel, fit_quality_model
+from branchwise.llm.rank_bpe import RankTokenizer
 from branchwise.llm.sharding import assign_shards, shard_of
 from branchwise.llm.substrings import remove_repeats
 from branchwise.llm.token_counts import count_tokens
@@ -125,17 +127,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids, and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(row).hexdigest() for row in _little_endian(ids).rows()]
-        return pa.array(digests, pa.string())
-
     return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"))).select(
-        "doc_id",
-        _n_tokens(),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        "doc_id", _n_tokens(), _ids_sha256(), F.sha2("text", 256).alias("decoded_sha256")
     )
 
 
@@ -145,10 +138,32 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are most like each benchmark item in their words, best first."""
+    return search(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def rank_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's ids by the multilingual ranks, and of the bytes they spell."""
+    tokenizer = RankTokenizer.load(spark)
+    return tokenizer.decode(tokenizer.encode(read_table(spark, data_dir, "documents"))).select(
+        "doc_id", _n_tokens(), _ids_sha256(), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def _n_tokens() -> Column:
     return F.size("ids").cast("long").alias("n_tokens")
 
 
+def _ids_sha256() -> Column:
+    @F.arrow_udf("string")
+    def digests(ids: pa.Array) -> pa.Array:
+        rows = _little_endian(ids).rows()
+        return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
+
+    return digests("ids").alias("ids_sha256")
+
+
 def _little_endian(ids: pa.Array) -> Ragged:
     values, bounds = Ragged.of_lists(ids)
     return Ragged(values.astype("<u4"), bounds)

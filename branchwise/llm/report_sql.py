@@ -1,6 +1,6 @@
 """The reports that plain SQL (DuckDB dialect) can state, to check the operators on small data.
 
-Both compare the words themselves, by brute force, and assume that no id has two different texts.
+All compare the words themselves, by brute force, and assume that no id has two different texts.
 """
 
 _DOCUMENT_WORDS = r"""
@@ -68,3 +68,36 @@ SELECT doc_id, class_id, count(*) - 1 AS n_links, count(*) FILTER (similarity =
 FROM links JOIN classes USING (doc_id)
 GROUP BY doc_id, class_id
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    ))"""
+
+BEST_MATCHES_SQL = f"""
+WITH terms AS (SELECT doc_id, {_TERMS} AS term FROM documents),
+asked AS (SELECT item_id, {_TERMS} AS term FROM benchmark),
+postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+        count(*) OVER (PARTITION BY term) AS df, count(DISTINCT doc_id) OVER () AS all_documents,
+        sum(count(*)) OVER () AS all_terms
+    FROM terms
+    GROUP BY doc_id, term
+),
+impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * all_documents // all_terms)))
+        AS impact
+    FROM postings
+),
+scores AS (
+    SELECT item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM asked JOIN impacts USING (term)
+    GROUP BY item_id, doc_id
+    HAVING score > 0
+)
+SELECT item_id, row_number() OVER best_first::INTEGER AS rank, doc_id, score
+FROM scores
+WINDOW best_first AS (PARTITION BY item_id ORDER BY score DESC, doc_id)
+QUALIFY rank <= 20
+"""
