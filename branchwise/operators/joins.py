@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.scratch import pin_and_measure
+
+# Up to this many counted keys of a few numbers each, about 60 MB as a hash table, are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def same_key(left: Sequence[str], right: Sequence[str], label: str) -> Column:
     """The condition that two keys, given as SQL, are equal; null is a value like any other.
@@ -43,6 +48,20 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return _join(rows, other.select(*key).distinct(), key, "left_semi")
 
 
+def sifted(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key occurs in ``other``, found without a shuffle if keys are few.
+
+    Adaptive execution would see that they are few only after it had shuffled the rows too.
+    """
+    return with_counted_keys(rows, *pin_and_measure(other.select(*key).distinct(), F.count("*")))
+
+
+def with_counted_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows that have one of ``count`` distinct keys."""
+    sent = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+    return lookup(rows, sent, keys.columns, "left_semi")
+
+
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the unique keys of ``other``, null keys included."""
     return _join(rows, other.select(*key), key, "left_anti")

@@ -6,6 +6,8 @@ heads no branch, but one that sits inside a branch passes that branch on to its
 without a head above it is its own topline. Orphans and detached cycles get no labels.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ class Toplines:
 
     A roster without ``row_id`` is refused if a key is null or repeated; a caller that knows better
     need not ``validate``. One that has the roster's ``sponsors`` at hand can pass them.
+
+    The roster may be a part of a tree that holds everything below each of its accounts. ``above``
+    then has the sponsors outside it, with their labels.
     """
 
     def __init__(
@@ -38,6 +43,7 @@ class Toplines:
         paths: bool = False,
         validate: bool = True,
         sponsors: DataFrame | None = None,
+        above: DataFrame | None = None,
     ) -> None:
         if validate:
             require_unique_keys(roster)
@@ -45,7 +51,11 @@ class Toplines:
         self._house_max_id = house_max_id
         self._paths = paths
         sponsors = sponsors_of(roster) if sponsors is None else sponsors
-        folds = {"roots": marks_fold(is_root(house_max_id))}
+        roots = marks_fold(is_root(house_max_id))
+        if above is not None:
+            sponsors = sponsors.unionByName(_as_tops(above), allowMissingColumns=True)
+            roots = replace(roots, start=F.coalesce("known_roots", roots.start))
+        folds = {"roots": roots}
         self._sponsors = sponsor_chains(sponsors, folds=folds) if paths else climb(sponsors, folds)
 
     def labelled(self, shown: DataFrame | None = None) -> DataFrame:
@@ -122,3 +132,10 @@ def with_leg(roster: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
     leg = F.when(topline.isNotNull(), F.coalesce(topline.leg_id, "id"))
     attached = from_sponsor(current_rows(roster), sponsors)
     return attached.withColumns({"topline_id": topline.id, "leg_id": leg}).drop("heads")
+
+
+def _as_tops(labelled: DataFrame) -> DataFrame:
+    """Sponsors at which a climb ends, with the one root above them that matters: their topline."""
+    topline = F.struct(F.col("topline_id").alias("id"), F.col("generation").alias("distance"))
+    known = F.when(F.col("topline_id").isNotNull(), F.array(topline)).otherwise(F.array())
+    return labelled.select(*KEY, known.alias("known_roots"))

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from branchwise.errors import SponsorCycleError
 from branchwise.inputs import Inputs
-from branchwise.operators.downlines import Downlines, within_reach
-from branchwise.scratch import new_folder
+from branchwise.operators.downlines import Downlines
+from branchwise.operators.frontier import rows_below
+from branchwise.scratch import new_folder, spool
 from branchwise.sources.tables import Table
 
-# Down to this level, scanning for the few named downlines is cheaper than climbing all lines.
-_MAX_SCANNED_LEVELS = 10
-
 
 def requested_starts(inputs: Inputs) -> DataFrame:
     """Every start that a report request names."""
@@ -29,9 +27,7 @@ def roster_and_starts(
         return roster, requested_starts(inputs)
     ids = F.lit(list(start_ids)).cast("array<bigint>")
     starts = inputs.spark.range(1).select(F.explode(ids).alias("id"))
-    if max_level is not None and max_level <= _MAX_SCANNED_LEVELS:
-        roster = within_reach(roster, starts, max_level)
-    return roster, starts
+    return spool(rows_below(roster, starts, max_level)), starts
 
 
 def report_cyclic_starts(downlines: Downlines, output_dir: str | None, strict: bool) -> None:
