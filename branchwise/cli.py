@@ -11,13 +11,16 @@ from typing import Any
 from branchwise.jobs import JOBS
 from branchwise.session import build_session
 from branchwise.sources.warehouse import SalesWarehouse
+from branchwise.streaming.results import RESULTS, read_stream_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
+    """Run one job or read a stream's table, and save or show the result."""
     given = vars(_parser().parse_args(arguments))
-    job = JOBS[given["job"]]
-    result = job(build_session(), given["data_dir"], **_options_for(job, given))
+    if job := JOBS.get(given["job"]):
+        result = job(build_session(), given["data_dir"], **_options_for(job, given))
+    else:
+        result = read_stream_table(build_session(), given["stream"], given["output_dir"])
     if "save" in given:
         result.write.parquet(given["save"])
     else:
@@ -27,8 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="branchwise", description="Sponsor-hierarchy analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+
+    def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(function)
         command = commands.add_parser(
             name,
             help=description.splitlines()[0],
@@ -36,9 +40,16 @@ def _parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
+        return command
+
+    for name, job in JOBS.items():
+        command = add_command(name, job)
+        command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         _add_options(command, job)
+    reader = add_command("read_stream_table", read_stream_table)
+    reader.add_argument("stream", choices=RESULTS, help="the streaming job")
+    reader.add_argument("output_dir", help="the folder that it was given")
     return parser
 
 

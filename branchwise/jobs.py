@@ -13,7 +13,7 @@ from branchwise.plans.maintenance import corrections, loading, repair
 from branchwise.plans.models import forecast, inactivity, segments, suspicion
 from branchwise.plans.periods import history, lookups, orders
 from branchwise.plans.volumes import compression, indexes, totals
-from branchwise.streaming import desk, roster, volumes
+from branchwise.streaming import desk, returns, roster, signups, silences, volumes
 
 _ALL = (
     toplines.topline_assign,
@@ -97,8 +97,9 @@ _ALL = (
     roster.stream_account_upsert,
     roster.stream_topline_relabel,
     desk.stream_newcomers,
-    desk.stream_inactivity_alerts,
-    desk.stream_signup_orders,
+    silences.stream_inactivity_alerts,
+    signups.stream_signup_orders,
+    returns.stream_return_attribution,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _ALL}

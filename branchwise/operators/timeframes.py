@@ -13,23 +13,23 @@ from branchwise.operators.ordered import with_running
 
 
 def with_orders_following(
-    events: DataFrame, orders: DataFrame, moment: str, length: timedelta
+    events: DataFrame, orders: DataFrame, moment: str, length: timedelta, key: str = "account_key"
 ) -> DataFrame:
     """Add to distinct events the ``order_count``, ``qv`` and ``first_ordered_at`` of their orders.
 
-    Those are the orders with the event's ``account_key``, placed from its ``moment`` until just
+    Those are the orders with the event's ``key``, placed from its ``moment`` until just
     before ``length`` has passed. Both ends are sorted in among the key's orders, and the result is
     what follows the start less what follows the end. A key with many events and many orders so
     costs their sum, not their product.
     """
-    relevant = lookup(orders, events.select("account_key").distinct(), ["account_key"], "left_semi")
-    placed = distinct_orders(relevant, "account_key", "ordered_at", "qv").withColumns(
+    relevant = lookup(orders, events.select(key).distinct(), [key], "left_semi")
+    placed = distinct_orders(relevant, key, "ordered_at", "qv").withColumns(
         {"_at": F.col("ordered_at"), "_orders": F.lit(1)}
     )
     ends = F.posexplode(F.array(moment, later_by(moment, length))).alias("_end", "_at")
     timeline = with_running(
         placed.unionByName(events.select("*", ends), allowMissingColumns=True),
-        key=["account_key"],
+        key=[key],
         order=[F.desc("_at"), F.desc_nulls_last("order_id")],
         sums={"_later_orders": "_orders", "_later_qv": "qv"},
         minimums={"_next_order": "ordered_at"},

@@ -26,6 +26,7 @@ INPUT_SCHEMAS = {
     "account_changes": (
         f"change_id bigint, op string, {ACCOUNT}, changed_at timestamp, received_at timestamp"
     ),
+    "order_returns": "return_order_id bigint, reversed_order_id bigint",
     "account_exports": "line_id bigint, file_name string, raw_line string",
     "report_requests": (
         "request_id bigint, start_id bigint, campaign bigint, campaign_diff int, max_level int"

@@ -1,48 +1,20 @@
-"""Live lists for the inside sales desk: first orders, long silences, and sign-ups that order."""
+"""The welcome desk's live list of first orders."""
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
-from branchwise.functions.times import later_by
-from branchwise.operators.changes import SIGN_UP
-from branchwise.operators.joins import with_keys_of
-from branchwise.operators.timeframes import with_orders_following
-from branchwise.operators.updates import upsert
-from branchwise.rules import CAMPAIGN_DAYS
-from branchwise.scratch import pin_and_measure
 from branchwise.session import run_together
 from branchwise.streaming.journal import latest
-from branchwise.streaming.ledger import SLOT_LENGTH, new_orders, slot_of
-from branchwise.streaming.run import Feed, StreamRun
-
-# A silence longer than this raises an alert. It must not be shorter than a slot.
-MAX_SILENCE = SLOT_LENGTH
-# Orders count for a sign-up during this time after it. It must not be longer than a slot.
-SIGNUP_WINDOW = timedelta(days=CAMPAIGN_DAYS)
+from branchwise.streaming.run import Feed, Result, StreamRun
 
-_FIRST_ORDER_SCHEMA = (
+FIRST_ORDERS = Result(
+    "newcomers",
+    "first_orders",
     "account_key bigint, order_id bigint, ordered_at timestamp, campaign bigint, channel string, "
-    "qv decimal(18,2)"
-)
-_SILENCE = ("account_key", "slot")
-_PAUSE_ENDS = ("last_ordered_at", "resumed_at")
-_SILENCE_SCHEMA = (
-    "account_key bigint, last_ordered_at timestamp, alert_at timestamp, resumed_at timestamp, "
-    "slot bigint, batch bigint"
-)
-_ORDER_SCHEMA = (
-    "order_id bigint, account_key bigint, ordered_at timestamp, qv decimal(18,2), slot bigint"
-)
-_SIGNUP = ("change_id", "id", "account_key", "changed_at", "slot")
-_SIGNUP_SCHEMA = (
-    "change_id bigint, id bigint, account_key bigint, changed_at timestamp, slot bigint, "
-    "order_count bigint, qv decimal(28,2), first_ordered_at timestamp, batch bigint"
+    "qv decimal(18,2), batch bigint",
+    latest("account_key"),
+    by=None,
+    shown=lambda rows: rows.drop("batch"),
 )
 
 
@@ -50,9 +22,8 @@ def stream_newcomers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Put each sales key on ``welcome_list`` once, and keep and return its true first order."""
-    run = StreamRun(spark, data_dir, "newcomers", output_dir, feed)
-    schema = f"{_FIRST_ORDER_SCHEMA}, batch bigint"
-    first_orders = run.journal("first_orders", schema, latest("account_key"), by=None)
+    run = StreamRun(spark, data_dir, FIRST_ORDERS.job, output_dir, feed)
+    first_orders = FIRST_ORDERS.journal(spark, run.output_dir)
 
     def record_first_orders(news: DataFrame, batch: int) -> None:
         run_together(
@@ -74,114 +45,4 @@ def stream_newcomers(
         )
     )
     run.consume(earliest.select("account_key", "first.*", "is_new"), record_first_orders)
-    return first_orders.read().drop("batch")
-
-
-def stream_inactivity_alerts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
-) -> DataFrame:
-    """Raise an alert when a key is silent for two campaign lengths, and close it on its return.
-
-    The clock is the latest order of any key. No such silence fits inside one slot, so the job
-    remembers only each key's first and last order per slot. ``silences`` stores the pause after
-    each last one, with an ``alert_at`` once it is too long. A late order that fills a pause
-    withdraws or corrects its alert.
-    """
-    run = StreamRun(spark, data_dir, "inactivity_alerts", output_dir, feed)
-    silences = run.journal("silences", _SILENCE_SCHEMA, latest(*_SILENCE), by="slot")
-    deadline = later_by("last_ordered_at", MAX_SILENCE)
-
-    def advance(changed: DataFrame, batch: int) -> None:
-        # Silences that were not yet long enough at the old clock began in the last two slots.
-        recent = silences.read(sorted(silences.partitions(before=batch))[-2:], before=batch)
-        waiting = recent.where("alert_at IS NULL AND resumed_at IS NULL").select(changed.columns)
-        clock = waiting.unionByName(changed).agg(F.max("last_ordered_at")).scalar()
-        delta = upsert(waiting.where(clock > deadline), changed, _SILENCE)
-        is_too_long = F.coalesce("resumed_at", clock) > deadline
-        silences.add(delta.withColumn("alert_at", F.when(is_too_long, deadline)), batch)
-
-    run.consume(_changed_silences(run.open("account_orders")), advance)
-    return silences.read().dropna(subset=["account_key", "alert_at"]).drop("slot", "batch")
-
-
-def _changed_silences(orders: DataFrame) -> DataFrame:
-    """The pauses that each micro-batch creates or alters. Null keys only move the clock."""
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_slot = pa.table(batch).group_by(list(_SILENCE), use_threads=False)
-            yield from by_slot.aggregate([("at", "min"), ("at", "max")]).to_batches()
-
-    def pauses(spans: dict[int, tuple[int, int]]) -> set[tuple[int, int, int | None]]:
-        slots = sorted(spans)
-        returns = [spans[slot][0] for slot in slots[1:]]
-        return {(slot, spans[slot][1], back) for slot, back in zip(slots, [*returns, None])}
-
-    def update(
-        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        old = {slot: ends for slot, *ends in state.get[0]} if state.exists else {}
-        new = dict(old)
-        for part in parts:
-            for slot, *ends in zip(*(part[name].tolist() for name in ("slot", "at_min", "at_max"))):
-                moments = [*ends, *new.get(slot, [])]
-                new[slot] = (min(moments), max(moments))
-        state.update(([[slot, *ends] for slot, ends in new.items()],))
-        if changed := pauses(new) - pauses(old):
-            rows = [(*key, *pause) for pause in changed]
-            yield pd.DataFrame(rows, columns=[*_SILENCE, *_PAUSE_ENDS], dtype=object)
-
-    # As text, because pandas turns whole numbers into floats where one is null.
-    key = F.col("account_key").cast("string")
-    moments = orders.select(key, slot_of("ordered_at"), F.unix_micros("ordered_at").alias("at"))
-    # A busy key's orders shrink to a row per slot before they meet in one task.
-    spans = moments.mapInArrow(shrink, "account_key string, slot long, at_min long, at_max long")
-    changed = spans.groupBy("account_key").applyInPandasWithState(
-        update,
-        outputStructType="account_key string, slot long, last_ordered_at long, resumed_at long",
-        stateStructType="spans array<array<long>>",
-        outputMode="update",
-        timeoutConf="NoTimeout",
-    )
-    ends = (F.timestamp_micros(end).alias(end) for end in _PAUSE_ENDS)
-    return changed.select(F.col("account_key").cast("long"), "slot", *ends)
-
-
-def stream_signup_orders(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
-) -> DataFrame:
-    """Keep, for every sign-up, the orders of its key in the 14 days that follow it.
-
-    Either stream may be ahead by any delay, so both sides are stored. Each micro-batch works out
-    afresh its own sign-ups and the stored ones that its orders can concern.
-    """
-    run = StreamRun(spark, data_dir, "signup_orders", output_dir, feed)
-    orders = run.journal("orders", _ORDER_SCHEMA, lambda rows: rows, by="slot")
-    signups = run.journal("signups", _SIGNUP_SCHEMA, latest("change_id"), by="slot")
-
-    def match(events: DataFrame, batch: int) -> None:
-        arrived = events.dropna(subset=["order_id", "account_key"])
-        slots = arrived.agg(F.collect_set("slot")).first()[0]
-        reached = signups.read({slot - back for slot in slots for back in (0, 1)}, before=batch)
-        concerned = (
-            with_keys_of(reached, arrived, ["account_key"])
-            .select(*_SIGNUP)
-            .unionByName(events.dropna(subset="change_id").select(*_SIGNUP))
-            .distinct()
-        )
-        (due, touched), _ = run_together(
-            spark,
-            lambda: pin_and_measure(concerned, F.collect_set("slot")),
-            lambda: orders.add(arrived, batch),
-        )
-        candidates = orders.read({slot + ahead for slot in touched for ahead in (0, 1)})
-        signups.add(with_orders_following(due, candidates, "changed_at", SIGNUP_WINDOW), batch)
-
-    order_stream, change_stream = run_together(
-        spark, lambda: new_orders(run), lambda: run.open("account_changes")
-    )
-    order_events = order_stream.select(*orders.schema.names)
-    signup_events = change_stream.where(F.col("op") == SIGN_UP).select("*", slot_of("changed_at"))
-    events = order_events.unionByName(signup_events.select(*_SIGNUP), allowMissingColumns=True)
-    run.consume(events, match)
-    return signups.read().drop("changed_at", "slot", "batch")
+    return FIRST_ORDERS.read(spark, run.output_dir)

@@ -23,13 +23,21 @@ class Journal:
     The deltas are laid out like the digits of the number of batches in base ``FANOUT``, and a carry
     is a compaction. A row is thus rewritten once per digit, and a reader opens fewer than
     ``FANOUT`` folders per digit. A batch writes one folder that is not in use, and then records its
-    number: a stop leaves the table as it was, and a repeated batch changes nothing.
+    number: a stop leaves the table as it was, and a repeated batch changes nothing. Files are
+    sorted by ``order``, so that a filter on those columns skips most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, resolve: Resolve, by: str | None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        resolve: Resolve,
+        by: str | None,
+        order: Sequence[str] = (),
     ) -> None:
-        self._spark, self._path, self._resolve, self._by = spark, path, resolve, by
+        self._spark, self._path, self._resolve = spark, path, resolve
+        self._by, self._order = by, order
         self.schema = StructType.fromDDL(schema)
 
     def start_with(self, rows: Callable[[], DataFrame]) -> None:
@@ -38,10 +46,12 @@ class Journal:
 
     def read(self, partitions: Partitions | None = None, before: int | None = None) -> DataFrame:
         """The table as it is or, inside a batch, as it was ``before`` that batch."""
-        return self._resolved([self._rows(part, partitions) for part in self._parts(before)])
+        return self._resolved([self.unresolved(partitions, before)])
 
-    def partitions(self, before: int | None = None) -> set[int | None]:
-        return set().union(*(part.partitions() for part in self._parts(before)))
+    def unresolved(self, partitions: Partitions | None, before: int | None) -> DataFrame:
+        """All stored versions of the rows. Picking keys from these takes no shuffle."""
+        parts = (self._rows(part, partitions) for part in self._parts(before))
+        return reduce(DataFrame.unionByName, parts)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's delta. Every batch must bring one, even if it is empty."""
@@ -52,7 +62,10 @@ class Journal:
         delta = rows.withColumn("batch", F.lit(batch)).to(self.schema)
         merged = self._resolved([delta, *(self._part(name).read() for name in old - new)])
         by = [self._by] if self._by else []
-        writer = merged.hint("rebalance", *by).write.option("partitionOverwriteMode", "static")
+        arranged = merged.hint("rebalance", *by)
+        if self._order:
+            arranged = arranged.sortWithinPartitions(*by, *self._order)
+        writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._part(target).path, "overwrite", by)
         # Two notes take turns, so that one is whole whenever the job is stopped.
         files.write_text(self._spark, f"{self._path}/_batches-{batch % 2}", str(batch + 1))
@@ -81,12 +94,15 @@ def latest(*key: str) -> Resolve:
     return lambda rows: first_per_key(rows, key, [F.desc("batch")])
 
 
-def totalled(key: Sequence[str], greatest: Sequence[str] = ()) -> Resolve:
-    """The columns outside the ``key`` are summed, except those that keep their ``greatest``."""
+def totalled(
+    key: Sequence[str], greatest: Sequence[str] = (), least: Sequence[str] = ()
+) -> Resolve:
+    """Columns outside the ``key`` are summed, unless they keep their ``greatest`` or ``least``."""
+    extremes = dict.fromkeys(greatest, F.max) | dict.fromkeys(least, F.min)
 
     def resolve(rows: DataFrame) -> DataFrame:
         measures = rows.drop(*key).columns
-        merged = ((F.max if name in greatest else F.sum)(name).alias(name) for name in measures)
+        merged = (extremes.get(name, F.sum)(name).alias(name) for name in measures)
         return rows.groupBy(*key).agg(*merged)
 
     return resolve

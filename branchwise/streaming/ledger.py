@@ -1,14 +1,17 @@
-"""Counting every order exactly once, however much later it is delivered again."""
+"""Counting every order exactly once, however much later it comes again, and for whom."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
 from branchwise.functions.times import time_slot
+from branchwise.operators.sales import key_holders
+from branchwise.operators.toplines import assign_toplines
 from branchwise.rules import CAMPAIGN_DAYS
+from branchwise.sources.tables import PartitionedTable
 from branchwise.streaming.run import StreamRun
 
-# Tables that follow event time have one partition per slot of this length.
+# State that follows event time is kept per slot of this length.
 SLOT_LENGTH = timedelta(days=2 * CAMPAIGN_DAYS)
 
 
@@ -20,3 +23,12 @@ def new_orders(run: StreamRun) -> DataFrame:
     """The stream of orders not seen before, with the ``slot`` in which each was placed."""
     orders = run.open("account_orders").dropDuplicates(["order_id"])
     return orders.select("*", slot_of("ordered_at"))
+
+
+def key_toplines(run: StreamRun) -> PartitionedTable:
+    """Store, per campaign and sales key, the ``id`` that its orders go to and that one's branch."""
+    labelled = assign_toplines(run.inputs.roster("sponsor_id", "account_key"))
+    holders = key_holders(labelled, "topline_id")
+    table = run.table("key_toplines", holders.schema)
+    table.replace(holders)
+    return table

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, has_key
-from branchwise.functions.campaigns import in_campaigns
 from branchwise.operators.changes import REMOVAL, winning_changes
+from branchwise.operators.joins import sifted
+from branchwise.operators.relabel import corrected_labels
 from branchwise.operators.roster import campaign_codes
 from branchwise.operators.toplines import assign_toplines
 from branchwise.operators.updates import upsert
@@ -15,13 +16,28 @@ from branchwise.scratch import pin_and_measure
 from branchwise.session import run_together
 from branchwise.sources.schemas import ACCOUNT, ACCOUNT_VALUES, LABELS, LINK
 from branchwise.streaming.journal import latest
-from branchwise.streaming.run import Feed, StreamRun
+from branchwise.streaming.run import Feed, Result, StreamRun
 
 # The change that last touched a row; null in a starting row. A removed account stays as a marker,
 # which stops older changes from bringing it back.
 _LAST_CHANGE = "op string, change_id bigint, changed_at timestamp"
 _REMAINS = f"NOT op <=> '{REMOVAL}'"
 
+ROSTER = Result(
+    "account_upsert",
+    "roster",
+    f"{ACCOUNT}, {_LAST_CHANGE}",
+    winning_changes,
+    shown=lambda rows: rows.where(_REMAINS).select(*KEY, *ACCOUNT_VALUES, "change_id"),
+)
+LABELLED = Result(
+    "topline_relabel",
+    "labels",
+    f"{LINK}, {LABELS}, {_LAST_CHANGE}, batch bigint",
+    latest(*KEY),
+    shown=lambda rows: rows.where(_REMAINS).select(*KEY, "sponsor_id", "topline_id", "generation"),
+)
+
 
 def stream_account_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
@@ -30,11 +46,11 @@ def stream_account_upsert(
 
     A change that arrives late never undoes a newer one or revives a removed account.
     """
-    run = StreamRun(spark, data_dir, "account_upsert", output_dir, feed)
-    roster = run.journal("roster", f"{ACCOUNT}, {_LAST_CHANGE}", winning_changes)
+    run = StreamRun(spark, data_dir, ROSTER.job, output_dir, feed)
+    roster = ROSTER.journal(spark, run.output_dir)
     roster.start_with(lambda: run.inputs.accounts(*ACCOUNT_VALUES))
     _consume_changes(run, roster.add)
-    return roster.read().where(_REMAINS).select(*KEY, *ACCOUNT_VALUES, "change_id")
+    return ROSTER.read(spark, run.output_dir)
 
 
 def stream_topline_relabel(
@@ -42,27 +58,29 @@ def stream_topline_relabel(
 ) -> DataFrame:
     """Apply the change feed to the stored sponsor links, and keep their labels right.
 
-    A campaign is climbed again only if one of its links changes, and only rows that differ are
-    stored. Links and labels are one table, so they never disagree between micro-batches.
+    A micro-batch relabels only the accounts at and below the links that it changes, and stores only
+    rows that differ. Links and labels are one table, so they never disagree between micro-batches.
     """
-    run = StreamRun(spark, data_dir, "topline_relabel", output_dir, feed)
-    labels = run.journal("labels", f"{LINK}, {LABELS}, {_LAST_CHANGE}, batch bigint", latest(*KEY))
+    run = StreamRun(spark, data_dir, LABELLED.job, output_dir, feed)
+    labels = LABELLED.journal(spark, run.output_dir)
     labels.start_with(lambda: assign_toplines(run.inputs.roster("sponsor_id")))
 
     def relabel(changes: DataFrame, batch: int) -> None:
+        stored = labels.unresolved(campaign_codes(changes), before=batch)
         accepted, relinked = pin_and_measure(
-            _accepted(changes, labels.read(campaign_codes(changes), before=batch)),
+            _accepted(changes, LABELLED.resolve(sifted(stored, changes, KEY))),
             F.collect_set(F.when(F.col("relinks"), F.col("campaign"))),
         )
-        delta = accepted.to(labels.schema)
+        delta = accepted.withColumn("batch", F.lit(batch)).to(labels.schema)
         if relinked:
-            stored = labels.read(relinked, before=batch)
-            merged = upsert(stored, delta.where(in_campaigns(relinked)), KEY)
-            delta = upsert(delta, _mislabelled(merged.where(_REMAINS)), KEY)
+            versions = labels.unresolved(relinked, before=batch).unionByName(delta)
+            roster = versions.withColumn("row_id", F.coalesce("batch", F.lit(-1)))
+            corrected = corrected_labels(roster, accepted.where("relinks"), _REMAINS)
+            delta = upsert(delta, corrected, KEY)
         labels.add(delta, batch)
 
     _consume_changes(run, relabel)
-    return labels.read().where(_REMAINS).select(*KEY, "sponsor_id", "topline_id", "generation")
+    return LABELLED.read(spark, run.output_dir)
 
 
 def _accepted(changes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -79,13 +97,6 @@ def _accepted(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _mislabelled(accounts: DataFrame) -> DataFrame:
-    """The accounts whose labels no longer fit their links, with the right ones."""
-    labels = F.struct("topline_id", "generation")
-    labelled = assign_toplines(accounts.withColumn("old", labels), validate=False)
-    return labelled.where(labels != F.col("old")).drop("old")
-
-
 def _consume_changes(run: StreamRun, apply_changes: Callable[[DataFrame, int], None]) -> None:
     """Pass on each micro-batch's changes that have a key; the others are quarantined, each once."""
 

@@ -1,7 +1,7 @@
 """What every streaming job shares: its feeds, its saved progress and its tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +40,46 @@ class Feed:
     poll_seconds: int | None = None
 
 
+@dataclass(frozen=True)
+class Result:
+    """The journal ``<job>/<name>`` that holds a job's result, and what readers are ``shown``."""
+
+    job: str
+    name: str
+    schema: str
+    resolve: Resolve
+    by: str | None = "campaign"
+    shown: Callable[[DataFrame], DataFrame] | None = None
+
+    def journal(self, spark: SparkSession, output_dir: str) -> Journal:
+        path = f"{output_dir}/{self.job}/{self.name}"
+        return Journal(spark, path, self.schema, self.resolve, self.by)
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        rows = self.journal(spark, output_dir).read()
+        return self.shown(rows) if self.shown else rows
+
+
 class StreamRun:
-    """One streaming job at work in its output folder. Running it there again resumes it."""
+    """One streaming job at work in its output folder. Running it there again resumes it.
+
+    ``mode`` is the stream's output mode; a join of two streams needs ``append``.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, name: str, output_dir: str | None, feed: Feed
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        output_dir: str | None,
+        feed: Feed,
+        mode: str = "update",
     ) -> None:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
-        self._folder = f"{output_dir or new_folder(spark, 'stream')}/{name}"
-        self._feed = feed
+        self.output_dir = output_dir or new_folder(spark, "stream")
+        self._folder = f"{self.output_dir}/{name}"
+        self._feed, self._mode = feed, mode
 
     def open(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
@@ -72,10 +102,8 @@ class StreamRun:
             self.spark.conf.set(name, self.spark.conf.get(name, None) or value)
         poll = self._feed.poll_seconds
         trigger = {"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(compute_once).trigger(
-            **trigger
-        )
-        writer.option("checkpointLocation", self.path("progress")).start().awaitTermination()
+        writer = stream.writeStream.outputMode(self._mode).foreachBatch(compute_once)
+        writer.trigger(**trigger).start(checkpointLocation=self.path("progress")).awaitTermination()
 
     def path(self, name: str) -> str:
         """A place in the job's own folder."""
@@ -86,10 +114,10 @@ class StreamRun:
         return PartitionedTable(self.spark, self.path(name), schema, by)
 
     def journal(
-        self, name: str, schema: str, resolve: Resolve, by: str | None = "campaign"
+        self, name: str, schema: str, resolve: Resolve, by: str, order: Sequence[str]
     ) -> Journal:
-        """A table that the job's micro-batches keep up to date."""
-        return Journal(self.spark, self.path(name), schema, resolve, by)
+        """A table that the job's micro-batches keep for themselves."""
+        return Journal(self.spark, self.path(name), schema, resolve, by, order)
 
     def log(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add a micro-batch's rows to a growing list. A repeated batch replaces its own entries."""
@@ -104,8 +132,9 @@ class StreamRun:
         if table not in laid_out.finished():
             rows = self.inputs.table(table)
             file_count = batches * self.spark.sparkContext.defaultParallelism
+            arrival = ["received_at"] if "received_at" in rows.columns else []
             ordered = rows.select("*", "_metadata.row_index").repartitionByRange(
-                file_count, "received_at", "row_index"
+                file_count, *arrival, "row_index"
             )
             ordered.select(*rows.columns).write.mode("overwrite").parquet(folder)
             # The file source takes files in the order of their modification times.

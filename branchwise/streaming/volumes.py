@@ -10,28 +10,38 @@ from branchwise.functions.amounts import or_zero, total
 from branchwise.functions.times import later_by, utc_date
 from branchwise.operators.chains import attach_chain, sponsor_chains
 from branchwise.operators.climb import sponsors_of
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import lookup, sifted
 from branchwise.operators.sales import SALES_KEY, key_holders
-from branchwise.operators.toplines import assign_toplines
 from branchwise.rules import REPORT_LEVELS
 from branchwise.session import run_together
 from branchwise.streaming.journal import totalled
-from branchwise.streaming.ledger import new_orders
-from branchwise.streaming.run import Feed, StreamRun
+from branchwise.streaming.ledger import key_toplines, new_orders
+from branchwise.streaming.run import Feed, Result, StreamRun
 
 LATE_AFTER = timedelta(hours=24)
 
-_VOLUME_SCHEMA = (
+CAMPAIGN_VOLUME = Result(
+    "campaign_volume",
+    "totals",
     "campaign bigint, account_key bigint, order_count bigint, return_count bigint, "
-    "qv decimal(28,2), last_ordered_at timestamp"
+    "qv decimal(28,2), last_ordered_at timestamp",
+    totalled(SALES_KEY, greatest=["last_ordered_at"]),
 )
-_DAILY_SCHEMA = (
+TOPLINE_DAILY = Result(
+    "topline_daily",
+    "totals",
     "slot bigint, order_date date, topline_id bigint, order_count bigint, late_orders bigint, "
-    "qv decimal(28,2)"
+    "qv decimal(28,2)",
+    totalled(["slot", "order_date", "topline_id"]),
+    by="slot",
+    shown=lambda rows: rows.drop("slot"),
 )
-_CREDIT_SCHEMA = (
+UPLINE_CREDIT = Result(
+    "upline_credit",
+    "totals",
     "campaign bigint, id bigint, own_orders bigint, own_qv decimal(28,2), downline_orders bigint, "
-    "downline_qv decimal(28,2)"
+    "downline_qv decimal(28,2)",
+    totalled(KEY),
 )
 
 
@@ -42,9 +52,9 @@ def stream_campaign_volume(
 
     Orders without a key or a known campaign go to ``ignored_orders`` with the reason.
     """
-    run = StreamRun(spark, data_dir, "campaign_volume", output_dir, feed)
+    run = StreamRun(spark, data_dir, CAMPAIGN_VOLUME.job, output_dir, feed)
     calendar = run.inputs.calendar
-    totals = run.journal("totals", _VOLUME_SCHEMA, totalled(SALES_KEY, ["last_ordered_at"]))
+    totals = CAMPAIGN_VOLUME.journal(spark, run.output_dir)
     reason = F.when(F.col("account_key").isNull(), "null_account_key").when(
         F.col("campaign_id").isNull(), "unknown_campaign"
     )
@@ -66,7 +76,7 @@ def stream_campaign_volume(
         )
 
     run.consume(new_orders(run), add_orders)
-    return totals.read()
+    return CAMPAIGN_VOLUME.read(spark, run.output_dir)
 
 
 def stream_topline_daily(
@@ -76,17 +86,14 @@ def stream_topline_daily(
 
     Orders that match no account, or one without a topline, are totalled under a null topline.
     """
-    run = StreamRun(spark, data_dir, "topline_daily", output_dir, feed)
-    day = ["slot", "order_date", "topline_id"]
-    totals = run.journal("totals", _DAILY_SCHEMA, totalled(day), by="slot")
-    toplines = run.table("key_toplines", "campaign bigint, account_key bigint, topline_id bigint")
-    labelled = assign_toplines(run.inputs.roster("sponsor_id", "account_key"))
-    toplines.replace(key_holders(labelled, "topline_id").drop("id"))
+    run = StreamRun(spark, data_dir, TOPLINE_DAILY.job, output_dir, feed)
+    totals = TOPLINE_DAILY.journal(spark, run.output_dir)
+    toplines = key_toplines(run)
 
     def add_orders(orders: DataFrame, batch: int) -> None:
         is_late = F.col("received_at") > later_by("ordered_at", LATE_AFTER)
-        placed = lookup(orders, toplines.read(toplines.partitions_of(orders)), SALES_KEY)
-        increments = placed.withColumns(
+        known = sifted(toplines.read(toplines.partitions_of(orders)), orders, SALES_KEY)
+        increments = lookup(orders, known, SALES_KEY).withColumns(
             {
                 "order_date": utc_date("ordered_at"),
                 "order_count": F.lit(1),
@@ -97,7 +104,7 @@ def stream_topline_daily(
         totals.add(increments, batch)
 
     run.consume(new_orders(run), add_orders)
-    return totals.read().drop("slot")
+    return TOPLINE_DAILY.read(spark, run.output_dir)
 
 
 def stream_upline_credit(
@@ -112,8 +119,8 @@ def stream_upline_credit(
 
     Orders whose key no account holds in their campaign go to ``unmatched_orders``.
     """
-    run = StreamRun(spark, data_dir, "upline_credit", output_dir, feed)
-    totals = run.journal("totals", _CREDIT_SCHEMA, totalled(KEY))
+    run = StreamRun(spark, data_dir, UPLINE_CREDIT.job, output_dir, feed)
+    totals = UPLINE_CREDIT.journal(spark, run.output_dir)
     uplines = run.table("key_uplines", "campaign bigint, account_key bigint, chain array<bigint>")
     accounts = run.inputs.accounts("sponsor_id", "account_key")
     chains = sponsor_chains(sponsors_of(run.inputs.roster("sponsor_id")), max_level)
@@ -121,7 +128,7 @@ def stream_upline_credit(
     uplines.replace(holders.select(*SALES_KEY, F.slice("chain", 1, max_level).alias("chain")))
 
     def credit_orders(orders: DataFrame, batch: int) -> None:
-        known = uplines.read(uplines.partitions_of(orders))
+        known = sifted(uplines.read(uplines.partitions_of(orders)), orders, SALES_KEY)
         is_own = F.col("distance") == 0
         increments = (
             orders.groupBy(*SALES_KEY)
@@ -143,4 +150,4 @@ def stream_upline_credit(
         )
 
     run.consume(new_orders(run), credit_orders)
-    return totals.read()
+    return UPLINE_CREDIT.read(spark, run.output_dir)

@@ -82,7 +82,7 @@ def tangled_tables(seed):
     last_days = {code: day + timedelta(pick([13, 34, 50])) for code, day in first_days.items()}
     last_days |= {201811: None, 201825: date(2017, 1, 1)}
     lines = [None, "", " ", "campaign|id", "campaign|||||||", *(export_line() for _ in range(300))]
-    return {
+    tables = {
         "accounts": with_repeats(
             [(n, *key, *values(key[1])) for n, key in enumerate(keys(CODES[:-1]))]
         ),
@@ -111,3 +111,11 @@ def tangled_tables(seed):
             for n in range(200)
         ],
     }
+    order_keys = {order[0]: order[1] for order in tables["account_orders"]}
+
+    def reversed_by(refund):
+        same_key = [order for order, key in order_keys.items() if key == order_keys.get(refund)]
+        return pick([None, 9999, draw.randrange(450), *same_key])
+
+    returns = [(refund, reversed_by(refund)) for refund in range(20, 470)]
+    return tables | {"order_returns": with_repeats(returns)}

@@ -5,17 +5,20 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from decimal import Decimal
+from itertools import zip_longest
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from branchwise import read_stream_table
 from branchwise.jobs import JOBS
 from branchwise.sources.schemas import INPUT_SCHEMAS
-from branchwise.sources.tables import Table
 from branchwise.statements import statement, with_views
 from branchwise.streaming import journal
 from branchwise.streaming.run import Feed, StreamRun
+from tests.meter import metered
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -25,17 +28,20 @@ from tests.support import (
     check_each,
     data_files,
     frame,
+    settings,
     write_tables,
 )
 from tests.tangle import EPOCH
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
+FEEDS = ("account_orders", "account_changes", "order_returns")
+LOOKING_UP_KEYS = ("stream_topline_daily", "stream_upline_credit", "stream_return_attribution")
 DELIVERIES = 4
 
 
 def deliver(data_dir, landing_dir, numbers):
-    """Put some parts of both feeds, cut at random, into the landing folder."""
-    for table in ("account_orders", "account_changes"):
+    """Put some parts of all feeds, cut at random, into the landing folder."""
+    for table in FEEDS:
         rows = pq.read_table(f"{data_dir}/{table}.parquet")
         shuffled = random.Random(5).sample(range(len(rows)), len(rows))
         (landing_dir / table).mkdir(parents=True, exist_ok=True)
@@ -44,6 +50,14 @@ def deliver(data_dir, landing_dir, numbers):
                 pq.write_table(rows.take(part), landing_dir / table / f"{number}.parquet")
 
 
+def land(landing_dir, name, *feeds):
+    """Put one file into each feed's folder: the rows given, in the order of ``FEEDS``, or none."""
+    for table, rows in zip_longest(FEEDS, feeds, fillvalue=[]):
+        (landing_dir / table).mkdir(parents=True, exist_ok=True)
+        file = landing_dir / table / f"{name}.parquet"
+        pq.write_table(arrow_table(INPUT_SCHEMAS[table], rows), file)
+
+
 @pytest.fixture(scope="module")
 def interrupted(spark, tangled_dir, tmp_path_factory):
     """Each job's result and output folder after a stop between applying and committing batch 1."""
@@ -79,6 +93,17 @@ def test_a_resumed_stream_loses_and_doubles_nothing(interrupted, tangled_dir, jo
     assert_matches_sql(results[job].result(), tangled_dir, statement(job))
 
 
+def test_a_reader_needs_only_the_name_and_the_folder(spark, interrupted, tangled_dir, tmp_path):
+    _, home = interrupted
+
+    def check(job):
+        assert_matches_sql(read_stream_table(spark, job, str(home)), tangled_dir, statement(job))
+
+    check_each(check, *STREAMS)
+    with pytest.raises(FileNotFoundError, match="has not run"):
+        read_stream_table(spark, "stream_newcomers", str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("log", "column", "source"),
     [
@@ -119,61 +144,126 @@ def test_a_change_relabels_its_own_campaign_and_no_other(spark, tmp_path):
     assert changed_folders(before, data_files(labels_dir)) == {"delta-1-0/campaign=2"}
 
 
-def test_a_small_batch_writes_little_and_reads_no_old_history(spark, tmp_path, monkeypatch):
-    """A thousand accounts have ordered in each of eight months; then a hundred rows arrive."""
-    ids, months = range(1000, 2000), [EPOCH + timedelta(days=30 * month) for month in range(8)]
-    data_dir = write_tables(
-        tmp_path / "in",
-        campaigns=[(code, code) for code in range(8)],
-        accounts=[(n, code, n, 1000 if n > 1000 else None, n) for code in range(8) for n in ids],
-    )
-
-    def land(name, orders, changes):
-        for table, rows in {"account_orders": orders, "account_changes": changes}.items():
-            (tmp_path / "landing" / table).mkdir(parents=True, exist_ok=True)
-            file = tmp_path / "landing" / table / f"{name}.parquet"
-            pq.write_table(arrow_table(INPUT_SCHEMAS[table], rows), file)
-        options = {"output_dir": f"{tmp_path}/out", "feed": Feed(f"{tmp_path}/landing")}
-        check_each(lambda job: JOBS[job](spark, data_dir, **options), *STREAMS)
-        return data_files(tmp_path / "out")
-
-    def events(first_id, code, moment, accounts, sponsor):
-        orders = [(first_id + n, n, code, "web", None, moment, moment) for n in accounts]
-        blank = [None] * 4
-        return orders, [(first_id + n, "I", code, n, sponsor, n, *blank, moment) for n in accounts]
-
-    history = [
-        events(code * 10_000, code, moment, ids[1:], 1000) for code, moment in enumerate(months)
-    ]
-    before = land("history", *(sum(rows, []) for rows in zip(*history)))
-
-    read_in_batches, load, consume = [], Table._load, StreamRun.consume
-    consuming = set()
+@pytest.fixture(scope="module")
+def small_batches(spark, tmp_path_factory):
+    """Per job and number of accounts: the work and the new files of a batch of a hundred rows.
+
+    Before it, all accounts have signed up, ordered and returned in each of eight months.
+    """
+    months = [EPOCH + timedelta(days=30 * month) for month in range(8)]
+    homes = {size: tmp_path_factory.mktemp("small-batch") for size in (500, 5000)}
+    works = {}
+
+    def events(number, code, moment, accounts, sponsor):
+        ids = {n: number * 100_000 + n for n in accounts}
+        orders = [(ids[n], n, code, "web", None, moment, moment) for n in accounts]
+        changes = [(ids[n], "I", code, n, sponsor, n, *[None] * 4, moment) for n in accounts]
+        return orders, changes, [(ids[n], 700_000 + n) for n in accounts]
+
+    def run(case):
+        job, home = case[0], homes[case[1]]
+        with metered(spark, only_batches=True) as works[case]:
+            JOBS[job](spark, f"{home}/in", output_dir=f"{home}/out", feed=Feed(f"{home}/landing"))
+
+    for size, home in homes.items():
+        ids = range(1001, 1000 + size)
+        links = [(1000, None), *((n, 1000) for n in ids)]
+        accounts = [(n, code, n, sponsor, n) for code in range(8) for n, sponsor in links]
+        write_tables(home / "in", campaigns=[(code, code) for code in range(8)], accounts=accounts)
+        history = [events(code, code, moment, ids, 1000) for code, moment in enumerate(months)]
+        land(home / "landing", "history", *(sum(rows, []) for rows in zip(*history)))
+    cases = [(job, size) for job in STREAMS for size in homes]
+    few_tasks = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, few_tasks):
+        check_each(run, *cases)
+        before = data_files(homes[5000] / "out")
+        news = events(9, 7, months[7] + timedelta(hours=1), range(1400, 1500), 1001)
+        for home in homes.values():
+            land(home / "landing", "news", *news)
+        check_each(run, *cases)
+    added = data_files(homes[5000] / "out").items() - before.items()
+    return works, {name: homes[5000] / "out" / name for name, _ in added}
+
+
+def test_a_small_batch_writes_little(small_batches):
+    written = Counter()
+    for name, file in small_batches[1].items():
+        # The tables of sales keys are built from the roster when a job starts, not by a batch.
+        if name.endswith(".parquet") and "/key_" not in name:
+            written["/".join(name.split("/")[:2])] += pq.read_metadata(file).num_rows
+    assert written == {
+        "campaign_volume/totals": 100,
+        "topline_daily/totals": 1,
+        "upline_credit/totals": 101,
+        "account_upsert/roster": 100,
+        "topline_relabel/labels": 100,
+        "newcomers/first_orders": 100,
+        # Per key, its open silence and the node that holds its eight months.
+        "inactivity_alerts/alerts": 200,
+        "inactivity_alerts/timers": 100,
+        # Each order counts for its key's new sign-up and for the one before.
+        "signup_orders/signups": 200,
+        "return_attribution/returns": 100,
+    }
 
-    def watched_consume(run, *arguments):
-        consuming.add(run.path(""))
-        consume(run, *arguments)
-        consuming.remove(run.path(""))
 
-    def watched_load(table, folders):
-        if table.path.startswith(tuple(consuming)):
-            read_in_batches.extend(folder.rpartition("/")[2] for folder in folders)
-        return load(table, folders)
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_small_batch_costs_no_more_on_a_store_ten_times_as_large(small_batches, job):
+    small, large = (small_batches[0][job, size] for size in (500, 5000))
+    assert 0 < large.rows_shuffled <= 1.2 * small.rows_shuffled
+    # Those that look accounts up scan the batch's own campaign, and no other.
+    scans = {"stream_topline_relabel": 4} | dict.fromkeys(LOOKING_UP_KEYS, 1)
+    assert large.rows_read - small.rows_read <= 2 * 4500 * scans.get(job, 0) + 100
+
+
+def test_alerts_are_raised_by_the_clock_closed_by_a_return_and_withdrawn(spark, tmp_path):
+    data_dir, feed = write_tables(tmp_path / "in"), Feed(f"{tmp_path}/landing")
+
+    def alerts_after(name, *orders):
+        moments = [(key, EPOCH + timedelta(days=day)) for key, day in orders]
+        land(tmp_path / "landing", name, [(0, key, *[None] * 3, at, at) for key, at in moments])
+        alerts = JOBS["stream_inactivity_alerts"](spark, data_dir, output_dir=data_dir, feed=feed)
+        days = (f"(unix_seconds({end}) - {EPOCH.timestamp():.0f}) div 86400" for end in ends)
+        return set(bag(alerts.selectExpr("account_key", *days)).elements())
+
+    ends = ("last_ordered_at", "resumed_at")
+    long_ago = (3, -90_000, 10)
+    assert alerts_after("first", (1, 0), (2, 0), (3, -90_000), (3, 10)) == {long_ago}
+    assert alerts_after("just in time", (2, 28)) == {long_ago}
+    assert alerts_after("clock only", (None, 29)) == {long_ago, (1, 0, None)}
+    assert alerts_after("return", (1, 35)) == {long_ago, (1, 0, 35)}
+    assert alerts_after("late", (1, 20)) == {long_ago}
+
+
+def test_a_return_is_unmatched_until_both_of_its_orders_have_arrived(spark, tmp_path):
+    accounts = [(1, 7, 600, None, 1), (2, 7, 602, 600, 5), (3, 7, 601, 600, 5)]
+    data_dir = write_tables(tmp_path / "in", accounts=accounts)
+
+    def returns_after(name, orders, records=()):
+        rows = [(n, key, code, "web", Decimal(qv), EPOCH, EPOCH) for n, key, code, qv in orders]
+        land(tmp_path / "landing", name, rows, [], records)
+        options = {"output_dir": data_dir, "feed": Feed(f"{tmp_path}/landing")}
+        return sorted(bag(JOBS["stream_return_attribution"](spark, data_dir, **options)).elements())
+
+    waiting = returns_after("refunds", [(2, 5, 8, -4), (3, 6, 8, -4)], [(2, 1), (2, 1), (3, 1)])
+    assert waiting == [(number, "unmatched", *[None] * 4) for number in (2, 3)]
+    assert returns_after("purchase", [(1, 5, 7, 10)]) == [
+        (2, "charged", 7, 601, 600, -4),
+        (3, "invalid", *[None] * 4),
+    ]
 
-    monkeypatch.setattr(StreamRun, "consume", watched_consume)
-    monkeypatch.setattr(Table, "_load", watched_load)
-    after = land("news", *events(90_000, 7, months[7] + timedelta(hours=1), ids[-100:], 1001))
 
-    written = Counter()
-    for name, _ in after.items() - before.items():
-        # The tables of sales keys are built from the roster when a job starts, not by a batch.
-        if name.endswith(".parquet") and "/key_" not in name:
-            written[name.partition("/")[0]] += pq.read_metadata(tmp_path / "out" / name).num_rows
-    # Each order is stored, and renews its key's new sign-up and the two before.
-    assert written.pop("signup_orders") == 400 and written.pop("topline_daily") == 1
-    assert sorted(written.values()) == [100] * 5 + [101]
-    slots = {name for name in read_in_batches if name.startswith("slot=")}
-    assert len(slots) <= 3 and set(read_in_batches) - slots == {"campaign=7"}
+def test_many_signups_and_orders_of_one_key_are_not_paired(spark, tmp_path):
+    moments = [EPOCH + timedelta(seconds=n) for n in range(3000)]
+    data_dir = write_tables(
+        tmp_path,
+        account_orders=[(n, 5, *[None] * 3, at, at) for n, at in enumerate(moments)],
+        account_changes=[(n, "I", 1, n, 1, 5, *[None] * 4, at, at) for n, at in enumerate(moments)],
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), metered(spark) as work:
+        signups = JOBS["stream_signup_orders"](spark, data_dir, feed=Feed(replay_batches=1))
+    assert by_id(signups, "order_count") == {n: 3000 - n for n in range(3000)}
+    assert work.rows_shuffled + work.rows_written < 3000 * 3000 / 20
 
 
 def test_a_journal_compacts_and_takes_each_batch_once(spark, tmp_path, monkeypatch):
