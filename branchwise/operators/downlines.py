@@ -13,6 +13,7 @@ from branchwise.functions.accounts import KEY
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.operators.chains import list_fold, path_from
 from branchwise.operators.climb import climb, sponsors_of
+from branchwise.operators.fanout import fan_out
 from branchwise.operators.joins import from_sponsor, lookup
 from branchwise.operators.marks import marks_above, marks_fold, own_mark
 from branchwise.operators.ordered import with_rank
@@ -20,7 +21,7 @@ from branchwise.operators.roster import campaign_codes, current_rows, require_un
 from branchwise.scratch import pin
 from branchwise.session import run_together
 
-_ANY_LEVEL = 2**31 - 1
+ANY_LEVEL = 2**31 - 1
 
 
 class Downlines:
@@ -46,7 +47,7 @@ class Downlines:
     ) -> None:
         if validate:
             require_unique_keys(roster)
-        self._max_level = _ANY_LEVEL if max_level is None else max_level
+        self._max_level = ANY_LEVEL if max_level is None else max_level
         self._parent_columns = parent_columns
         self._root_columns = root_columns
         self._paths = paths
@@ -131,16 +132,16 @@ def answer_requests(roster: DataFrame, requests: DataFrame) -> DataFrame:
 
     A request goes down to its own ``max_level``, or to any depth if that is null. Only requested
     campaigns are read, and each downline is worked out once and cut once per limit, however many
-    requests ask for it.
+    requests ask for it. Many requests for one large downline are then answered by many tasks.
     """
     starts = requests.select("campaign", F.col("start_id").alias("id"))
     requested = roster.where(in_campaigns(campaign_codes(starts)))
     members = Downlines(requested, starts, paths=False).members()
 
     question = ["campaign", "root_id", "max_level"]
-    asked = requests.withColumnRenamed("start_id", "root_id").fillna({"max_level": _ANY_LEVEL})
-    answers = lookup(members, asked.select(*question).distinct(), ["campaign", "root_id"], "inner")
-    return lookup(answers.where(F.col("level") <= F.col("max_level")), asked, question, "inner")
+    asked = requests.withColumnRenamed("start_id", "root_id").fillna({"max_level": ANY_LEVEL})
+    answers = fan_out(members, asked.select(*question).distinct(), ["campaign", "root_id"])
+    return fan_out(answers.where(F.col("level") <= F.col("max_level")), asked, question)
 
 
 def with_outline_position(members: DataFrame) -> DataFrame:

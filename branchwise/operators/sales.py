@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import total
+from branchwise.operators.fanout import fan_out
 from branchwise.operators.joins import lookup
 
 SALES_KEY = ["campaign", "account_key"]
@@ -11,7 +12,7 @@ SALES_KEY = ["campaign", "account_key"]
 
 def with_sales_rows(accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each account once per sales row of its key and campaign; accounts without one drop out."""
-    return lookup(accounts, sales, SALES_KEY, "inner")
+    return fan_out(accounts, sales, SALES_KEY)
 
 
 def with_sales_total(accounts: DataFrame, sales: DataFrame) -> DataFrame:
