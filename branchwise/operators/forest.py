@@ -48,7 +48,7 @@ def gather(
     while open_count != 0:
         distance = hops * RADIX**passes
         merged = (
-            _with_ancestors(rows)
+            with_ancestors(rows)
             .drop("id")
             .select("*", F.posexplode("ancestors").alias("hops", "id"))
             .where(F.col("id").isNotNull())
@@ -96,7 +96,7 @@ def with_chain_count(climbed: DataFrame, name: str, counted: Column) -> DataFram
     return straight.unionByName(lines.drop("around").join(counts, KEY))
 
 
-def _with_ancestors(rows: DataFrame) -> DataFrame:
+def with_ancestors(rows: DataFrame) -> DataFrame:
     """Add ``ancestors``: the row and where ``parent_id`` leads in turn; move that on past them."""
     pointers = rows.where(F.col("parent_id").isNotNull()).selectExpr(
         "campaign AS upper_campaign", "id AS upper_id", "parent_id AS upper_parent_id"

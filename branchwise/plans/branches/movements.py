@@ -8,16 +8,15 @@ from branchwise.functions.amounts import share, total
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.activity import order_activity, standings
+from branchwise.operators.ancestors import JumpTables
 from branchwise.operators.calendar import match_campaigns
-from branchwise.operators.chains import attach_chain, sponsor_chains
 from branchwise.operators.changes import apply_changes
-from branchwise.operators.climb import sponsors_of
 from branchwise.operators.joins import lookup
 from branchwise.operators.ordered import with_rank
 from branchwise.operators.roster import campaign_codes
 from branchwise.operators.toplines import BRANCH, assign_toplines
 from branchwise.rules import CAMPAIGNS_PER_YEAR
-from branchwise.scratch import pin, spool
+from branchwise.scratch import spool
 from branchwise.session import run_together
 
 
@@ -127,27 +126,14 @@ def sponsor_move_common_upline(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     accounts = spool(inputs.accounts("sponsor_id"))
-    moved = match_campaigns(accounts, inputs.calendar, -1, ["sponsor_id"]).where(
-        F.col("sponsor_id") != F.col("other_sponsor_id")
-    )
-    moves, chains = run_together(
-        spark, lambda: pin(moved), lambda: sponsor_chains(sponsors_of(accounts))
-    )
-    named = moves.select(
-        F.col("other_campaign").alias("campaign"),
-        F.explode(F.array("other_sponsor_id", "sponsor_id")).alias("id"),
-    )
-    needed = pin(attach_chain(accounts.join(named.distinct(), KEY, "left_semi"), chains))
-    for side, sponsor in (("old", "other_sponsor_id"), ("new", "sponsor_id")):
-        chain = needed.select(*KEY, "chain").toDF("other_campaign", sponsor, f"{side}_chain")
-        moves = lookup(moves, chain, ["other_campaign", sponsor])
-
-    common = F.get(F.array_intersect("old_chain", "new_chain"), 0)
-    return moves.select(
-        *KEY,
-        F.col("other_sponsor_id").alias("old_sponsor_id"),
-        F.col("sponsor_id").alias("new_sponsor_id"),
-        common.alias("common_id"),
-        (F.array_position("old_chain", common) - 1).cast("int").alias("old_distance"),
-        (F.array_position("new_chain", common) - 1).cast("int").alias("new_distance"),
+    moves = spool(
+        match_campaigns(accounts, inputs.calendar, -1, ["sponsor_id"])
+        .where("sponsor_id <> other_sponsor_id")
+        .withColumnsRenamed({"other_sponsor_id": "old_sponsor_id", "sponsor_id": "new_sponsor_id"})
     )
+    move = ["other_campaign", "old_sponsor_id", "new_sponsor_id"]
+    pairs = moves.select(*move).toDF("campaign", "one_id", "other_id")
+    sponsors = pairs.select("campaign", F.explode(F.array("one_id", "other_id")).alias("id"))
+    meetings = JumpTables(accounts, sponsors).common_uplines(pairs)
+    found = lookup(moves, meetings.toDF(*move, "old_distance", "new_distance", "common_id"), move)
+    return found.select(*KEY, *move[1:], "common_id", "old_distance", "new_distance")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.chains import attach_chain, sponsor_chains
-from branchwise.operators.climb import sponsors_of
+from branchwise.operators.ancestors import JumpTables
 from branchwise.operators.downlines import answer_requests
-from branchwise.operators.joins import lookup, with_keys_of
+from branchwise.operators.fanout import fan_out
+from branchwise.operators.joins import lookup, sifted
 from branchwise.operators.roster import campaign_codes, current_rows
 from branchwise.scratch import spool
 
@@ -65,23 +65,12 @@ def upline_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     ``cycle`` (its sponsor is already on the line).
     """
     inputs = Inputs(spark, data_dir)
-    requests = inputs.table("report_requests").withColumnRenamed("start_id", "id")
-    requested = in_campaigns(campaign_codes(requests))
-    links = inputs.roster("sponsor_id", where=requested)
-    starts = lookup(requests, current_rows(with_keys_of(links, requests, KEY)), KEY, "inner")
-    ending = (
-        F.when(F.col("distance") < F.size("chain") - 1, None)
-        .when(F.col("cyclic"), "cycle")
-        .when(F.col("stop_id").isNull(), "top")
-        .otherwise("absent")
-    )
-    members = spool(
-        attach_chain(starts, sponsor_chains(sponsors_of(links)))
-        .drop("id")
-        .select("*", F.posexplode("chain").alias("distance", "id"))
-        .select("request_id", "distance", *KEY, ending.alias("ending"))
-    )
-    named = inputs.roster("account_name", "badge_title", where=requested)
-    return lookup(members, current_rows(with_keys_of(named, members, KEY)), KEY, "inner").select(
+    requests = inputs.table("report_requests").select("request_id", "campaign", "start_id")
+    starts = requests.withColumnRenamed("start_id", "id")
+    requested = in_campaigns(campaign_codes(starts))
+    members = spool(JumpTables(inputs.roster("sponsor_id", where=requested), starts).uplines())
+    names = inputs.roster("account_name", "badge_title", where=requested)
+    named = lookup(members, current_rows(sifted(names, members, KEY)), KEY, "inner")
+    return fan_out(named, requests, ["campaign", "start_id"]).select(
         "request_id", "distance", "id", "account_name", "badge_title", "ending"
     )

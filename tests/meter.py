@@ -13,6 +13,7 @@ _LABEL = "tests.meter"
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     rows_written: int = 0
 
 
@@ -44,4 +45,5 @@ def metered(spark, only_batches=False):
                     shuffle = metrics["Shuffle Write Metrics"]
                     work.rows_read += metrics["Input Metrics"]["Records Read"]
                     work.rows_shuffled += shuffle["Shuffle Records Written"]
+                    work.bytes_shuffled += shuffle["Shuffle Bytes Written"]
                     work.rows_written += metrics["Output Metrics"]["Records Written"]
