@@ -10,7 +10,7 @@ from typing import Any
 
 from branchwise.jobs import JOBS
 from branchwise.session import build_session
-from branchwise.sources.warehouse import SalesWarehouse
+from branchwise.sources.warehouse import Warehouse, warehouse_from_file
 from branchwise.streaming.results import RESULTS, read_stream_table
 
 
@@ -69,8 +69,8 @@ def _option_shape(annotation: Any) -> dict[str, Any]:
         annotation = [kind for kind in typing.get_args(annotation) if kind is not NoneType][-1]
     if annotation is bool:
         return {"action": "store_true"}
-    if annotation is SalesWarehouse:
-        return {"type": SalesWarehouse.from_file, "metavar": "JSON_FILE"}
+    if annotation in typing.get_args(Warehouse):
+        return {"type": warehouse_from_file, "metavar": "JSON_FILE"}
     if not (items := typing.get_args(annotation)):
         return {"type": annotation}
     has_fixed_length = typing.get_origin(annotation) is tuple

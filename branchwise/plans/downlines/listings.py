@@ -38,7 +38,7 @@ def downline_expand(
     roster, starts = roster_and_starts(inputs, roster, start_ids, max_level=None)
     names = ["account_name"]
     downlines = Downlines(roster, starts, parent_columns=names, root_columns=names)
-    report_cyclic_starts(downlines, output_dir, strict)
+    report_cyclic_starts(downlines.cyclic_starts(), output_dir, strict)
     return downlines.members().select(
         *_MEMBER,
         "level",

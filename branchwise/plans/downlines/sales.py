@@ -15,9 +15,10 @@ from branchwise.operators.sales import with_sales_rows
 from branchwise.operators.toplines import Toplines
 from branchwise.plans.downlines.starts import report_cyclic_starts, roster_and_starts
 from branchwise.rules import REPORT_LEVELS, REPORT_RANGE
-from branchwise.scratch import new_folder, spool
+from branchwise.scratch import new_folder
+from branchwise.session import run_together
 from branchwise.sources.tables import SortedTextTable
-from branchwise.sources.warehouse import SalesWarehouse
+from branchwise.sources.warehouse import Warehouse
 
 REPORT_SCHEMA = (
     "campaign bigint, id bigint, account_key bigint, nom string, qv decimal(18,2), "
@@ -34,7 +35,7 @@ def hierarchical_sales(
     campaign_range: tuple[int, int] = REPORT_RANGE,
     max_level: int = REPORT_LEVELS,
     statuses: Sequence[str] | None = None,
-    warehouse: SalesWarehouse | None = None,
+    warehouse: Warehouse | None = None,
     output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -43,18 +44,21 @@ def hierarchical_sales(
     There is a row per start, campaign, member and sales row, ordered level by level. Members
     without sales, or without one of the ``statuses``, are not shown, but those below them are.
     Starts met again within the depth are stored in ``cyclic_starts``, and fail a ``strict`` run.
-    Given a ``warehouse``, the sales are fetched from that database instead of the data folder.
+    Given a ``warehouse``, only the sales of the members shown are fetched from that database.
     """
     inputs = Inputs(spark, data_dir)
     chosen = in_range(campaign_range)
     roster = inputs.table("accounts").where(chosen)
-    sales = spool(warehouse.fetch(spark, campaign_range)) if warehouse else inputs.sales(chosen)
     roster, starts = roster_and_starts(inputs, roster, start_ids, max_level)
     downlines = report_downlines(roster, starts, max_level)
-    report_cyclic_starts(downlines, output_dir, strict)
     accounts = downlines.accounts
     shown = accounts if statuses is None else accounts.where(has_status(statuses))
-    report = sales_report(downlines, shown, sales)
+    sales = warehouse.fetch_for(downlines.members(shown)) if warehouse else inputs.sales(chosen)
+    report, _ = run_together(
+        spark,
+        lambda: sales_report(downlines, shown, sales),
+        lambda: report_cyclic_starts(downlines.cyclic_starts(), output_dir, strict),
+    )
     return sorted_by(report, "campaign", "topline_calculated", "niveau", "id")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from branchwise.errors import SponsorCycleError
 from branchwise.inputs import Inputs
-from branchwise.operators.downlines import Downlines
 from branchwise.operators.frontier import rows_below
 from branchwise.scratch import new_folder, spool
 from branchwise.sources.tables import Table
@@ -30,9 +29,8 @@ def roster_and_starts(
     return spool(rows_below(roster, starts, max_level)), starts
 
 
-def report_cyclic_starts(downlines: Downlines, output_dir: str | None, strict: bool) -> None:
+def report_cyclic_starts(cyclic: DataFrame, output_dir: str | None, strict: bool) -> None:
     """Store the starts that lie on a sponsor cycle in ``cyclic_starts``, and warn or fail."""
-    cyclic = downlines.cyclic_starts()
     spark = cyclic.sparkSession
     output_dir = output_dir or new_folder(spark, "downlines")
     report = Table(spark, f"{output_dir}/cyclic_starts", cyclic.schema)

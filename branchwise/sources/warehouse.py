@@ -1,18 +1,31 @@
-"""The sales facts of another database, read over JDBC."""
+"""The sales facts of another database, read over JDBC or through a Python database module.
+
+Either kind of warehouse can fetch just the sales of given accounts. Their keys are sent to the
+database, so the join is reduced there and no other row leaves it. That needs no right to write.
+"""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import reduce
+from importlib import import_module
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.errors import TransferError
 from branchwise.functions.campaigns import in_range
+from branchwise.scratch import spool
+from branchwise.sources.key_lists import key_conditions
 from branchwise.sources.tables import PartitionedTable
 
 SALES_SCHEMA = "account_key bigint, campaign bigint, qv_dtc decimal(18,2)"
+# Spark's JDBC reader takes its conditions as a list, so keys are handed to it this many at a time.
+WAVE_KEYS = 1_000_000
+FETCH_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -30,11 +43,6 @@ class SalesWarehouse:
     connections: int = 8
     split_column: str = "account_key"
 
-    @classmethod
-    def from_file(cls, path: str) -> "SalesWarehouse":
-        """Read the settings from a JSON file, which keeps credentials off the command line."""
-        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
-
     def fetch(self, spark: SparkSession, campaign_range: tuple[int, int]) -> DataFrame:
         """The rows of a campaign range, read in parallel.
 
@@ -53,6 +61,20 @@ class SalesWarehouse:
         rows = self._load(spark, dbtable=self.table, **split)
         return _typed(rows.where(in_range(campaign_range)))
 
+    def fetch_for(self, accounts: DataFrame) -> DataFrame:
+        """The rows with the ``campaign`` and ``account_key`` of any account, each fetched once."""
+        spark, conditions = accounts.sparkSession, key_conditions(accounts)
+        (keys,) = conditions.agg(F.max("last_key")).first()
+        settings = {"fetchsize": str(FETCH_ROWS), **self.properties}
+        waves = [spark.createDataFrame([], SALES_SCHEMA).limit(0)]
+        for done in range(0, keys or 0, WAVE_KEYS):
+            wave = conditions.where(F.col("last_key").between(done + 1, done + WAVE_KEYS))
+            if listed := wave.toArrow()["condition"].to_pylist():
+                rows = spark.read.jdbc(self.url, self.table, predicates=listed, properties=settings)
+                sales = _typed(rows.withColumnRenamed("yyyycc", "campaign"))
+                waves.append(spool(sales.coalesce(self.connections)))
+        return reduce(DataFrame.unionByName, waves)
+
     def lookup(self, spark: SparkSession, account_key: int, campaign: int) -> DataFrame:
         """The rows of one sales key in one campaign."""
         wanted = (F.col("campaign") == campaign) & (F.col("account_key") == account_key)
@@ -68,11 +90,55 @@ class SalesWarehouse:
         return self._load(spark, query=query).first()
 
     def _load(self, spark: SparkSession, **options: str | int) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": 10_000, **self.properties, **options}
+        settings = {"url": self.url, "fetchsize": FETCH_ROWS, **self.properties, **options}
         rows = spark.read.format("jdbc").options(**settings).load()
         return rows.withColumnRenamed("yyyycc", "campaign")
 
 
+@dataclass(frozen=True)
+class DbApiWarehouse:
+    """A sales table that executors query themselves, through a DB-API ``module`` such as psycopg.
+
+    Each of ``connections`` tasks calls ``connect(url, **properties)`` and sends its own share of
+    the keys, which are never gathered in one place. Prefer this for many millions of keys.
+    """
+
+    module: str
+    url: str
+    table: str
+    properties: Mapping[str, object] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    def fetch_for(self, accounts: DataFrame) -> DataFrame:
+        """The rows with the ``campaign`` and ``account_key`` of any account, each fetched once."""
+        module, url, properties = self.module, self.url, dict(self.properties)
+        select = f"SELECT account_key, yyyycc, qv_dtc FROM {self.table}"
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(import_module(module).connect(url, **properties)) as connection:
+                cursor = connection.cursor()
+                for condition in (text for batch in batches for text in batch[0].to_pylist()):
+                    cursor.execute(f"{select} WHERE {condition}")
+                    while rows := cursor.fetchmany(FETCH_ROWS):
+                        # As text, since modules differ in the types that they give to numbers.
+                        columns = [pa.array(values).cast(pa.string()) for values in zip(*rows)]
+                        yield pa.record_batch(columns, ["account_key", "campaign", "qv_dtc"])
+
+        shares = key_conditions(accounts).select("condition").repartition(self.connections)
+        texts = shares.mapInArrow(fetch, "account_key string, campaign string, qv_dtc string")
+        numbers = (F.col(name).cast("decimal(38,2)") for name in texts.columns)
+        return spool(_typed(texts.select(*numbers)))
+
+
+Warehouse = DbApiWarehouse | SalesWarehouse
+
+
+def warehouse_from_file(path: str) -> Warehouse:
+    """Read either kind's settings from JSON, which keeps credentials off the command line."""
+    settings = json.loads(Path(path).read_text(encoding="utf-8"))
+    return (DbApiWarehouse if "module" in settings else SalesWarehouse)(**settings)
+
+
 def copy_sales(
     spark: SparkSession, warehouse: SalesWarehouse, path: str, campaign_range: tuple[int, int]
 ) -> DataFrame:

@@ -1,15 +1,24 @@
-"""Fetching sales over JDBC, from the embedded database that ships with Spark."""
+"""Fetching sales from embedded databases: over JDBC from Derby, and over DB-API from SQLite."""
 
 import json
+import sqlite3
 from collections import Counter
+from contextlib import closing
 from dataclasses import asdict
 from decimal import Decimal
 
 import pytest
 
-from branchwise.errors import TransferError
+from branchwise.errors import SponsorCycleError, TransferError
+from branchwise.plans.downlines.level_sales import downline_level_sales
 from branchwise.plans.downlines.sales import hierarchical_sales
-from branchwise.sources.warehouse import SalesWarehouse, copy_sales
+from branchwise.sources.warehouse import (
+    DbApiWarehouse,
+    SalesWarehouse,
+    copy_sales,
+    warehouse_from_file,
+)
+from tests.meter import metered
 from tests.support import bag, frame, write_tables
 
 IN_RANGE = [
@@ -30,6 +39,84 @@ def warehouse(spark):
     return SalesWarehouse(url, "sales", {"user": "APP", "password": "not-a-secret"}, connections=3)
 
 
+@pytest.fixture(scope="module")
+def db_api_warehouse(tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("sqlite") / "sales.db")
+    rows = [(*key, None if qv is None else str(qv)) for *key, qv in IN_RANGE + OUT_OF_RANGE]
+    with closing(sqlite3.connect(path)) as connection, connection:
+        connection.execute("CREATE TABLE sales (account_key INTEGER, yyyycc INTEGER, qv_dtc TEXT)")
+        connection.executemany("INSERT INTO sales VALUES (?, ?, ?)", rows)
+    return DbApiWarehouse("sqlite3", path, "sales", connections=3)
+
+
+class Watched:
+    """A warehouse that remembers all rows which it has handed out."""
+
+    def __init__(self, warehouse):
+        self._warehouse, self.fetched = warehouse, Counter()
+
+    def fetch_for(self, accounts):
+        sales = self._warehouse.fetch_for(accounts)
+        self.fetched += bag(sales, "account_key")
+        return sales
+
+
+@pytest.fixture(scope="module")
+def lines_dir(tmp_path_factory):
+    """One line from 600 to 611 with sales keys 0 to 11, and a cycle of two that share key 15."""
+    line = [(n, 201907, 600 + n, 599 + n, n) for n in range(12)]
+    ring = [(20, 201907, 700, 701, 15), (21, 201907, 701, 700, 15)]
+    asked = [(1, 600, 2), (2, 600, 3), (3, 601, 1), (4, 700, 2), (5, 609, 0)]
+    requests = [(number, start, 201907, 0, depth) for number, start, depth in asked]
+    folder = tmp_path_factory.mktemp("lines")
+    return write_tables(folder, accounts=line + ring, report_requests=requests)
+
+
+@pytest.mark.parametrize("kind", ["warehouse", "db_api_warehouse"])
+def test_only_the_rows_of_the_given_keys_are_fetched_and_each_once(
+    spark, request, monkeypatch, tmp_path, kind
+):
+    monkeypatch.setattr("branchwise.sources.key_lists.LIST_KEYS", 3)
+    monkeypatch.setattr("branchwise.sources.warehouse.WAVE_KEYS", 7)
+    (tmp_path / "warehouse.json").write_text(json.dumps(asdict(request.getfixturevalue(kind))))
+    source = warehouse_from_file(f"{tmp_path}/warehouse.json")
+    keys = [row[:2] for row in IN_RANGE[:13]] * 2 + [(1, 201819), (3, None)]
+    accounts = frame(spark, "account_key bigint, campaign bigint", keys)
+    assert bag(source.fetch_for(accounts)) == Counter(IN_RANGE[:2] + IN_RANGE[3:13])
+    assert source.fetch_for(accounts.limit(0)).isEmpty()
+
+
+def test_the_database_itself_leaves_out_the_other_rows(spark, warehouse):
+    one_key = frame(spark, "account_key bigint, campaign bigint", [(7, 201907)])
+    with metered(spark) as work:
+        warehouse.fetch_for(one_key)
+    assert work.rows_read < len(IN_RANGE) / 4
+
+
+def test_three_starts_fetch_only_their_own_sales(spark, warehouse, lines_dir):
+    source = Watched(warehouse)
+    options = {"start_ids": [600, 601, 608], "max_level": 2, "warehouse": source}
+    report = bag(hierarchical_sales(spark, lines_dir, **options), "topline_calculated", "id")
+    assert report == {(start, start + step): 1 for start in (600, 601, 608) for step in (0, 1)}
+    assert source.fetched == {(key,): 1 for key in (0, 1, 2, 8, 9)}
+
+
+def test_requests_fetch_no_sales_from_below_their_depth(spark, db_api_warehouse, lines_dir):
+    source = Watched(db_api_warehouse)
+    levels = downline_level_sales(spark, lines_dir, warehouse=source, strict=True)
+    assert bag(levels, "request_id", "selling_accounts") == {
+        (number, 1): depth for number, depth in {1: 2, 2: 3, 3: 1, 4: 2}.items()
+    }
+    assert source.fetched == {(key,): 1 for key in (0, 1, 2, 15)}
+
+
+def test_named_starts_are_totalled_to_any_depth_and_their_cycles_reported(spark, lines_dir):
+    levels = downline_level_sales(spark, lines_dir, start_ids=[609])
+    assert bag(levels) == {(201907, 609, level, 1, 0, 0): 1 for level in (1, 2, 3)}
+    with pytest.raises(SponsorCycleError, match="700"):
+        downline_level_sales(spark, lines_dir, start_ids=[700], strict=True)
+
+
 def test_a_divided_fetch_loses_and_doubles_nothing(spark, warehouse, tmp_path):
     copy_sales(spark, warehouse, str(tmp_path), (201818, 201819))
     assert bag(copy_sales(spark, warehouse, str(tmp_path), (201819, 201907))) == Counter(IN_RANGE)
@@ -58,7 +145,7 @@ def test_a_short_copy_is_an_error(spark, warehouse, tmp_path, monkeypatch):
 
 def test_the_report_can_take_its_sales_from_the_database(spark, warehouse, tmp_path):
     (tmp_path / "warehouse.json").write_text(json.dumps(asdict(warehouse)))
-    from_file = SalesWarehouse.from_file(f"{tmp_path}/warehouse.json")
+    from_file = warehouse_from_file(f"{tmp_path}/warehouse.json")
     data_dir = write_tables(tmp_path, accounts=[(1, 201819, 600, None, 5_000_000_001)])
     report = hierarchical_sales(spark, data_dir, start_ids=[600], max_level=1, warehouse=from_file)
     assert bag(report, "account_key", "campaign", "qv_dtc") == Counter(IN_RANGE[:2])
