@@ -7,7 +7,7 @@ gap in them, which counts as a period and is never skipped.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.errors import CalendarError
@@ -124,3 +124,20 @@ def match_campaigns(
         .join(other, ["other_campaign", "id"], "left")
         .withColumn("matched", F.col("matched").isNotNull())
     )
+
+
+def match_within_accounts(
+    accounts: DataFrame, calendar: Calendar, offset: int, columns: Sequence[str]
+) -> DataFrame:
+    """:func:`match_campaigns` for rows that already lie by id: it reads them once, with no shuffle.
+
+    Spark would shuffle them for a join on campaign and id. Here each account's campaigns are put
+    in order instead, and a row takes the one whose ordinal is ``offset`` away.
+    """
+    numbered = calendar.with_ordinal(accounts, "_at")
+    placed = calendar.with_code(numbered, "other_campaign", offset, "_at")
+    there = Window.partitionBy("id").orderBy("_at").rangeBetween(offset, offset)
+    found = placed.withColumn("_other", F.first(F.struct("campaign", *columns)).over(there))
+    matched = F.col("_other.campaign") == F.col("other_campaign")
+    others = {f"other_{name}": F.when(matched, F.col("_other")[name]) for name in columns}
+    return found.withColumns({"matched": matched.eqNullSafe(True), **others}).drop("_at", "_other")

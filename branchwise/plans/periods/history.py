@@ -9,23 +9,57 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY, has_key
 from branchwise.functions.amounts import as_total, total
-from branchwise.functions.campaigns import campaign_year
+from branchwise.functions.campaigns import Campaigns, campaign_year, in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.calendar import match_campaigns
+from branchwise.operators.calendar import match_campaigns, match_within_accounts
 from branchwise.operators.roster import campaign_codes
 from branchwise.scratch import new_folder
+from branchwise.sources.buckets import BucketedRoster
 from branchwise.sources.tables import Table
 
+_COMPARED = ("sponsor_id", "status", "qv")
+
 
 def campaign_match(spark: SparkSession, data_dir: str, *, offset: int = -1) -> DataFrame:
     """Put each account's sponsor, status and volume beside those ``offset`` periods away."""
     inputs = Inputs(spark, data_dir)
-    compared = ("sponsor_id", "status", "qv")
-    return match_campaigns(inputs.accounts(*compared), inputs.calendar, offset, compared).select(
+    accounts = inputs.accounts(*_COMPARED)
+    return _side_by_side(match_campaigns(accounts, inputs.calendar, offset, _COMPARED))
+
+
+def stored_campaign_match(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    campaigns: Campaigns = None,
+    offset: int = -1,
+    buckets: int | None = None,
+    skip_load: bool = False,
+) -> DataFrame:
+    """Load campaigns into a roster that is bucketed by id, and match them with stored periods.
+
+    The result is that of ``campaign_match`` for the chosen campaigns, but the other period may come
+    from an earlier load, and matching shuffles nothing. With ``skip_load``, it is all that is done.
+    """
+    inputs, chosen = Inputs(spark, data_dir), in_campaigns(campaigns)
+    folder = output_dir or new_folder(spark, "history")
+    stored = BucketedRoster(spark, f"{folder}/bucketed_roster", buckets)
+    if not skip_load:
+        stored.load(inputs.table("accounts").where(chosen))
+    calendar = inputs.calendar
+    steps = calendar.shift(calendar.periods.where(chosen), "other", offset)
+    needed = chosen | in_campaigns(steps.agg(F.collect_set("other")).first()[0])
+    matches = match_within_accounts(stored.read().where(needed), calendar, offset, _COMPARED)
+    return _side_by_side(matches.where(chosen))
+
+
+def _side_by_side(matches: DataFrame) -> DataFrame:
+    return matches.select(
         *KEY,
         "other_campaign",
         "matched",
-        *(prefix + name for name in compared for prefix in ("", "other_")),
+        *(prefix + name for name in _COMPARED for prefix in ("", "other_")),
         (F.col("qv") - F.col("other_qv")).alias("qv_change"),
     )
 
