@@ -56,6 +56,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename a folder of files, if it is there. A move that stopped half way is finished.
+
+    Object stores move file by file, so after a stop both folders may exist.
+    """
+    (system, source), (_, destination) = locate(spark, folder), locate(spark, target)
+    if not system.exists(source):
+        return
+    moves = [(folder, target)]
+    if system.exists(destination):
+        moves = [(f"{folder}/{name}", f"{target}/{name}") for name in names_in(spark, folder)]
+    system.mkdirs(destination.getParent())
+    for old, new in moves:
+        if not system.rename(locate(spark, old)[1], locate(spark, new)[1]):
+            raise OSError(f"could not move {old} to {new}")
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     system, location = locate(spark, path)
     system.setTimes(location, epoch_millis, -1)

@@ -1,6 +1,7 @@
 """Stored result tables: Parquet folders with a declared schema and one writer at a time."""
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
@@ -86,7 +87,7 @@ class PartitionedTable(Table):
     ) -> None:
         super().__init__(spark, path, schema)
         self.by = by
-        self._staged = Table(spark, f"{path}/_rewrite/rows", self.schema)
+        self._staged = f"{path}/_rewrite/rows"
         self._staged_note = f"{path}/_rewrite/staged"
         self._published_note = f"{path}/_rewrite/published"
 
@@ -149,15 +150,18 @@ class PartitionedTable(Table):
     ) -> None:
         """Replace partitions with ``change`` of their own rows.
 
-        The result is staged in full before any file it came from is overwritten. A run that stops
-        earlier has changed nothing, and one that stops later is finished by the next write.
-        A retry with the ``token`` of the latest rewrite is skipped, so it takes effect only once.
+        The result is written once, beside the table, and then published by renaming folders. A run
+        that stops earlier has changed nothing, and one that stops later is finished by the next
+        write. A retry with the ``token`` of the latest rewrite is skipped, so it takes effect once.
+        The former partitions are kept in ``_replaced/<time>-<id>``, for their owner to expire.
         """
         self.recover()
         if not partitions or token == files.read_text(self.spark, self._published_note):
             return
-        self._staged._overwrite(change(self.read(partitions)))
-        note = {"token": token or uuid.uuid4().hex, "partitions": list(partitions)}
+        writer = self._writer(change(self.read(partitions)).where(self._falls_in(partitions)))
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self._staged)
+        version = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+        note = {"token": token or version, "version": version, "partitions": list(partitions)}
         files.write_text(self.spark, self._staged_note, json.dumps(note))
         self.recover()
 
@@ -168,9 +172,17 @@ class PartitionedTable(Table):
         except json.JSONDecodeError:
             return
         if files.read_text(self.spark, self._published_note) != note["token"]:
-            self._exchange(self._staged.read(), note["partitions"])
+            for partition in note["partitions"]:
+                self._publish(self._name_of(partition), f"{self.path}/_replaced/{note['version']}")
             files.write_text(self.spark, self._published_note, note["token"])
-            self._staged._overwrite(self._load([]))
+
+    def _publish(self, name: str, archive: str) -> None:
+        """Swap a staged folder in. The marker tells a retry that what it finds in place is new."""
+        marker = f"{archive}/_kept-{name.partition('=')[2]}"
+        if not files.exists(self.spark, marker):
+            files.move(self.spark, f"{self.path}/{name}", f"{archive}/{name}")
+            files.write_text(self.spark, marker)
+        files.move(self.spark, f"{self._staged}/{name}", f"{self.path}/{name}")
 
     def _exchange(self, rows: DataFrame, partitions: Partitions | None) -> None:
         before = {path: files.any_entry(self.spark, path) for path in self._folders(partitions)}
@@ -186,9 +198,12 @@ class PartitionedTable(Table):
         listed = F.col(self.by).isin([value for value in partitions if value is not None])
         return listed | F.col(self.by).isNull() if None in partitions else listed
 
+    def _name_of(self, partition: int | None) -> str:
+        return f"{self.by}={_NULL_PARTITION if partition is None else partition}"
+
     def _folders(self, partitions: Partitions | None) -> list[str]:
         return sorted(
-            f"{self.path}/{self.by}={_NULL_PARTITION if value is None else value}"
+            f"{self.path}/{self._name_of(value)}"
             for value in self.partitions()
             if partitions is None or value in partitions
         )

@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from branchwise.errors import SchemaError
-from branchwise.sources import edits
+from branchwise.sources import edits, files
 from branchwise.sources.catalog import reload_table, work_table
 from branchwise.sources.schemas import read_checked
 from branchwise.sources.tables import PartitionedTable, SortedTextTable, Table
+from tests.meter import metered
 from tests.support import bag, by_id, changed_folders, data_files, frame, settings
 from tests.tangle import NAMES
 
@@ -65,9 +66,14 @@ def test_a_failing_reload_keeps_an_undivided_or_catalog_table(spark, tmp_path):
     assert bag(folder.read()) == bag(spark.table(name)) == dict.fromkeys(ROWS, 1)
 
 
-def test_a_published_rewrite_leaves_no_staged_rows(spark, table):
-    table.rewrite(add_one, [1, 2])
-    assert spark.read.parquet(f"{table.path}/_rewrite/rows").isEmpty()
+def test_a_rewrite_writes_its_rows_once_and_keeps_the_former_ones(spark, table):
+    with metered(spark) as work:
+        table.rewrite(lambda rows: add_one(rows).where("id <> 2"), [1, 2, 3, 9])
+    assert work.rows_written == 2 and by_id(table.read(), "value") == {1: 11, 3: 31, 4: 40}
+    assert not data_files(f"{table.path}/_rewrite/rows")
+    (former,) = Path(table.path, "_replaced").iterdir()
+    assert by_id(spark.read.parquet(str(former)), "value") == {1: 10, 2: 20, 3: 30}
+    assert spark.read.parquet(table.path).count() == 3
 
 
 def test_values_are_appended_by_name(spark, table):
@@ -85,18 +91,32 @@ def test_a_retried_rewrite_takes_effect_once(table):
     assert by_id(table.read(), "value") == {1: 12, 2: 20, 3: 30, 4: 42}
 
 
-def test_a_rewrite_that_stops_while_publishing_is_finished_by_the_retry(spark, table, monkeypatch):
-    def lose_a_partition_and_stop(*_):
-        spark.range(0).write.mode("overwrite").parquet(f"{table.path}/campaign=1")
-        raise ConnectionError
+@pytest.mark.parametrize("moves_done", range(5))
+def test_a_rewrite_that_stops_while_publishing_is_finished_by_the_retry(
+    spark, table, monkeypatch, moves_done
+):
+    move, done = files.move, []
+
+    def move_and_stop(*arguments):
+        if len(done) < moves_done:
+            done.append(move(*arguments))
+        if len(done) == moves_done:
+            raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "_exchange", lose_a_partition_and_stop)
+        patch.setattr(files, "move", move_and_stop)
         table.rewrite(add_one, [1, 2], "batch")
     PartitionedTable(spark, table.path, SCHEMA).rewrite(add_one, [1, 2], "batch")
     assert by_id(table.read(), "value") == {1: 11, 2: 21, 3: 30, 4: 40}
 
 
+def test_a_folder_that_was_half_moved_is_finished(spark, tmp_path):
+    for name in ("old/b", "new/a"):
+        files.write_text(spark, f"{tmp_path}/{name}")
+    files.move(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert data_files(tmp_path).keys() == {"new/a", "new/b"}
+
+
 def test_stored_updates_rewrite_only_the_partitions_they_reach(spark, table):
     before = data_files(table.path)
     edits.update_where(table, F.col("value") == 10, {"value": F.lit(0)})
