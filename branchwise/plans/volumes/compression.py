@@ -15,7 +15,8 @@ from branchwise.operators.forest import with_chain_count
 from branchwise.operators.joins import from_sponsor
 from branchwise.operators.marks import marks_above, marks_fold, with_marks_above
 from branchwise.operators.roster import campaigns_to_replace, current_rows
-from branchwise.rules import HOUSE_MAX_ID, QUALIFYING_STATUSES
+from branchwise.operators.units import breakaway_units
+from branchwise.rules import HOUSE_MAX_ID, LEADER_QV, QUALIFYING_STATUSES
 from branchwise.scratch import new_folder
 from branchwise.sources.tables import PartitionedTable
 
@@ -76,6 +77,22 @@ def leader_unit_volume(
     return inputs.accounts("badge_title", where=chosen).where(titled).join(units, KEY)
 
 
+def leader_qualification(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: Decimal = LEADER_QV,
+    campaigns: Campaigns = None,
+) -> DataFrame:
+    """Work out from the bottom of the tree who earns leader standing by volume.
+
+    An account qualifies if its unit's volume reaches the ``threshold``, and that unit then stops
+    counting for its sponsors. ``leader_legs`` counts the recruits that are, or have, such a leader.
+    """
+    roster = Inputs(spark, data_dir).roster("sponsor_id", "qv", where=in_campaigns(campaigns))
+    return breakaway_units(roster, threshold)
+
+
 def override_payout(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,7 @@
 """The sales organisation's business constants, used as the defaults of jobs and operators."""
 
+from decimal import Decimal
+
 # Ids up to this one are house accounts, owned by the company itself.
 HOUSE_MAX_ID = 500
 # The two top accounts of the official register.
@@ -8,6 +10,8 @@ COMPANY_IDS = (1, 21)
 NO_SPONSOR_ID = 0
 # The standing codes of accounts in good standing.
 QUALIFYING_STATUSES = ("Z2", "Z3")
+# The volume that a unit needs for its head to qualify as a leader.
+LEADER_QV = Decimal(1000)
 
 # First and last campaign, and the number of levels, of the standard downline report.
 REPORT_RANGE = (201819, 201907)
