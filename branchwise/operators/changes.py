@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from branchwise.functions.accounts import KEY, has_key
 from branchwise.operators.roster import first_per_key
 
-# The values of a change's ``op`` that need special treatment; any other is a correction.
+# The values of a change's ``op``. A roster takes any other for a correction too.
 SIGN_UP = "I"
+CORRECTION = "U"
 REMOVAL = "D"
 
 # What a versioned roster stores about the change that last touched each row.

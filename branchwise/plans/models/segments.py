@@ -12,6 +12,8 @@ from branchwise.rules import CLOSING_CAMPAIGN
 from branchwise.scratch import new_folder, pin, pin_and_measure
 from branchwise.sources.tables import Table
 
+PARTITION_SPONSORS = 100_000
+
 _MEASURES = ("recruits", "own_qv", "recruit_qv")
 
 
@@ -23,18 +25,19 @@ def sponsor_segments(
     campaign: int = CLOSING_CAMPAIGN,
     segments: int = 5,
     seed: int = 0,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Cluster the sponsors with k-means on the standardised logarithms of three measures.
 
     ``segment_model`` stores, per segment and measure, the centre and the scaling. The same seed
-    and ``partitions`` give the same segments, whatever the order of the input rows. Allow one
-    partition for about every 500,000 sponsors.
+    and ``partitions`` give the same segments, whatever the order of the input rows. By default
+    there is one partition for every ``PARTITION_SPONSORS`` sponsors.
     """
     output_dir = output_dir or new_folder(spark, "segments")
     accounts = Inputs(spark, data_dir).accounts("sponsor_id", "qv", where=in_campaigns(campaign))
     measured = _sponsor_measures(accounts)
-    sponsors, scales = pin_and_measure(measured, F.struct(*map(_scale, _MEASURES)))
+    summary = F.struct(F.count("*"), *map(_scale, _MEASURES))
+    sponsors, (count, *scales) = pin_and_measure(measured, summary)
     scaling = dict(zip(_MEASURES, scales))
     scaled = {
         name: (_logarithm(name) - mean) / deviation if deviation else F.lit(0.0)
@@ -42,7 +45,7 @@ def sponsor_segments(
     }
     # K-means draws its first centres partition by partition, so the layout must follow the ids.
     points = pin(
-        sponsors.repartition(partitions, "id")
+        sponsors.repartition(partitions or count // PARTITION_SPONSORS + 1, "id")
         .sortWithinPartitions("id")
         .withColumn("point", F.array(*scaled.values()))
     )

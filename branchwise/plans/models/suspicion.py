@@ -1,8 +1,8 @@
 """Rank sales legs for a compliance review.
 
 A leg is a direct recruit of a topline together with everyone below it. Each sign of abuse is a
-share of the leg's accounts or orders, and is judged by how many standard errors it lies above the
-share in the whole organisation. A small leg therefore needs a much higher share to stand out.
+count of the leg's roster rows, and is judged by how many standard errors it lies above what the
+share in all legs would give. A small leg therefore needs a much higher share to stand out.
 """
 
 from functools import reduce
@@ -11,132 +11,70 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.accounts import has_key
-from branchwise.functions.amounts import or_zero, total
+from branchwise.functions.accounts import KEY
 from branchwise.functions.campaigns import Campaigns, in_campaigns
 from branchwise.inputs import Inputs
-from branchwise.operators.activity import distinct_orders
-from branchwise.operators.changes import REMOVAL
-from branchwise.operators.joins import lookup
+from branchwise.operators.changes import CORRECTION
+from branchwise.operators.joins import lookup, with_keys_of
 from branchwise.operators.ordered import with_rank
+from branchwise.operators.sales import SALES_KEY
 from branchwise.operators.toplines import with_leg
 from branchwise.scratch import pin_and_measure, spool
-from branchwise.session import run_together
 
-# Each sign: the column that counts its cases, and the one that counts the chances for them.
-_SIGNS = {
-    "stacking": ("stacked_signups", "signups"),
-    "sham_signups": ("sham_signups", "signups"),
-    "shuffling": ("shuffled_accounts", "account_count"),
-    "returns": ("returned_orders", "order_count"),
-}
+SIGNS = ("stacked", "sham", "returned", "shuffled")
 
 
 def suspicious_branches(
     spark: SparkSession, data_dir: str, *, campaigns: Campaigns = None
 ) -> DataFrame:
-    """Rank the legs by signs of abuse among all who have ever been in them, leavers included.
+    """Rank the legs by four signs of abuse, over all known campaigns or the chosen ones.
 
-    Each account counts once, for the last leg that it was in during the chosen campaigns.
+    ``n`` counts a leg's members once per campaign, so those who have left still count. Of these:
 
-    * stacking: sign-ups placed below a sponsor who signed up in the same or the previous period;
-    * sham sign-ups: sign-ups who never ordered, or whose sales key belongs to an older account;
-    * shuffling: accounts that have had, or were proposed, more than one sponsor;
-    * returns: orders with a negative volume.
+    * ``stacked`` sponsor exactly one account, as in a line that was built to add levels;
+    * ``sham`` have no sales key, or one that has never bought anything;
+    * ``returned`` made a purchase in that campaign which a return reverses;
+    * ``shuffled`` have a correction in the change feed that gives them another sponsor.
 
-    ``score`` adds up the signs' excesses, and ``main_sign`` names the greatest.
+    ``score`` adds up the four excesses, and ``place`` numbers the legs from the highest score.
     """
     inputs = Inputs(spark, data_dir)
-    roster = inputs.roster("sponsor_id", where=in_campaigns(campaigns))
-    members, conduct = run_together(spark, lambda: _last_legs(roster), lambda: _conduct(inputs))
+    roster = inputs.roster("sponsor_id", "account_key", where=in_campaigns(campaigns))
+    accounts = spool(inputs.calendar.known(with_leg(roster)))
     counts = (
-        members.join(conduct, "id")
+        _with_signs(accounts, inputs)
         .groupBy("topline_id", "leg_id")
-        .agg(
-            F.max("campaign").alias("last_campaign"),
-            F.count("*").alias("account_count"),
-            F.count_if("signed_up").alias("signups"),
-            F.count_if("stacked").alias("stacked_signups"),
-            F.count_if("sham").alias("sham_signups"),
-            F.count_if("shuffled").alias("shuffled_accounts"),
-            or_zero(F.sum("order_count")).alias("order_count"),
-            or_zero(F.sum("returned_orders")).alias("returned_orders"),
-            total("returned_qv").alias("returned_qv"),
-        )
+        .agg(F.count("*").alias("n"), *(F.count_if(sign).alias(sign) for sign in SIGNS))
     )
-    overall = (F.try_divide(F.sum(cases), F.sum(chances)) for cases, chances in _SIGNS.values())
-    legs, usual_shares = pin_and_measure(counts, F.array(*overall))
+    legs, shares = pin_and_measure(counts, F.array(*(F.sum(sign) / F.sum("n") for sign in SIGNS)))
+    scored = legs.withColumn("score", reduce(add, map(_excess, SIGNS, shares)))
+    return with_rank(scored, [], [F.desc("score"), "topline_id", "leg_id"], "place")
 
-    excess = {sign: _excess(*_SIGNS[sign], usual) for sign, usual in zip(_SIGNS, usual_shares)}
-    strongest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(sign).alias("sign")) for sign, size in excess.items())
-    )
-    scored = legs.withColumns(
-        {
-            "score": F.round(reduce(add, excess.values()), 6),
-            "main_sign": F.when(strongest["size"] > 0, strongest["sign"]),
-        }
-    )
-    order = [F.desc("score"), "leg_id", "topline_id"]
-    return with_rank(scored, [], order, "review_rank")
-
-
-def _last_legs(roster: DataFrame) -> DataFrame:
-    place = F.struct("campaign", "topline_id", "leg_id")
-    in_legs = with_leg(roster).where(F.col("leg_id").isNotNull())
-    return in_legs.groupBy("id").agg(F.max(place).alias("place")).select("id", "place.*")
 
-
-def _conduct(inputs: Inputs) -> DataFrame:
-    """Per id: its orders, and whether it was a sign-up, and stacked, sham or shuffled."""
-    accounts = spool(inputs.calendar.with_ordinal(inputs.accounts("sponsor_id", "account_key")))
-    careers, first_period = pin_and_measure(_careers(inputs, accounts), F.min("joined"))
-    # A key's orders count once, for the account that held it first.
-    held_from = F.struct("campaign", "id")
-    owners = accounts.groupBy("account_key").agg(F.min(held_from).id.alias("id"))
-    is_return = F.col("qv") < 0
-    placed = distinct_orders(inputs.table("account_orders"), "account_key", "qv")
-    orders = (
-        lookup(placed, owners, ["account_key"], "inner")
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_if(is_return).alias("returned_orders"),
-            total(F.when(is_return, -F.col("qv"))).alias("returned_qv"),
-        )
-    )
-    # Those in the first period on record may be of any age.
-    signed_up = F.col("joined") > F.lit(first_period)
-    new_sponsors = careers.where(signed_up).selectExpr(
-        "id AS sponsor_id", "joined AS sponsor_joined"
-    )
-    return lookup(careers.join(orders, "id", "left"), new_sponsors, ["sponsor_id"]).withColumns(
-        {
-            "signed_up": signed_up,
-            "stacked": signed_up & (F.col("joined") - F.col("sponsor_joined")).between(0, 1),
-            "sham": signed_up & F.col("order_count").isNull(),
-        }
-    )
-
-
-def _careers(inputs: Inputs, accounts: DataFrame) -> DataFrame:
-    """Per id: the ordinal at which it ``joined``, its sponsor then, and if it was shuffled."""
-    proposals = inputs.table("account_changes").where(has_key() & (F.col("op") != REMOVAL))
+def _with_signs(accounts: DataFrame, inputs: Inputs) -> DataFrame:
+    """The accounts that are in a leg, with one column per sign that is true where it applies."""
+    recruits = accounts.groupBy("campaign", F.col("sponsor_id").alias("id"))
+    purchases = inputs.table("account_orders").where("qv > 0")
+    reversed_ids = inputs.table("order_returns").selectExpr("reversed_order_id AS order_id")
+    reversed_purchases = with_keys_of(purchases, reversed_ids, ["order_id"])
     # Inside a struct, having no sponsor is a value too.
     sponsor = F.struct("sponsor_id")
-    return (
-        accounts.unionByName(proposals.select("id", "sponsor_id"), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.min("campaign_id").alias("joined"),
-            F.min_by("sponsor_id", "campaign_id").alias("sponsor_id"),
-            (F.min(sponsor) != F.max(sponsor)).alias("shuffled"),
-        )
-    )
-
-
-def _excess(cases: str, chances: str, usual_share: float | None) -> Column:
-    """Standard errors above the expected count; the added 1 damps a single rare case."""
-    expected = F.col(chances) * (usual_share or 0.0)
-    variance = expected * (1 - (usual_share or 0.0))
-    return F.greatest((F.col(cases) - expected) / F.sqrt(variance + 1), F.lit(0.0))
+    corrections = inputs.table("account_changes").where(F.col("op") == CORRECTION).groupBy(*KEY)
+    facts = [
+        (KEY, recruits.agg((F.count("*") == 1).alias("stacked"))),
+        (KEY, corrections.agg(F.min(sponsor).alias("lowest"), F.max(sponsor).alias("highest"))),
+        (["account_key"], purchases.selectExpr("account_key", "true AS buys").distinct()),
+        (SALES_KEY, reversed_purchases.selectExpr(*SALES_KEY, "true AS returned").distinct()),
+    ]
+    members = accounts.where(F.col("leg_id").isNotNull())
+    for key, table in facts:
+        members = lookup(members, table, key)
+    is_moved = (F.col("lowest") != sponsor) | (F.col("highest") != sponsor)
+    return members.withColumns({"sham": F.isnull("buys"), "shuffled": is_moved})
+
+
+def _excess(sign: str, usual_share: float | None) -> Column:
+    """Standard errors above the expected count; none if the sign is in no row or in all."""
+    expected = F.col("n") * (usual_share or 0.0)
+    error = F.sqrt(expected * (1 - (usual_share or 0.0)))
+    return F.greatest(F.try_divide(F.col(sign) - expected, error), F.lit(0.0))

@@ -13,7 +13,7 @@ from branchwise.jobs import JOBS
 from branchwise.plans.models.forecast import volume_forecast
 from branchwise.plans.models.inactivity import inactivity_model
 from branchwise.plans.models.segments import sponsor_segments
-from branchwise.plans.models.suspicion import suspicious_branches
+from branchwise.plans.models.suspicion import SIGNS, suspicious_branches
 from branchwise.statements import with_views
 from tests.support import assert_matches_sql, bag, by_id, check_each, write_tables
 
@@ -114,34 +114,28 @@ def test_every_row_gets_a_prediction_on_odd_or_scarce_data(spark, tangled_dir, t
 
 def test_planted_abuse_heads_the_review_list(spark, tmp_path):
     """Twenty legs of twelve sign-ups, made up for the test; four of them each abuse in one way."""
-    planted = {1100: "stacking", 1200: "sham_signups", 1300: "shuffling", 1400: "returns"}
-    codes = [201901, 201903, 201907]
-    draw = random.Random(8)
-    links = [(code, 600, None) for code in codes]
-    orders = []
+    planted = {1100: "stacked", 1200: "sham", 1300: "shuffled", 1400: "returned"}
+    draw, links, returns = random.Random(8), [(600, None)], []
     for leg in range(1000, 3000, 100):
-        links += [(code, leg, 600) for code in codes]
-        for account in range(leg + 1, leg + 13):
-            sponsor = account - 1 if leg == 1100 else leg
-            first_sponsor = 600 if leg == 1300 else sponsor
-            links += [(201903, account, first_sponsor), (201907, account, sponsor)]
-            for _ in range(0 if leg == 1200 else 4):
-                returned = draw.random() < (0.5 if leg == 1400 else 0.02)
-                orders.append((account, 201907, "web", Decimal(-50 if returned else 50)))
+        members = range(leg + 1, leg + 13)
+        links += [(leg, 600), *((n, n - 1 if leg == 1100 else leg) for n in members)]
+        returns += [(-n, n) for n in members if draw.random() < (0.7 if leg == 1400 else 0.02)]
     data_dir = write_tables(
         tmp_path,
-        campaigns=[(code, code % 100) for code in codes],
-        accounts=[(n, *link, link[1]) for n, link in enumerate(links)],
-        account_orders=[(n, *order) for n, order in enumerate(orders)],
+        campaigns=[(7, 7)],
+        accounts=[(n, 7, n, sponsor, n) for n, sponsor in links],
+        account_orders=[(n, n, 7, "web", Decimal(50)) for n, sponsor in links if sponsor != 1200],
+        account_changes=[(n, "U", 7, n, None if above == 1300 else above) for n, above in links],
+        order_returns=returns,
     )
-    ranked = suspicious_branches(spark, data_dir).orderBy("review_rank").collect()
-    assert [row.review_rank for row in ranked] == list(range(1, 21))
-    assert {row.leg_id: row.main_sign for row in ranked[:4]} == planted
+    ranked = suspicious_branches(spark, data_dir).orderBy("place").collect()
+    assert [row.place for row in ranked] == list(range(1, 21))
+    assert {row.leg_id: max(SIGNS, key=row.asDict().get) for row in ranked[:4]} == planted
 
 
 def test_a_leg_whose_sham_signups_have_all_left_ranks_first(spark, tmp_path):
     """Ten legs made up for the test. The sign-ups of leg 1500 never order, and are gone by 3."""
-    links = [(code, 600, None) for code in (1, 2, 3)] + [(999_999, 9000, None), (1, 1101, None)]
+    links = [(code, 600, None) for code in (1, 2, 3, 999_999)] + [(999_999, 9000, 600)]
     for leg in range(1000, 2000, 100):
         links += [(code, leg, 600) for code in (1, 2, 3)]
         links += [
@@ -152,27 +146,10 @@ def test_a_leg_whose_sham_signups_have_all_left_ranks_first(spark, tmp_path):
         tmp_path,
         campaigns=[(code, code) for code in (1, 2, 3)],
         accounts=[(n, *link, link[1]) for n, link in enumerate(links)],
-        account_orders=[(account, account, 3) for account in buyers],
-    )
-    ranked = suspicious_branches(spark, data_dir).orderBy("review_rank").collect()
-    assert len(ranked) == 10
-    assert (ranked[0].leg_id, ranked[0].main_sign, ranked[0].sham_signups) == (
-        1500, "sham_signups", 8
+        account_orders=[(account, account, 3, "web", Decimal(1)) for account in buyers],
     )
-    # Account 1101 had no sponsor before it got one.
-    assert {row.leg_id for row in ranked if row.shuffled_accounts} == {1100}
-
-
-@pytest.mark.parametrize("data", ["tangled", "empty"])
-def test_the_review_list_counts_everyone_for_their_last_leg(spark, tangled_dir, tmp_path, data):
-    data_dir = tangled_dir if data == "tangled" else write_tables(tmp_path)
-    legs = """
-        SELECT topline_id, path[2] AS leg_id, count(*) AS account_count
-        FROM (
-            FROM labelled_accounts WHERE generation > 1
-            QUALIFY campaign = max(campaign) OVER (PARTITION BY id)
-        )
-        GROUP BY ALL
-    """
-    listed = suspicious_branches(spark, data_dir).select("topline_id", "leg_id", "account_count")
-    assert_matches_sql(listed, data_dir, with_views(legs))
+    first, *others = suspicious_branches(spark, data_dir).orderBy("place").collect()
+    assert (first.leg_id, first.n, first.sham) == (1500, 11, 8)
+    share = 8 / (11 + 9 * 19)
+    assert first.score == pytest.approx((8 - 11 * share) / (11 * share * (1 - share)) ** 0.5)
+    assert [row.score for row in others] == [0] * 9
