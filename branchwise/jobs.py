@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from branchwise.plans.audits import links, reconcile, rows
 from branchwise.plans.branches import movements, summaries
-from branchwise.plans.downlines import listings, requests, sales
+from branchwise.plans.downlines import level_sales, listings, requests, sales
 from branchwise.plans.estimates import samples, sketches
 from branchwise.plans.labelling import backfill, close, generations, toplines
 from branchwise.plans.maintenance import corrections, loading, repair
@@ -26,6 +26,7 @@ _ALL = (
     close.campaign_close,
     sales.hierarchical_sales,
     sales.topline_sales_report,
+    level_sales.downline_level_sales,
     listings.downline_expand,
     listings.downline_status_filter,
     listings.downline_sibling_order,
@@ -45,6 +46,7 @@ _ALL = (
     orders.campaign_reactivations,
     orders.cohort_retention,
     history.campaign_match,
+    history.stored_campaign_match,
     history.badge_transitions,
     history.sponsor_history,
     history.recruit_counts,
@@ -63,6 +65,7 @@ _ALL = (
     totals.leg_balance,
     compression.sponsor_compression,
     compression.leader_unit_volume,
+    compression.leader_qualification,
     compression.override_payout,
     indexes.ancestor_closure,
     indexes.tree_interval_index,

@@ -1,7 +1,9 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -56,17 +58,29 @@ class Workspace:
     some later garbage collection. The disks then hold the largest step, not the sum of all.
     """
 
+    # Blocks may overlap. The first of a session changes its setting, and the last restores it.
+    _lock = threading.Lock()
+    _open: Counter[SparkSession] = Counter()
+    _cleanup_before: dict[SparkSession, str] = {}
+
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = new_folder(spark, "work")
 
     def __enter__(self) -> "Workspace":
-        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        with self._lock:
+            if not self._open[self._spark]:
+                self._cleanup_before[self._spark] = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+                self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            self._open[self._spark] += 1
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        with self._lock:
+            self._open[self._spark] -= 1
+            if not self._open[self._spark]:
+                del self._open[self._spark]
+                self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before.pop(self._spark))
         system, location = files.locate(self._spark, self._folder)
         system.delete(location, True)
 

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
     # On tiny tables, the optimising compiler costs more time than it saves.
     java_options = (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1500m "
-        f"-Dderby.stream.error.file={home}/derby.log"
+        f"-XX:+UseTransparentHugePages -Dderby.stream.error.file={home}/derby.log"
     )
     session = build_session(
         "local[*]",

@@ -39,6 +39,12 @@ LOOKING_UP_KEYS = ("stream_topline_daily", "stream_upline_credit", "stream_retur
 DELIVERIES = 4
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def deliver(data_dir, landing_dir, numbers):
     """Put some parts of all feeds, cut at random, into the landing folder."""
     for table in FEEDS:
@@ -173,8 +179,7 @@ def small_batches(spark, tmp_path_factory):
         history = [events(code, code, moment, ids, 1000) for code, moment in enumerate(months)]
         land(home / "landing", "history", *(sum(rows, []) for rows in zip(*history)))
     cases = [(job, size) for job in STREAMS for size in homes]
-    few_tasks = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, few_tasks):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         check_each(run, *cases)
         before = data_files(homes[5000] / "out")
         news = events(9, 7, months[7] + timedelta(hours=1), range(1400, 1500), 1001)
@@ -260,7 +265,7 @@ def test_many_signups_and_orders_of_one_key_are_not_paired(spark, tmp_path):
         account_orders=[(n, 5, *[None] * 3, at, at) for n, at in enumerate(moments)],
         account_changes=[(n, "I", 1, n, 1, 5, *[None] * 4, at, at) for n, at in enumerate(moments)],
     )
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), metered(spark) as work:
+    with metered(spark) as work:
         signups = JOBS["stream_signup_orders"](spark, data_dir, feed=Feed(replay_batches=1))
     assert by_id(signups, "order_count") == {n: 3000 - n for n in range(3000)}
     assert work.rows_shuffled + work.rows_written < 3000 * 3000 / 20
