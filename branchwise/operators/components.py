@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.operators.joins import lookup
-from branchwise.scratch import spool
+from branchwise.scratch import Workspace, spool
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     # Spooled rather than pinned: a checkpoint keeps its size estimate, which every join squares.
-    links = spool(links.distinct().withColumn("moved", F.lit(True)))
-    while not links.where("moved").isEmpty():
-        links = spool(_join_lower_ends(_skip_ahead(links)))
-    return links.select(F.col("high").alias("id"), F.col("low").alias("group_id"))
+    with Workspace(links.sparkSession) as work:
+        links = work.spool(links.distinct().withColumn("moved", F.lit(True)))
+        while not links.where("moved").isEmpty():
+            links = work.spool(_join_lower_ends(_skip_ahead(links)))
+        return spool(links.select(F.col("high").alias("id"), F.col("low").alias("group_id")))
 
 
 def _skip_ahead(links: DataFrame) -> DataFrame:
