@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever those are called. Every stage reads
+whole texts, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,28 @@ from branchwise.scratch import Workspace, spool
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier rejects. Without labelled documents, all stay."""
+    """Drop the rows that the classifier rejects. Without labelled documents, all stay.
+
+    Each row, repeated or not, is judged by its whole text; null and empty ones are scored alike.
+    """
     return docs.where(quality_model(docs, sf_dir).chance(spark) >= MIN_QUALITY)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies, and rows without an id."""
+    """Keep the smallest id of each group of exact and near copies, and rows without an id.
+
+    Null and empty texts are copies of each other. Of repeated rows or ids one stays, and a long
+    text counts with all its n-grams.
+    """
     return drop_near_duplicates(docs)
 
 
 def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occurred before. Every row stays, even if nothing of it is left."""
+    """Cut out the passages that occurred before. Every row stays, even if nothing of it is left.
+
+    A null text stays null. Repeated rows are cut alike, a long text also loses its own repeats, and
+    ``n_chars``, if there is one, becomes the new length.
+    """
     cut = remove_repeats(docs, counts=False)
     if "n_chars" not in docs.columns:
         return cut
@@ -34,12 +46,19 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a benchmark item, verbatim or with other values."""
+    """Drop the rows that hold a benchmark item, verbatim or with other values.
+
+    Each row, repeated or not, is judged by its whole text, and null or empty ones stay. So do those
+    with only a very short item, or only an instruction that many items share.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of every row; a null or empty text has no ids."""
+    """``doc_id``, ``ids`` and ``n_tokens`` of every row; a null or empty text has no ids.
+
+    Repeated rows each get their own result, and a long text is encoded in parts that are joined.
+    """
     return bpe.encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
