@@ -2,16 +2,20 @@
 
 Items and documents are read as templates, and the fingerprints of their windows are hash-joined. A
 Bloom filter of the benchmark's windows, of bounded size, keeps nearly all of the corpus out of that
-shuffle. Matching windows that line up form a passage, which counts only if it fills the item's
-slots consistently: a value that the item repeats is repeated, and different names stay different.
+shuffle. Matching windows that line up form a passage, whose slots are then checked: a value that
+the item repeats is repeated, and different names stay different.
+
+The items that share a common window, such as an instruction line, enter the join as one *class*, so
+that window costs the documents plus the items, not their product.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.arrays import Ragged, bounds_of, ranges, sliced
@@ -20,53 +24,104 @@ from branchwise.llm.templates import LITERAL, NAME, PRONOUN, Reading, readings
 from branchwise.llm.words import Fingerprints
 from branchwise.llm.workers import Batches, map_batches, whole_text
 from branchwise.operators.joins import lookup
+from branchwise.operators.roster import first_per_key
 from branchwise.scratch import spool
 
 # The filter has at most this many 64-bit words (32 MB). Beyond, it only lets more through.
 MAX_FILTER_WORDS = 1 << 22
+# In deciding whether an item is short, this many bytes are as good as a word.
+WORD_BYTES = 8
 
+_WINDOW = ["key", "is_template"]
+_SLOTS = "array<array<long>>"
 _ITEM_WINDOWS = (
-    "item_id long, is_template boolean, key long, mask long, width long, item_place long, "
-    "item_slots array<long>, kinds array<byte>"
+    "item_id long, is_template boolean, is_short boolean, key long, mask long, width long, "
+    f"item_place long, item_slots {_SLOTS}, kinds array<byte>"
 )
-_DOC_WINDOWS = "doc long, version int, is_template boolean, key long, place long, slots array<long>"
+_DOC_WINDOWS = f"doc long, version int, is_template boolean, key long, place long, slots {_SLOTS}"
+_LISTS = ("item_ids", "reparameterised_ids", "renumbered_ids", "short_item_ids", "shared_classes")
+
+
+@dataclass(frozen=True)
+class Matching:
+    """What it takes for a text to hold an item.
+
+    It must share ``window`` consecutive terms with it, or all terms of a shorter item. A term is a
+    word, or one Chinese or Japanese character. With other values in its slots, a window counts only
+    if ``min_literal_share`` of its terms are literal. Two kinds of match are reported, but are no
+    evidence: an item of under ``min_words`` terms, such as "yes", and a window that more than
+    ``max_sharing`` items have, unless one of them has nothing rarer.
+    """
+
+    window: int = 13
+    min_words: int = 5
+    min_literal_share: float = 0.5
+    max_sharing: int = 8
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_words: int = 8
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Add ``contaminated``, and the sorted ``item_ids`` of the benchmark items that a text holds.
+    """Add whether each text is ``contaminated``, and sorted lists of what it matches.
 
-    ``reparameterised_ids`` are those among them that it holds only with other values. A text holds
-    an item if it shares ``window`` consecutive terms with it, at least half of them literal words,
-    or all terms of a shorter item. Items of under ``min_words`` terms, null and empty ones
-    included, cannot be told from coincidence and match nothing. ``benchmark`` has an integer
-    ``item_id`` and ``text``; an item with a null id contaminates without being listed.
+    * ``item_ids``: the items that it holds. Of a class, one stands for all.
+    * ``reparameterised_ids``: those that it holds only with other, consistent values.
+    * ``renumbered_ids``: those whose whole template it has with consistent names, but in which
+      numbers or units that were equal no longer are.
+    * ``short_item_ids``: the short items in it, which do not contaminate.
+    * ``shared_classes``: ``class_id`` and ``n_items`` of common windows; see :func:`item_classes`.
 
-    Every row is kept and judged by its own whole text, whatever its id.
+    ``benchmark`` has an integer ``item_id`` and ``text``. An item without terms matches nothing,
+    and one with a null id contaminates without being listed. Every row of ``docs``, repeated or
+    not, is kept and judged by its own whole text, whatever its id; null and empty texts are clean,
+    as is everything against an empty benchmark. Columns named like the added ones are replaced.
     """
 
     def flag(rows: DataFrame, found: Column) -> DataFrame:
-        lists = {
-            name: F.coalesce(found[name], F.array()) for name in ("item_ids", "reparameterised_ids")
-        }
-        return rows.withColumns({"contaminated": found["doc"].isNotNull(), **lists})
+        lists = {name: F.coalesce(found[name], F.array()) for name in _LISTS}
+        return rows.withColumns({"contaminated": found["contaminated"].eqNullSafe(True), **lists})
 
-    return with_facts(docs, _held_items(docs, benchmark, window, min_words), flag)
+    return with_facts(docs, _findings(docs, benchmark, matching), flag)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_words: int = 8
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`flag_contaminated` finds clean."""
-    held = _held_items(docs, benchmark, window, min_words)
+    """The rows, with all their columns unchanged, that :func:`flag_contaminated` finds clean."""
+    held = _findings(docs, benchmark, matching).where("contaminated").select(*ROW_KEY)
     return with_facts(docs, held, lambda rows, found: rows.where(found["doc"].isNull()))
 
 
-def _held_items(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
+def item_classes(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``class_id`` and ``item_id`` of the members of every class that shares a common window."""
+    common = _classed_windows(benchmark, matching).where("is_common")
+    return common.select("class_id", "item_id").distinct()
+
+
+def _classed_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    cut = partial(_item_windows, window=window, min_words=max(min(min_words, window), 1))
-    item_windows = spool(map_batches(items, cut, _ITEM_WINDOWS).distinct())
+    windows = spool(map_batches(items, partial(_item_windows, matching=matching), _ITEM_WINDOWS))
+    sharers = windows.select(*_WINDOW, "item_id").distinct().groupBy(*_WINDOW)
+    classes = sharers.agg(
+        F.count("*").alias("n_items"), F.bit_xor(F.xxhash64("item_id")).alias("class_id")
+    )
+    is_common = F.col("n_items") > matching.max_sharing
+    return lookup(windows, classes, _WINDOW, "inner").withColumn("is_common", is_common)
+
+
+def _folded_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The items' windows, a common one only once, and whether each ``is_evidence``."""
+    item = Window.partitionBy("item_id", "is_template")
+    is_evidence = ~F.col("is_common") | (F.col("n_items") == F.min("n_items").over(item))
+    windows = _classed_windows(benchmark, matching).withColumn("is_evidence", is_evidence)
+    order = [F.desc("is_evidence"), F.asc_nulls_last("item_id"), "item_place"]
+    folded = first_per_key(windows.where("is_common"), _WINDOW, order)
+    both = windows.where("NOT is_common").distinct().unionByName(folded)
+    return both.withColumn("item_windows", F.count_if("is_evidence").over(item))
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    item_windows = spool(_folded_windows(benchmark, matching))
     count, widths = item_windows.agg(F.count("*"), F.collect_set("width")).first()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, count))
 
@@ -74,54 +129,95 @@ def _held_items(docs: DataFrame, benchmark: DataFrame, window: int, min_words: i
         for batch in sliced(batches):
             yield from _document_windows(batch, widths, bloom.value)
 
+    def items(*findings: str) -> Column:
+        chosen = F.when(F.col("finding").isin(*findings), F.col("item_id"))
+        return F.sort_array(F.collect_set(chosen))
+
     doc_windows = map_batches(keyed_texts(docs), likely_windows, _DOC_WINDOWS)
-    fills = F.arrays_zip("kinds", "item_slots", "slots")
-    passages = (
-        lookup(doc_windows, item_windows, ["key", "is_template"], "inner")
-        .groupBy(*ROW_KEY, "item_id", "is_template", F.col("place") - F.col("item_place"))
-        .agg(
-            F.bool_or(F.col("slots") == F.col("item_slots")).alias("has_verbatim_window"),
-            F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"),
-        )
-        .where(F.col("has_verbatim_window") | _is_consistent(F.col("fills")))
+    held = ("verbatim", "reparameterised", "renumbered")
+    lists = (
+        items(*held),
+        F.array_except(items("reparameterised"), items("verbatim")),
+        F.array_except(items("renumbered"), items("verbatim", "reparameterised")),
+        items("short"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("classes")))),
     )
-    held = F.sort_array(F.collect_set("item_id"))
-    verbatim = F.collect_set(F.when(F.col("has_verbatim_window"), F.col("item_id")))
     return spool(
-        passages.groupBy(*ROW_KEY).agg(
-            held.alias("item_ids"), F.array_except(held, verbatim).alias("reparameterised_ids")
+        _passages(lookup(doc_windows, item_windows, _WINDOW, "inner"))
+        .groupBy(*ROW_KEY)
+        .agg(F.count_if(F.col("finding").isin(*held)) > 0, *lists)
+        .toDF(*ROW_KEY, "contaminated", *_LISTS)
+    )
+
+
+def _passages(matches: DataFrame) -> DataFrame:
+    """The matching windows of a text and an item that line up, and the ``finding`` on them."""
+    fills = F.col("fills")
+    finding = (
+        F.when(~F.col("is_evidence"), None)
+        .when(F.col("is_short"), "short")
+        .when(F.col("has_verbatim_window"), "verbatim")
+        .when(~_names_are_consistent(fills), None)
+        .when(_amounts_are_consistent(fills), "reparameterised")
+        .when(F.col("windows") >= F.col("item_windows"), "renumbered")
+    )
+    item = ("item_id", "is_template", "is_short", "is_evidence", "item_windows")
+    filled = F.arrays_zip("kinds", "item_slots", "slots")
+    shared = F.when(F.col("is_common"), F.struct("class_id", "n_items"))
+    return (
+        matches.groupBy(*ROW_KEY, *item, F.col("place") - F.col("item_place"))
+        .agg(
+            F.size(F.collect_set("item_place")).alias("windows"),
+            F.bool_or(F.col("slots") == F.col("item_slots")).alias("has_verbatim_window"),
+            F.array_distinct(F.flatten(F.collect_set(filled))).alias("fills"),
+            F.collect_set(shared).alias("classes"),
         )
+        .withColumn("finding", finding)
     )
 
 
-def _is_consistent(fills: Column) -> Column:
-    def all_differ(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
+def _names_are_consistent(fills: Column) -> Column:
+    """Names that share a word may be one person, as "Ann" and the misread "Yesterday Ann" are."""
+
+    def agree(one: Column, other: Column) -> Column:
+        was, now = ((one[side], other[side]) for side in ("item_slots", "slots"))
+        stays_apart = F.arrays_overlap(*was) | ~F.equal_null(*now)
+        return F.when(F.equal_null(*was), F.arrays_overlap(*now)).otherwise(stays_apart)
 
     names = F.filter(fills, lambda fill: fill["kinds"] == NAME)
-    return all_differ(fills["item_slots"]) & all_differ(names["slots"])
+    return F.forall(names, lambda one: F.forall(names, lambda other: agree(one, other)))
+
 
+def _amounts_are_consistent(fills: Column) -> Column:
+    replaced = F.filter(fills, lambda fill: fill["kinds"] != NAME)["item_slots"]
+    return F.size(F.array_distinct(replaced)) == F.size(replaced)
 
-def _item_windows(batches: Batches, window: int, min_words: int) -> Batches:
+
+def _item_windows(batches: Batches, matching: Matching) -> Batches:
+    min_words = min(matching.min_words, matching.window)
     for batch in sliced(batches):
         for is_template, reading in enumerate(readings(batch["text"])):
             words = reading.words
-            widths = np.minimum(words.counts, window)
-            firsts = ranges(words.bounds[:-1], (words.counts - widths + 1) * (widths >= min_words))
-            starts, items = firsts.values, firsts.owners
-            literals = bounds_of(reading.kinds == LITERAL)
-            is_specific = 2 * (literals[starts + widths[items]] - literals[starts]) >= widths[items]
-            starts, items = starts[is_specific], items[is_specific]
-            keys = Fingerprints(words.hashes).of(starts, widths[items])
-            slots, kinds = _slots(reading, starts, widths[items])
+            widths = np.minimum(words.counts, matching.window)
+            firsts = ranges(words.bounds[:-1], (words.counts - widths + 1) * (widths > 0))
+            starts, items, widths = firsts.values, firsts.owners, widths[firsts.owners]
+            if is_template:
+                literals = bounds_of(reading.kinds == LITERAL)
+                shares = (literals[starts + widths] - literals[starts]) / widths
+                is_specific = (shares >= matching.min_literal_share) & (widths >= min_words)
+                starts, items, widths = (column[is_specific] for column in (starts, items, widths))
+            keys = Fingerprints(words.hashes).of(starts, widths)
+            slots, kinds = _slots(reading, starts, widths)
+            lengths = words.ends[starts + widths - 1] - words.starts[starts]
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"].take(items),
                     "is_template": np.full(len(keys), is_template, bool),
+                    "is_short": np.maximum(widths, lengths // WORD_BYTES) < min_words,
                     "key": keys,
                     "mask": _filter_mask(keys),
-                    "width": widths[items],
-                    "item_place": starts - words.bounds[items],
+                    "width": widths,
+                    "item_place": (starts - words.bounds[items]) * is_template,
                     "item_slots": slots,
                     "kinds": kinds,
                 }
@@ -139,13 +235,17 @@ def _document_windows(
             bits = bloom[keys & (len(bloom) - 1)]
             likely = np.flatnonzero(bits != 0)
             likely = likely[_filter_mask(keys[likely]) & ~bits[likely] == 0]
+            if not is_template:
+                # Wording has no slots to line up, so its first place in a text says it all.
+                found = np.column_stack([words.text_of(starts[likely]), keys[likely]])
+                likely = likely[np.unique(found, axis=0, return_index=True)[1]]
             starts, texts = starts[likely], words.text_of(starts[likely])
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(texts) for name in ROW_KEY},
                     "is_template": np.full(len(likely), is_template, bool),
                     "key": keys[likely],
-                    "place": starts - words.bounds[texts],
+                    "place": (starts - words.bounds[texts]) * is_template,
                     "slots": _slots(reading, starts, width)[0],
                 }
             )
@@ -154,15 +254,12 @@ def _document_windows(
 def _slots(
     reading: Reading, starts: np.ndarray, widths: np.ndarray | int
 ) -> tuple[pa.Array, pa.Array]:
-    """The values and the kinds of each window's slots. Pronouns follow names, and are none."""
+    """The words and the kinds of each window's slots. Pronouns follow names, and are none."""
     places = np.flatnonzero(reading.kinds > PRONOUN)
     first, end = np.searchsorted(places, [starts, starts + widths])
     chosen, bounds = ranges(first, end - first)
-    values, kinds = reading.values[places[chosen]], reading.kinds[places[chosen]]
-    return (
-        Ragged(values.view(np.int64), bounds).as_lists(),
-        Ragged(kinds.view(np.int8), bounds).as_lists(),
-    )
+    values, kinds = reading.values.take(places[chosen]), reading.kinds[places[chosen]]
+    return Ragged(values, bounds).as_lists(), Ragged(kinds.view(np.int8), bounds).as_lists()
 
 
 def _filter_mask(keys: np.ndarray) -> np.ndarray:

@@ -101,8 +101,7 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    flagged = flag_contaminated(docs, benchmark)
-    return flagged.select("doc_id", "contaminated", "item_ids", "reparameterised_ids")
+    return flag_contaminated(docs.select("doc_id", "text"), benchmark).drop("text")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from branchwise.llm.arrays import Ragged, mixed
-from branchwise.llm.words import Fingerprints, Words, class_table, classified, split_words
+from branchwise.llm.words import Words, class_table, classified, split_words
 
 LITERAL, PRONOUN, NUMBER, UNIT, NAME = range(5)
 
@@ -38,16 +38,21 @@ LISTED_WORDS = {
     """,
 }
 
+# First and last code points of punctuation and currency signs: general, East Asian and full-width.
+WIDE_MARKS = ((0x2000, 0x20FF), (0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20))
+# Those of kana and of Chinese characters. They are written without spaces, so each is a word.
+UNSPACED_SCRIPTS = ((0x3040, 0x30FF), (0x3400, 0x9FFF))
+
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _IN_WORD = class_table(bytes(byte for byte in range(128) if byte not in _ALPHANUMERIC))
 
 
 class Reading(NamedTuple):
-    """Texts as terms: ``words.hashes`` is what a window matches, ``values`` what fills a slot."""
+    """Texts as terms: a window matches ``words.hashes``, and ``values`` lists a slot's words."""
 
     words: Words
     kinds: np.ndarray
-    values: np.ndarray
+    values: pa.Array
 
 
 def readings(texts: pa.Array) -> tuple[Reading, Reading]:
@@ -64,7 +69,8 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
     kinds = np.where(places < 0, kinds, listed_kinds[places])
     kinds[_is_digit(lowered.values[words.starts])] = NUMBER
     meant = words._replace(hashes=np.where(places < 0, words.hashes, listed_values[places]))
-    return Reading(words, np.zeros_like(kinds), words.hashes), _template(lowered, meant, kinds)
+    wording = Reading(words, np.zeros_like(kinds), pa.array([], pa.list_(pa.int64())))
+    return wording, _template(lowered, meant, kinds)
 
 
 def _template(texts: Ragged, words: Words, kinds: np.ndarray) -> Reading:
@@ -76,12 +82,10 @@ def _template(texts: Ragged, words: Words, kinds: np.ndarray) -> Reading:
     is_first[seconds[is_joined]] = False
     is_first[words.bounds] = True
     edges = np.flatnonzero(is_first)
-    firsts, lengths = edges[:-1], np.diff(edges)
-    kinds, values = kinds[firsts], words.hashes[firsts]
-    compound = np.flatnonzero(lengths > 1)
-    values[compound] = Fingerprints(words.hashes).of(firsts[compound], lengths[compound])
+    firsts, values = edges[:-1], Ragged(words.hashes.view(np.int64), edges).as_lists()
+    kinds = kinds[firsts]
     placeholders = mixed(np.arange(NAME + 1, dtype=np.uint64))
-    terms = np.where(kinds == LITERAL, values, placeholders[kinds])
+    terms = np.where(kinds == LITERAL, words.hashes[firsts], placeholders[kinds])
     bounds = np.searchsorted(firsts, words.bounds)
     return Reading(
         Words(words.starts[firsts], words.ends[edges[1:] - 1], terms, bounds), kinds, values
@@ -91,10 +95,14 @@ def _template(texts: Ragged, words: Words, kinds: np.ndarray) -> Reading:
 def _plain_words(texts: Ragged) -> Words:
     data = np.concatenate([texts.values, np.zeros(2, np.uint8)])
     in_word = classified(data, _IN_WORD)
-    # The signs of Latin-1 (U+0080 to U+00BF), and punctuation and currencies (U+2000 to U+20FF).
-    signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    in_word[signs[:, None] + np.arange(2)] = 0
-    in_word[marks[data[marks + 1] < 0x84, None] + np.arange(3)] = 0
+    # The signs of Latin-1 (U+0080 to U+00BF) have two bytes, and the other marks three.
+    in_word[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = 0
+    wide = np.flatnonzero(data >> 4 == 0xE)[:, None] + np.arange(3)
+    codes = (data[wide] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    in_word[wide[_is_among(codes, WIDE_MARKS)]] = 0
+    # Neighbours that differ in class are separate words.
+    unspaced = wide[_is_among(codes, UNSPACED_SCRIPTS)]
+    in_word[unspaced] = 2 + np.arange(len(unspaced))[:, None] % 2
     # A point or comma between two digits of one text belongs to the number.
     after = np.flatnonzero(_is_digit(data)) + 1
     points = after[np.isin(data[after], list(b".,")) & _is_digit(data[after + 1])]
@@ -102,6 +110,10 @@ def _plain_words(texts: Ragged) -> Words:
     return split_words(texts, in_word[:-2])
 
 
+def _is_among(codes: np.ndarray, blocks: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.logical_or.reduce([(first <= codes) & (codes <= last) for first, last in blocks])
+
+
 def _is_digit(data: np.ndarray) -> np.ndarray:
     return data - np.uint8(ord("0")) < 10
 

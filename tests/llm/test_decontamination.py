@@ -1,12 +1,17 @@
 """Benchmark items are found verbatim and with other values, and look-alikes are left alone."""
 
+import random
 import re
+from itertools import combinations
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from branchwise.llm import queries
-from branchwise.llm.decontamination import drop_contaminated, flag_contaminated
+from branchwise.llm.decontamination import drop_contaminated, flag_contaminated, item_classes
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
+from tests.meter import metered
+from tests.support import bag
 
 # Questions made up for the test.
 TRIP = "{0} walks {1} {2} to the shop and {3} follows with her bags. How far is {0} from {3} now?"
@@ -56,6 +61,69 @@ def test_a_value_may_be_written_in_several_ways(spark):
     items = benchmark(spark, [(1, shift.format("Ann", "3 hours", "5 hours", "3 hours"))])
     flagged = sorted(flag_contaminated(documents(spark, enumerate(texts)), items).collect())
     assert [row.reparameterised_ids for row in flagged] == [[1], [1], [], []]
+    assert [row.renumbered_ids for row in flagged] == [[], [], [1], [1]]
+
+
+def test_brief_and_unspaced_items_are_caught_and_the_very_shortest_only_reported(spark):
+    chinese = "小明有五个苹果，他又买了七个苹果，请问他现在一共有多少个苹果？"
+    items = ["Who wrote the novel Pride and Prejudice?", chinese, "Yes."]
+    texts = [f"Quiz: {items[0]}", f"练习一{chinese}答案见下页", "yes, yes and yes", "他有五个苹果"]
+    docs = documents(spark, enumerate(texts)).withColumn("item_ids", F.lit("replaced"))
+    flagged = sorted(flag_contaminated(docs, benchmark(spark, list(enumerate(items)))).collect())
+    assert [(row.contaminated, row.item_ids, row.short_item_ids) for row in flagged] == [
+        (True, [0], []),
+        (True, [1], []),
+        (False, [], [2]),
+        (False, [], []),
+    ]
+
+
+def test_a_shared_instruction_is_one_class_and_no_evidence(spark):
+    instruction, repeated = prose(-1, 16), prose(-2, 20)
+    items = [(n, f"{instruction} q{n} {prose(n + 10, 15)}") for n in range(1000)]
+    items += [(n, f"{instruction} {repeated}") for n in range(1000, 1050)]
+    texts = [f"{instruction} d{n} {prose(n + 5000, 15)}" for n in range(1000)]
+    docs = documents(spark, enumerate([*texts, items[7][1], repeated]))
+    table = benchmark(spark, items)
+    with metered(spark) as work:
+        *clean, copy, of_many = sorted(flag_contaminated(docs, table).collect())
+    assert work.rows_shuffled < 200_000
+    ((contaminated, everyone),) = {(row.contaminated, *row.shared_classes) for row in clean}
+    assert not contaminated and everyone.n_items == 1050
+    assert (copy.item_ids, copy.shared_classes) == ([7], [everyone])
+    (copies,) = of_many.shared_classes
+    assert of_many.contaminated and of_many.item_ids == [1000]
+    members = {everyone.class_id: range(1050), copies.class_id: range(1000, 1050)}
+    assert bag(item_classes(table)) == {(name, n): 1 for name in members for n in members[name]}
+
+
+def test_generated_variants_are_judged_as_comparing_their_values_does(spark):
+    """No thirteen words of the question are free of a slot, and every slot gets a new value."""
+    question = (
+        "{} has {} apples and {} pears in a bag, gives {} of them to {} at the market, "
+        "and asks what {} has left."
+    )
+    original, names = ("Tom", 3, 3, 2, "Eve", "Tom"), (0, 4, 5)
+    draw, people = random.Random(4), ["Ann", "Bo", "Yesterday Ann", "Bo Lee"]
+    variants = [
+        [draw.choice(people if slot in names else [4, 9]) for slot in range(6)] for _ in range(200)
+    ]
+
+    def verdict(values):
+        def is_kept(one, other):
+            if original[one] == original[other]:
+                return bool(set(values[one].split()) & set(values[other].split()))
+            return values[one] != values[other]
+
+        if not all(is_kept(*pair) for pair in combinations(names, 2)):
+            return False, [], []
+        return (True, [1], []) if values[1] == values[2] else (True, [], [1])
+
+    texts = (f"{prose(n, 9)}: {question.format(*values)}" for n, values in enumerate(variants))
+    items = benchmark(spark, [(1, question.format(*original))])
+    flagged = sorted(flag_contaminated(documents(spark, enumerate(texts)), items).collect())
+    found = [(row.contaminated, row.reparameterised_ids, row.renumbered_ids) for row in flagged]
+    assert found == list(map(verdict, variants)) and len(set(map(repr, found))) == 3
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):

@@ -20,15 +20,22 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     clean = {doc_id: prose(doc_id, 120, 300) for doc_id in range(30)}
     # Spam made up for the test.
     spam = {doc_id: prose(doc_id, 60, 300).replace(" ", "$$$ ") for doc_id in range(30, 40)}
-    item, own_part, passage = prose(90, 25, 300), prose(91, 100, 300), clean[3].split()[20:80]
+    own_part, passage = prose(91, 100, 300), clean[3].split()[20:80]
+    # Benchmark questions made up for the test.
+    items = [
+        prose(90, 25, 300),
+        "Who wrote the novel Pride and Prejudice?",
+        "小明有五个苹果，他又买了七个苹果，请问他现在一共有多少个苹果？",
+    ]
     planted = {
         40: clean[1],
         41: f"{clean[2]} plus",
         42: " ".join([own_part, *passage]),
-        43: f"{prose(92, 80, 300)} {item}",
+        **{43 + n: f"{prose(92 + n, 110, 300)} {text}" for n, text in enumerate(items)},
     }
     marks = [(doc_id, int(doc_id in clean)) for doc_id in range(10, 37)]
-    folder = data_folder(spark, tmp_path, (clean | spam | planted).items(), marks, [(0, item)])
+    rows = (clean | spam | planted).items()
+    folder = data_folder(spark, tmp_path, rows, marks, list(enumerate(items)))
     result = corpus_pipeline.run(spark, folder).collect()
     assert {row.doc_id: library().decode(row.ids) for row in result} == clean | {42: own_part}
 
