@@ -7,19 +7,18 @@ their SPDX identifiers, without a version where the notice gives none.
 
 from typing import NamedTuple
 
-# Only a sentence with one of these stems can be part of a notice.
+# A sentence with one of these stems is a legal one, whether or not a pattern knows it.
 LEGAL_STEMS = (
     "licen[cs]",
     "copyright",
     "©",
-    "rights\\s+reserved",
-    "public\\s+domain",
+    r"rights\W+reserved",
+    r"public\W+domain",
     "permission",
     "redistribut",
     "warrant",
-    "advertising\\s+materials",
-    "creative\\s+commons",
-    "under\\s+(?:the\\s+)?(?:cc|gnu|[al]?gpl|mit|bsd|apache|mpl|isc)",
+    r"advertising\W+materials",
+    r"creative\W+commons",
 )
 
 # From the most restrictive to the least.
@@ -33,12 +32,22 @@ CATEGORIES = (
     "public_domain",
 )
 
+_UNDER = r"\b(?:under|subject to|governed by)"
+# After these words, any licence's name means the licence.
 _GRANT = (
-    r"(?:\bunder|subject to|governed by|^license|\bspdx license identifier)"
-    r"(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?)?"
+    r"(?:\b(?:(?:re)?licensed|released|(?:re)?distributed|available|provided)(?: \w+){0,3} under"
+    rf"|{_UNDER} the terms(?: and conditions)? of|^licenses?|\bspdx license identifier)"
 )
-# A second licence that is offered in the same breath: "under the MIT or Apache licenses".
-_OFFER = _GRANT + r"(?:(?: \w+){1,8}? (?:or|and)(?: the)?)? "
+# A second licence may be offered in the same breath: "under the MIT or Apache licenses".
+_CHOICE = r"(?: either)?(?: the| an?)?(?:(?: \w+){1,8}? (?:or|and)(?: the)?)? "
+# These name other things too, so after a mere "under" they need a version or the word "license".
+_EVERYDAY = (
+    r"(?:apache|boost|bsd|bsl|eclipse|epl|expat|general public|isc|mit|mpl)\b"
+    r"(?!(?: \w+){0,3} licenses?\b| (?:v|version )?\d (?:\d|clause)\b| (?:v|version )\d)"
+)
+_OFFER = f"(?:{_GRANT}{_CHOICE}|{_UNDER}{_CHOICE}(?!{_EVERYDAY}))"
+# A name may also come first, as in "MIT licensed", unless it is who licensed something.
+_ADJECTIVE = r" licensed\b(?! (?:an?|it|its|the|their|them|this)\b)"
 _CREATIVE_COMMONS = "(?:cc|creative commons) (?:by|attribution)"
 _NC = " (?:nc|non ?commercial)"
 _SA = " (?:sa|share ?alike)"
@@ -85,12 +94,20 @@ FAMILIES = (
     Family("Unlicense", "public_domain", "unlicense"),
 )
 
-# A sentence that matches this denies a licence, and gets no other identifier.
-DENIAL = r"\b(?:not|never|no longer|[a-z]+n t) (?:\w+ ){0,2}(?:under|subject to|governed by)\b"
+# Wording that may grant a licence although it has no legal stem.
+NAMING = rf"{_UNDER} (?:\w+ ){{0,16}}?(?:{'|'.join(family.wording for family in FAMILIES)})"
+
+# A clause that says what a text is not licensed under. It is replaced by ``DENIED``.
+DENIAL = (
+    r"\b(?:not|never|no longer|[a-z]+n t) (?:(?!except|unless)\w+ ){0,2}"
+    rf"(?:{_UNDER}|licensed(?! under))\b.*?(?= but\b| (?!n?or )\w+ under\b|$)"
+)
+DENIED = "!"
 
 # Sentences of the standard texts, which name a licence only in sequence.
 CLAUSES = {
-    "Copyright": r"^(?:copyright (?:c )?|c )\d{4}\b",
+    "Denial": DENIED,
+    "Copyright": r"\bcopyright (?:c|\d{4})\b|^c \d{4}\b|^copyright (?!notice|holder|owner|law)",
     "AllRightsReserved": r"\ball rights reserved\b",
     "MitGrant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MitNotice": r"\bcopyright notice and this permission notice .{0,40}shall be included\b",
@@ -121,15 +138,19 @@ def _grants() -> dict[str, tuple[str, str]]:
         "(?: license)?(?: [a-z]{3,4})?(?: as published by the free software foundation)?"
         "(?: either)?(?: version| ?v)? ?"
     )
+
+    def granting(naming: str) -> str:
+        return rf"{_OFFER}{naming}|\b{naming}(?: 0)?{_ADJECTIVE}"
+
     grants = {}
     for name, category, wording, versions in FAMILIES:
         numbers = [
             version.replace(".0", r"(?! [1-9]\b)").replace(".", " ") + r"\b" for version in versions
         ]
         for version, number in zip(versions, numbers, strict=True):
-            grants[f"{name}-{version}"] = (category, _OFFER + wording + filler + number)
+            grants[f"{name}-{version}"] = (category, granting(wording + filler + number))
         unversioned = "".join(f"(?!{filler}{number})" for number in numbers)
-        grants[name] = (category, rf"{_OFFER}{wording}\b{unversioned}")
+        grants[name] = (category, granting(rf"{wording}\b{unversioned}"))
     return grants
 
 
@@ -160,3 +181,5 @@ RULES = (
 
 # Straight after a copyright line and before a licence, reserving all rights is a mere formula.
 PREAMBLE = "Copyright AllRightsReserved"
+# Any number of further holders may follow it.
+NEXT_HOLDER = "Copyright AllRightsReserved?"

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from branchwise.llm.license_rules import (
     CATEGORIES,
     DENIAL,
+    DENIED,
     LEGAL_STEMS,
+    NAMING,
+    NEXT_HOLDER,
     PREAMBLE,
     RULES,
     SENTENCES,
@@ -23,9 +26,13 @@ from branchwise.llm.license_rules import (
 from branchwise.llm.workers import id_and_text
 
 _LEGAL = f"(?i){'|'.join(LEGAL_STEMS)}"
-# A sentence ends at closing punctuation, except in "v. 2", or at a line without words. Single line
-# breaks are only wrapping.
-_SENTENCE_END = r"[.!?](?<!\b[vV]\.)[\"')]?\s+|\n[ \t\r*#/;-]*\n"
+_RELEVANT = _LEGAL + "|" + NAMING.replace(" ", r"(?:\W++)")
+# A sentence ends at closing punctuation, except in "v. 2", at a line without words, and before a
+# line that names a holder or has a licence field. Other single line breaks are only wrapping.
+SENTENCE_END = (
+    r"[.!?](?<!\b[vV]\.)[\"')]?\s+|\n[ \t\r*#/;-]*+"
+    r"(?:\n|(?=Copyright\b|©|\([cC]\) ?\d{4}|(?i:licen[cs]es?) ?:))"
+)
 
 
 def scan_licenses(
@@ -34,14 +41,20 @@ def scan_licenses(
     """The licence notices in each whole text, one row per input row whatever its id.
 
     * ``sentences``: the identifiers of its legal sentences, in order. ``Unknown`` is one that no
-      pattern knows, and ``Denial`` one that says what the text is *not* licensed under.
+      pattern knows, and ``Denial`` a clause that says what the text is *not* licensed under.
     * ``licenses``: what the rules make of them, each once, in order of appearance.
     * ``category``: the most restrictive one among the licences. Without any it is ``unknown`` if
       there are legal sentences, which deserve a look, and else ``none``, as for null or empty
       texts.
+
+    Repeated rows give repeated results, an empty table gives none, and other columns are ignored.
     """
-    legal = F.filter(F.split("text", _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL))
-    named = F.transform(F.transform(legal, _normalised), lambda one: _identifiers(one, sentences))
+    relevant = F.filter(F.split("text", SENTENCE_END), lambda sentence: sentence.rlike(_RELEVANT))
+    read = F.transform(
+        relevant,
+        lambda one: F.struct(_normalised(one).alias("words"), one.rlike(_LEGAL).alias("is_legal")),
+    )
+    named = F.transform(read, lambda one: _identifiers(one["words"], one["is_legal"], sentences))
     found = id_and_text(docs).select("doc_id", F.flatten(named).alias("sentences"))
     matched = found.withColumn("licenses", _licenses(F.col("sentences"), rules))
 
@@ -58,20 +71,21 @@ def _normalised(sentence: Column) -> Column:
     worded = F.regexp_replace(
         F.replace(spelled, F.lit("©"), F.lit(" c ")), r"(?<=\d)\+", " or later"
     )
-    return F.trim(F.regexp_replace(worded, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(worded, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, DENIAL, DENIED)
 
 
-def _identifiers(sentence: Column, patterns: Mapping[str, str]) -> Column:
+def _identifiers(sentence: Column, is_legal: Column, patterns: Mapping[str, str]) -> Column:
     """Unpunctuated lines run together, so one sentence may have several identifiers."""
     places = (
         F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), F.lit(name).alias("name"))
         for name, pattern in patterns.items()
     )
     known = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
-    or_unknown = F.filter(
-        F.array_append(known, "Unknown"), lambda name, index: (name != "Unknown") | (index == 0)
+    return F.filter(
+        F.array_append(known, "Unknown"),
+        lambda name, index: (name != "Unknown") | ((index == 0) & is_legal),
     )
-    return F.when(sentence.rlike(DENIAL), F.array(F.lit("Denial"))).otherwise(or_unknown)
 
 
 def _licenses(identifiers: Column, rules: Sequence[Rule]) -> Column:
@@ -83,7 +97,9 @@ def _licenses(identifiers: Column, rules: Sequence[Rule]) -> Column:
             for name in names.split()
         )
 
-    rewrites = [
+    holders = f"{pattern(PREAMBLE)}(?:{pattern(NEXT_HOLDER)})++"
+    rewrites = [[holders, "".join(f"<{name}>" for name in PREAMBLE.split())]]
+    rewrites += [
         [f"(?:{pattern(PREAMBLE)})?{pattern(rule.sentences)}", f"[{rule.license}]"]
         for rule in rules
     ]

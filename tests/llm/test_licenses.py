@@ -2,8 +2,11 @@
 
 from collections import Counter
 
-from branchwise.llm import queries
-from branchwise.llm.licenses import scan_licenses
+import pyarrow.parquet as pq
+import regex
+
+from branchwise.llm import license_rules, queries
+from branchwise.llm.licenses import SENTENCE_END, scan_licenses
 from tests.llm.corpus import documents, odd_rows, prose
 
 # Shortened standard notices, with holders that are made up for the test.
@@ -22,8 +25,60 @@ The above copyright notice and this permission notice shall be included in all c
 GPL = """# You can redistribute it and/or modify it under the terms of the GNU General Public
 # License as published by the Free Software Foundation, either version 2 of the
 # License, or (at your option) any later version."""
+HOLDER = "Copyright (c) 2019 Example Inc. All rights reserved.\n"
+FULL_MIT = f"""MIT License
+
+{HOLDER}
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."""
+ISC = f"""{HOLDER}
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES."""
+APACHE = """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+//
+// Unless required by applicable law or agreed to in writing, software
+// distributed under the License is distributed on an "AS IS" BASIS,
+// WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+// See the License for the specific language governing permissions and
+// limitations under the License."""
+MIT_LINE = "Licensed under the MIT License."
+PATTERNS = {name: regex.compile(pattern) for name, pattern in license_rules.SENTENCES.items()}
 
 CASES = [
+    (FULL_MIT, ["MIT"], "permissive"),
+    (ISC, ["ISC"], "permissive"),
+    (f"// foo.c - parser\n// {HOLDER}{APACHE}", ["Apache-2.0"], "permissive"),
+    (HOLDER.replace("2019 ", "") + MIT_LINE, ["MIT"], "permissive"),
+    (f"{HOLDER * 3000}Copyright The Example Authors\n\n{MIT_LINE}", ["MIT"], "permissive"),
+    (HOLDER * 2, ["LicenseRef-AllRightsReserved"], "proprietary"),
+    ("She studied under MIT professor Jane Roe.", [], "none"),
+    ("The band fought under the Apache chief for years.", [], "none"),
+    ("MIT licensed the patent to a firm.", [], "unknown"),
+    ("This code is under the GPL.", ["GPL"], "copyleft"),
+    ("Its use is governed by a BSD-style license.", ["BSD"], "permissive"),
+    (
+        "You may not use this file except under the terms of the GPL version 2.",
+        ["GPL-2.0"],
+        "copyleft",
+    ),
+    ("Licensed under the GPL version 3, not under the MIT License.", ["GPL-3.0"], "copyleft"),
+    ("Not under the GPL or under the LGPL, but under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Title: A page\nAuthor: Ann\nLicense: CC BY-NC 4.0", ["CC-BY-NC-4.0"], "non_commercial"),
+    ("This project is MIT licensed.", ["MIT"], "permissive"),
+    ("An Apache-2.0-licensed tool, which is not GPL licensed.", ["Apache-2.0"], "permissive"),
     (BSD, ["BSD-2-Clause"], "permissive"),
     (BSD + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
     (ENDORSEMENT, [], "unknown"),
@@ -56,6 +111,40 @@ CASES = [
 ]
 
 
+def plain_identifiers(text):
+    """Every pattern is tried on every sentence that has a legal stem or a granting word."""
+    for sentence in regex.split(SENTENCE_END, text):
+        is_legal = regex.search("|".join(license_rules.LEGAL_STEMS), sentence.lower())
+        if is_legal or regex.search("under|subject|governed", sentence.lower()):
+            spelled = sentence.lower().replace("licenc", "licens").replace("©", " c ")
+            spelled = regex.sub(r"(?<=\d)\+", " or later", spelled)
+            words = " ".join(regex.findall(r"[\p{L}\p{N}]+", spelled))
+            words = regex.sub(license_rules.DENIAL, license_rules.DENIED, words)
+            found = {name: pattern.search(words) for name, pattern in PATTERNS.items()}
+            places = sorted((match.start(), name) for name, match in found.items() if match)
+            yield from [name for _, name in places] or ["Unknown"] * bool(is_legal)
+
+
+def plain_licenses(text):
+    left, found = dict(enumerate(plain_identifiers(text))), {}
+    for rule in license_rules.RULES:
+        for start in list(left):
+            end = start
+            for name in rule.sentences.split():
+                if left.get(end) == name.rstrip("?"):
+                    end += 1
+                elif not name.endswith("?"):
+                    break
+            else:
+                found[start] = rule.license
+                while "Copyright" in (left.get(start - 1), left.get(start - 2)):
+                    if left.get(start - 1) not in ("Copyright", "AllRightsReserved"):
+                        break
+                    start -= 1
+                left = {place: name for place, name in left.items() if not start <= place < end}
+    return list(dict.fromkeys(found[place] for place in sorted(found)))
+
+
 def test_notices_get_their_licences(spark):
     scanned = scan_licenses(documents(spark, enumerate(text for text, _, _ in CASES))).collect()
     assert [(row.licenses, row.category) for row in sorted(scanned)] == [case[1:] for case in CASES]
@@ -68,6 +157,15 @@ def test_odd_rows_have_no_licence(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
-def test_every_notice_in_the_sample_is_known(spark, medium_dir):
-    categories = {row.category for row in queries.license_scan(spark, medium_dir).collect()}
+def test_the_plain_matcher_agrees_on_the_notices():
+    short = [case for case in CASES if len(case[0]) < 5000]
+    assert [plain_licenses(case[0]) for case in short] == [case[1] for case in short]
+
+
+def test_every_notice_in_the_sample_is_known_as_the_plain_matcher_knows_it(spark, medium_dir):
+    report = queries.license_scan(spark, medium_dir).collect()
+    docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    expected = {doc["doc_id"]: plain_licenses(doc["text"] or "") for doc in docs}
+    assert {row.doc_id: row.licenses for row in report} == expected
+    categories = {row.category for row in report}
     assert categories == {"none", "permissive", "copyleft", "non_commercial", "proprietary"}
