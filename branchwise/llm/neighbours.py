@@ -5,9 +5,10 @@ Buckets are dealt into *cells* of bounded size, the unit of the shuffle, and a h
 over several. A task holds one cell's vectors, streams its queries past them, and keeps the best by
 exact score. Equal queries would all crowd into the same cells, so only one of them is searched.
 
-Large tables are searched in *waves*, so the disks hold one table's shuffle however many there are.
-Each wave's candidates are merged into those found so far, and a query takes the score of its last
-match along, so that the next wave returns nothing worse.
+Each range of vector lengths has tables of its own, and the longest go first. Large tables are
+searched in *waves*, so the disks hold one table's shuffle however many there are. Each wave's
+candidates are merged into those found so far, and a query takes the score of its last match along.
+The next wave returns nothing worse, and a range whose vectors are too short to reach it is skipped.
 
 The tables are fitted to the data: a sample of queries is answered by brute force over all vectors,
 and slot width, functions and probes are chosen so that hashing finds enough of those answers.
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.arrays import Ragged, bounds_of, differs_from_previous, mixed, ranges, runs
-from branchwise.llm.pstable import HashTables
+from branchwise.llm.norm_ranges import NormRange, norm, norm_ranges
+from branchwise.llm.pstable import BUCKET_ROWS, HashTables
 from branchwise.llm.vectors import MATCHES, BestMatches, as_matrix, ranked, usable_vectors
 from branchwise.llm.workers import Batches, map_batches
 from branchwise.operators.joins import lookup
@@ -50,29 +52,32 @@ def nearest_neighbours(
     sample_queries: int = 256,
     cell_values: int = 1 << 22,
     wave_values: int = 1 << 28,
+    exact: bool = False,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best matches found.
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the exact inner product in double
     precision; ties go to the smaller id, and no query matches its own id. ``recall`` is met on a
     sample of at most ``sample_queries`` queries. A task holds about ``cell_values`` numbers, and a
-    wave as many tables as fit into ``wave_values``, or one. Neither changes the result.
+    wave as many tables as fit into ``wave_values``, or one. Neither changes the result. An
+    ``exact`` search uses no hashing, and compares every query with all vectors, cell by cell.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite number, take
     no part. A repeated id counts once, with its smallest vector. Shorter vectors end in zeros. A
-    query whose probes find fewer than ``k`` others is compared with all of them.
+    query whose probes find fewer than ``k`` others is compared with all of them. Other columns are
+    ignored, and if either table is empty, so is the result.
     """
     spark = embeddings.sparkSession
     found = ranked(spark.createDataFrame([], MATCHES).limit(0), k)
     # One match to spare, as any of them may turn out to be a query's own row.
     kept = k + 1
     with Workspace(spark) as work:
-        vectors = work.spool(_without_surplus_copies(usable_vectors(embeddings), kept))
+        usable = _without_surplus_copies(usable_vectors(embeddings), kept)
+        vectors = work.spool(usable.withColumn("norm", norm()))
         asking = work.spool(usable_vectors(queries))
 
-        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value**2))
         shape = (F.count("*"), F.max(F.size("vector")))
-        rows, dimension, radius = vectors.agg(*shape, F.max(norm)).first()
+        rows, dimension, radius = vectors.agg(*shape, F.max("norm")).first()
         query_count, query_dimension = asking.agg(*shape).first()
         if not (rows and query_count):
             return found
@@ -82,16 +87,21 @@ def nearest_neighbours(
         draw = F.pmod(F.xxhash64("id"), F.lit(query_count))
         sample = asking.where(draw < 4 * sample_queries).orderBy(draw, "id").limit(sample_queries)
         unfitted = replace(one_bucket, tables=tables)
-        index = _fit(unfitted, vectors, sample, rows, k, recall, max_probes)
-        cells = _Cells.of(index, vectors, rows, cell_rows)
+        indexes = {} if exact else _fit(unfitted, vectors, sample, k, recall, max_probes)
         unique = work.spool(first_per_key(asking, ["vector"], ["id"]))
-        for wave in index.in_waves(max(wave_values // (rows * index.dimension), 1)):
-            askers = _with_floors(unique, found, kept)
-            matches = _search(vectors, askers, replace(cells, index=wave), kept)
-            found = work.spool(_merged(found, matches, kept))
+        for part, index in indexes.items():
+            members = vectors.where(F.col("norm").between(part.shortest, part.radius))
+            cells = _Cells.of(index, members, part.rows, cell_rows)
+            can_gain = norm() * part.radius * (1 + 1e-9) >= F.col("floor")
+            for wave in index.in_waves(max(wave_values // (part.rows * index.dimension), 1)):
+                askers = _with_floors(unique, found, kept).where(can_gain)
+                matches = _search(members, askers, replace(cells, index=wave), kept)
+                found = work.spool(_merged(found, matches, kept))
 
         unserved = work.spool(_with_floors(unique, found, kept).where(F.col("floor") == -math.inf))
-        if not unserved.isEmpty():
+        if count := unserved.count():
+            level = logging.INFO if exact else logging.WARNING
+            _log.log(level, "%d queries are compared with all %d vectors", count, rows)
             everything = _Cells.of(one_bucket, vectors, rows, cell_rows)
             found = _merged(found, _search(vectors, unserved, everything, kept), kept)
         return spool(_answers(asking, unique, found, k))
@@ -126,14 +136,9 @@ def _merged(found: DataFrame, matches: DataFrame, k: int) -> DataFrame:
 
 
 def _fit(
-    index: HashTables,
-    vectors: DataFrame,
-    sample: DataFrame,
-    rows: int,
-    k: int,
-    recall: float,
-    max_probes: int,
-) -> HashTables:
+    index: HashTables, vectors: DataFrame, sample: DataFrame, k: int, recall: float, max_probes: int
+) -> dict[NormRange, HashTables]:
+    """Tables for each range, fitted to those of the sample's true neighbours that lie in it."""
     chosen = sample.toArrow().sort_by("id")
     ids = chosen["id"].to_numpy()
     queries = as_matrix(chosen["vector"].combine_chunks(), index.dimension)
@@ -148,14 +153,26 @@ def _fit(
     others = map_batches(vectors, brute_force, MATCHES).where("query_id <> vec_id")
     answers = F.broadcast(ranked(others, k))
     truth = vectors.join(answers, F.col("id") == F.col("vec_id")).toArrow()
-    if not len(truth):
-        return index
     truth = truth.sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    asked_by = np.searchsorted(ids, truth["query_id"].to_numpy())
+    asked_by, norms = np.searchsorted(ids, truth["query_id"].to_numpy()), truth["norm"].to_numpy()
     neighbours = as_matrix(truth["vector"].combine_chunks(), index.dimension)
-    index = index.fitted(queries, asked_by, neighbours, rows, recall, max_probes)
-    _log.info("%s has a recall of %.3f", index, index.recalls(queries, asked_by, neighbours)[-1])
-    return index
+
+    def fitted_to(part: NormRange) -> HashTables:
+        scaled = replace(index, radius=part.radius)
+        if part.rows <= BUCKET_ROWS:
+            return replace(scaled, tables=1)
+        inside = (part.shortest <= norms) & (norms <= part.radius)
+        # A range without any of them learns from all, as if they had its length.
+        known = (asked_by, neighbours * (part.radius / norms[:, None]))
+        if inside.any():
+            known = (asked_by[inside], neighbours[inside])
+        fitted = scaled.fitted(queries, *known, part.rows, recall, max_probes)
+        reached = fitted.recalls(queries, *known)[-1]
+        level = logging.INFO if reached >= recall else logging.WARNING
+        _log.log(level, "%s has a recall of %.3f", fitted, reached)
+        return fitted
+
+    return {part: fitted_to(part) for part in norm_ranges(vectors)}
 
 
 @dataclass(frozen=True)
@@ -247,7 +264,7 @@ def _search(vectors: DataFrame, queries: DataFrame, cells: _Cells, k: int) -> Da
                 elif stored:
                     yield from (stored.best_matches(part, k) for part in side)
 
-    candidates = vectors.withColumn("floor", F.lit(None).cast("double"))
+    candidates = vectors.select("id", "vector", F.lit(None).cast("double").alias("floor"))
     both = routed(candidates, False).unionByName(routed(queries, True))
     gathered = both.repartition("cell").sortWithinPartitions("cell", "is_query")
     return map_batches(gathered, search_cells, MATCHES)

@@ -13,6 +13,7 @@ from functools import cached_property
 import numpy as np
 
 MAX_FUNCTIONS = 32
+MAX_TABLES = 32
 # The search for the finest tables starts where a bucket holds about this many unrelated vectors.
 BUCKET_ROWS = 64
 # The width of a slot, in typical distances between a query and its neighbours.
@@ -71,7 +72,7 @@ class HashTables:
     ) -> "HashTables":
         """The finest tables, and their fewest probes, that find that share of the neighbours.
 
-        With no function left, a single bucket holds everything, so the recall is always reached.
+        If even the coarsest fall short, they are doubled in number, up to ``MAX_TABLES``.
         """
         gaps = self._on_equator(queries)[asked_by] - self._lifted(neighbours)
         distance = max(math.sqrt(np.square(gaps).sum(axis=1).mean()), _MIN_DISTANCE)
@@ -87,7 +88,10 @@ class HashTables:
             is_enough = trial.recalls(queries, asked_by, neighbours) >= recall
             if is_enough.any():
                 return replace(trial, probes=int(is_enough.argmax()) + 1)
-        return replace(self, tables=1, functions=0, probes=1)
+        if 2 * self.tables > MAX_TABLES:
+            return trial
+        more = replace(self, tables=2 * self.tables)
+        return more.fitted(queries, asked_by, neighbours, rows, recall, max_probes)
 
     def _lifted(self, vectors: np.ndarray) -> np.ndarray:
         inside = vectors / self.radius

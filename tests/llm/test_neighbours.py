@@ -8,7 +8,8 @@ import pytest
 
 from branchwise.llm import neighbours, queries
 from branchwise.llm.neighbours import nearest_neighbours
-from branchwise.llm.pstable import HashTables
+from branchwise.llm.norm_ranges import MAX_RANGES, norm_ranges
+from branchwise.llm.pstable import MAX_TABLES, HashTables
 from branchwise.llm.vectors import BestMatches
 
 
@@ -75,6 +76,45 @@ def test_fitted_tables_visit_a_small_part_of_clustered_data():
     assert np.mean(visited) < 0.05
 
 
+def test_two_long_vectors_do_not_spoil_the_index_of_the_others(spark, monkeypatch):
+    vectors, indexes, fit = clustered(10_000), {}, neighbours._fit
+    vectors[[1, 5001]] *= np.float32([[10], [100]])
+
+    def watched(*arguments):
+        indexes.update(fit(*arguments))
+        return indexes
+
+    monkeypatch.setattr(neighbours, "_fit", watched)
+    stored = table(spark, enumerate(vectors.tolist()))
+    result = nearest_neighbours(stored, stored.where("vec_id % 20 = 0"))
+    assert recall_of(result, vectors, 20) >= 0.9
+    assert [part.rows for part in indexes] == [1, 1, 9998]
+    *_, index = indexes.values()
+    buckets = index.buckets(np.delete(vectors, [1, 5001], axis=0))
+    visited = [np.isin(buckets, probed).any(axis=1) for probed in index.probed(vectors[::100])]
+    assert np.mean(visited) < 0.05
+
+
+def test_widely_spread_lengths_fill_a_bounded_number_of_ranges(spark):
+    ranges = norm_ranges(spark.range(1000).selectExpr("pow(1.5, id % 100) AS norm"))
+    assert len(ranges) == MAX_RANGES and sum(part.rows for part in ranges) == 1000
+    assert all(longer.shortest > shorter.radius for longer, shorter in zip(ranges, ranges[1:]))
+
+
+def test_a_recall_out_of_reach_adds_tables_and_never_gives_up_hashing():
+    vectors = clustered(200).astype(float)
+    index = HashTables(16, 1.0, 4).fitted(vectors[:5], np.arange(5), vectors[5:10], 200, 1.1, 8)
+    assert index.tables == MAX_TABLES and index.functions > 0
+
+
+def test_an_exact_search_finds_every_neighbour(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 16)).astype(np.float32)
+    stored = table(spark, enumerate(vectors.tolist()))
+    asking = stored.where("vec_id % 20 = 0")
+    result = nearest_neighbours(stored, asking, k=5, cell_values=16 * 100, exact=True)
+    assert recall_of(result, vectors, 5) == 1
+
+
 def test_a_table_hashes_alike_alone_and_among_the_others():
     vectors = clustered(200).astype(float)
     index = HashTables(16, 1.0, tables=3, functions=5, probes=9)
