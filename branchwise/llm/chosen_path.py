@@ -7,14 +7,16 @@ path in expectation, while less similar pairs part. A path ends in one of two wa
 * A small bucket is brute-forced on sketches, in one task.
 * A large bucket whose sets are alike on average would never shrink, and is passed on as a whole.
 
-Either way only a spanning forest leaves the bucket, never its pairs. Each level is one Spark round
-for all runs at once, and runs are added until, at the depths they reached, the target recall is
-met.
+Either way a spanning forest of the bucket ties its sets into groups. Only where these sprawl are a
+small bucket's likely pairs listed. Each level is one Spark round for all runs at once, and runs are
+added until, at the depths they reached, the target recall is met.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,13 @@ def signature_columns(tokens: np.ndarray) -> dict[str, pa.Array]:
     }
 
 
+class Buckets(NamedTuple):
+    """Where paths ended: the sets of the ``small`` buckets, and ties within the ``alike`` ones."""
+
+    small: DataFrame
+    alike: DataFrame
+
+
 @dataclass(frozen=True)
 class ChosenPaths:
     """``recall`` is the least chance that a pair right at the ``threshold`` meets in a bucket."""
@@ -55,9 +64,8 @@ class ChosenPaths:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold must be in (0, 1], and the recall in (0, 1)")
 
-    def ties(self, signatures: DataFrame, work: Workspace) -> DataFrame:
-        """Links ``(id, other_id)`` that connect the sets that may be similar."""
-        small, whole = [], []
+    def buckets(self, signatures: DataFrame, work: Workspace) -> Buckets:
+        small, whole = [], [signatures.selectExpr("id", "id AS other_id").limit(0)]
         depths: dict[int, int] = {}
         while runs := self._runs_to_add(depths):
             rows = _roots(signatures, runs)
@@ -73,10 +81,20 @@ class ChosenPaths:
                 whole.append(judged.where("alike").select("id", "other_id"))
                 diverse = judged.where("NOT alike")
                 rows, runs = self._split(diverse), diverse.agg(F.collect_set("run")).first()[0]
-        buckets = reduce(DataFrame.unionByName, small).select("path", "id", "sketch")
-        gathered = buckets.repartition("path").sortWithinPartitions("path")
+        return Buckets(*(reduce(DataFrame.unionByName, parts) for parts in (small, whole)))
+
+    def ties(self, buckets: Buckets) -> DataFrame:
+        """Links ``(id, other_id)`` that connect the sets that may be similar."""
+        gathered = _by_path(buckets.small.select("path", "id", "sketch"))
         compared = map_batches(gathered, self._brute_force, "id long, other_id long")
-        return reduce(DataFrame.unionByName, whole, compared)
+        return compared.unionByName(buckets.alike)
+
+    def pairs(self, small: DataFrame) -> DataFrame:
+        """The likely pairs of sets that differ in ``group_id``, with the first ``path`` of each."""
+        gathered = _by_path(small.select("path", "run", "id", "group_id", "sketch"))
+        schema = "path long, run int, id long, other_id long"
+        met = map_batches(gathered, self._likely_pairs, schema)
+        return met.groupBy("id", "other_id").agg(F.min(F.struct("run", "path")).path.alias("path"))
 
     def _runs_to_add(self, depths: dict[int, int]) -> list[int]:
         """The numbers of the runs that the recall still needs, after runs of the given depths."""
@@ -118,21 +136,45 @@ class ChosenPaths:
         return rows.select("id", "sketch", "bits", "run", F.explode(children).alias("path"))
 
     def _brute_force(self, batches: Batches) -> Batches:
-        needed = self._less_errors(4) * TOKENS
         for batch in whole_groups(batches, "path"):
-            paths = np.append(batch["path"].to_numpy(), ~batch["path"][-1].as_py())
             ids, sets = np.unique(batch["id"].to_numpy(), return_inverse=True)
-            sketches = Ragged.of_bytes(batch["sketch"]).values.reshape(-1, TOKENS)
-            groups, rows, gap = np.arange(len(ids)), np.arange(len(batch)), 1
-            # Every row meets the one `gap` rows on, in all buckets at once, unless they are tied.
-            while len(rows := rows[paths[rows] == paths[rows + gap]]):
-                one = rows[groups[sets[rows]] != groups[sets[rows + gap]]]
-                one = one[(sketches[one] == sketches[one + gap]).sum(axis=1) >= needed]
+            groups, sketches = np.arange(len(ids)), _sketches(batch)
+            for rows, gap in _meetings(batch):
+                untied = rows[groups[sets[rows]] != groups[sets[rows + gap]]]
+                one = self._likely(sketches, untied, gap)
                 groups = smallest_linked(groups, sets[one], sets[one + gap])
-                gap += 1
             tied = np.flatnonzero(ids[groups] != ids)
             yield pa.record_batch({"id": ids[tied], "other_id": ids[groups[tied]]})
 
+    def _likely_pairs(self, batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "path"):
+            groups, sketches = batch["group_id"].to_numpy(), _sketches(batch)
+            for rows, gap in _meetings(batch):
+                one = self._likely(sketches, rows[groups[rows] != groups[rows + gap]], gap)
+                found = batch.select(["path", "run", "id"]).take(one)
+                yield found.append_column("other_id", batch["id"].take(one + gap))
+
+    def _likely(self, sketches: np.ndarray, rows: np.ndarray, gap: int) -> np.ndarray:
+        agreeing = (sketches[rows] == sketches[rows + gap]).sum(axis=1)
+        return rows[agreeing >= self._less_errors(4) * TOKENS]
+
+
+def _by_path(rows: DataFrame) -> DataFrame:
+    return rows.repartition("path").sortWithinPartitions("path", "id")
+
+
+def _sketches(batch: pa.RecordBatch) -> np.ndarray:
+    return Ragged.of_bytes(batch["sketch"]).values.reshape(-1, TOKENS)
+
+
+def _meetings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+    """For all buckets at once and each gap, the rows whose bucket goes on for that many more."""
+    paths = np.append(batch["path"].to_numpy(), ~batch["path"][-1].as_py())
+    rows, gap = np.arange(len(batch)), 1
+    while len(rows := rows[paths[rows] == paths[rows + gap]]):
+        yield rows, gap
+        gap += 1
+
 
 def _roots(signatures: DataFrame, runs: list[int]) -> DataFrame:
     path = F.xxhash64("run", F.col("tokens")[F.col("run") % TOKENS]).alias("path")

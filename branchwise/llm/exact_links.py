@@ -31,6 +31,7 @@ TYPICAL_SHINGLES = 512
 
 _MATRIX_CELLS = 1 << 22
 _OUTSKIRTS, _MIDDLE, _CORE = _ZONES = range(3)
+_LINKS = "id long, links long, other_id long"
 _TILE = ("group_id", "low", "high")
 
 
@@ -53,10 +54,24 @@ def exact_links(sets: DataFrame, threshold: float, block_sets: int, work: Worksp
         "id", "core_copies - copies AS links", "core_id AS other_id"
     )
     compare = partial(_compare_tiles, threshold=threshold)
-    compared = map_batches(_tiles(placed), compare, "id long, links long, other_id long")
+    compared = map_batches(_tiles(placed), compare, _LINKS)
     return work.spool(compared.unionByName(within_core))
 
 
+def pair_links(sets: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Like :func:`exact_links`, but for distinct ``pairs`` only. Each ``path`` is a tile."""
+    ends = F.array(F.struct("id", "other_id"), F.expr("struct(other_id AS id, id AS other_id)"))
+    members = (
+        pairs.select(F.col("path").alias("group_id"), F.inline(ends))
+        .groupBy("group_id", "id")
+        .agg(F.collect_list("other_id").alias("partners"))
+    )
+    whole = sets.selectExpr("id", "copies", "size(shingles) AS size", "shingles AS difference")
+    tiles = members.join(whole, "id").withColumns(dict.fromkeys(("low", "high", "block"), F.lit(0)))
+    gathered = tiles.repartition("group_id").sortWithinPartitions("group_id", "id")
+    return map_batches(gathered, partial(_compare_tiles, threshold=threshold), _LINKS)
+
+
 def _around_centres(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set's ``difference``, in which the ``extras`` that the centre lacks come first."""
     centre = F.coalesce("centre", F.array())
@@ -155,6 +170,10 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     total = sizes[low, None] + sizes[high]
     # Twice the intersection over twice the union.
     is_linked = ((total - apart) / (total + apart) >= threshold) & (low[:, None] != high)
+    if "partners" in tile.schema.names:
+        partners, is_listed = Ragged.of_lists(tile["partners"]), np.zeros_like(is_linked)
+        is_listed[partners.owners, np.searchsorted(ids, partners.values)] = True
+        is_linked &= is_listed
 
     links = np.zeros(len(ids), np.int64)
     links[low], links[high] = is_linked @ copies[high], copies[low] @ is_linked

@@ -2,6 +2,8 @@
 
 Documents with equal n-gram sets are folded into one first. The chosen-path join then gathers the
 sets into candidate groups, and only those are read again and compared exactly, so no link is false.
+A group that sprawls, like a long series of revisions, is not compared as a whole: only its likely
+pairs are, each in the bucket where it first met.
 """
 
 from functools import partial
@@ -12,13 +14,13 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import or_zero
 from branchwise.llm.arrays import sliced
-from branchwise.llm.chosen_path import SIGNATURE, ChosenPaths, signature_columns
-from branchwise.llm.exact_links import exact_links
+from branchwise.llm.chosen_path import SIGNATURE, Buckets, ChosenPaths, signature_columns
+from branchwise.llm.exact_links import exact_links, pair_links
 from branchwise.llm.rows import ROW_KEY, keyed_texts, with_facts
 from branchwise.llm.shingles import min_hashes, set_digests, shingle_sets
 from branchwise.llm.workers import Batches, map_batches
 from branchwise.operators.components import smallest_connected
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import lookup, with_keys_of
 from branchwise.scratch import Workspace, spool
 
 # Up to this many rows of a few numbers are broadcast, so that the texts need no shuffle.
@@ -37,7 +39,8 @@ def jaccard_classes(
 
     Words are what lies between ASCII white space. A text of fewer words is a single n-gram, so null
     and empty texts are copies of each other. Rows with a null id take no part. Rows that share an
-    id are one document, with the text that has the smallest hash.
+    id are one document, with the text that has the smallest hash. Other columns are ignored, and an
+    empty table gives no rows.
     """
     return _classes(docs, width, paths, block_sets).select(
         F.col("doc").alias("doc_id"), "class_id", "n_links", "n_copies"
@@ -49,7 +52,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row, that with the smallest id, of each class of :func:`jaccard_classes`.
 
-    Rows with a null id all stay.
+    Rows with a null id all stay, and so do all columns, whatever they are called.
     """
     classes = _classes(docs, width, paths, block_sets)
     unusual = classes.where("class_id <> doc OR rows > 1").select(*ROW_KEY, "class_id")
@@ -74,14 +77,16 @@ def _classes(docs: DataFrame, width: int, paths: ChosenPaths, block_sets: int) -
         signed = work.spool(map_batches(texts, partial(_signatures, width=width), schema))
         documents = work.spool(_fold_copies(signed))
 
-        tied = smallest_connected(paths.ties(_distinct_signatures(signed, documents), work))
-        groups = tied.union(tied.select("group_id", "group_id").distinct())
+        buckets = paths.buckets(_distinct_signatures(signed, documents), work)
+        groups, pairs = _candidates(paths, buckets, work)
         candidates = work.spool(documents.where("id = doc").join(groups, "id").drop("rows"))
         chosen = texts.join(_broadcast_if_small(candidates), key).drop(*key).dropDuplicates(["id"])
         schema = "id long, copies long, group_id long, shingles array<long>"
         sets = work.spool(map_batches(chosen, partial(_sets, width=width), schema))
 
-        links = exact_links(sets, paths.threshold, block_sets, work)
+        links = exact_links(_grouped(sets, pairs), paths.threshold, block_sets, work)
+        if pairs is not None:
+            links = links.unionByName(work.spool(pair_links(sets, pairs, paths.threshold)))
         classes = smallest_connected(links.select("id", "other_id"))
         linked = links.groupBy("id").agg(F.sum("links").alias("links")).join(classes, "id", "left")
         return spool(
@@ -95,6 +100,36 @@ def _classes(docs: DataFrame, width: int, paths: ChosenPaths, block_sets: int) -
         )
 
 
+def _candidates(
+    paths: ChosenPaths, buckets: Buckets, work: Workspace
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``group_id`` of each set that may have a link, and any pairs to compare across groups.
+
+    A group sprawls if more than two buckets' worth of its sets lie outside the alike buckets. It
+    then falls apart into what those buckets connect, and single sets.
+    """
+    groups = _groups(paths.ties(buckets))
+    loose = groups.join(buckets.alike.select("id").distinct(), "id", "left_anti")
+    sprawling = loose.groupBy("group_id").count().where(F.col("count") > 2 * paths.bucket_limit)
+    if not sprawling.count():
+        return groups, None
+    members = with_keys_of(groups, sprawling, ["group_id"]).select("id")
+    parts = members.join(_groups(buckets.alike.join(members, "id")), "id", "left")
+    parts = work.spool(parts.withColumn("group_id", F.coalesce("group_id", "id")))
+    pairs = work.spool(paths.pairs(buckets.small.join(parts, "id")))
+    return groups.join(parts, "id", "left_anti").unionByName(parts), pairs
+
+
+def _groups(ties: DataFrame) -> DataFrame:
+    tied = smallest_connected(ties)
+    return tied.union(tied.select("group_id", "group_id").distinct())
+
+
+def _grouped(sets: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """The sets that are not alone in their group, as only those of a sprawling one can be."""
+    return sets if pairs is None else with_keys_of(sets, sets.where("id <> group_id"), ["group_id"])
+
+
 def _fold_copies(signed: DataFrame) -> DataFrame:
     """Per document: its number of ``rows``, and its set's smallest ``id`` and ``copies``."""
     documents = signed.groupBy("doc").agg(

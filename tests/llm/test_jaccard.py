@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from branchwise.llm import queries
+from branchwise.llm import jaccard, queries
 from branchwise.llm.chosen_path import ChosenPaths
 from branchwise.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, documents, prose
@@ -62,6 +62,22 @@ def test_split_buckets_and_tiled_groups_lose_no_link(spark, threshold):
     assert found(classes) == all_pairs(rows, threshold)
 
 
+def test_a_long_series_of_revisions_is_compared_only_where_it_meets(spark, monkeypatch):
+    """Each text overlaps the next, and the first has a crowd of near copies too."""
+    words, compared, exact_links = prose(4, 9100).split(), [], jaccard.exact_links
+    texts = [" ".join(words[at : at + 100]) for at in range(0, 9000, 9)]
+    rows = list(enumerate(texts + [edited(texts[0], 1, seed) for seed in range(150)]))
+
+    def watched(sets, *options):
+        compared.append(sets.count())
+        return exact_links(sets, *options)
+
+    monkeypatch.setattr(jaccard, "exact_links", watched)
+    paths = ChosenPaths(recall=0.99999, bucket_limit=50)
+    assert found(jaccard_classes(documents(spark, rows), paths=paths)) == all_pairs(rows)
+    assert 150 <= compared[0] < 170
+
+
 def test_the_report_equals_all_pairs_on_the_sample(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet")
     rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True)
