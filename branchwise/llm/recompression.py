@@ -7,19 +7,21 @@ names without a dictionary, and the rounds need no shuffle between them.
 
 Near the ends of a repeated stretch, the parse depends on what lies outside. Each symbol therefore
 tracks its *reach*: the words that were looked at to form it. Wherever these words recur, so does
-the symbol.
+the symbol. A stretch that is recompressed on its own has no outside, and ends as one symbol that
+depends on nothing but its words. That symbol's name stands for the stretch everywhere.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from branchwise.llm.arrays import differs_from_previous, mixed
+from branchwise.llm.arrays import differs_from_previous, mixed, ranges
 
 ROUNDS = 4
 # Fewer words than this are shared by chance too often to hint at a long repeat.
 MIN_REACH = 6
 
+_WORDS_AT_ONCE = 1 << 18
 # Odd multipliers that keep the names of runs and of ordered pairs apart.
 _RUN, _PAIR = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 
@@ -53,6 +55,52 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     return starts, np.append(window, reaches)[chosen]
 
 
+def top_symbols(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The name of the one symbol that each stretch of words becomes; signed, as Spark stores it."""
+    tops = np.zeros(len(starts), np.uint64)
+    step = max(_WORDS_AT_ONCE // int(lengths.max(initial=1)), 1)
+    for first in range(0, len(starts), step):
+        spelled = ranges(starts[first : first + step], lengths[first : first + step])
+        names, owners, number = words[spelled.values], spelled.owners.astype(np.int32), 0
+        while len(names):
+            names, owners = _recompressed(names, owners, number)
+            is_first = differs_from_previous(owners)
+            is_top = is_first & np.append(is_first[1:], True)
+            if is_top.any():
+                tops[first + owners[is_top]] = names[is_top]
+                names, owners = names[~is_top], owners[~is_top]
+            number += 1
+    return tops.view(np.int64)
+
+
+def _recompressed(names: np.ndarray, owners: np.ndarray, number: int) -> tuple[np.ndarray, ...]:
+    """One round over separate stretches: their runs, and then their left-right pairs."""
+    is_head = differs_from_previous(names, owners)
+    if not is_head.all():
+        heads = np.flatnonzero(is_head)
+        names, owners = _run_names(names, heads), owners[heads]
+    # Every round splits the alphabet afresh, so any two neighbours are paired sooner or later.
+    is_left = (names * (mixed(np.full(1, number + 1, np.uint64)) | 1)).view(np.int64) < 0
+    is_second = np.append(False, is_left[:-1] & ~is_left[1:] & (owners[:-1] == owners[1:]))
+    kept = np.flatnonzero(~is_second)
+    return _pair_names(names, np.flatnonzero(is_second))[kept], owners[kept]
+
+
+def _run_names(names: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """One name for each run that starts at one of the ``heads``; a run of one keeps its own."""
+    runs, counts = names[heads], np.diff(heads, append=len(names))
+    repeated = np.flatnonzero(counts > 1)
+    runs[repeated] = mixed(runs[repeated] + counts[repeated].view(np.uint64) * _RUN)
+    return runs
+
+
+def _pair_names(names: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The names, with that of a pair in the place before each of the ``seconds``."""
+    paired = names.copy()
+    paired[seconds - 1] = mixed(names[seconds - 1] * _PAIR + names[seconds])
+    return paired
+
+
 def _high_symbols(words: np.ndarray, window: int) -> Level:
     places = np.arange(len(words), dtype=np.int32)
     level = Level(words, places, places, places + 1)
@@ -68,11 +116,8 @@ def _high_symbols(words: np.ndarray, window: int) -> Level:
 
 def _compress_runs(level: Level, words: np.ndarray) -> Level:
     heads = np.flatnonzero(differs_from_previous(level.names))
-    counts = np.diff(heads, append=len(level.names))
-    tails = heads + counts - 1
-    names, starts = level.names[heads], level.starts[heads]
-    repeated = np.flatnonzero(counts > 1)
-    names[repeated] = mixed(names[repeated] + counts[repeated].view(np.uint64) * _RUN)
+    tails = np.append(heads[1:], len(level.names)) - 1
+    names, starts = _run_names(level.names, heads), level.starts[heads]
 
     # One differing word mostly shows that a run ends; else it takes the whole neighbouring symbol.
     first_words, last_words = words[starts], words[np.append(starts[1:], len(words)) - 1]
@@ -94,9 +139,8 @@ def _compress_pairs(level: Level, number: int, word_count: int) -> tuple[Level,
     lefts = np.where(is_left, level.lefts, np.append(np.int32(-1), level.lefts[:-1]))
     rights = np.where(is_left, np.append(level.rights[1:], np.int32(word_count + 1)), level.rights)
     is_second = np.append(False, is_left[:-1] & ~is_left[1:])
-    seconds, names = np.flatnonzero(is_second), level.names.copy()
-    names[seconds - 1] = mixed(names[seconds - 1] * _PAIR + names[seconds])
-    merged = Level(names, level.starts, lefts, rights)
+    seconds = np.flatnonzero(is_second)
+    merged = Level(_pair_names(level.names, seconds), level.starts, lefts, rights)
     return merged.take(np.flatnonzero(~is_second)), merged.take(seconds - 1)
 
 

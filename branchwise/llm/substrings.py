@@ -1,17 +1,17 @@
 """Removing passages that a corpus has had before, found through recompression symbols.
 
-Fingerprinting every window would shuffle several times the corpus. Instead:
+Naming every window would shuffle several times the corpus. Instead:
 
 1. **Reveal.** Recompression gives each window an anchor, which about ten consecutive windows share.
-   Such a *stretch* is shuffled as one row. If nobody else has its anchor, its windows are unique.
-   If an earlier stretch has the same words, they all are repeats.
+   Such a *stretch* is shuffled as one row of two symbols: that of its anchor, and its own. If
+   nobody else has the first, its windows are unique. If an earlier one has both, they are repeats.
 2. **Verify.** Stretches that share an anchor but differ, mostly the ends of a long repeat, are
-   compared window by window.
+   compared by the symbol of each window.
 3. **Cut** the repeated windows out of the texts.
 
-No repeat can be missed. Words are taken as equal if 128 bits of fingerprints are. Each slice of
-texts settles its own repeats first, and then those of what its task has sent before, so common
-passages are no hot keys.
+No repeat can be missed. Two words are taken as equal if their 64-bit hashes are, and two stretches
+of such words if two 64-bit names are. Each slice of texts settles its own repeats first, and then
+those of what its task has sent before, so common passages are no hot keys.
 """
 
 from functools import partial
@@ -29,10 +29,10 @@ from branchwise.llm.arrays import (
     sliced,
     text_slices,
 )
-from branchwise.llm.recompression import window_anchors
+from branchwise.llm.recompression import top_symbols, window_anchors
 from branchwise.llm.rows import ROW_KEY, keyed_texts, with_facts
 from branchwise.llm.sent_keys import SentKeys
-from branchwise.llm.words import Fingerprints, Words, split_words
+from branchwise.llm.words import Words, split_words
 from branchwise.llm.workers import Batches, map_batches, whole_text
 from branchwise.operators.joins import lookup
 from branchwise.scratch import Workspace, spool
@@ -53,6 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, counts: bool = True) -> Da
 
     Every row is kept; a null text stays null and has no words. Null ids come last. Rows that share
     an id are ordered by a hash of their text, and equal ones are one document with one result.
+    Other columns are passed on, but one named like an added one is replaced. No rows give no rows.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
@@ -108,12 +109,12 @@ def _anchored_stretches(batches: Batches, window: int) -> Batches:
     sent = SentKeys()
     for batch in sliced(batches):
         words = split_words(Ragged.of_bytes(batch["text"]))
-        windows, fingerprints = words.windows(window).values, Fingerprints(words.hashes)
+        windows = words.windows(window).values
         starts, lengths = (column[windows] for column in window_anchors(words.hashes, window))
         heads = np.flatnonzero(differs_from_previous(starts, lengths))
         firsts, counts = windows[heads], np.diff(heads, append=len(windows))
-        anchors = fingerprints.of(starts[heads], lengths[heads])
-        contents = fingerprints.of(firsts, counts + window - 1)
+        anchors = top_symbols(words.hashes, starts[heads], lengths[heads])
+        contents = top_symbols(words.hashes, firsts, counts + window - 1)
         yield _stretch_rows(batch, words, firsts, counts, anchors, contents, sent)
 
 
@@ -122,8 +123,11 @@ def _suspect_windows(batches: Batches, window: int) -> Batches:
     for batch in sliced(batches):
         words = split_words(Ragged.of_bytes(batch["text"]))
         firsts = np.flatnonzero(_covered(words, batch["suspect"], 0))
-        keys = Fingerprints(words.hashes).of(firsts, window)
-        contents = Fingerprints(mixed(words.hashes)).of(firsts, window)
+        # Other names for the words give another parse, and so a second symbol.
+        keys, contents = (
+            top_symbols(names, firsts, np.full(len(firsts), window))
+            for names in (words.hashes, mixed(words.hashes))
+        )
         yield _stretch_rows(batch, words, firsts, np.ones_like(firsts), keys, contents, sent)
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from branchwise.llm import queries
 from branchwise.llm.arrays import mixed
-from branchwise.llm.recompression import window_anchors
+from branchwise.llm.recompression import top_symbols, window_anchors
 from branchwise.llm.substrings import remove_repeats
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, documents, prose
 from tests.support import settings as session_settings
@@ -123,3 +123,13 @@ def test_the_report_equals_brute_force_on_the_sample(spark, medium_dir):
             (doc_id, count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         )
     assert sorted(queries.substring_dedup(spark, medium_dir).collect()) == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 3), max_size=25))
+def test_two_stretches_become_the_same_symbol_only_if_they_have_the_same_words(words):
+    places = [(start, end) for end in range(len(words) + 1) for start in range(end)]
+    starts, ends = np.array(places, np.int64).reshape(-1, 2).T
+    names = top_symbols(mixed(np.array(words, np.uint64)), starts, ends - starts).tolist()
+    spelled = [tuple(words[start:end]) for start, end in places]
+    assert len(set(names)) == len(set(spelled)) == len(set(zip(names, spelled)))
