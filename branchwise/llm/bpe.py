@@ -29,7 +29,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, leaf_chars: int = 16_3
 
     No special tokens are added, but their strings in a text become their ids. A text of up to
     ``leaf_chars`` bytes is a single leaf, and is not shuffled. Null and empty texts have no ids.
-    Rows with null or repeated ids, and repeated rows, each keep their own result.
+    Rows with null or repeated ids, and repeated rows, each keep their own result. Other columns are
+    ignored, and an empty table gives no rows.
     """
     vocabulary = _byte_level(docs, tokenizer)
 
@@ -48,6 +49,7 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add the ``text`` that ``ids`` spell, special tokens included.
 
     Null or no ids give an empty text, unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
+    Every row and column is passed on, except that an earlier ``text`` is replaced.
     """
     vocabulary = _byte_level(encoded, tokenizer)
 

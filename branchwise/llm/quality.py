@@ -122,7 +122,8 @@ def fit_quality_model(
 
     At most ``max_examples`` labelled ids are used, chosen by hash, so a rerun gives the same model.
     Null ids and labels other than 0 and 1 are ignored. An id counts once, with its lowest label and
-    its first text in sort order. Without any example, every text scores 0.5.
+    its first text in sort order. Without any example, as when a table is empty, every text scores
+    0.5. Other columns of either table are ignored, whatever they are called.
     """
     prepare(docs.sparkSession)
     size = 1 << ngrams.bits

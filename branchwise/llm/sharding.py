@@ -48,7 +48,8 @@ def assign_shards(
 
     Slots follow a hash of ``doc_id``, which mixes the documents of a shard. They are counted in
     ``2 ** cell_bits`` cells per shard, so neither a shard nor a hot ``key`` meets in one task.
-    A null key is a key like any other. Rows that share a ``doc_id`` take consecutive slots.
+    A null key is a key like any other. Rows that share a ``doc_id`` take consecutive slots. Other
+    columns are passed on, but an earlier ``shard`` or ``slot`` is replaced. No rows give no rows.
     """
     order = F.xxhash64(F.col("doc_id").cast("long"))
     rows = docs.select(

@@ -30,7 +30,8 @@ def count_tokens(
 
     The table holds the ``table_entries`` most frequent pre-tokens of about ``sample_docs`` random
     documents, in at most 136 bytes each. Tokenizers other than byte-level BPE see whole texts.
-    Every row is kept and counted on its own, whatever its id; null and empty texts count 0.
+    Every row is kept and counted on its own, whatever its id; null and empty texts count 0. Other
+    columns are passed on, but an earlier ``n_tokens`` is replaced. An empty table stays empty.
     """
     vocabulary = Vocabulary(docs.sparkSession, tokenizer)
     table = docs.sparkSession.sparkContext.broadcast(

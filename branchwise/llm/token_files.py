@@ -53,6 +53,7 @@ def write_token_files(
     ``folder`` must be new, and on a file system that all executors reach through Arrow. Ids take
     16 bits if the vocabulary allows, else 32. Every row is a document: a null or empty text is only
     the end id, null ids come last, and rows that share an id are ordered by a hash of their text.
+    Other columns are ignored, and an empty table gives a folder that reads back as no rows.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)

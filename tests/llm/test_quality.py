@@ -1,14 +1,17 @@
 """The classifier is accurate on held-out documents, repeatable, and defined for odd rows."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from branchwise.llm import queries
-from branchwise.llm.quality import Ftrl, fit_quality_model
-from tests.llm.corpus import documents, odd_rows
+from branchwise.llm.quality import Ftrl, HashedNgrams, QualityModel, fit_quality_model
+from tests.llm.corpus import documents, odd_rows, prose
 
 
 def accuracy_by_class(scored, labels, label):
@@ -40,6 +43,40 @@ def test_a_bounded_sample_in_shards_gives_the_same_good_model_twice(spark, mediu
     ) > 0.8
 
 
+def test_training_and_scoring_equal_a_plain_ftrl_on_unhashed_ngrams():
+    ftrl, pull, squares = Ftrl(), Counter(), Counter()
+
+    def features(text):
+        words = text.split()
+        words = ["ditto" if word == last else word for last, word in zip(["", *words], words)]
+        counts = Counter(["intercept", "brevity", *zip(words), *zip(words, words[1:])])
+        length = math.hypot(*counts.values())
+        return {name: count / length for name, count in counts.items()} | {"intercept": 1}
+
+    def weight(name):
+        shrunk = math.copysign(max(abs(pull[name]) - ftrl.l1, 0), pull[name])
+        return -shrunk / ((ftrl.beta + math.sqrt(squares[name])) / ftrl.alpha + ftrl.l2)
+
+    def chance(text):
+        return 1 / (1 + math.exp(-sum(weight(name) * x for name, x in features(text).items())))
+
+    texts = [prose(seed, seed % 20, 12 if seed % 2 else 20) for seed in range(60)]
+    labels = [seed % 2 for seed in range(40)]
+    for text, label in list(zip(texts, labels)) * ftrl.epochs:
+        error = chance(text) - label
+        for name, value in features(text).items():
+            grown = squares[name] + (error * value) ** 2
+            rate_change = (math.sqrt(grown) - math.sqrt(squares[name])) / ftrl.alpha
+            pull[name] += error * value - rate_change * weight(name)
+            squares[name] = grown
+
+    ngrams = HashedNgrams(bits=22)
+    numbers, values = ngrams.of(pa.array(texts))
+    examples = zip(numbers.rows(), numbers._replace(values=values).rows(), labels)
+    model = QualityModel(ngrams, ftrl.train(list(examples), 1 << ngrams.bits))
+    assert model.chances(pa.array(texts)) == pytest.approx(list(map(chance, texts)))
+
+
 def test_one_update_follows_the_formula_and_weak_features_stay_zero():
     example = (np.array([0, 1]), np.array([1.0, 0.1]), 1)
     weights = Ftrl(alpha=2, beta=1, l1=0.1, l2=0.25, epochs=1).train([example], 3)

@@ -5,9 +5,12 @@ from hashlib import sha256
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from branchwise.llm import queries
+from branchwise.llm import bpe, queries
 from branchwise.llm.report_sql import REPEATED_WORDS_SQL, SIMILAR_DOCUMENTS_SQL
+from branchwise.llm.substrings import remove_repeats
+from branchwise.llm.token_counts import count_tokens
 from tests.support import bag, check_each
 
 NOTHING = sha256(b"").hexdigest()
@@ -22,6 +25,7 @@ EXPECTED = {
     queries.shard_assignment: {"size": 16, "text_crc32": 0},
     queries.substring_dedup: {"n_words": 0, "n_removed": 0, "kept_sha256": NOTHING},
     queries.bpe_round_trip: {"n_tokens": 0, "ids_sha256": NOTHING, "decoded_sha256": NOTHING},
+    queries.rank_bpe_round_trip: {"n_tokens": 0, "ids_sha256": NOTHING, "decoded_sha256": NOTHING},
 }
 
 
@@ -41,6 +45,21 @@ def test_a_null_text_is_reported_as_an_empty_one(spark, tmp_path):
     check_each(check, *EXPECTED)
 
 
+def test_a_column_that_is_named_like_a_result_is_replaced(spark):
+    results = {
+        count_tokens: {"n_tokens": 2},
+        remove_repeats: {"n_words": 2, "n_removed": 0, "removed": []},
+        bpe.decode: {"text": "!"},
+    }
+    docs = spark.sql("SELECT 1L AS doc_id, 'two words' AS text, array(0) AS ids")
+
+    def check(operator):
+        given = docs.withColumns(dict.fromkeys(results[operator], F.lit("earlier")))
+        assert operator(given).first().asDict() == given.first().asDict() | results[operator]
+
+    check_each(check, *results)
+
+
 @pytest.mark.parametrize(
     ("report", "sql", "finding"),
     [
