@@ -5,8 +5,8 @@ score of its ``k``-th best so far, and three steps spare it most products:
 
 1. By the Cauchy-Schwarz inequality, a query is done with the first bucket whose longest vector is
    too short to reach its floor.
-2. Inside a bucket, the query's weakest coordinates are set aside, as many as cannot reach the floor
-   even at the bucket's greatest values. Only the others, its *focus*, are looked up. A vector
+2. Inside a bucket, the query's weakest coordinates are set aside, as many as stay well below the
+   floor even at the bucket's greatest values. Only the others, its *focus*, are looked up. A vector
    survives if its product on those, plus a bound on the rest, reaches the floor.
 3. The survivors are scored exactly, in integers.
 
@@ -22,6 +22,8 @@ import numpy as np
 from branchwise.llm.arrays import Ragged, bounds_of, differs_from_previous, ranges
 
 BUCKET_VECTORS = 2048
+# The share of the floor that the coordinates set aside may add. More of them let more survive.
+ASIDE_SHARE = 0.5
 
 # The most numbers in one of the working arrays, but for a single vector that has more.
 _STEP_VALUES = 1 << 21
@@ -122,7 +124,7 @@ class _Bucket:
         potentials = weights * self._greatest[queries.coordinates]
         weakest_first = np.lexsort((potentials, owners))
         totals = bounds_of(potentials[weakest_first])
-        is_aside = totals[1:] - totals[queries.bounds[owners]] < floors[owners]
+        is_aside = totals[1:] - totals[queries.bounds[owners]] < ASIDE_SHARE * floors[owners]
         aside, focus = weakest_first[is_aside], weakest_first[~is_aside]
 
         met = self._lists.take(queries.coordinates[focus])
