@@ -55,7 +55,7 @@ def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*member, difference.alias("difference"), "level", "other_level")
         .where(F.col("difference").isNotNull())
     )
-    return lookup(answers, asked, ["question"], "inner").select("request_id", *answers.columns[1:])
+    return fan_out(answers, asked, ["question"]).select("request_id", *answers.columns[1:])
 
 
 def upline_chain(spark: SparkSession, data_dir: str) -> DataFrame:

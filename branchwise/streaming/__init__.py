@@ -2,5 +2,6 @@
 
 Rows may be repeated or late by any amount, and must still count exactly once, so no watermark drops
 any. What a job must remember per key is in Spark's RocksDB state store, where a micro-batch touches
-only its own keys. Its results go to a :class:`~branchwise.streaming.journal.Journal` as a delta.
+only its own keys. Its results go to a :class:`~branchwise.streaming.journal.Journal` as a delta,
+and :func:`~branchwise.streaming.results.read_stream_table` reads them by the job's name.
 """

@@ -8,14 +8,6 @@ from branchwise import build_session
 from tests.support import write_tables
 from tests.tangle import tangled_tables
 
-UNLOGGED_EVENTS = [
-    "SparkListenerTaskStart",
-    "SparkListenerStageSubmitted",
-    "SparkListenerStageCompleted",
-    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
-    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
-]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -35,13 +27,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
-            # Some tests read from this log how many rows were shuffled.
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.eventLog.includeTaskMetricsAccumulators": "false",
-            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

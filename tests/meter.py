@@ -1,10 +1,11 @@
-"""What the tasks of a block of code read and shuffled, from the session's event log."""
+"""What the tasks of a block of code read, shuffled and wrote, from an event log of that block."""
 
 import json
-import uuid
+from collections import defaultdict
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 _LABEL = "tests.meter"
 
@@ -16,34 +17,64 @@ class Work:
     bytes_shuffled: int = 0
     rows_written: int = 0
 
+    def add(self, metrics):
+        self.rows_read += metrics["Input Metrics"]["Records Read"]
+        self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        self.rows_written += metrics["Output Metrics"]["Records Written"]
+
+
+@contextmanager
+def metered(spark):
+    """The work is known when the block has ended. Streams and threads that it starts count too."""
+    with metered_by_label(spark) as works, labelled(spark, "block"):
+        yield works["block"]
+
+
+@contextmanager
+def labelled(spark, label):
+    spark.sparkContext.setLocalProperty(_LABEL, label)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_LABEL, None)
+
+
+@contextmanager
+def metered_by_label(spark, only_batches=False):
+    """The work of each :func:`labelled` block within this one, or only that of micro-batches."""
+    works, stages = defaultdict(Work), {}
+    with TemporaryDirectory() as folder:
+        with _event_log(spark.sparkContext, Path(folder)):
+            yield works
+        (log,) = Path(folder).glob("[!.]*")
+        for event in map(json.loads, log.read_bytes().splitlines()):
+            job = event.get("Properties", {})
+            if _LABEL in job and (not only_batches or "streaming.sql.batchId" in job):
+                stages |= dict.fromkeys(event.get("Stage IDs", []), job[_LABEL])
+            if "Task Metrics" in event and event["Stage ID"] in stages:
+                works[stages[event["Stage ID"]]].add(event["Task Metrics"])
+
 
 @contextmanager
-def metered(spark, only_batches=False):
-    """The work is known when the block has ended. Streams and threads that it starts count too.
-
-    With ``only_batches``, all work outside the micro-batches of a stream is left out.
-    """
-    context, label, work = spark.sparkContext, uuid.uuid4().hex, Work()
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
-    begin = log.stat().st_size
-    context.setLocalProperty(_LABEL, label)
+def _event_log(context, folder):
+    unneeded = [
+        *(f"SparkListener{name}" for name in ("TaskStart", "StageSubmitted", "StageCompleted")),
+        "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+        "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    ]
+    java, core = context._jvm, context._jsc.sc()
+    settings = core.getConf().set("spark.eventLog.excludedPatterns", ",".join(unneeded))
+    for option in ("compress", "rolling.enabled", "includeTaskMetricsAccumulators"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    listener = java.org.apache.spark.scheduler.EventLoggingListener(
+        "meter", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    core.addSparkListener(listener)
     try:
-        yield work
+        yield
+        core.listenerBus().waitUntilEmpty(60_000)
     finally:
-        context.setLocalProperty(_LABEL, None)
-    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
-    stages, marks = set(), [label.encode(), b"streaming.sql.batchId" if only_batches else b""]
-    with log.open("rb") as events:
-        events.seek(begin)
-        for line in filter(lambda line: line.endswith(b"\n"), events):
-            if line.startswith(b'{"Event":"SparkListenerJobStart"'):
-                if all(mark in line for mark in marks):
-                    stages.update(json.loads(line)["Stage IDs"])
-            elif line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                task = json.loads(line)
-                if task["Stage ID"] in stages and (metrics := task.get("Task Metrics")):
-                    shuffle = metrics["Shuffle Write Metrics"]
-                    work.rows_read += metrics["Input Metrics"]["Records Read"]
-                    work.rows_shuffled += shuffle["Shuffle Records Written"]
-                    work.bytes_shuffled += shuffle["Shuffle Bytes Written"]
-                    work.rows_written += metrics["Output Metrics"]["Records Written"]
+        core.removeSparkListener(listener)
+        listener.stop()

@@ -1,5 +1,6 @@
 """The command line, and the session helpers behind every job."""
 
+from contextlib import ExitStack
 from decimal import Decimal
 from functools import wraps
 from types import SimpleNamespace
@@ -9,9 +10,10 @@ import pytest
 from branchwise.cli import main
 from branchwise.errors import SetupError
 from branchwise.jobs import JOBS
-from branchwise.scratch import new_folder, shared_folder
+from branchwise.scratch import SHUFFLE_CLEANUP_SETTING, Workspace, new_folder, shared_folder
 from branchwise.session import run_together
 from branchwise.streaming.run import Feed
+from branchwise.streaming.volumes import UPLINE_CREDIT
 from tests.support import bag, write_tables
 
 
@@ -51,6 +53,22 @@ def test_options_reach_the_job_with_their_types(spark, monkeypatch, command, opt
     assert received == options
 
 
+def test_a_stream_table_is_read_by_the_name_of_its_job(spark, tmp_path):
+    credit = spark.sql("SELECT 201901 AS campaign, 600 AS id, 3 AS own_orders")
+    UPLINE_CREDIT.journal(spark, str(tmp_path)).add(credit, 0)
+    main(["read_stream_table", "stream_upline_credit", str(tmp_path), "--save", f"{tmp_path}/out"])
+    assert bag(spark.read.parquet(f"{tmp_path}/out"), "id", "own_orders") == {(600, 3): 1}
+
+
+def test_overlapping_workspaces_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with ExitStack() as longer:
+        with Workspace(spark):
+            longer.enter_context(Workspace(spark))
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -18,7 +18,7 @@ from branchwise.sources.schemas import INPUT_SCHEMAS
 from branchwise.statements import statement, with_views
 from branchwise.streaming import journal
 from branchwise.streaming.run import Feed, StreamRun
-from tests.meter import metered
+from tests.meter import labelled, metered, metered_by_label
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -158,7 +158,6 @@ def small_batches(spark, tmp_path_factory):
     """
     months = [EPOCH + timedelta(days=30 * month) for month in range(8)]
     homes = {size: tmp_path_factory.mktemp("small-batch") for size in (500, 5000)}
-    works = {}
 
     def events(number, code, moment, accounts, sponsor):
         ids = {n: number * 100_000 + n for n in accounts}
@@ -168,7 +167,7 @@ def small_batches(spark, tmp_path_factory):
 
     def run(case):
         job, home = case[0], homes[case[1]]
-        with metered(spark, only_batches=True) as works[case]:
+        with labelled(spark, str(case)):
             JOBS[job](spark, f"{home}/in", output_dir=f"{home}/out", feed=Feed(f"{home}/landing"))
 
     for size, home in homes.items():
@@ -185,7 +184,8 @@ def small_batches(spark, tmp_path_factory):
         news = events(9, 7, months[7] + timedelta(hours=1), range(1400, 1500), 1001)
         for home in homes.values():
             land(home / "landing", "news", *news)
-        check_each(run, *cases)
+        with metered_by_label(spark, only_batches=True) as works:
+            check_each(run, *cases)
     added = data_files(homes[5000] / "out").items() - before.items()
     return works, {name: homes[5000] / "out" / name for name, _ in added}
 
@@ -214,7 +214,7 @@ def test_a_small_batch_writes_little(small_batches):
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_small_batch_costs_no_more_on_a_store_ten_times_as_large(small_batches, job):
-    small, large = (small_batches[0][job, size] for size in (500, 5000))
+    small, large = (small_batches[0][str((job, size))] for size in (500, 5000))
     assert 0 < large.rows_shuffled <= 1.2 * small.rows_shuffled
     # Those that look accounts up scan the batch's own campaign, and no other.
     scans = {"stream_topline_relabel": 4} | dict.fromkeys(LOOKING_UP_KEYS, 1)
