@@ -5,6 +5,7 @@ narrow scan of its campaigns finds its recruits. That goes on until the frontier
 is shuffled and stored follows the size of the downlines, not of the roster.
 """
 
+from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from branchwise.scratch import pin_and_measure
 
 # After this many scans of a campaign, it is cheaper to climb all of it by pointer jumping.
 MAX_SCANS = 64
+# So it is once this many accounts are reached, if they are also this share of the roster's rows.
+BULK_ACCOUNTS = 1000
+BULK_SHARE = 0.05
 
 
 def rows_below(roster: DataFrame, starts: DataFrame, max_level: int | None = None) -> DataFrame:
@@ -24,9 +28,10 @@ def rows_below(roster: DataFrame, starts: DataFrame, max_level: int | None = Non
 
     ``starts`` has an ``id`` and, to choose an account in one campaign only, a ``campaign``; such a
     start need not have a row itself. Superseded links are followed too, so the part may hold a few
-    more accounts than it must. A campaign in which the frontier outgrows a broadcast, or outlasts
-    ``MAX_SCANS``, is returned whole.
+    more accounts than it must. If the frontier outgrows a broadcast, outlasts ``MAX_SCANS`` or
+    reaches much of the roster, the campaigns in which it is not yet empty are returned whole.
     """
+    roster_rows = cache(roster.count)
     roster = roster.where(has_key())
     if "campaign" not in starts.columns:
         starts = sifted(roster, starts, ["id"])
@@ -40,7 +45,8 @@ def rows_below(roster: DataFrame, starts: DataFrame, max_level: int | None = Non
         )
         if not width or (max_level is not None and level >= max_level):
             return with_counted_keys(roster, reached.select(*KEY), size)
-        if width > MAX_BROADCAST_KEYS or level > MAX_SCANS:
+        is_bulk = size > BULK_ACCOUNTS and size > BULK_SHARE * roster_rows()
+        if is_bulk or width > MAX_BROADCAST_KEYS or level > MAX_SCANS:
             is_whole = in_campaigns(unfinished)
             finished = with_counted_keys(roster.where(~is_whole), reached.select(*KEY), size)
             return finished.unionByName(roster.where(is_whole))

@@ -25,7 +25,7 @@ def corrected_labels(
 
     ``roster`` has the new links, and labels that were right before the accounts with the keys in
     ``changed`` were added, moved or removed. A removed account has no row, or a current one for
-    which the SQL condition ``remains`` is false. The roster is scanned, but not shuffled.
+    which the SQL condition ``remains`` is false. For a few changes, the roster is only scanned.
     """
     affected = pin(current_rows(rows_below(roster, changed)).where(remains))
     named = affected.select("campaign", F.col("sponsor_id").alias("id")).distinct()

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from branchwise import corrected_labels
-from branchwise.operators import frontier
+from branchwise.operators import frontier, toplines
 from branchwise.operators.frontier import rows_below
 from branchwise.plans.downlines.listings import downline_expand
 from branchwise.sources.schemas import LABELS, LINK
@@ -28,7 +28,9 @@ def labels_of(account, sponsors):
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"MAX_SCANS": 2}, {"MAX_BROADCAST_KEYS": 1}], ids=["frontier", "deep", "wide"]
+    "limits",
+    [{"BULK_SHARE": 9}, {}, {"BULK_SHARE": 9, "MAX_SCANS": 3}, {"MAX_BROADCAST_KEYS": 1}],
+    ids=["frontier", "bulk", "deep", "wide"],
 )
 def test_mended_labels_equal_a_full_relabel_in_tangles_full_of_cycles(spark, monkeypatch, limits):
     for name, value in limits.items():
@@ -51,6 +53,20 @@ def test_mended_labels_equal_a_full_relabel_in_tangles_full_of_cycles(spark, mon
     assert bag(found) == expected
 
 
+def test_moving_one_leaf_climbs_only_the_leaf_and_its_new_sponsor(spark, monkeypatch):
+    climbed, climb = [], toplines.climb
+
+    def watched(sponsors, folds):
+        climbed.extend(by_id(sponsors, "campaign"))
+        return climb(sponsors, folds)
+
+    monkeypatch.setattr(toplines, "climb", watched)
+    line = [(1, 600 + n, 599 + n if n else None, 600, n + 1) for n in range(5000)]
+    roster = frame(spark, f"{LINK}, {LABELS}", [*line, (1, 9000, 4599, 600, 2)])
+    found = corrected_labels(roster, frame(spark, STARTS, [(1, 9000)]))
+    assert bag(found) == {(1, 9000, 4599, 600, 4001): 1} and climbed == [4599]
+
+
 def test_a_frontier_ends_at_leaves_at_a_cycle_and_at_its_level(spark):
     line = [(1, account, account - 1) for account in range(1, 9)]
     ring = [(2, 5, 7), (2, 6, 5), (2, 7, 6), (2, 8, 7), (2, 9, None)]
