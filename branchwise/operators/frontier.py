@@ -1,8 +1,9 @@
-"""Finding everything below a few accounts without shuffling the roster.
+"""Finding everything below or above a few accounts without shuffling the roster.
 
 The *frontier* is the accounts first met in the last step. It is counted and broadcast, and one
-narrow scan of its campaigns finds its recruits. That goes on until the frontier is empty, so what
-is shuffled and stored follows the size of the downlines, not of the roster.
+narrow scan of its campaigns finds its recruits or its sponsors. That goes on until the frontier is
+empty, so what is shuffled and stored follows the size of the answer, not of the roster. So does
+what a narrow frontier reads, if the files are sorted by the column that it looks up.
 """
 
 from functools import cache
@@ -20,22 +21,47 @@ from branchwise.scratch import pin_and_measure
 MAX_SCANS = 64
 # So it is once this many accounts are reached, if they are also this share of the roster's rows.
 BULK_ACCOUNTS = 1000
-BULK_SHARE = 0.05
+BULK_SHARE = 0.005
 
 
-def rows_below(roster: DataFrame, starts: DataFrame, max_level: int | None = None) -> DataFrame:
+def rows_below(
+    roster: DataFrame,
+    starts: DataFrame,
+    max_level: int | None = None,
+    recruits: DataFrame | None = None,
+) -> DataFrame:
     """A part of the roster that holds all rows of the starts and of every account below them.
 
     ``starts`` has an ``id`` and, to choose an account in one campaign only, a ``campaign``; such a
     start need not have a row itself. Superseded links are followed too, so the part may hold a few
     more accounts than it must. If the frontier outgrows a broadcast, outlasts ``MAX_SCANS`` or
     reaches much of the roster, the campaigns in which it is not yet empty are returned whole.
+
+    ``recruits`` is a copy of the links that is stored by sponsor, to be searched in the roster's
+    place. It may lack the links of the starts themselves, and may hold outdated ones.
     """
-    roster_rows = cache(roster.count)
-    roster = roster.where(has_key())
     if "campaign" not in starts.columns:
         starts = sifted(roster, starts, ["id"])
-    met = _as_new(starts.where(has_key()))
+    links = roster if recruits is None else recruits
+    steps = links.selectExpr("campaign", "sponsor_id AS id", "id AS next_id")
+    return _rows_reached(roster, starts, steps, max_level)
+
+
+def rows_above(roster: DataFrame, starts: DataFrame) -> DataFrame:
+    """A part of the roster that holds all rows of the chains of the keys in ``starts``.
+
+    As in :func:`rows_below`, it may hold more. A sponsor is absent from it only if it has no row.
+    """
+    return _rows_reached(roster, starts, roster.selectExpr(*KEY, "sponsor_id AS next_id"), None)
+
+
+def _rows_reached(
+    roster: DataFrame, starts: DataFrame, steps: DataFrame, max_level: int | None
+) -> DataFrame:
+    """The rows of the accounts that ``steps``, each from an ``id`` to a ``next_id``, lead to."""
+    roster_rows = cache(roster.count)
+    roster = roster.where(has_key())
+    met = _as_new(starts)
     progress = F.struct(
         F.count("*"), F.count_if("is_new"), F.collect_set(F.expr("if(is_new, campaign, null)"))
     )
@@ -45,15 +71,15 @@ def rows_below(roster: DataFrame, starts: DataFrame, max_level: int | None = Non
         )
         if not width or (max_level is not None and level >= max_level):
             return with_counted_keys(roster, reached.select(*KEY), size)
+        is_open = in_campaigns(unfinished)
         is_bulk = size > BULK_ACCOUNTS and size > BULK_SHARE * roster_rows()
         if is_bulk or width > MAX_BROADCAST_KEYS or level > MAX_SCANS:
-            is_whole = in_campaigns(unfinished)
-            finished = with_counted_keys(roster.where(~is_whole), reached.select(*KEY), size)
-            return finished.unionByName(roster.where(is_whole))
-        frontier = reached.where("is_new").select("campaign", F.col("id").alias("sponsor_id"))
-        recruits = with_counted_keys(roster.where(in_campaigns(unfinished)), frontier, width)
-        met = reached.withColumn("is_new", F.lit(False)).unionByName(_as_new(recruits))
+            finished = with_counted_keys(roster.where(~is_open), reached.select(*KEY), size)
+            return finished.unionByName(roster.where(is_open))
+        taken = with_counted_keys(steps.where(is_open), reached.where("is_new").select(*KEY), width)
+        onward = _as_new(taken.selectExpr("campaign", "next_id AS id"))
+        met = reached.withColumn("is_new", F.lit(False)).unionByName(onward)
 
 
 def _as_new(accounts: DataFrame) -> DataFrame:
-    return accounts.select(*KEY, F.lit(True).alias("is_new"))
+    return accounts.where(has_key()).select(*KEY, F.lit(True).alias("is_new"))

@@ -18,6 +18,8 @@ from branchwise.scratch import pin_and_measure
 
 # Up to this many counted keys of a few numbers each, about 60 MB as a hash table, are broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+# Up to this many are also named in a filter, which reaches the scan.
+MAX_LISTED_KEYS = 256
 
 
 def same_key(left: Sequence[str], right: Sequence[str], label: str) -> Column:
@@ -57,7 +59,14 @@ def sifted(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def with_counted_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-    """The rows that have one of ``count`` distinct keys."""
+    """The rows that have one of ``count`` distinct keys.
+
+    For a handful of keys, Parquet files that are sorted by them are read only at their pages.
+    """
+    if count <= MAX_LISTED_KEYS:
+        listed = keys.dropna().collect()
+        for name in keys.columns:
+            rows = rows.where(F.col(name).isin({key[name] for key in listed}))
     sent = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
     return lookup(rows, sent, keys.columns, "left_semi")
 

@@ -19,15 +19,20 @@ from branchwise.scratch import pin
 
 
 def corrected_labels(
-    roster: DataFrame, changed: DataFrame, remains: str = "true", house_max_id: int = HOUSE_MAX_ID
+    roster: DataFrame,
+    changed: DataFrame,
+    remains: str = "true",
+    house_max_id: int = HOUSE_MAX_ID,
+    recruits: DataFrame | None = None,
 ) -> DataFrame:
     """The accounts whose ``topline_id`` or ``generation`` no longer fit, with the right ones.
 
     ``roster`` has the new links, and labels that were right before the accounts with the keys in
     ``changed`` were added, moved or removed. A removed account has no row, or a current one for
     which the SQL condition ``remains`` is false. For a few changes, the roster is only scanned.
+    If it is stored by id, and ``recruits`` has the earlier links by sponsor, a few pages are read.
     """
-    affected = pin(current_rows(rows_below(roster, changed)).where(remains))
+    affected = pin(current_rows(rows_below(roster, changed, recruits=recruits)).where(remains))
     named = affected.select("campaign", F.col("sponsor_id").alias("id")).distinct()
     above = current_rows(sifted(roster, without_keys_of(named, affected, KEY), KEY)).where(remains)
     labels = F.struct("topline_id", "generation")

@@ -1,5 +1,7 @@
 """How branches grow, trade accounts and lose buyers, and what pending changes would do to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from branchwise.operators.activity import order_activity, standings
 from branchwise.operators.ancestors import JumpTables
 from branchwise.operators.calendar import match_campaigns
 from branchwise.operators.changes import apply_changes
+from branchwise.operators.frontier import rows_above
 from branchwise.operators.joins import lookup
 from branchwise.operators.ordered import with_rank
 from branchwise.operators.roster import campaign_codes
@@ -118,14 +121,18 @@ def topline_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sponsor_move_common_upline(spark: SparkSession, data_dir: str) -> DataFrame:
+def sponsor_move_common_upline(
+    spark: SparkSession, data_dir: str, *, account_ids: Sequence[int] | None = None
+) -> DataFrame:
     """For each account that changed sponsor, find the nearest account above both sponsors.
 
     Both chains are those of the previous campaign. Short distances mean a move within a leg; no
-    common account means a move to an unconnected branch.
+    common account means a move to an unconnected branch. Given ``account_ids``, the job looks only
+    at their moves, and at the accounts above their sponsors.
     """
     inputs = Inputs(spark, data_dir)
-    accounts = spool(inputs.accounts("sponsor_id"))
+    chosen = None if account_ids is None else F.col("id").isin(*account_ids)
+    accounts = spool(inputs.accounts("sponsor_id", where=chosen))
     moves = spool(
         match_campaigns(accounts, inputs.calendar, -1, ["sponsor_id"])
         .where("sponsor_id <> other_sponsor_id")
@@ -134,6 +141,8 @@ def sponsor_move_common_upline(spark: SparkSession, data_dir: str) -> DataFrame:
     move = ["other_campaign", "old_sponsor_id", "new_sponsor_id"]
     pairs = moves.select(*move).toDF("campaign", "one_id", "other_id")
     sponsors = pairs.select("campaign", F.explode(F.array("one_id", "other_id")).alias("id"))
+    if account_ids is not None:
+        accounts = spool(rows_above(inputs.roster("sponsor_id"), sponsors))
     meetings = JumpTables(accounts, sponsors).common_uplines(pairs)
     found = lookup(moves, meetings.toDF(*move, "old_distance", "new_distance", "common_id"), move)
     return found.select(*KEY, *move[1:], "common_id", "old_distance", "new_distance")

@@ -1,4 +1,10 @@
-"""Answer the analysts' report requests, each with its own start, campaign and depth, in one go."""
+"""Answer the analysts' report requests, each with its own start, campaign and depth, in one go.
+
+Given ``request_ids``, a job answers only those requests, and works only on the part of the roster
+that a frontier reaches from their starts.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,21 +13,28 @@ from branchwise.functions.accounts import KEY
 from branchwise.functions.campaigns import in_campaigns
 from branchwise.inputs import Inputs
 from branchwise.operators.ancestors import JumpTables
-from branchwise.operators.downlines import answer_requests
+from branchwise.operators.downlines import ANY_LEVEL, answer_requests
 from branchwise.operators.fanout import fan_out
+from branchwise.operators.frontier import rows_above, rows_below
 from branchwise.operators.joins import lookup, sifted
 from branchwise.operators.roster import campaign_codes, current_rows
 from branchwise.scratch import spool
 
 
-def downline_depth_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+def downline_depth_limit(
+    spark: SparkSession, data_dir: str, *, request_ids: Sequence[int] | None = None
+) -> DataFrame:
     """List the downline that each request asks for, down to the request's own level limit."""
     inputs = Inputs(spark, data_dir)
-    members = answer_requests(inputs.roster("sponsor_id", "qv"), inputs.table("report_requests"))
-    return members.select("request_id", "id", "level", "sponsor_id", "qv")
+    roster, requests = inputs.roster("sponsor_id", "qv"), _requests(inputs, request_ids)
+    if request_ids is not None:
+        roster = _rows_asked_for(roster, requests)
+    return answer_requests(roster, requests).select("request_id", "id", "level", "sponsor_id", "qv")
 
 
-def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def downline_period_diff(
+    spark: SparkSession, data_dir: str, *, request_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Show who entered, left or moved within each requested downline between two campaigns.
 
     The other campaign lies ``campaign_diff`` periods from the request's own. A member has moved if
@@ -29,12 +42,15 @@ def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     requests = inputs.calendar.shift(
-        inputs.table("report_requests"), "other_campaign", F.col("campaign_diff")
+        _requests(inputs, request_ids), "other_campaign", F.col("campaign_diff")
     )
     question = F.struct("start_id", "campaign", "other_campaign", "max_level").alias("question")
     asked = requests.where("other_campaign <> campaign").select("request_id", question)
     questions = asked.select("question").distinct().select("question", "question.*")
     both_sides = questions.withColumn("campaign", F.explode(F.array("campaign", "other_campaign")))
+    roster = inputs.roster("sponsor_id")
+    if request_ids is not None:
+        roster = _rows_asked_for(roster, both_sides)
     is_other = F.col("campaign") == F.col("other_campaign")
 
     def side_by_side(name: str) -> list[Column]:
@@ -49,7 +65,7 @@ def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     member = ["question", "id", "other_campaign"]
     answers = (
-        answer_requests(inputs.roster("sponsor_id"), both_sides)
+        answer_requests(roster, both_sides)
         .groupBy(*member)
         .agg(*side_by_side("level"), *side_by_side("sponsor_id"))
         .select(*member, difference.alias("difference"), "level", "other_level")
@@ -58,19 +74,34 @@ def downline_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out(answers, asked, ["question"]).select("request_id", *answers.columns[1:])
 
 
-def upline_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def upline_chain(
+    spark: SparkSession, data_dir: str, *, request_ids: Sequence[int] | None = None
+) -> DataFrame:
     """List the sponsors above each request's start, and say why the line ends.
 
     The last member's ``ending`` is ``top`` (no sponsor), ``absent`` (its sponsor has no row) or
     ``cycle`` (its sponsor is already on the line).
     """
     inputs = Inputs(spark, data_dir)
-    requests = inputs.table("report_requests").select("request_id", "campaign", "start_id")
+    requests = _requests(inputs, request_ids).select("request_id", "campaign", "start_id")
     starts = requests.withColumnRenamed("start_id", "id")
     requested = in_campaigns(campaign_codes(starts))
-    members = spool(JumpTables(inputs.roster("sponsor_id", where=requested), starts).uplines())
-    names = inputs.roster("account_name", "badge_title", where=requested)
-    named = lookup(members, current_rows(sifted(names, members, KEY)), KEY, "inner")
+    roster = inputs.roster("sponsor_id", "account_name", "badge_title", where=requested)
+    if request_ids is not None:
+        roster = spool(rows_above(roster, starts))
+    members = spool(JumpTables(roster, starts).uplines())
+    named = lookup(members, current_rows(sifted(roster, members, KEY)), KEY, "inner")
     return fan_out(named, requests, ["campaign", "start_id"]).select(
         "request_id", "distance", "id", "account_name", "badge_title", "ending"
     )
+
+
+def _requests(inputs: Inputs, request_ids: Sequence[int] | None) -> DataFrame:
+    rows = inputs.table("report_requests")
+    return rows if request_ids is None else rows.where(F.col("request_id").isin(*request_ids))
+
+
+def _rows_asked_for(roster: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requested downlines, as far down as the deepest request goes."""
+    (deepest,) = requests.agg(F.max(F.coalesce("max_level", F.lit(ANY_LEVEL)))).first()
+    return spool(rows_below(roster, requests.selectExpr("campaign", "start_id AS id"), deepest))

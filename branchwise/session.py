@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from branchwise.operators.joins import MAX_LISTED_KEYS
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +20,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Parquet is several times smaller than its rows in memory, which a broadcast must fit into.
     "spark.sql.sources.fileCompressionFactor": "6",
+    # For a longer list of keys, Parquet skips only the pages outside its least and greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
     # Hash instead of sort where every measured partition of a join's lookup side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tree walks checkpoint every pass and run the same generated code again and again.

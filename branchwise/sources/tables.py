@@ -79,14 +79,20 @@ class PartitionedTable(Table):
     """A table with one folder per value of an integer column, the campaign by default.
 
     Writes use Spark's dynamic partition overwrite: a stored partition is exchanged only after all
-    tasks have succeeded, and the files of other partitions are never touched.
+    tasks have succeeded, and the files of other partitions are never touched. Each file is sorted
+    by ``order``, so that a filter on those columns skips most of its pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, by: str = "campaign"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        by: str = "campaign",
+        order: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
-        self.by = by
+        self.by, self._order = by, order
         self._staged = f"{path}/_rewrite/rows"
         self._staged_note = f"{path}/_rewrite/staged"
         self._published_note = f"{path}/_rewrite/published"
@@ -214,7 +220,8 @@ class PartitionedTable(Table):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one file each, and split a large one over many tasks."""
-        return rows.hint("rebalance", self.by)
+        gathered = rows.hint("rebalance", self.by)
+        return gathered.sortWithinPartitions(self.by, *self._order) if self._order else gathered
 
 
 class SortedTextTable(PartitionedTable):
@@ -239,8 +246,7 @@ class SortedTextTable(PartitionedTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]
     ) -> None:
-        super().__init__(spark, path, schema)
-        self._order = order
+        super().__init__(spark, path, schema, order=order)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return sorted_by(rows, self.by, *self._order)

@@ -80,7 +80,7 @@ class Journal:
 
     def _part(self, name: str) -> Table:
         folder = (self._spark, f"{self._path}/{name}", self.schema)
-        return PartitionedTable(*folder, self._by) if self._by else Table(*folder)
+        return PartitionedTable(*folder, self._by, self._order) if self._by else Table(*folder)
 
     def _rows(self, part: Table, partitions: Partitions | None) -> DataFrame:
         return part.read(partitions) if self._by else part.read()

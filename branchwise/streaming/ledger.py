@@ -29,6 +29,6 @@ def key_toplines(run: StreamRun) -> PartitionedTable:
     """Store, per campaign and sales key, the ``id`` that its orders go to and that one's branch."""
     labelled = assign_toplines(run.inputs.roster("sponsor_id", "account_key"))
     holders = key_holders(labelled, "topline_id")
-    table = run.table("key_toplines", holders.schema)
+    table = run.table("key_toplines", holders.schema, order=["account_key"])
     table.replace(holders)
     return table

@@ -36,6 +36,7 @@ LABELLED = Result(
     f"{LINK}, {LABELS}, {_LAST_CHANGE}, batch bigint",
     latest(*KEY),
     shown=lambda rows: rows.where(_REMAINS).select(*KEY, "sponsor_id", "topline_id", "generation"),
+    order=("id",),
 )
 
 
@@ -60,10 +61,26 @@ def stream_topline_relabel(
 
     A micro-batch relabels only the accounts at and below the links that it changes, and stores only
     rows that differ. Links and labels are one table, so they never disagree between micro-batches.
+    That table is sorted by id and an index of its links by sponsor, so a small batch reads only
+    the pages of the accounts that it reaches.
     """
     run = StreamRun(spark, data_dir, LABELLED.job, output_dir, feed)
     labels = LABELLED.journal(spark, run.output_dir)
     labels.start_with(lambda: assign_toplines(run.inputs.roster("sponsor_id")))
+    index = run.journal(
+        "recruits", f"{LINK}, batch bigint", latest(*KEY), by="campaign", order=["sponsor_id"]
+    )
+    index.start_with(lambda: labels.unresolved(None, before=None).select(*KEY, "sponsor_id"))
+
+    def relabelled(accepted: DataFrame, relinked: list[int], batch: int) -> DataFrame:
+        delta = accepted.withColumn("batch", F.lit(batch)).to(labels.schema)
+        if not relinked:
+            return delta
+        versions = labels.unresolved(relinked, before=batch).unionByName(delta)
+        roster = versions.withColumn("row_id", F.coalesce("batch", F.lit(-1)))
+        recruits = index.unresolved(relinked, before=batch)
+        corrected = corrected_labels(roster, accepted.where("relinks"), _REMAINS, recruits=recruits)
+        return upsert(delta, corrected, KEY)
 
     def relabel(changes: DataFrame, batch: int) -> None:
         stored = labels.unresolved(campaign_codes(changes), before=batch)
@@ -71,13 +88,11 @@ def stream_topline_relabel(
             _accepted(changes, LABELLED.resolve(sifted(stored, changes, KEY))),
             F.collect_set(F.when(F.col("relinks"), F.col("campaign"))),
         )
-        delta = accepted.withColumn("batch", F.lit(batch)).to(labels.schema)
-        if relinked:
-            versions = labels.unresolved(relinked, before=batch).unionByName(delta)
-            roster = versions.withColumn("row_id", F.coalesce("batch", F.lit(-1)))
-            corrected = corrected_labels(roster, accepted.where("relinks"), _REMAINS)
-            delta = upsert(delta, corrected, KEY)
-        labels.add(delta, batch)
+        run_together(
+            spark,
+            lambda: labels.add(relabelled(accepted, relinked, batch), batch),
+            lambda: index.add(accepted.where("relinks"), batch),
+        )
 
     _consume_changes(run, relabel)
     return LABELLED.read(spark, run.output_dir)

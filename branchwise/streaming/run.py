@@ -50,10 +50,11 @@ class Result:
     resolve: Resolve
     by: str | None = "campaign"
     shown: Callable[[DataFrame], DataFrame] | None = None
+    order: Sequence[str] = ()
 
     def journal(self, spark: SparkSession, output_dir: str) -> Journal:
         path = f"{output_dir}/{self.job}/{self.name}"
-        return Journal(spark, path, self.schema, self.resolve, self.by)
+        return Journal(spark, path, self.schema, self.resolve, self.by, self.order)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         rows = self.journal(spark, output_dir).read()
@@ -109,9 +110,11 @@ class StreamRun:
         """A place in the job's own folder."""
         return f"{self._folder}/{name}"
 
-    def table(self, name: str, schema: StructType | str, by: str = "campaign") -> PartitionedTable:
+    def table(
+        self, name: str, schema: StructType | str, by: str = "campaign", order: Sequence[str] = ()
+    ) -> PartitionedTable:
         """One of the job's stored tables."""
-        return PartitionedTable(self.spark, self.path(name), schema, by)
+        return PartitionedTable(self.spark, self.path(name), schema, by, order)
 
     def journal(
         self, name: str, schema: str, resolve: Resolve, by: str, order: Sequence[str]

@@ -121,7 +121,8 @@ def stream_upline_credit(
     """
     run = StreamRun(spark, data_dir, UPLINE_CREDIT.job, output_dir, feed)
     totals = UPLINE_CREDIT.journal(spark, run.output_dir)
-    uplines = run.table("key_uplines", "campaign bigint, account_key bigint, chain array<bigint>")
+    schema = "campaign bigint, account_key bigint, chain array<bigint>"
+    uplines = run.table("key_uplines", schema, order=["account_key"])
     accounts = run.inputs.accounts("sponsor_id", "account_key")
     chains = sponsor_chains(sponsors_of(run.inputs.roster("sponsor_id")), max_level)
     holders = attach_chain(key_holders(accounts, "sponsor_id"), chains)

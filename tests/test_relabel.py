@@ -1,4 +1,4 @@
-"""Downward frontiers, and labels mended below changed links, against brute force."""
+"""Frontiers in both directions, and labels mended below changed links, against brute force."""
 
 import random
 from collections import Counter
@@ -7,7 +7,7 @@ import pytest
 
 from branchwise import corrected_labels
 from branchwise.operators import frontier, toplines
-from branchwise.operators.frontier import rows_below
+from branchwise.operators.frontier import rows_above, rows_below
 from branchwise.plans.downlines.listings import downline_expand
 from branchwise.sources.schemas import LABELS, LINK
 from branchwise.statements import statement
@@ -75,6 +75,20 @@ def test_a_frontier_ends_at_leaves_at_a_cycle_and_at_its_level(spark):
     assert bag(rows_below(links, starts, max_level=2)) == Counter(line[4:6] + ring[:2])
 
 
+def test_a_frontier_goes_up_to_a_top_an_absent_sponsor_or_round_a_cycle(spark):
+    needed = [(1, 1, None), (1, 2, 1), (1, 3, 2), (2, 3, 99), (3, 3, 4), (3, 4, 5), (3, 5, 4)]
+    others = [(1, 4, 3), (1, 5, 1), (3, 6, 5), (4, 3, None), (None, 3, 1), (1, None, 3)]
+    starts = frame(spark, STARTS, [(1, 3), (1, 3), (2, 3), (3, 3), (5, 3), (None, 3), (1, None)])
+    assert bag(rows_above(frame(spark, LINK, needed + others), starts)) == Counter(needed)
+
+
+def test_an_index_of_recruits_may_lack_the_starts_and_hold_outdated_links(spark):
+    links = [(1, 5, 1), (1, 6, 5), (1, 7, 2), (1, 8, 2)]
+    index = frame(spark, LINK, [(1, 6, 5), (1, 7, 5), (1, 9, 6), *links[2:]])
+    found = rows_below(frame(spark, LINK, links), frame(spark, STARTS, [(1, 5)]), recruits=index)
+    assert bag(found) == Counter(links[:3])
+
+
 def test_named_starts_get_their_rows_of_the_full_expansion(spark, tangled_dir):
     expected = f"FROM ({statement('downline_expand')}) WHERE root_id IN (21, 1002)"
     members = downline_expand(spark, tangled_dir, start_ids=[21, 1002])
