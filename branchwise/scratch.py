@@ -84,10 +84,13 @@ class Workspace:
         system, location = files.locate(self._spark, self._folder)
         system.delete(location, True)
 
-    def spool(self, rows: DataFrame) -> DataFrame:
-        """Like :func:`spool`; the result must not be read after the block has ended."""
+    def spool(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Like :func:`spool`; the result must not be read after the block has ended.
+
+        Each value of the column ``by`` gets a folder, which a filter on other values never opens.
+        """
         table = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(table)
+        rows.write.parquet(table, partitionBy=by)
         return self._spark.read.schema(rows.schema).parquet(table)
 
 
