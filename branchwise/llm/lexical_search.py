@@ -5,6 +5,10 @@ of term counts. Queries are broadcast in blocks of bounded size. For a block, on
 block's terms in every document, and Spark sums the corpus statistics from those notes. Each task
 then turns its share of them into impact vectors and searches these by norm buckets.
 
+The partitions of a large corpus are searched in a few *waves* of growing size. The ``k``-th best
+score of the earlier waves is a query's floor in every task of the next. Those tasks prune from
+their first bucket on, and together return about ``WAVE_GROWTH * k`` matches instead of ``k`` each.
+
 No text and no posting is shuffled, only counts and each task's best matches, so neither a common
 term nor a large group of copies is a hot key.
 """
@@ -13,12 +17,12 @@ import math
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.arrays import Ragged, bounds_of, sliced
@@ -31,6 +35,8 @@ from branchwise.scratch import Workspace, spool
 
 # A task orders this many impacts by length at a time.
 SLAB_VALUES = 1 << 21
+# Each wave multiplies the number of partitions searched by this.
+WAVE_GROWTH = 16
 
 # What a query counts towards the size of its block, besides its text, for each match that it keeps.
 _MATCH_BYTES = 8
@@ -81,17 +87,13 @@ def search(
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     with Workspace(spark) as work:
         numbered = work.spool(_in_blocks(queries, k, block_bytes))
-        found = [spark.createDataFrame([], _MATCHES).limit(0)]
+        found = [_ranked(_no_matches(spark), k)]
         for (number,) in numbered.select("block").distinct().collect():
             block = numbered.where(F.col("block") == number).select("query", "text").toArrow()
             with Workspace(spark) as block_work:
                 matches = _matches(texts, QueryBlock.of(block), k, bm25, block_work)
                 found.append(work.spool(matches))
-        best_first = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
-        ranked = reduce(DataFrame.unionByName, found).withColumn(
-            "rank", F.row_number().over(best_first)
-        )
-        named = lookup(ranked.where(F.col("rank") <= k), numbered, ["query"], "inner")
+        named = lookup(reduce(DataFrame.unionByName, found), numbered, ["query"], "inner")
         return spool(named.select("item_id", "rank", "doc_id", "score"))
 
 
@@ -123,6 +125,11 @@ class QueryBlock:
         terms = found.values.unique()
         return cls(queries["query"].to_numpy(), terms, _counted(found, terms))
 
+    def floors(self, last_matches: pa.Table) -> np.ndarray:
+        """For each query, the ``score`` of its last match, or 1 if it still has room for more."""
+        places = pc.index_in(self.numbers, last_matches["query"].combine_chunks())
+        return last_matches["score"].take(places).fill_null(1).to_numpy()
+
     def noted_in(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """For each document that has terms: their number, and the ``counts`` of the block's."""
         found = terms_of(docs["text"])
@@ -178,24 +185,47 @@ def _in_blocks(queries: DataFrame, k: int, block_bytes: int) -> DataFrame:
 
 
 def _matches(texts: DataFrame, block: QueryBlock, k: int, bm25: Bm25, work: Workspace) -> DataFrame:
-    """Each task's ``k`` best documents for each query of the block."""
-    context = texts.sparkSession.sparkContext
-    asked = context.broadcast(block)
+    """The ``k`` best documents for each query of the block, with their ``rank``."""
+    spark = texts.sparkSession
+    asked = spark.sparkContext.broadcast(block)
     schema = "doc_id long, length long, terms array<int>, counts array<int>"
-    notes = work.spool(
-        map_batches(texts, lambda batches: map(asked.value.noted_in, sliced(batches)), schema)
-    )
-    scorer = context.broadcast(Scorer.of(notes, len(block.terms), bm25))
+    noted = map_batches(texts, lambda batches: map(asked.value.noted_in, sliced(batches)), schema)
+    notes = work.spool(noted.withColumn("wave", _wave()), by="wave")
+    scorer = spark.sparkContext.broadcast(Scorer.of(notes, len(block.terms), bm25))
 
-    def best_matches(batches: Batches) -> Batches:
-        top = TopProducts(asked.value.vectors, len(asked.value.terms), k)
+    def best_matches(batches: Batches, floors: np.ndarray) -> Batches:
+        top = TopProducts(asked.value.vectors, len(asked.value.terms), k, floors)
         for slab in _slabs(batches):
             top.offer(slab["doc_id"].to_numpy(), scorer.value.impacts(slab))
         places, ids, scores = top.best()
         numbers = asked.value.numbers[places]
         yield pa.record_batch({"query": numbers, "doc_id": ids, "score": scores})
 
-    return map_batches(notes, best_matches, _MATCHES)
+    def searched(wave: int, floors: np.ndarray) -> DataFrame:
+        members = notes.where(F.col("wave") == wave)
+        return map_batches(members, partial(best_matches, floors=floors), _MATCHES)
+
+    best, floors = _no_matches(spark), np.ones(len(block.numbers), np.int64)
+    for wave in range(notes.agg(F.max("wave")).first()[0] or 0, 0, -1):
+        ranked = work.spool(_ranked(best.unionByName(searched(wave, floors)), k))
+        best, floors = ranked.drop("rank"), block.floors(ranked.where(F.col("rank") == k).toArrow())
+    return _ranked(best.unionByName(searched(0, floors)), k)
+
+
+def _wave() -> Column:
+    """How often ``WAVE_GROWTH`` divides the partition's number from 1. The highest goes first."""
+    number = F.spark_partition_id() + 1
+    powers = range(1, math.ceil(math.log(1 << 31, WAVE_GROWTH)))
+    return sum((number % WAVE_GROWTH**power == 0).cast("int") for power in powers)
+
+
+def _no_matches(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], _MATCHES).limit(0)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
 def _counted(found: Ragged, terms: pa.Array) -> Sparse:

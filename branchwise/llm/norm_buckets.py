@@ -62,13 +62,16 @@ class TopProducts:
     """Keeps each query's ``k`` greatest positive products with the vectors offered; ties go by id.
 
     ``pairs`` counts the pairs of a query and a vector that were ``offered``, that were ``visited``
-    after the first step, and that were ``scored`` after the second.
+    after the first step, and that were ``scored`` after the second. ``floors`` are positive scores
+    that ``k`` vectors elsewhere reach, so that lower ones need not be found.
     """
 
-    def __init__(self, queries: Sparse, dimension: int, k: int) -> None:
+    def __init__(
+        self, queries: Sparse, dimension: int, k: int, floors: np.ndarray | int = 1
+    ) -> None:
         self._queries, self._dimension, self._k = queries, dimension, k
         self._lengths = np.sqrt(queries.squared_lengths())
-        self._floors = np.ones(len(self._lengths), np.int64)
+        self._floors = np.full(len(self._lengths), floors, np.int64)
         self._best = np.zeros((3, 0), np.int64)
         self.pairs: Counter[str] = Counter()
 

@@ -14,13 +14,15 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from branchwise.llm import norm_buckets, queries
+from branchwise.llm import lexical_search, norm_buckets, queries
 from branchwise.llm.arrays import bounds_of
 from branchwise.llm.lexical_search import Bm25, search
 from branchwise.llm.norm_buckets import Sparse, TopProducts
 from branchwise.llm.report_sql import BEST_MATCHES_SQL
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose
+from tests.meter import metered
 from tests.support import bag
+from tests.support import settings as session_settings
 
 
 def terms(text):
@@ -93,6 +95,30 @@ def test_without_terms_on_both_sides_nothing_is_found(spark, rows, items):
     assert found.columns == ["item_id", "rank", "doc_id", "score"] and found.collect() == []
 
 
+def test_waves_lose_no_tie_and_no_match_of_a_query_that_has_few(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "WAVE_GROWTH", 2)
+    texts = [prose(seed, 20, 150) for seed in range(100)]
+    rows = list(enumerate([*texts, *[texts[0]] * 60, "rare", "rare too", None]))
+    items = list(enumerate([*texts[:9], "rare", "nowhere", None]))
+    found = search(documents(spark, rows, partitions=9), items_table(spark, items), k=3)
+    assert bag(found) == all_pairs(rows, items, 3)
+
+
+def test_floors_of_earlier_waves_spare_later_tasks_most_matches(spark, monkeypatch):
+    rows = [(seed, prose(seed, 20 + seed % 30, 150)) for seed in range(20 * 20)]
+    docs, items = documents(spark, rows, partitions=20), items_table(spark, rows[:200])
+
+    def searched_in_waves_of(growth):
+        monkeypatch.setattr(lexical_search, "WAVE_GROWTH", growth)
+        task_per_file = {"spark.sql.files.openCostInBytes": "128m"}
+        with session_settings(spark, task_per_file), metered(spark) as work:
+            found = bag(search(docs, items, k=10))
+        return found, work.rows_shuffled
+
+    (found, shuffled), (expected, shuffled_at_once) = map(searched_in_waves_of, (5, 99))
+    assert found == expected and shuffled < 0.6 * shuffled_at_once
+
+
 def test_the_report_equals_its_sql(spark, medium_dir):
     connection = duckdb.connect()
     for name in ("documents", "benchmark"):
