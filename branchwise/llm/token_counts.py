@@ -5,8 +5,6 @@ broadcast. Tier two is each worker's cache of encoded pre-tokens, which asks the
 about what it has not seen. The tiers decide only the speed, never a count.
 """
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,24 +16,28 @@ from branchwise.llm.workers import Batches, map_batches, whole_text
 
 # A key holds the pre-token itself and its length in two 64-bit words, so a hit is never false.
 KEY_BYTES = 15
+# The table's sample comes in equal shares from up to this many partitions.
+SAMPLE_PARTITIONS = 8
+
+_TALLY = pa.schema({"part": pa.large_binary(), "uses": pa.int64()})
 
 
 def count_tokens(
     docs: DataFrame,
     tokenizer: str | None = None,
     table_entries: int = 1 << 18,
-    sample_docs: int = 10_000,
+    sample_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add ``n_tokens``: the length of each whole text's encoding, without added special tokens.
 
-    The table holds the ``table_entries`` most frequent pre-tokens of about ``sample_docs`` random
-    documents, in at most 136 bytes each. Tokenizers other than byte-level BPE see whole texts.
+    The table holds the ``table_entries`` most frequent pre-tokens in about ``sample_bytes`` of
+    text, in at most 136 bytes each. Tokenizers other than byte-level BPE see whole texts.
     Every row is kept and counted on its own, whatever its id; null and empty texts count 0. Other
     columns are passed on, but an earlier ``n_tokens`` is replaced. An empty table stays empty.
     """
     vocabulary = Vocabulary(docs.sparkSession, tokenizer)
     table = docs.sparkSession.sparkContext.broadcast(
-        _frequent_lengths(docs, vocabulary, table_entries, sample_docs)
+        _frequent_lengths(docs, vocabulary, table_entries, sample_bytes)
     )
 
     @F.arrow_udf("long")
@@ -82,21 +84,34 @@ def _count(texts: Ragged, table: LengthTable, encoder: Encoder) -> np.ndarray:
 
 
 def _frequent_lengths(
-    docs: DataFrame, vocabulary: Vocabulary, entries: int, sample_docs: int
+    docs: DataFrame, vocabulary: Vocabulary, entries: int, sample_bytes: int
 ) -> LengthTable:
-    def most_frequent(batches: Batches) -> Batches:
-        encoder, seen = vocabulary.encoder(), Counter()
+    """A partition tallies its share where it lies, and returns its top entries as one row.
+
+    Spark opens no further partitions once it has enough rows, so no size of corpus costs more.
+    """
+
+    def tally(batches: Batches) -> Batches:
+        tallies, unread = [], max(sample_bytes // SAMPLE_PARTITIONS, 1)
+        # The partition is consumed to its end, or the worker and its cache would not be reused.
         for batch in sliced(batches):
-            parts = encoder.pre_tokens(Ragged.of_bytes(batch["text"]))
-            tally = parts.as_binary().filter(parts.lengths <= KEY_BYTES).value_counts().flatten()
-            values, counts = (column.to_numpy(zero_copy_only=False).tolist() for column in tally)
-            seen.update(dict(zip(values, counts, strict=True)))
-            if len(seen) > 2 * entries:
-                seen = Counter(dict(seen.most_common(entries)))
-        frequent = pa.array([part for part, _ in seen.most_common(entries)], pa.binary())
-        yield pa.record_batch({"part": frequent, "length": encoder.encode_parts(frequent).lengths})
-
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    sample = docs.sample(share, seed=0).select(whole_text().alias("text")).repartition(1)
-    found = map_batches(sample, most_frequent, "part binary, length long").toArrow()
-    return LengthTable(Ragged.of_bytes(found["part"].combine_chunks()), found["length"].to_numpy())
+            if unread > 0:
+                parts = vocabulary.encoder().pre_tokens(Ragged.of_bytes(batch["text"]))
+                counted = parts.as_binary().filter(parts.lengths <= KEY_BYTES).value_counts()
+                tallies.append(pa.record_batch(counted.flatten(), _TALLY))
+                unread -= len(parts.values)
+        if tallies:
+            packed = _most_frequent(tallies, entries).serialize().to_pybytes()
+            yield pa.record_batch({"tally": [packed]})
+
+    tallied = map_batches(docs.select(whole_text().alias("text")), tally, "tally binary")
+    sample = [pa.ipc.read_record_batch(row[0], _TALLY) for row in tallied.take(SAMPLE_PARTITIONS)]
+    frequent = _most_frequent(sample, entries)["part"]
+    lengths = vocabulary.encoder().encode_parts(frequent).lengths
+    return LengthTable(Ragged.of_bytes(frequent), lengths)
+
+
+def _most_frequent(tallies: list[pa.RecordBatch], entries: int) -> pa.RecordBatch:
+    by_part = pa.Table.from_batches(tallies, _TALLY).group_by("part", use_threads=False)
+    top = by_part.aggregate([("uses", "sum")]).sort_by([("uses_sum", "descending")])[:entries]
+    return pa.record_batch([top[name].combine_chunks() for name in ("part", "uses_sum")], _TALLY)

@@ -21,6 +21,7 @@ from branchwise.llm.token_counts import LengthTable, count_tokens
 from branchwise.llm.token_files import BATCH_TOKENS, Sequences, read_token_files, write_token_files
 from branchwise.llm.vocabulary import ByteLevelEncoder, default_tokenizer
 from tests.llm.corpus import CLASHING, documents, library, library_ids, odd_rows
+from tests.meter import metered
 from tests.support import plan_of
 
 FRAGMENTS = [*" \n\t'sldvretm.,-07a=é日🙂  \u0085", "<|endoftext|>", "the", "'ll", "a" * 70, " " * 50]
@@ -67,6 +68,22 @@ def test_the_length_table_has_no_false_hit():
     assert table.get(asked).tolist() == [4, 0, 0, 0, 0, 0]
 
 
+def test_the_length_table_takes_no_shuffle_and_no_full_scan(spark, monkeypatch):
+    built, build = [], LengthTable.__init__
+
+    def watched(table, parts, counts):
+        built.extend(zip(parts.as_binary().to_pylist(), counts.tolist(), strict=True))
+        build(table, parts, counts)
+
+    monkeypatch.setattr(LengthTable, "__init__", watched)
+    text = "concat(repeat(' zqxj zqxj the', 50), ' ', id) AS text"
+    docs = spark.range(1_000_000, numPartitions=1000).selectExpr(text)
+    with metered(spark) as work:
+        count_tokens(docs, table_entries=2, sample_bytes=1 << 20)
+    assert built == [(word.encode(), len(library_ids(word))) for word in (" zqxj", " the")]
+    assert work.rows_shuffled == 0 and 0 < work.rows_read < 20_000
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_equal_the_library_on_odd_rows(spark, name):
     path, rows = os.path.join(os.environ["TOKENIZER_DIR"], name), odd_rows()
