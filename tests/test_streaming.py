@@ -202,6 +202,7 @@ def test_a_small_batch_writes_little(small_batches):
         "upline_credit/totals": 101,
         "account_upsert/roster": 100,
         "topline_relabel/labels": 100,
+        "topline_relabel/recruits": 100,
         "newcomers/first_orders": 100,
         # Per key, its open silence and the node that holds its eight months.
         "inactivity_alerts/alerts": 200,
