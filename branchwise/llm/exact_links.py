@@ -1,7 +1,8 @@
 """Exact Jaccard links within candidate groups, counted and connected without listing pairs.
 
-A group is cut into blocks of bounded size, and each pair of blocks is one matrix product in a task
-of its own. Three things keep a huge group cheap:
+A group is cut into blocks of bounded size. Each pair of blocks, a *tile*, is one matrix product.
+A tile holds no more than one task's share of all comparisons, so a group that has most of them is
+spread over the whole cluster. Three things keep a huge group cheap:
 
 * Its sets travel as their *difference* from the group's centre, the n-grams that most of them have.
   Two sets differ in exactly the n-grams in which their differences do.
@@ -11,12 +12,13 @@ of its own. Three things keep a huge group cheap:
   two of them can be linked. They are not compared with one another either.
 """
 
+import math
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.arrays import Ragged, runs, smallest_linked, whole_groups
@@ -28,6 +30,8 @@ from branchwise.scratch import Workspace
 VOTERS = 31
 # A block holds about its number of sets times this many n-grams.
 TYPICAL_SHINGLES = 512
+# With smaller blocks, sending the sets to their tiles would cost far more than comparing them.
+MIN_BLOCK_SETS = 128
 
 _MATRIX_CELLS = 1 << 22
 _OUTSKIRTS, _MIDDLE, _CORE = _ZONES = range(3)
@@ -39,16 +43,18 @@ def exact_links(sets: DataFrame, threshold: float, block_sets: int, work: Worksp
     """``id``, ``links`` and ``other_id`` for sets with ``group_id``, ``copies``, ``shingles``.
 
     A set's ``links`` add up to the copies of all other sets of its group that are similar to it.
-    The rows' ids connect exactly those sets that a chain of similar ones does.
+    The rows' ids connect exactly those sets that a chain of similar ones does. A block holds about
+    ``block_sets`` sets at most, which changes no link.
     """
     members = work.spool(_around_centres(sets, threshold))
-    layouts = work.spool(_layouts(members, block_sets))
-    crowded = layouts.where(F.col("blocks")[_MIDDLE] > 1)
+    groups = work.spool(_summaries(members, block_sets))
+    crowded = groups.where(F.col("loads")[_MIDDLE] > block_sets)
     if crowded.count():
         excess = work.spool(_excess(with_keys_of(members, crowded, ["group_id"])))
         members = _with_outskirts(members, excess, threshold)
-        layouts = work.spool(_layouts(members, block_sets))
+        groups = work.spool(_summaries(members, block_sets))
 
+    layouts = groups.withColumn("blocks", _blocks(groups, block_sets)).drop("loads", "counts")
     placed = lookup(members, layouts, ["group_id"], "inner")
     within_core = placed.where(F.col("zone") == _CORE).selectExpr(
         "id", "core_copies - copies AS links", "core_id AS other_id"
@@ -122,19 +128,32 @@ def _with_outskirts(members: DataFrame, excess: DataFrame, threshold: float) ->
     return members.join(excess, "id", "left").where(can_link).withColumn("zone", zone)
 
 
-def _layouts(members: DataFrame, block_sets: int) -> DataFrame:
-    """Per group, the number of ``blocks`` in each zone, and the size and first id of its core."""
-    load = F.greatest(F.size("difference") / TYPICAL_SHINGLES, F.lit(1.0))
-    share = F.least(load / block_sets, F.lit(1.0))
-    blocks = (F.ceil(F.sum(F.when(F.col("zone") == zone, share).otherwise(0))) for zone in _ZONES)
-    in_core = F.col("zone") == _CORE
+def _summaries(members: DataFrame, block_sets: int) -> DataFrame:
+    """Per group, the ``counts`` and ``loads`` of its zones, and its core's size and first id."""
+    load = F.least(F.greatest(F.size("difference") / TYPICAL_SHINGLES, F.lit(1)), F.lit(block_sets))
+    zones = [F.col("zone") == zone for zone in _ZONES]
+    in_core = zones[_CORE]
     return members.groupBy("group_id").agg(
-        F.array(*blocks).alias("blocks"),
+        F.array(*map(F.count_if, zones)).alias("counts"),
+        F.array(*(F.sum(F.when(inside, load).otherwise(0)) for inside in zones)).alias("loads"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("id"))).alias("core_id"),
     )
 
 
+def _blocks(groups: DataFrame, block_sets: int) -> Column:
+    """The number of blocks in each zone, so that a tile has about a task's share of the work."""
+    outskirts, middle, core = (F.col("loads")[zone] for zone in _ZONES)
+    comparisons = middle * (middle / 2 + outskirts + core) + outskirts * core
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (groups.agg(F.sum(comparisons)).first()[0] or 0) / tasks
+    # Tiles are square, unless one of their sides is too narrow to fill a block.
+    square = F.lit(max(math.sqrt(share), MIN_BLOCK_SETS))
+    narrow_side = middle + F.least(outskirts, core)
+    size = F.least(F.greatest(square, F.try_divide(F.lit(share), narrow_side)), F.lit(block_sets))
+    return F.zip_with("loads", "counts", lambda load, count: F.least(F.ceil(load / size), count))
+
+
 def _tiles(placed: DataFrame) -> DataFrame:
     """Each set once for every block that it must meet. Blocks are numbered zone by zone."""
     zone, blocks = F.col("zone"), F.col("blocks")

@@ -88,3 +88,22 @@ def test_the_members_of_a_huge_group_are_not_compared(spark, monkeypatch, first_
         assert dict(links.groupBy("sum(links)").count().collect()) == expected
     sizes = [tile["count"] for tile in tiles]
     assert max(sizes) < 600 and sum(sizes) < 20_100
+
+
+@pytest.mark.parametrize(("tasks", "most_tiles", "largest"), [(2, 3, 1800), (200, 136, 300)])
+def test_a_loose_group_is_cut_finer_for_more_tasks(spark, monkeypatch, tasks, most_tiles, largest):
+    """Each set is a run of 100 numbers, and is linked to those that start within 11 of it."""
+    tiles, cut_into_tiles = [], exact_links._tiles
+
+    def watched(placed):
+        tiles.extend(cut_into_tiles(placed).groupBy("low", "high").count().collect())
+        return cut_into_tiles(placed)
+
+    monkeypatch.setattr(exact_links, "_tiles", watched)
+    sets = spark.range(1800).selectExpr(
+        "id", "0L AS group_id", "1L AS copies", "sequence(id, id + 99) AS shingles"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}), Workspace(spark) as work:
+        links = exact_links.exact_links(sets, 0.8, 2048, work).groupBy("id").sum("links").collect()
+    assert dict(links) == {start: min(start, 11) + min(1799 - start, 11) for start in range(1800)}
+    assert len(tiles) <= most_tiles and max(tile["count"] for tile in tiles) <= largest
