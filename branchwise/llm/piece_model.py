@@ -8,7 +8,6 @@ model is told to leave its input as it is.
 
 import base64
 import codecs
-import string
 import struct
 from collections.abc import Mapping
 from itertools import chain
@@ -20,11 +19,9 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from branchwise.llm.arrays import Ragged, bounds_of
+from branchwise.llm.pre_tokens import SPLIT_PATTERN, split
 from branchwise.llm.vocabulary import Encoder
 
-# The usual pre-tokens: contractions, and runs of letters, digits, other marks or white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Scores are single-precision numbers, which tell whole numbers apart up to here.
 MAX_RANK = 1 << 24
 
@@ -80,7 +77,7 @@ class PieceEncoder(Encoder):
         super().__init__()
         self._model = SentencePieceProcessor(model_proto=model)
         self._splitter = Split(Regex(pattern), "removed", invert=True)
-        self._sure_cuts = _sure_cuts() if pattern == SPLIT_PATTERN else None
+        self._is_usual = pattern == SPLIT_PATTERN
         numbers = list(range(self._model.get_piece_size() - 1))
         pieces = self._model.id_to_piece(numbers)
         self._numbers = dict(zip(pieces, numbers, strict=True))
@@ -91,13 +88,8 @@ class PieceEncoder(Encoder):
         self._spellings = pa.array(spellings, pa.large_binary())
 
     def pre_tokens(self, texts: Ragged) -> Ragged:
-        """Cut where two bytes show that a match ends, so that most words come from the cache."""
-        if self._sure_cuts is None:
-            return texts
-        is_cut = np.ones(len(texts.values) + 1, bool)
-        is_cut[1:-1] = self._sure_cuts[texts.values[:-1].astype(np.uint16) << 8 | texts.values[1:]]
-        is_cut[texts.bounds] = True
-        return Ragged(texts.values, np.flatnonzero(is_cut))
+        """The usual pattern's matches, which mostly come from the cache; else the whole texts."""
+        return split(texts) if self._is_usual else texts
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes that each row of ids spells. An unknown or null id spells nothing."""
@@ -107,30 +99,21 @@ class PieceEncoder(Encoder):
         return Ragged(spelled.values, spelled.bounds[ids.bounds])
 
     def _ask_library(self, texts: list[str]) -> Ragged:
+        if self._is_usual:
+            return self._merged(texts)
         matches = list(map(self._splitter.pre_tokenize_str, texts))
-        words = [to_piece(match.encode()) for match, _ in chain.from_iterable(matches)]
+        ids = self._merged([match for match, _ in chain.from_iterable(matches)])
+        return Ragged(ids.values, ids.bounds[bounds_of(list(map(len, matches)))])
+
+    def _merged(self, pre_tokens: list[str]) -> Ragged:
+        words = [to_piece(pre_token.encode()) for pre_token in pre_tokens]
         # A pre-token that is a token stays one, even if no merges lead to it.
         merged = [
             [self._numbers[word]] if word in self._numbers else numbers
             for word, numbers in zip(words, self._model.encode(words, num_threads=1), strict=True)
         ]
-        word_bounds = bounds_of(list(map(len, merged)))
-        ids = self._ranks[np.fromiter(chain.from_iterable(merged), np.int32, word_bounds[-1])]
-        return Ragged(ids, word_bounds[bounds_of(list(map(len, matches)))])
-
-
-def _sure_cuts() -> np.ndarray:
-    """For each pair of bytes, whether ``SPLIT_PATTERN`` splits it whatever surrounds it."""
-
-    def among(members: bytes) -> np.ndarray:
-        return np.isin(np.arange(256), list(members))
-
-    is_letter, is_ascii = among(string.ascii_letters.encode()), among(bytes(range(128)))
-    spaces = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
-    may_end_space = among(bytes(space[-1] for space in spaces))
-    after_word = np.outer(is_letter, is_ascii & ~is_letter)
-    before_space = np.outer(~may_end_space, among(string.whitespace.encode()))
-    return (after_word | before_space).ravel()
+        numbers, bounds = Ragged.of_lists(pa.array(merged, pa.list_(pa.int32())))
+        return Ragged(self._ranks[numbers], bounds)
 
 
 def _message(fields: Mapping[int, bytes | float | int]) -> bytes:

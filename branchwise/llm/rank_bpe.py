@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm.arrays import Ragged, text_slices
-from branchwise.llm.piece_model import SPLIT_PATTERN, PieceEncoder, parse_ranks, serialised_model
+from branchwise.llm.piece_model import PieceEncoder, parse_ranks, serialised_model
+from branchwise.llm.pre_tokens import SPLIT_PATTERN
 from branchwise.llm.workers import prepare, whole_text
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"

@@ -19,13 +19,8 @@ from sentencepiece import SentencePieceProcessor
 
 from branchwise.llm import queries
 from branchwise.llm.arrays import Ragged
-from branchwise.llm.piece_model import (
-    SPLIT_PATTERN,
-    PieceEncoder,
-    parse_ranks,
-    serialised_model,
-    to_piece,
-)
+from branchwise.llm.piece_model import PieceEncoder, parse_ranks, serialised_model, to_piece
+from branchwise.llm.pre_tokens import SPLIT_PATTERN
 from branchwise.llm.rank_bpe import DEFAULT_RANKS, RankTokenizer
 from tests.llm.corpus import CLASHING, documents, odd_rows
 from tests.support import bag
