@@ -32,7 +32,10 @@ CATEGORIES = (
     "public_domain",
 )
 
-_UNDER = r"\b(?:under|subject to|governed by)"
+# The words by which a sentence without a legal stem can still name a licence.
+LINKING_WORDS = ("under", "subject to", "governed by")
+
+_UNDER = rf"\b(?:{'|'.join(LINKING_WORDS)})"
 # After these words, any licence's name means the licence.
 _GRANT = (
     r"(?:\b(?:(?:re)?licensed|released|(?:re)?distributed|available|provided)(?: \w+){0,3} under"

@@ -5,8 +5,10 @@ of known licence sentences. Ordered rules then turn runs of identifiers into lic
 a three-clause BSD notice is not also taken for the two-clause one that it begins with.
 """
 
+import operator
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from branchwise.llm.license_rules import (
     DENIAL,
     DENIED,
     LEGAL_STEMS,
+    LINKING_WORDS,
     NAMING,
     NEXT_HOLDER,
     PREAMBLE,
@@ -27,6 +30,8 @@ from branchwise.llm.workers import id_and_text
 
 _LEGAL = f"(?i){'|'.join(LEGAL_STEMS)}"
 _RELEVANT = _LEGAL + "|" + NAMING.replace(" ", r"(?:\W++)")
+# The plain text with which each match of that pattern begins.
+_KEYWORDS = [re.split(r"[ \\\[]", wording)[0] for wording in (*LEGAL_STEMS, *LINKING_WORDS)]
 # A sentence ends at closing punctuation, except in "v. 2", at a line without words, and before a
 # line that names a holder or has a licence field. Other single line breaks are only wrapping.
 SENTENCE_END = (
@@ -49,7 +54,7 @@ def scan_licenses(
 
     Repeated rows give repeated results, an empty table gives none, and other columns are ignored.
     """
-    relevant = F.filter(F.split("text", SENTENCE_END), lambda sentence: sentence.rlike(_RELEVANT))
+    relevant = F.filter(F.split("text", SENTENCE_END), _is_relevant)
     read = F.transform(
         relevant,
         lambda one: F.struct(_normalised(one).alias("words"), one.rlike(_LEGAL).alias("is_legal")),
@@ -66,6 +71,16 @@ def scan_licenses(
     return matched.withColumn("category", F.coalesce(*map(has, CATEGORIES), unnamed))
 
 
+def _is_relevant(sentence: Column) -> Column:
+    """A search for plain keywords spares most sentences the far slower regular expression."""
+
+    def has_keyword(lowered: Column) -> Column:
+        return reduce(operator.or_, map(lowered.contains, _KEYWORDS))
+
+    # As the element of an array, the sentence is lowered once, not once for each keyword.
+    return F.exists(F.array(F.lower(sentence)), has_keyword) & sentence.rlike(_RELEVANT)
+
+
 def _normalised(sentence: Column) -> Column:
     spelled = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
     worded = F.regexp_replace(
