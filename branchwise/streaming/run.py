@@ -1,11 +1,13 @@
 """What every streaming job shares: its feeds, its saved progress and its tables."""
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from branchwise.inputs import Inputs
@@ -23,6 +25,12 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_WRITE_BUFFER = "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB"
+# Each partition of the state buffers its writes outside the heap, so many get small buffers.
+SMALL_WRITE_BUFFER_MB = 16
+# A stream copies the session's settings as it starts, and must not get those meant for another.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -81,16 +89,25 @@ class StreamRun:
         self.output_dir = output_dir or new_folder(spark, "stream")
         self._folder = f"{self.output_dir}/{name}"
         self._feed, self._mode = feed, mode
+        self._state_partitions = 0
 
     def open(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
-        if self._feed.landing_dir:
-            folder, per_batch = f"{self._feed.landing_dir}/{table}", self._feed.files_per_batch
-        else:
-            folder, per_batch = self._replay(table)
+        folder, per_batch = self._source(table)
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
+    def batch_rows(self, table: str) -> int:
+        """About how many rows a full micro-batch brings, going by the feed's present files."""
+        folder, per_batch = self._source(table)
+        reader = self.spark.read.schema(INPUT_SCHEMAS[table]).option("ignoreMissingFiles", True)
+        rows = reader.parquet(folder)
+        return rows.count() * per_batch // max(len(rows.inputFiles()), per_batch)
+
+    def spread_state(self, partitions: int) -> None:
+        """Keep the state in at least so many partitions. A resumed stream keeps those it has."""
+        self._state_partitions = partitions
+
     def consume(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch and its number to ``apply_batch``, which must be repeatable."""
 
@@ -104,7 +121,7 @@ class StreamRun:
         poll = self._feed.poll_seconds
         trigger = {"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}
         writer = stream.writeStream.outputMode(self._mode).foreachBatch(compute_once)
-        writer.trigger(**trigger).start(checkpointLocation=self.path("progress")).awaitTermination()
+        self._start(writer.trigger(**trigger)).awaitTermination()
 
     def path(self, name: str) -> str:
         """A place in the job's own folder."""
@@ -127,6 +144,34 @@ class StreamRun:
         entries = rows.withColumn("batch", F.lit(batch).cast("bigint"))
         self.table(name, entries.schema, by="batch").replace_held(entries)
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the stream with its own number of partitions, and leave the session's as it was."""
+        conf, own = self.spark.conf, {}
+        with _STARTING:
+            before = {
+                _PARTITIONS: conf.get(_PARTITIONS),
+                _WRITE_BUFFER: conf.get(_WRITE_BUFFER, None),
+            }
+            if self._state_partitions > int(before[_PARTITIONS]):
+                own[_PARTITIONS] = self._state_partitions
+                own[_WRITE_BUFFER] = before[_WRITE_BUFFER] or SMALL_WRITE_BUFFER_MB
+            try:
+                for name, value in own.items():
+                    conf.set(name, value)
+                return writer.start(checkpointLocation=self.path("progress"))
+            finally:
+                for name in own:
+                    if before[name]:
+                        conf.set(name, before[name])
+                    else:
+                        conf.unset(name)
+
+    def _source(self, table: str) -> tuple[str, int]:
+        """The folder in which a table's files arrive, and how many of them make a batch."""
+        if self._feed.landing_dir:
+            return f"{self._feed.landing_dir}/{table}", self._feed.files_per_batch
+        return self._replay(table)
+
     def _replay(self, table: str) -> tuple[str, int]:
         """Lay a table out as files that seem to have arrived in order, unless that is done."""
         folder = self.path(f"replay/{table}")

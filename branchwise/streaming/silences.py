@@ -10,6 +10,7 @@ The silence after a key's latest order has no end yet. It gets a *timer* in an i
 which a micro-batch reads only those that its clock has just passed.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,11 @@ _CHILD_BITS, _LEVELS = 4, 6
 _OPEN = _LEVELS
 _NODE = ("account_key", "level", "node")
 
+# A task holds every node that it touches in memory, so the number of tasks follows the size of a
+# batch. The partitions of the state can take more orders, since each node is in only one of them.
+ORDERS_PER_TASK = 100_000
+ORDERS_PER_STATE_PARTITION = 250_000
+
 # Times are microseconds here, on which Parquet can skip what a filter rules out.
 _SILENCE, _DAY = (length // timedelta(microseconds=1) for length in (MAX_SILENCE, timedelta(1)))
 _DAWN = -(1 << 63)
@@ -87,10 +93,25 @@ def stream_inactivity_alerts(
             lambda: timers.add(ends.where(F.col("latest") >= horizon), batch),
         )
 
-    run.consume(_touched_nodes(run.open("account_orders")), advance)
+    batch_rows = run.batch_rows("account_orders")
+    run.spread_state(math.ceil(batch_rows / ORDERS_PER_STATE_PARTITION))
+    run.consume(_touched_nodes(_in_shares(run.open("account_orders"), batch_rows)), advance)
     return ALERTS.read(spark, run.output_dir)
 
 
+def _in_shares(orders: DataFrame, batch_rows: int) -> DataFrame:
+    """Deal a large batch out in shares of bounded size, while its rows are still narrow.
+
+    A key's orders stay together only within one input split, so a busy key reaches many tasks.
+    """
+    if batch_rows <= ORDERS_PER_TASK:
+        return orders
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(batch_rows / ORDERS_PER_TASK / cores) * cores
+    narrow = orders.select("account_key", "ordered_at", F.spark_partition_id().alias("split"))
+    return narrow.repartition(tasks, "account_key", "split")
+
+
 def _touched_nodes(orders: DataFrame) -> DataFrame:
     """The nodes that each micro-batch reaches, with the ``firsts`` and ``lasts`` of children."""
     slot = slot_of("ordered_at") + (1 << _CHILD_BITS * _LEVELS - 1)

@@ -16,12 +16,18 @@ class Work:
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     rows_written: int = 0
+    most_rows_of_a_task: int = 0
 
     def add(self, metrics):
         self.rows_read += metrics["Input Metrics"]["Records Read"]
         self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         self.rows_written += metrics["Output Metrics"]["Records Written"]
+        self.most_rows_of_a_task = max(
+            self.most_rows_of_a_task,
+            metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+            metrics["Shuffle Read Metrics"]["Total Records Read"],
+        )
 
 
 @contextmanager

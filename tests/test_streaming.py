@@ -16,7 +16,7 @@ from branchwise import read_stream_table
 from branchwise.jobs import JOBS
 from branchwise.sources.schemas import INPUT_SCHEMAS
 from branchwise.statements import statement, with_views
-from branchwise.streaming import journal
+from branchwise.streaming import journal, silences
 from branchwise.streaming.run import Feed, StreamRun
 from tests.meter import labelled, metered, metered_by_label
 from tests.support import (
@@ -241,6 +241,21 @@ def test_alerts_are_raised_by_the_clock_closed_by_a_return_and_withdrawn(spark,
     assert alerts_after("late", (1, 20)) == {long_ago}
 
 
+def test_a_large_batch_of_orders_gets_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(silences, "ORDERS_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(silences, "ORDERS_PER_STATE_PARTITION", 300, raising=False)
+    moments = [EPOCH + timedelta(hours=n) for n in range(3000)]
+    orders = [(n, n % 1500, *[None] * 3, at, at) for n, at in enumerate(moments)]
+    data_dir = write_tables(tmp_path / "in", account_orders=orders)
+    land(tmp_path / "landing", "backlog", orders)
+    with metered(spark) as work:
+        alerts = JOBS["stream_inactivity_alerts"](spark, data_dir, feed=Feed(f"{tmp_path}/landing"))
+    assert_matches_sql(alerts, data_dir, statement("stream_inactivity_alerts"))
+    # The keys have 9,000 nodes, of which no task may hold more than a share.
+    assert 0 < work.most_rows_of_a_task <= len(orders)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_return_is_unmatched_until_both_of_its_orders_have_arrived(spark, tmp_path):
     accounts = [(1, 7, 600, None, 1), (2, 7, 602, 600, 5), (3, 7, 601, 600, 5)]
     data_dir = write_tables(tmp_path / "in", accounts=accounts)
