@@ -8,6 +8,7 @@ what a narrow frontier reads, if the files are sorted by the column that it look
 
 from functools import cache
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ BULK_ACCOUNTS = 1000
 BULK_SHARE = 0.005
 
 
+class Reach(NamedTuple):
+    """The rows ``found`` where a frontier ended, and those of any campaigns it left ``whole``."""
+
+    found: DataFrame
+    whole: DataFrame | None = None
+
+    def rows(self) -> DataFrame:
+        return self.found if self.whole is None else self.found.unionByName(self.whole)
+
+
 def rows_below(
     roster: DataFrame,
     starts: DataFrame,
@@ -40,6 +51,16 @@ def rows_below(
     ``recruits`` is a copy of the links that is stored by sponsor, to be searched in the roster's
     place. It may lack the links of the starts themselves, and may hold outdated ones.
     """
+    return reach_below(roster, starts, max_level, recruits).rows()
+
+
+def reach_below(
+    roster: DataFrame,
+    starts: DataFrame,
+    max_level: int | None = None,
+    recruits: DataFrame | None = None,
+) -> Reach:
+    """Like :func:`rows_below`, for a caller that has a better way to handle whole campaigns."""
     if "campaign" not in starts.columns:
         starts = sifted(roster, starts, ["id"])
     links = roster if recruits is None else recruits
@@ -52,12 +73,13 @@ def rows_above(roster: DataFrame, starts: DataFrame) -> DataFrame:
 
     As in :func:`rows_below`, it may hold more. A sponsor is absent from it only if it has no row.
     """
-    return _rows_reached(roster, starts, roster.selectExpr(*KEY, "sponsor_id AS next_id"), None)
+    steps = roster.selectExpr(*KEY, "sponsor_id AS next_id")
+    return _rows_reached(roster, starts, steps, None).rows()
 
 
 def _rows_reached(
     roster: DataFrame, starts: DataFrame, steps: DataFrame, max_level: int | None
-) -> DataFrame:
+) -> Reach:
     """The rows of the accounts that ``steps``, each from an ``id`` to a ``next_id``, lead to."""
     roster_rows = cache(roster.count)
     roster = roster.where(has_key())
@@ -70,12 +92,12 @@ def _rows_reached(
             met.groupBy(*KEY).agg(F.bool_and("is_new").alias("is_new")), progress
         )
         if not width or (max_level is not None and level >= max_level):
-            return with_counted_keys(roster, reached.select(*KEY), size)
+            return Reach(with_counted_keys(roster, reached.select(*KEY), size))
         is_open = in_campaigns(unfinished)
         is_bulk = size > BULK_ACCOUNTS and size > BULK_SHARE * roster_rows()
         if is_bulk or width > MAX_BROADCAST_KEYS or level > MAX_SCANS:
             finished = with_counted_keys(roster.where(~is_open), reached.select(*KEY), size)
-            return finished.unionByName(roster.where(is_open))
+            return Reach(finished, roster.where(is_open))
         taken = with_counted_keys(steps.where(is_open), reached.where("is_new").select(*KEY), width)
         onward = _as_new(taken.selectExpr("campaign", "next_id AS id"))
         met = reached.withColumn("is_new", F.lit(False)).unionByName(onward)

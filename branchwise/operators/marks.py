@@ -28,8 +28,15 @@ def marks_fold(marked: Column, carry: Sequence[str] = (), limit: int | None = No
     """
 
     def merge(lower: Column, upper: Column, steps: Column) -> Column:
-        moved = F.transform(upper, lambda mark: mark.withField("distance", mark.distance + steps))
-        both = F.concat(lower, moved)
+        def moved(mark: Column) -> Column:
+            return mark.withField("distance", mark.distance + steps)
+
+        # Spark interprets a lambda row by row. The usual cases avoid it and run as generated code.
+        both = (
+            F.when(F.size(upper) == 0, lower)
+            .when(F.size(upper) == 1, F.concat(lower, F.array(moved(upper[0]))))
+            .otherwise(F.concat(lower, F.transform(upper, moved)))
+        )
         return both if limit is None else F.slice(both, 1, limit)
 
     return Fold(own_mark(marked, carry, distance=1), merge, without_repeats)

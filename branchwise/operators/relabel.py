@@ -4,14 +4,18 @@ An account's labels depend only on its chain, so they can change only at or belo
 Those subtrees are found by a downward frontier and climbed on their own. Where one hangs from an
 unaffected sponsor, that sponsor's stored labels stand in for all of the line above. A cycle is
 never split this way, because each of its members lies below all the others.
+
+In a campaign with too many changes for a frontier, the sponsors are climbed afresh. The stored rows
+then pass through one join, and only those whose labels differ are kept and looked at again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.functions.accounts import KEY
-from branchwise.operators.frontier import rows_below
-from branchwise.operators.joins import sifted, without_keys_of
+from branchwise.operators.climb import sponsors_of
+from branchwise.operators.frontier import reach_below
+from branchwise.operators.joins import lookup, sifted, without_keys_of
 from branchwise.operators.roster import current_rows
 from branchwise.operators.toplines import Toplines
 from branchwise.rules import HOUSE_MAX_ID
@@ -32,10 +36,39 @@ def corrected_labels(
     which the SQL condition ``remains`` is false. For a few changes, the roster is only scanned.
     If it is stored by id, and ``recruits`` has the earlier links by sponsor, a few pages are read.
     """
-    affected = pin(current_rows(rows_below(roster, changed, recruits=recruits)).where(remains))
+    found, whole = reach_below(roster, changed, recruits=recruits)
+    affected = pin(current_rows(found).where(remains))
+    if whole is None:
+        return _in_subtrees(roster, affected, remains, house_max_id)
+    corrected = _in_campaigns(whole, remains, house_max_id)
+    if affected.isEmpty():
+        return corrected
+    return corrected.unionByName(_in_subtrees(roster, affected, remains, house_max_id))
+
+
+def _in_subtrees(
+    roster: DataFrame, affected: DataFrame, remains: str, house_max_id: int
+) -> DataFrame:
     named = affected.select("campaign", F.col("sponsor_id").alias("id")).distinct()
     above = current_rows(sifted(roster, without_keys_of(named, affected, KEY), KEY)).where(remains)
+    return _outdated(affected, Toplines(affected, house_max_id, validate=False, above=pin(above)))
+
+
+def _in_campaigns(roster: DataFrame, remains: str, house_max_id: int) -> DataFrame:
+    """Superseded rows are labelled too: it is cheaper to drop them from the few that differ."""
+    flagged = roster.withColumn("_remains", F.expr(remains))
+    sponsors = sponsors_of(flagged, "_remains").where("_remains").drop("_remains")
+    toplines = Toplines(roster, house_max_id, validate=False, sponsors=sponsors, heads_only=True)
+    outdated = pin(_outdated(roster.where(remains), toplines))
+    if "row_id" not in roster.columns:
+        return outdated
+    (oldest,) = outdated.agg(F.min("row_id")).first()
+    later = roster.where(F.col("row_id") > oldest).groupBy(*KEY).agg(F.max("row_id").alias("_last"))
+    unsuperseded = lookup(outdated, later, KEY).where("_last IS NULL OR _last = row_id")
+    return current_rows(unsuperseded.drop("_last"))
+
+
+def _outdated(rows: DataFrame, toplines: Toplines) -> DataFrame:
     labels = F.struct("topline_id", "generation")
-    toplines = Toplines(affected, house_max_id, validate=False, above=pin(above))
-    relabelled = toplines.labelled(affected.withColumn("_old", labels))
+    relabelled = toplines.labelled(rows.withColumn("_old", labels))
     return relabelled.where(labels != F.col("_old")).drop("_old")

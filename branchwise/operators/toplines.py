@@ -34,6 +34,8 @@ class Toplines:
 
     The roster may be a part of a tree that holds everything below each of its accounts. ``above``
     then has the sponsors outside it, with their labels.
+
+    With ``heads_only`` the climb is cheaper, but :meth:`cyclic_roots` cannot be asked for.
     """
 
     def __init__(
@@ -44,14 +46,15 @@ class Toplines:
         validate: bool = True,
         sponsors: DataFrame | None = None,
         above: DataFrame | None = None,
+        heads_only: bool = False,
     ) -> None:
         if validate:
             require_unique_keys(roster)
         self._accounts = current_rows(roster)
         self._house_max_id = house_max_id
-        self._paths = paths
+        self._paths, self._heads_only = paths, heads_only
         sponsors = sponsors_of(roster) if sponsors is None else sponsors
-        roots = marks_fold(is_root(house_max_id))
+        roots = marks_fold((is_branch_head if heads_only else is_root)(house_max_id))
         if above is not None:
             sponsors = sponsors.unionByName(_as_tops(above), allowMissingColumns=True)
             roots = replace(roots, start=F.coalesce("known_roots", roots.start))
@@ -60,15 +63,20 @@ class Toplines:
 
     def labelled(self, shown: DataFrame | None = None) -> DataFrame:
         """The accounts with ``topline_id`` and ``generation``, which is 1 for the topline."""
-        head = F.try_element_at("heads", F.lit(-1))
+        # Only the last head counts or, for that head itself on a cycle, the one before it. Picking
+        # both per sponsor keeps all work on arrays away from the far more numerous accounts.
+        places = {"_last_head": -1, "_head_before": -2}
+        ends = {name: F.try_element_at("heads", F.lit(place)) for name, place in places.items()}
+        sponsors = self._sponsor_heads().withColumns(ends).drop("heads")
+        head = F.expr("if(_last_head.id = id, _head_before, _last_head)")
         root = is_root(self._house_max_id)
-        labelled = self._with_heads(shown).withColumns(
+        labelled = from_sponsor(self._accounts if shown is None else shown, sponsors).withColumns(
             {
                 "topline_id": F.coalesce(head.id, F.when(root, F.col("id"))),
                 "generation": F.coalesce(head.distance + 1, F.when(root, 1)),
             }
         )
-        return self._with_path(labelled.drop("heads"))
+        return self._with_path(labelled.drop(*ends))
 
     def members(self, shown: DataFrame | None = None) -> DataFrame:
         """The accounts once per head on their chain, with that head and their place below it."""
@@ -82,6 +90,8 @@ class Toplines:
 
     def cyclic_roots(self) -> DataFrame:
         """Key, ``sponsor_id`` and ``cycle_length`` of the roots that lie on a sponsor cycle."""
+        if self._heads_only:
+            raise ValueError("a climb of heads only does not know the house accounts on a cycle")
         cyclic = self._sponsors.where("cyclic")
         roots = cyclic.where(is_root(self._house_max_id)).select(*KEY, "sponsor_id")
         last_roots = cyclic.select(*KEY, F.try_element_at("roots", F.lit(-1)).alias("last_root"))
@@ -93,9 +103,11 @@ class Toplines:
 
     def _with_heads(self, shown: DataFrame | None) -> DataFrame:
         shown = self._accounts if shown is None else shown
+        return from_sponsor(shown, self._sponsor_heads()).withColumn("heads", marks_above("heads"))
+
+    def _sponsor_heads(self) -> DataFrame:
         heads = F.filter("roots", lambda root: root.id > self._house_max_id).alias("heads")
-        sponsors = self._sponsors.select(*KEY, heads, *(["chain"] if self._paths else []))
-        return from_sponsor(shown, sponsors).withColumn("heads", marks_above("heads"))
+        return self._sponsors.select(*KEY, heads, *(["chain"] if self._paths else []))
 
     def _with_path(self, labelled: DataFrame) -> DataFrame:
         if not self._paths:
@@ -107,7 +119,7 @@ def assign_toplines(
     roster: DataFrame, house_max_id: int = HOUSE_MAX_ID, validate: bool = True
 ) -> DataFrame:
     """Add ``topline_id`` and ``generation`` to every account, replacing any it already has."""
-    return Toplines(roster, house_max_id, validate=validate).labelled()
+    return Toplines(roster, house_max_id, validate=validate, heads_only=True).labelled()
 
 
 def with_leg(roster: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:

@@ -34,7 +34,8 @@ LABELLED = Result(
     "topline_relabel",
     "labels",
     f"{LINK}, {LABELS}, {_LAST_CHANGE}, batch bigint",
-    latest(*KEY),
+    # With the id first, the sort decides most comparisons on its first column.
+    latest("id", "campaign"),
     shown=lambda rows: rows.where(_REMAINS).select(*KEY, "sponsor_id", "topline_id", "generation"),
     order=("id",),
 )

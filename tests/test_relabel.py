@@ -53,6 +53,40 @@ def test_mended_labels_equal_a_full_relabel_in_tangles_full_of_cycles(spark, mon
     assert bag(found) == expected
 
 
+def test_many_changes_ignore_superseded_rows_copies_and_removed_sponsors(spark, monkeypatch):
+    monkeypatch.setattr(frontier, "BULK_ACCOUNTS", 0)
+    draw, rows, changed, expected = random.Random(4), [], [], Counter()
+    for campaign in range(200):
+        old = {account: draw.choice([None, *IDS]) for account in draw.sample(IDS, 24)}
+        stored, new = {account: labels_of(account, old) for account in old}, dict(old)
+        rows += [(1, campaign, *link, *stored[link[0]], "I") for link in old.items()] * 2
+        rows += [(0, campaign, account, 1, 1, 1, "I") for account in draw.sample(sorted(old), 3)]
+        for account in draw.sample(IDS, 3):
+            new[account], op = draw.choice([None, *IDS]), draw.choice("UUD")
+            changed.append((campaign, account))
+            rows.append((2, campaign, account, new[account], *stored.get(account, [None] * 2), op))
+            if op == "D":
+                del new[account]
+        for account, sponsor in new.items():
+            if (right := labels_of(account, new)) != stored.get(account, (None, None)):
+                expected[(campaign, account, sponsor, *right)] += 1
+    roster = frame(spark, f"row_id bigint, {LINK}, {LABELS}, op string", rows)
+    found = corrected_labels(roster, frame(spark, STARTS, changed), "op <> 'D'")
+    assert bag(found.drop("op")) == expected
+
+
+def test_many_changes_shuffle_their_campaign_only_twice(spark):
+    tree = [(0, 1, n, n // 100, n // 100, 2) for n in range(100_000, 130_000)]
+    tops = [(0, 1, n, None, n, 1) for n in range(1000, 1300)]
+    moves = [(1, 1, n, 1000, n // 100, 2) for n in range(110_000, 111_100)]
+    roster = frame(spark, f"row_id bigint, {LINK}, {LABELS}", tree + tops + moves)
+    changed = frame(spark, STARTS, [move[1:3] for move in moves])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), metered(spark) as work:
+        found = bag(corrected_labels(roster, changed))
+    assert found == {(1, move[2], 1000, 1000, 2): 1 for move in moves}
+    assert 0 < work.rows_shuffled < 2.5 * len(tree)
+
+
 def test_moving_one_leaf_climbs_only_the_leaf_and_its_new_sponsor(spark, monkeypatch):
     climbed, climb = [], toplines.climb
 
