@@ -5,6 +5,7 @@ database, so the join is reduced there and no other row leaves it. That needs no
 """
 
 import json
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from branchwise.sources.tables import PartitionedTable
 SALES_SCHEMA = "account_key bigint, campaign bigint, qv_dtc decimal(18,2)"
 # Spark's JDBC reader takes its conditions as a list, so keys are handed to it this many at a time.
 WAVE_KEYS = 1_000_000
+# A Python worker is handed about this many statements at once, and sends them on one connection.
+SHARE_STATEMENTS = 50
 FETCH_ROWS = 10_000
 
 
@@ -99,8 +102,9 @@ class SalesWarehouse:
 class DbApiWarehouse:
     """A sales table that executors query themselves, through a DB-API ``module`` such as psycopg.
 
-    Each of ``connections`` tasks calls ``connect(url, **properties)`` and sends its own share of
-    the keys, which are never gathered in one place. Prefer this for many millions of keys.
+    The keys are dealt into small shares, which ``connections`` tasks send one after another, each
+    on a new ``connect(url, **properties)``. A task holds only one share and what the module keeps
+    for its connection, however many keys there are. Prefer this for many millions of keys.
     """
 
     module: str
@@ -124,10 +128,12 @@ class DbApiWarehouse:
                         columns = [pa.array(values).cast(pa.string()) for values in zip(*rows)]
                         yield pa.record_batch(columns, ["account_key", "campaign", "qv_dtc"])
 
-        shares = key_conditions(accounts).select("condition").repartition(self.connections)
+        conditions = key_conditions(accounts).select("condition")
+        share_count = max(self.connections, math.ceil(conditions.count() / SHARE_STATEMENTS))
+        shares = conditions.repartition(share_count)
         texts = shares.mapInArrow(fetch, "account_key string, campaign string, qv_dtc string")
         numbers = (F.col(name).cast("decimal(38,2)") for name in texts.columns)
-        return spool(_typed(texts.select(*numbers)))
+        return spool(_typed(texts.select(*numbers)).coalesce(self.connections))
 
 
 Warehouse = DbApiWarehouse | SalesWarehouse

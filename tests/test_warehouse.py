@@ -4,10 +4,12 @@ import json
 import sqlite3
 from collections import Counter
 from contextlib import closing
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from decimal import Decimal
+from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 
 from branchwise.errors import SponsorCycleError, TransferError
 from branchwise.plans.downlines.level_sales import downline_level_sales
@@ -86,6 +88,30 @@ def test_only_the_rows_of_the_given_keys_are_fetched_and_each_once(
     assert source.fetch_for(accounts.limit(0)).isEmpty()
 
 
+def test_many_keys_are_sent_in_small_shares_by_few_tasks(
+    spark, db_api_warehouse, monkeypatch, tmp_path
+):
+    class Logged(sqlite3.Connection):
+        def __init__(self, *args, **options):
+            super().__init__(*args, **options)
+            self.sent = []
+            self.set_trace_callback(self.sent.append)
+
+        def close(self):
+            entry = [TaskContext.get().taskAttemptId(), len(self.sent)]
+            (tmp_path / uuid4().hex).write_text(json.dumps(entry))
+            super().close()
+
+    monkeypatch.setattr("branchwise.sources.key_lists.LIST_KEYS", 1)
+    source = replace(db_api_warehouse, properties={"factory": Logged})
+    accounts = spark.range(-300, 300).selectExpr("id AS account_key", "201907 AS campaign")
+    assert bag(source.fetch_for(accounts)) == Counter(IN_RANGE[3:])
+    tasks, statements = zip(*(json.loads(log.read_text()) for log in tmp_path.iterdir()))
+    assert sum(statements) == 600
+    assert max(statements) <= 60
+    assert len(set(tasks)) == source.connections
+
+
 def test_the_database_itself_leaves_out_the_other_rows(spark, warehouse):
     one_key = frame(spark, "account_key bigint, campaign bigint", [(7, 201907)])
     with metered(spark) as work:
